@@ -12,6 +12,8 @@ from footfall.functions.columns import ColumnOrName, as_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_TIME_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
+
 
 def parse_int(text: ColumnOrName) -> Column:
     """A 32-bit integer written as an optional sign and digits, with nothing around them."""
@@ -19,14 +21,22 @@ def parse_int(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
-def parse_timestamp(text: ColumnOrName, pattern: str) -> Column:
-    """A wall-clock time that follows a Spark datetime pattern exactly.
+def parse_timestamp(text: ColumnOrName, layout: str) -> Column:
+    """A wall-clock time written exactly in a layout like 'yyyy/MM/dd HH:mm:ss.S'.
 
-    `try_to_timestamp` reads in the session time zone and `to_timestamp_ntz` raises on bad text, so
-    the text goes through the JSON reader, which does neither.
+    The '.S' stands for an optional fraction of a second. Spark's `try_to_timestamp` would read the
+    text in the session time zone, and `to_timestamp_ntz` would raise on bad text.
     """
-    wrapped = F.to_json(F.array(text))
-    return F.get(F.from_json(wrapped, "array<timestamp_ntz>", {"timestampNTZFormat": pattern}), 0)
+    shape = re.escape(layout).replace(r"\.S", r"(?<S>(?:\.[0-9]{1,6})?)")
+    shape = _TIME_FIELD.sub(lambda field: f"(?<{field[0]}>{'[0-9]' * len(field[0])})", shape)
+    iso = _TIME_FIELD.sub(
+        lambda field: f"${{{field[0]}}}" if field[0] in layout else "00", "yyyy-MM-dd HH:mm:ss"
+    )
+    # Text of any other shape matches the second alternative, which leaves every field empty.
+    rewritten = F.regexp_replace(
+        text, rf"(?s)\A(?:{shape}|.*)\z", iso + ("${S}" if ".S" in layout else "")
+    )
+    return rewritten.try_cast("timestamp_ntz")
 
 
 def is_json_object(text: ColumnOrName) -> Column:

@@ -3,40 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import ordered
-from footfall.operators.streams import JOIN_KEY, of_activity, person
-from footfall.storage.scratch import materialize_if_large
+from footfall.operators.skew import HotGroups, with_hot_groups_apart
+from footfall.operators.streams import JOIN_KEY, of_activity, with_join_key
+from footfall.storage.scratch import materialize
 
 
 def follow_funnel(stream: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """For each row of the first activity, the array `times` of the steps that it leads to.
+    """For each row of the first activity, its `ts` and the array `later` of the next steps' times.
 
     Each step is the person's earliest row of its activity strictly after the step before. The
     funnel is followed backwards, every row taking over the path of the next step's first row, so
-    rows keep their place on the timeline and are not shuffled again for each step.
+    rows keep their place on the timeline and all steps share one shuffle and one sort.
     """
-    if len(set(steps)) < len(steps):
-        raise ValueError("The steps of a funnel must be different activities")
-    steps_left = F.lit(len(steps)) - F.array_position(F.lit(list(steps)), F.col("activity"))
+    if len(steps) < 2 or len(set(steps)) < len(steps):
+        raise ValueError("A funnel needs two or more different activities")
+    steps_left = len(steps) - F.array_position(F.lit(list(steps)), F.col("activity"))
     rows = (
-        of_activity(stream, *steps)
-        .where(person().isNotNull() | (F.col("activity") == steps[0]))
-        .select(person().alias(JOIN_KEY), "ts", steps_left.alias("_left"), F.array("ts").alias("times"))
+        with_join_key(of_activity(stream, *steps))
+        .where(F.isnotnull(JOIN_KEY) | (F.col("activity") == steps[0]))
+        .select(JOIN_KEY, "ts", steps_left.alias("_steps_left"))
+        .withColumn("later", F.lit(None).cast("array<timestamp_ntz>"))
     )
-    for left in range(len(steps) - 1):
+    return with_hot_groups_apart(rows, [JOIN_KEY], partial(_follow, step_count=len(steps)))
+
+
+def _follow(rows: DataFrame, hot: HotGroups, step_count: int) -> DataFrame:
+    steps_left = F.col("_steps_left")
+    path = F.coalesce(F.array_prepend("later", F.col("ts")), F.array("ts"))
+    for left in range(step_count - 1):
+        if hot and left > 0:
+            rows = materialize(rows)
+        onward = {"_onward": ordered.following(F.when(steps_left == left, path))}
         # At equal times later steps sort first, so that only strictly later ones follow.
-        onward = {"_onward": ordered.following(F.when(F.col("_left") == left, F.col("times")))}
-        scanned = ordered.scan(
-            materialize_if_large(rows) if left else rows, [JOIN_KEY], ["ts", "_left"], onward
-        )
-        extended = F.when(F.col("_left") == left + 1, F.concat("times", "_onward"))
+        scanned = ordered.scan(rows, [JOIN_KEY], ["ts", "_steps_left"], onward, hot=hot)
         rows = (
-            scanned.where(F.col("_left") > left)
-            .withColumn("times", F.coalesce(extended, "times"))
+            scanned.where(steps_left > left)
+            .withColumn("later", F.when(steps_left == left + 1, F.col("_onward")))
             .drop("_onward")
         )
-    return rows.drop("_left")
+    return rows.drop("_steps_left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.periods import Span, instant
 from footfall.operators import ordered
 from footfall.operators.relations import deduplicate, union_all
-from footfall.operators.skew import SLICE, Slicing
+from footfall.operators.skew import SLICE, find_hot_groups, with_slices
 from footfall.operators.streams import TIME_ORDER
 from footfall.storage.scratch import materialize_if_large
 
@@ -66,10 +66,10 @@ def summarize_devices(tallies: DataFrame) -> DataFrame:
     """
     tallies = materialize_if_large(tallies)
     pieces = tallies.withColumns({"customers": F.col("customer"), "customer_count": F.lit(1)})
-    slicing = Slicing.sample(tallies, [DEVICE], ["customer"])
-    if slicing.cuts:
-        hot = _join_pieces(slicing.assign(pieces.where(slicing.is_hot())), DEVICE, SLICE)
-        pieces = pieces.where(~slicing.is_hot()).unionByName(hot.drop(SLICE))
+    if hot := find_hot_groups(tallies, [DEVICE]):
+        sliced = with_slices(pieces.where(hot.include()), hot, ["customer"])
+        joined = _join_pieces(sliced, DEVICE, SLICE).drop(SLICE)
+        pieces = pieces.where(~hot.include()).unionByName(joined)
     return _join_pieces(pieces, DEVICE).drop("customer")
 
 

@@ -1,29 +1,33 @@
 """Removal effects in a first-order Markov chain of customer journeys.
 
-Let visits(i, j) be the expected number of times that a walk from state i is in state j. A walk from
-the start ever enters channel c with probability visits(start, c) / visits(c, c), and goes on to win
-with probability visits(c, won). Their product is what is lost without c, so one table of expected
-visits answers the question for every channel at once.
+Let N(i, j) be the expected number of times that a walk from state i is in state j. A walk from the
+start ever enters channel c with probability N(start, c) / N(c, c), and goes on to win with
+probability N(c, won). Their product is what is lost without c, so a few entries of N answer the
+question for every channel at once.
+
+Channels are free text, so there may be any number of rare ones. Spark eliminates those from the
+chain until the rest fits in a small matrix, and afterwards works their entries out backwards. This
+is selected inversion (Erisman and Tinney, CACM 1975), and it is exact.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName
-from footfall.functions.numbers import or_zero, safe_divide
-from footfall.operators.relations import single_value
+from footfall.functions.numbers import safe_divide
 from footfall.operators.skew import lookup_join
 from footfall.storage.scratch import materialize
 
 START, WON, LOST = "start", "won", "lost"
+# A matrix over this many channels takes 32 MB.
+MAX_DENSE_CHANNELS = 2_000
 
-# A chain with this many distinct steps has no more states, so its matrix takes at most 32 MB.
-MAX_DIRECT_STEPS = 2_000
 _CHANNEL_PREFIX = "channel:"
-_NEGLIGIBLE = 1e-15
+_EDGE = ["source", "target"]
 
 
 def channel_state(channel: ColumnOrName) -> Column:
@@ -31,67 +35,115 @@ def channel_state(channel: ColumnOrName) -> Column:
     return F.concat(F.lit(_CHANNEL_PREFIX), channel)
 
 
-def removal_effects(steps: DataFrame, max_direct_steps: int = MAX_DIRECT_STEPS) -> DataFrame:
+def removal_effects(steps: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNELS) -> DataFrame:
     """For each channel, the share of the chance of winning that is lost if entering it means loss.
 
     Args:
         steps: One row, with the states `source` and `target`, for each step of each journey. Every
             journey leads from `START` through channels to `WON` or `LOST`.
-        max_direct_steps: A chain with up to this many distinct steps is solved by inverting its
-            matrix, a larger one by distributed sparse products.
     """
-    counts = materialize(steps.groupBy("source", "target").count())
+    counts = materialize(steps.groupBy(*_EDGE).count())
     leaving = counts.groupBy("source").agg(F.sum("count").alias("click_count"))
-    chances = lookup_join(counts, leaving, ["source"], "inner").select(
-        "source", "target", (F.col("count") / F.col("click_count")).alias("weight")
+    source, target, start, won = F.col("source"), F.col("target"), F.lit(START), F.lit(WON)
+    # An edge of probability 0 changes no walk, but asks for its entry of N.
+    chain = _summed_edges(
+        lookup_join(counts, leaving, ["source"], "inner"),
+        (source, target, F.col("count") / F.col("click_count")),
+        (source, source, F.lit(0.0)),
+        (source, start, F.lit(0.0)),
+        (won, source, F.lit(0.0)),
     )
-    solve = _visits_by_inversion if counts.count() <= max_direct_steps else _visits_by_doubling
-    visits = solve(chances)
-
-    source, target, weight = F.col("source"), F.col("target"), F.col("weight")
-    per_state = visits.groupBy(F.when(source == START, target).otherwise(source).alias("state")).agg(
-        F.sum(F.when(source == START, weight)).alias("entries"),
-        F.sum(F.when(source == target, weight)).alias("returns"),
-        F.sum(F.when(target == WON, weight)).alias("wins"),
-    )
-    base = single_value(visits.where((source == START) & (target == WON)).select("weight"), 0.0)
-    through = F.least(or_zero(F.col("entries") * F.col("wins")) / (1 + or_zero("returns")), base)
-    return leaving.join(per_state, source == F.col("state")).select(
-        F.substr(source, F.lit(len(_CHANNEL_PREFIX) + 1)).alias("channel"),
-        "click_count",
-        base.alias("base_probability"),
-        (base - through).alias("probability_without"),
-        safe_divide(through, base).alias("removal_effect"),
+    visits = _visits_against_edges(chain, max_dense_channels)
+
+    def entry(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("value")))
+
+    through = entry(target == start) / entry(target == source) * entry(source == won)
+    per_state = visits.groupBy(F.when(source == won, target).otherwise(source).alias("source"))
+    base = visits.agg(entry((source == won) & (target == start))).scalar()
+    lost = F.least("through", base)
+    return (
+        leaving.where(_is_channel("source"))
+        .join(per_state.agg(through.alias("through")), "source")
+        .select(
+            F.substr(source, F.lit(len(_CHANNEL_PREFIX) + 1)).alias("channel"),
+            "click_count",
+            base.alias("base_probability"),
+            (base - lost).alias("probability_without"),
+            safe_divide(lost, base).alias("removal_effect"),
+        )
     )
 
 
-def _visits_by_inversion(chances: DataFrame) -> DataFrame:
-    """Of P + P² + ..., the entries from the start, to the win, and from a state to itself."""
-    steps = chances.collect()
-    states = sorted({state for step in steps for state in (step.source, step.target)})
-    index = {state: number for number, state in enumerate(states)}
-    matrix = np.zeros((len(states), len(states)))
-    for source, target, weight in steps:
-        matrix[index[source], index[target]] = weight
-    visits = np.linalg.solve(np.identity(len(states)) - matrix, matrix)
-    wanted = {pair for s in states for pair in ((START, s), (s, s), (s, WON)) if pair[1] in index}
-    entries = [(a, b, float(visits[index[a], index[b]])) for a, b in sorted(wanted)]
-    return chances.sparkSession.createDataFrame(entries, chances.schema)
+def _visits_against_edges(chain: DataFrame, max_dense_channels: int) -> DataFrame:
+    """For each edge of a chain, N(target, source) as its `value`."""
+    eliminated = []
+    while chain.where(_is_channel("source")).where("source = target").count() > max_dense_channels:
+        chain, detours = _eliminate_some(chain)
+        eliminated.append(detours)
+    visits = _invert(chain)
+    source, via, target = F.col("source"), F.col("via"), F.col("target")
+    inward, onward = F.col("inward") * F.col("stay"), F.col("onward") * F.col("stay")
+    for detours in reversed(eliminated):
+        # The first visit is counted once, on the detour that every channel has.
+        first_visit = F.when((source == WON) & (target == START), F.col("stay")).otherwise(0)
+        restored = _summed_edges(
+            lookup_join(detours, visits, _EDGE, "inner"),
+            (source, via, F.col("value") * onward),
+            (via, target, F.col("value") * inward),
+            (via, via, F.col("value") * inward * onward + first_visit),
+        )
+        visits = materialize(visits.unionByName(restored))
+    return visits
+
+
+def _eliminate_some(chain: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A smaller chain that bypasses some channels, and the detours through them that it skips."""
+    minor = materialize(_least_connected(chain))
+    loops = chain.where("source = target").selectExpr("source AS via", "value")
+    stays = minor.join(loops, "via").selectExpr("via", "1 / (1 - value) AS stay")
+    links = chain.where("source != target")
+    inward = links.toDF("source", "via", "inward").join(stays, "via")
+    detours = materialize(inward.join(links.toDF("via", "target", "onward"), "via"))
+    kept = chain
+    for end in _EDGE:
+        kept = lookup_join(kept, minor.toDF(end), [end], "left_anti")
+    both = kept.unionByName(detours.selectExpr(*_EDGE, "inward * stay * onward AS value"))
+    return materialize(both.groupBy(*_EDGE).agg(F.sum("value").alias("value"))), detours
+
+
+def _least_connected(chain: DataFrame) -> DataFrame:
+    """The channels, as `via`, with fewer edges than each channel next to them.
+
+    No two of them are neighbours, and none has more detours than its neighbours have edges.
+    """
+    ends = chain.select(F.explode(F.array(*_EDGE)).alias("via")).where(_is_channel("via"))
+    ranks = materialize(
+        ends.groupBy("via").count().select("via", F.struct("count", F.xxhash64("via"), "via"))
+    )
+    rivals = chain.where(_is_channel("source") & _is_channel("target")).where("source != target")
+    for end in _EDGE:
+        rivals = lookup_join(rivals, ranks.toDF(end, f"{end}_rank"), [end], "inner")
+    beaten = rivals.select(F.greatest("source_rank", "target_rank")["via"].alias("via")).distinct()
+    return ranks.select("via").join(beaten, "via", "left_anti")
 
 
-def _visits_by_doubling(chances: DataFrame) -> DataFrame:
-    """P + P² + ..., doubling the number of terms until no walk is still under way."""
-    total = power = materialize(chances)
-    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
-        total = materialize(_summed(total.unionByName(_products(power, total))))
-        power = materialize(_summed(_products(power, power)))
-    return total
+def _invert(chain: DataFrame) -> DataFrame:
+    edges = chain.toArrow()
+    ends = pa.concat_arrays([edges[end].combine_chunks() for end in _EDGE]).dictionary_encode()
+    sources, targets = np.split(ends.indices.to_numpy(), 2)
+    matrix = np.identity(len(ends.dictionary))
+    matrix[sources, targets] -= edges["value"].to_numpy()
+    visits = pa.array(np.linalg.inv(matrix)[targets, sources])
+    return chain.sparkSession.createDataFrame(edges.select(_EDGE).append_column("value", visits))
 
 
-def _products(first: DataFrame, second: DataFrame) -> DataFrame:
-    paths = first.toDF("source", "via", "there").join(second.toDF("via", "target", "on"), "via")
-    return paths.select("source", "target", (F.col("there") * F.col("on")).alias("weight"))
+def _summed_edges(rows: DataFrame, *edges: tuple[Column, Column, Column]) -> DataFrame:
+    """Make several (source, target, value) edges of each row, and add up those that coincide."""
+    stacked = F.stack(F.lit(len(edges)), *(part for edge in edges for part in edge))
+    each = rows.select(stacked.alias(*_EDGE, "value"))
+    return each.groupBy(*_EDGE).agg(F.sum("value").alias("value"))
 
 
-def _summed(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+def _is_channel(state: str) -> Column:
+    return F.col(state).startswith(_CHANNEL_PREFIX)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import ColumnOrName, quoted
 from footfall.functions.numbers import or_zero, safe_add
 from footfall.operators.relations import join_null_safe
-from footfall.operators.skew import SLICE, Slicing
+from footfall.operators.skew import SLICE, HotGroups, find_hot_groups, with_slices
 
 
 @dataclass(frozen=True)
@@ -26,19 +27,23 @@ class _Frames:
     keys: Sequence[str]
     order: Sequence[str]
 
+    @cached_property
     def ordered(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    @cached_property
     def before(self) -> WindowSpec:
-        return self.ordered().rowsBetween(Window.unboundedPreceding, -1)
+        return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
 
+    @cached_property
     def after(self) -> WindowSpec:
         # Spark recomputes a frame that ends at unboundedFollowing for every row, in quadratic time.
         backwards = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.order))
         return backwards.rowsBetween(Window.unboundedPreceding, -1)
 
+    @cached_property
     def whole(self) -> WindowSpec:
-        return self.ordered().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -62,7 +67,7 @@ def previous(value: ColumnOrName) -> Measure:
     """The nearest value before the row."""
     return Measure(
         value,
-        window=lambda name, frames: F.last(name, ignorenulls=True).over(frames.before()),
+        window=lambda name, frames: F.last(name, ignorenulls=True).over(frames.before),
         summary=_last_in_slice,
         merge=F.coalesce,
     )
@@ -72,7 +77,7 @@ def following(value: ColumnOrName) -> Measure:
     """The nearest value after the row."""
     return Measure(
         value,
-        window=lambda name, frames: _next_non_null(name).over(frames.ordered()),
+        window=lambda name, frames: _next_non_null(name).over(frames.ordered),
         summary=_first_in_slice,
         merge=F.coalesce,
     )
@@ -82,7 +87,7 @@ def sum_before(value: ColumnOrName) -> Measure:
     """The sum of the values before the row; 0 if there are none."""
     return Measure(
         value,
-        window=lambda name, frames: or_zero(F.sum(name).over(frames.before())),
+        window=lambda name, frames: or_zero(F.sum(name).over(frames.before)),
         summary=lambda name, _: F.sum(name),
         merge=safe_add,
     )
@@ -92,7 +97,7 @@ def row_number() -> Measure:
     """The row's place in its group, from 1."""
     return Measure(
         F.lit(1),
-        window=lambda name, frames: or_zero(F.sum(name).over(frames.before())) + 1,
+        window=lambda name, frames: or_zero(F.sum(name).over(frames.before)) + 1,
         summary=lambda name, _: F.sum(name),
         merge=lambda in_slice, slice_start: in_slice + or_zero(slice_start - 1),
     )
@@ -102,7 +107,7 @@ def max_before(value: ColumnOrName) -> Measure:
     """The greatest value before the row."""
     return Measure(
         value,
-        window=lambda name, frames: F.max(name).over(frames.before()),
+        window=lambda name, frames: F.max(name).over(frames.before),
         summary=lambda name, _: F.max(name),
         merge=F.greatest,
     )
@@ -112,7 +117,7 @@ def max_after(value: ColumnOrName) -> Measure:
     """The greatest value after the row."""
     return Measure(
         value,
-        window=lambda name, frames: F.max(name).over(frames.after()),
+        window=lambda name, frames: F.max(name).over(frames.after),
         summary=lambda name, _: F.max(name),
         merge=F.greatest,
     )
@@ -122,7 +127,7 @@ def group_first(value: ColumnOrName) -> Measure:
     """The first value of the whole group."""
     return Measure(
         value,
-        window=lambda name, frames: F.first(name, ignorenulls=True).over(frames.whole()),
+        window=lambda name, frames: F.first(name, ignorenulls=True).over(frames.whole),
         summary=_first_in_slice,
         merge=_prefer_all_slices,
     )
@@ -132,7 +137,7 @@ def group_last(value: ColumnOrName) -> Measure:
     """The last value of the whole group."""
     return Measure(
         value,
-        window=lambda name, frames: F.last(name, ignorenulls=True).over(frames.whole()),
+        window=lambda name, frames: F.last(name, ignorenulls=True).over(frames.whole),
         summary=_last_in_slice,
         merge=_prefer_all_slices,
     )
@@ -142,7 +147,7 @@ def group_sum(value: ColumnOrName) -> Measure:
     """The sum over the whole group; 0 if there are no values."""
     return Measure(
         value,
-        window=lambda name, frames: or_zero(F.sum(name).over(frames.whole())),
+        window=lambda name, frames: or_zero(F.sum(name).over(frames.whole)),
         summary=lambda name, _: F.sum(name),
         merge=_prefer_all_slices,
     )
@@ -152,7 +157,7 @@ def group_max(value: ColumnOrName) -> Measure:
     """The greatest value of the whole group."""
     return Measure(
         value,
-        window=lambda name, frames: F.max(name).over(frames.whole()),
+        window=lambda name, frames: F.max(name).over(frames.whole),
         summary=lambda name, _: F.max(name),
         merge=F.greatest,
     )
@@ -164,61 +169,58 @@ def scan(
     order: Sequence[str],
     measures: Mapping[str, Measure],
     *,
-    distributed_like: DataFrame | None = None,
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """Add a column for each measure.
 
-    A large input is read up to four times, three of them for a few columns only and without being
-    shuffled. If it is costly to compute, pass it through `materialize_if_large` first.
+    Hot groups cost two more passes over a few columns of the input, neither of which shuffles the
+    rows. An input that is costly to compute is best stored first in that case.
 
     Args:
         keys: The columns that form a group; nulls are equal. None make the table one group.
         order: The columns that order a group, ascending with nulls first. Ties fall either way.
-        distributed_like: Cheaper rows with about the same keys and order, to sample instead.
+        hot: The hot groups, if they have been looked for already.
     """
-    slicing = Slicing.sample(rows if distributed_like is None else distributed_like, keys, order)
-    inputs = {
-        name: measure.value if isinstance(measure.value, str) else f"_value_{name}"
-        for name, measure in measures.items()
-    }
+    hot = find_hot_groups(rows, keys) if hot is None else hot
     computed = {
-        inputs[name]: measure.value
+        f"_value_{name}": measure.value
         for name, measure in measures.items()
         if isinstance(measure.value, Column)
     }
-    prepared = rows.withColumns(computed)
-    if slicing.cuts:
+    prepared, frames = rows.withColumns(computed), _Frames(keys, order)
+    if hot:
+        sliced = with_slices(prepared, hot, order)
+        prepared = _with_other_slices(sliced, hot, order, measures)
         frames = _Frames([*keys, SLICE], order)
-        prepared = _with_other_slices(slicing.assign(prepared), slicing, measures, inputs)
-    else:
-        frames = _Frames(keys, order)
 
     def outcome(name: str, measure: Measure) -> Column:
-        in_slice = measure.window(inputs[name], frames)
-        return measure.merge(in_slice, F.col(f"_others_{name}")) if slicing.cuts else in_slice
+        in_slice = measure.window(_input_name(name, measure), frames)
+        return measure.merge(in_slice, F.col(f"_others_{name}")) if hot else in_slice
 
     outcomes = (outcome(name, measure).alias(name) for name, measure in measures.items())
-    return prepared.select(*map(quoted, rows.columns), *outcomes)
+    return prepared.select("*", *outcomes).drop(*set(prepared.columns) - set(rows.columns))
 
 
 def _with_other_slices(
-    sliced: DataFrame, slicing: Slicing, measures: Mapping[str, Measure], inputs: Mapping[str, str]
+    sliced: DataFrame, hot: HotGroups, order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Give each row of a hot group the measures' outcome over the group's slices."""
-    slice_key = [*slicing.keys, SLICE]
-    place = F.struct(*slicing.order)
+    slice_key, place, frames = [*hot.keys, SLICE], F.struct(*order), _Frames(hot.keys, [SLICE])
     summaries = (
-        sliced.where(slicing.is_hot())
-        .groupBy(*slice_key)
-        .agg(*(item.summary(inputs[name], place).alias(name) for name, item in measures.items()))
+        measure.summary(_input_name(name, measure), place).alias(name)
+        for name, measure in measures.items()
     )
-    frames = _Frames(slicing.keys, [SLICE])
-    others = summaries.select(
-        *slice_key,
-        *(item.window(name, frames).alias(f"_others_{name}") for name, item in measures.items()),
+    outcomes = (
+        measure.window(name, frames).alias(f"_others_{name}") for name, measure in measures.items()
     )
-    # One row per slice of a hot group: at most two for each cut, however large the input.
-    return join_null_safe(sliced, F.broadcast(others), slice_key, "left")
+    slices = sliced.where(hot.include()).groupBy(*slice_key).agg(*summaries)
+    # One row per slice of a hot group, so `MAX_SLICES` bounds the broadcast for any input.
+    others = F.broadcast(slices.select(*slice_key, *outcomes))
+    return join_null_safe(sliced, others, slice_key, "left")
+
+
+def _input_name(name: str, measure: Measure) -> str:
+    return measure.value if isinstance(measure.value, str) else f"_value_{name}"
 
 
 def _next_non_null(name: str) -> Column:

@@ -22,7 +22,8 @@ def where(rows: DataFrame, condition: Condition) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table of the given DDL schema that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
     return spark.range(0).select(*nulls).limit(0)
 
 

@@ -1,8 +1,8 @@
 """Finding groups that are too large for one task, and spreading them over many.
 
-A hidden-id device or a test customer can hold a third of a table. A small sample shows which groups
-are that hot and where to cut them. The sample decides only where rows are processed: results are
-the same whatever it finds.
+A hidden-id device or a test customer can hold a third of a table. Small samples show which groups
+are that hot and where to cut them. They decide only where rows are processed: results are the same
+whatever the samples find.
 """
 
 from __future__ import annotations
@@ -21,12 +21,14 @@ from footfall.operators.relations import join_null_safe
 from footfall.storage.scratch import is_small, materialize
 
 SLICE = "_slice"
-MIN_SLICE_ROWS_SETTING = "spark.footfall.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
-
-# Bounds the sample, the list of cuts and every broadcast that is derived from them.
+MAX_GROUP_ROWS_SETTING = "spark.footfall.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 2_000_000
+# Bounds the lists of hot groups and of cuts, and so every broadcast that is derived from them.
 MAX_SLICES = 65_536
-_SLICES_PER_PARTITION = 8
+
+_HARMLESS_GROUP_ROWS = 20_000
+_SAMPLES_PER_HOT_GROUP = 64
+_SLICES_PER_HOT_GROUP = 8
 _SAMPLES_PER_SLICE = 16
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -35,80 +37,77 @@ _EXACT_TIMES = {
 
 
 @dataclass(frozen=True)
-class Slicing:
-    """The places at which hot groups are cut into runs of consecutive rows.
+class HotGroups:
+    """The groups that must be split; false if there are none.
 
     Attributes:
         keys: The columns that form a group.
-        order: The columns that order a group's rows, ascending with nulls first.
-        hot_groups: The hashes of the groups that are cut.
-        cuts: For each cut, its group's hash and its order values, as JSON.
+        hashes: The hashes of the hot groups' keys.
+        slice_rows: About how many rows each part of a hot group should have.
     """
 
     keys: Sequence[str]
-    order: Sequence[str]
-    hot_groups: Sequence[int] = ()
-    cuts: Sequence[str] = ()
-
-    @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slicing:
-        """Choose cuts that leave no slice with more than a fraction of a shuffle partition.
-
-        This reads the key and order columns of `rows` twice, unless the input is small. Without
-        keys the whole table is one group, which is always cut.
-        """
-        if keys and is_small(rows):
-            return cls(keys, order)
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        row_count = rows.count()
-        even_share = math.ceil(row_count / min(partitions * _SLICES_PER_PARTITION, MAX_SLICES))
-        slice_rows = max(even_share, least if keys else 1)
-        if row_count <= slice_rows:
-            return cls(keys, order)
-
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        in_group = Window.partitionBy("place.group").orderBy("place")
-        cuts = (
-            rows.select(_place(keys, order).alias("place"))
-            .sample(stride / slice_rows, seed=0)
-            .withColumn("earlier", F.row_number().over(in_group) - 1)
-            .where((F.col("earlier") > 0) & (F.col("earlier") % stride == 0))
-            .select("place.group", F.to_json("place", _EXACT_TIMES).alias("place"))
-            .collect()
-        )
-        return cls(keys, order, sorted({cut.group for cut in cuts}), [cut.place for cut in cuts])
-
-    def is_hot(self, keys: Sequence[ColumnOrName] | None = None) -> Column:
-        """Whether a row belongs to a group that is cut."""
-        return _group_hash(self.keys if keys is None else keys).isin(*self.hot_groups)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add a `SLICE` number that never falls along the order of a group."""
-        place = _place(self.keys, self.order)
-        cut_type = ArrayType(rows.select(place).schema[0].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_type, _EXACT_TIMES))
-        first = self._count_cuts(cuts, operator.lt, place)
-        if len(set(self.cuts)) == len(self.cuts):
-            return rows.withColumn(SLICE, first)
-        # Equal cuts reveal a run of tied rows longer than a slice. Nothing tells such rows apart,
-        # so they are dealt out at random and stored, for every later pass to see the same deal.
-        last = self._count_cuts(cuts, operator.le, place)
-        offset = F.floor(F.rand() * (last - F.col(SLICE) + 1)).cast("int")
-        return materialize(rows.withColumn(SLICE, first).withColumn(SLICE, F.col(SLICE) + offset))
-
-    def _count_cuts(
-        self, cuts: Column, precedes: Callable[[Column, Column], Column], place: Column
-    ) -> Column:
-        """How many of the sorted cuts precede a hot row, by binary search; 0 for other rows."""
-        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(count: Column, step: Column) -> Column:
-            passed = precedes(F.get(cuts, count + step - 1), place)
-            return F.when(passed, count + step).otherwise(count)
-
-        return F.when(self.is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+    hashes: Sequence[int] = ()
+    slice_rows: int = 0
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def include(self, keys: Sequence[ColumnOrName] | None = None) -> Column:
+        """Whether a row belongs to a hot group."""
+        return _group_hash(self.keys if keys is None else keys).isin(*self.hashes)
+
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+    """The groups that exceed one core's share of the rows, or the most that one task should get.
+
+    This reads the key columns once, unless the input is small. Without keys the whole table is one
+    group, which is always hot.
+    """
+    if keys and is_small(rows):
+        return HotGroups(keys)
+    spark = rows.sparkSession
+    most = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    harmless = min(_HARMLESS_GROUP_ROWS, most) if keys else 0
+    total, sizes = _estimate_sizes(rows, keys, harmless)
+    core_share = total / max(spark.sparkContext.defaultParallelism, 2)
+    limit = max(min(core_share, most), harmless, total / MAX_SLICES)
+    slice_rows = math.ceil(max(limit / _SLICES_PER_HOT_GROUP, total / MAX_SLICES))
+    return HotGroups(keys, [group for group, size in sizes.items() if size > limit], slice_rows)
+
+
+def with_slices(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> DataFrame:
+    """Add a `SLICE` number that rises along the order of a hot group, and is 0 in other groups."""
+    values = (F.col(name).alias(f"order_{index}") for index, name in enumerate(order))
+    place = F.when(hot.include(), F.struct(_group_hash(hot.keys).alias("group"), *values))
+    # The cuts come back with nullable fields; matching their type now spares a cast per comparison.
+    place_type = rows.select(place).schema[0].dataType.toNullable()
+    placed = rows.withColumn("_place", place.cast(place_type))
+    cuts = _choose_cuts(placed, hot.slice_rows)
+    sliced = _with_cut_count(placed, SLICE, cuts, operator.lt)
+    if len(set(cuts)) == len(cuts):
+        return sliced.drop("_place")
+    # Equal cuts reveal a run of tied rows longer than a slice. Nothing tells such rows apart, so
+    # they are dealt out at random and stored, for every later pass to see the same deal.
+    bounded = _with_cut_count(sliced, "_last_slice", cuts, operator.le)
+    offset = F.floor(F.rand() * (F.col("_last_slice") - F.col(SLICE) + 1))
+    dealt = bounded.withColumn(SLICE, F.col(SLICE) + offset)
+    return materialize(dealt.drop("_place", "_last_slice"))
+
+
+def with_hot_groups_apart(
+    rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, HotGroups], DataFrame]
+) -> DataFrame:
+    """Apply a transformation of several ordered steps to the hot groups and the others separately.
+
+    The other groups then keep one partitioning through all the steps, and only the rows of hot
+    groups, which arrive stored, are sliced and shuffled anew for each.
+    """
+    hot = find_hot_groups(rows, keys)
+    if not hot:
+        return transform(rows, hot)
+    others = transform(rows.where(~hot.include()), HotGroups(keys))
+    return others.unionByName(transform(materialize(rows.where(hot.include())), hot))
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -124,19 +123,62 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if is_small(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    slicing = Slicing.sample(rows, keys)
-    if not slicing.cuts:
+    hot = find_hot_groups(rows, keys)
+    if not hot:
         return join_null_safe(rows, lookup, keys, how)
     typed_like_rows = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    hot_lookup = F.broadcast(lookup.where(slicing.is_hot(typed_like_rows)))
-    hot = join_null_safe(rows.where(slicing.is_hot()), hot_lookup, keys, how)
-    return hot.unionByName(join_null_safe(rows.where(~slicing.is_hot()), lookup, keys, how))
+    hot_lookup = F.broadcast(lookup.where(hot.include(typed_like_rows)))
+    in_place = join_null_safe(rows.where(hot.include()), hot_lookup, keys, how)
+    return in_place.unionByName(join_null_safe(rows.where(~hot.include()), lookup, keys, how))
 
 
 def _group_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    values = (F.col(name).alias(f"order_{index}") for index, name in enumerate(order))
-    return F.struct(_group_hash(keys).alias("group"), *values)
+def _estimate_sizes(
+    rows: DataFrame, keys: Sequence[str], harmless: int
+) -> tuple[float, dict[int, float]]:
+    """The number of rows, and the sizes by hash of the largest groups that are not harmless."""
+    if not keys:
+        total = rows.count()
+        return total, {0: total}
+    fraction = min(_SAMPLES_PER_HOT_GROUP / harmless, 1.0)
+    sample = rows.select(_group_hash(keys).alias("group")).sample(fraction, seed=0)
+    # The roll-up adds the total as a row whose group is null.
+    counts = sample.rollup("group").agg((F.count("*") / fraction).alias("size"))
+    largest = counts.where(F.col("size") > harmless).orderBy(F.desc("size")).take(MAX_SLICES + 1)
+    sizes = dict(largest)
+    return sizes.pop(None, 0), sizes
+
+
+def _choose_cuts(placed: DataFrame, slice_rows: int) -> list[str]:
+    """The places, as JSON and in order, that divide the hot groups into slices."""
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    places = placed.select("_place").where(F.isnotnull("_place"))
+    sample = places.sample(stride / slice_rows, seed=0)
+    earlier = F.row_number().over(Window.partitionBy("_place.group").orderBy("_place")) - 1
+    cuts = (
+        sample.withColumn("earlier", earlier)
+        .where((F.col("earlier") > 0) & (F.col("earlier") % stride == 0))
+        .select("_place.group", "earlier", F.to_json("_place", _EXACT_TIMES).alias("place"))
+    )
+    return [cut.place for cut in sorted(cuts.collect())]
+
+
+def _with_cut_count(
+    placed: DataFrame, name: str, cuts: list[str], precedes: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Add the number of cuts that precede each row's place, found by binary search.
+
+    Each level of the search decides one binary digit and needs only its own share of the cuts. That
+    makes it a short chain of plain expressions, which stays inside whole-stage code generation.
+    """
+    cut_type = ArrayType(placed.schema["_place"].dataType)
+    counted = placed.withColumn(name, F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        midpoints = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{midpoints}]"), cut_type, _EXACT_TIMES), F.col(name))
+        digit = F.when(precedes(cut, F.col("_place")), 1).otherwise(0)
+        counted = counted.withColumn(name, F.col(name) * 2 + digit)
+    return counted

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import ordered
+from footfall.operators.skew import find_hot_groups
+from footfall.storage.scratch import materialize
 
 JOIN_KEY = "join_key"
 OCCURRENCE = "activity_occurrence"
@@ -49,14 +51,22 @@ def time_of(activity: str) -> Column:
 
 
 def number_occurrences(
-    rows: DataFrame, by: Sequence[str] = ("activity", JOIN_KEY), order: Sequence[str] = TIME_ORDER
+    rows: DataFrame,
+    by: Sequence[str] = ("activity", JOIN_KEY),
+    order: Sequence[str] = TIME_ORDER,
+    *,
+    costly_input: bool = False,
 ) -> DataFrame:
     """Add `activity_occurrence`, counted from 1, and `activity_repeated_at`, the next row's time.
 
     Args:
         by: Whose rows are counted together; nulls form one group.
         order: `ts`, followed by the columns that break its ties.
+        costly_input: Store the rows first if hot groups call for several passes over them.
     """
+    hot = find_hot_groups(rows, by)
+    if hot and costly_input:
+        rows = materialize(rows)
     measures = {OCCURRENCE: ordered.row_number(), REPEATED_AT: ordered.following("ts")}
-    numbered = ordered.scan(rows, by, order, measures)
+    numbered = ordered.scan(rows, by, order, measures, hot=hot)
     return numbered.withColumn(OCCURRENCE, F.col(OCCURRENCE).cast("int"))

@@ -1,4 +1,4 @@
-"""Temporal joins: what each person did before, after or between the rows of a cohort.
+"""Temporal joins: what each person did before, after or between the rows of a cohort activity.
 
 A join type combines a pick (first, last or aggregate) with a scope (ever, before, after, or in
 between this cohort row and the person's next). Rows belong to the same person if their `join_key`,
@@ -11,27 +11,20 @@ a window is included. The work grows with the number of rows, not with the numbe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
-from footfall.functions.columns import quoted
 from footfall.functions.periods import Span, instant
 from footfall.operators import ordered
 from footfall.operators.relations import columns_except
-from footfall.operators.streams import (
-    JOIN_KEY,
-    OCCURRENCE,
-    REPEATED_AT,
-    TIME_ORDER,
-    number_occurrences,
-    with_join_key,
-)
-from footfall.operators.timeline import Probe, Timeline
-from footfall.storage.scratch import materialize_if_large
+from footfall.operators.skew import HotGroups, with_hot_groups_apart
+from footfall.operators.streams import JOIN_KEY, OCCURRENCE, REPEATED_AT, of_activity, with_join_key
+from footfall.operators.timeline import IS_COHORT, Probe, Timeline
+from footfall.storage.scratch import materialize
 
 # The pick and the scope of each join type.
 JOIN_TYPES = {
@@ -69,6 +62,8 @@ _NAMED_COLUMNS = {
 }
 _NO_WINDOW = (None, "all", "unlimited")
 _END_OF_TIME = "+99999-12-31"
+_LATEST_COHORT_TS = "_latest_cohort_ts"
+_RANGE_END = "_range_end"
 # Revenue in a range is a difference of running sums, which only decimals give exactly.
 _EXACT_REVENUE = DecimalType(24, 6)
 
@@ -79,15 +74,14 @@ class TemporalJoin:
 
     Attributes:
         name: Goes into the names of the result columns.
-        target: An activity stream. If it has no `activity_occurrence`, each person's rows are
-            counted in the same pass.
+        target_activity: The activity to look for.
         join_type: One of `JOIN_TYPES`. 'first_before' looks only at the person's first target ever
             and finds nothing if that lies outside the window.
         window: How far a before or after join reaches, like '7 days'; other scopes ignore it.
     """
 
     name: str
-    target: DataFrame
+    target_activity: str
     join_type: str
     window: Span | str | None = None
 
@@ -115,8 +109,9 @@ class TemporalJoin:
 
 
 def temporal_join(
-    cohort: DataFrame,
-    target: DataFrame,
+    stream: DataFrame,
+    cohort_activity: str,
+    target_activity: str,
     join_type: str,
     *,
     window: Span | str | None = None,
@@ -126,52 +121,74 @@ def temporal_join(
     """Each cohort row with its `join_key` and with what one join finds; see `TemporalJoin`.
 
     Args:
-        cohort: An activity stream. It is numbered first if it has no `activity_occurrence`.
-        cohort_filter: Keep 'all' rows, or only each person's 'first', 'last' or 'nth'. In-between
-            joins reach to the next row that is kept, shown as `next_cohort_ts`.
+        stream: An activity stream, or several stacked. If it has no `activity_occurrence`, each
+            person's activities are numbered in the same pass.
+        cohort_filter: Keep 'all' cohort rows, or only each person's 'first', 'last' or 'nth'.
+            In-between joins reach to the next row that is kept, shown as `next_cohort_ts`.
     """
-    join = TemporalJoin("target", target, join_type, window)
-    joined, own_columns, (found,) = _run(cohort, [join], cohort_filter, nth)
-    return joined.select(*own_columns, *(value.alias(name) for name, value in found.items()))
+    join = TemporalJoin("target", target_activity, join_type, window)
+    joined, own_columns, (found,) = _run(stream, cohort_activity, [join], cohort_filter, nth)
+    shown = [JOIN_KEY, NEXT_COHORT_TS] if join.scope == "in_between" else [JOIN_KEY]
+    results = (value.alias(name) for name, value in found.items())
+    return joined.select(*own_columns, *shown, *results)
 
 
 def multi_temporal_join(
-    cohort: DataFrame, joins: Sequence[TemporalJoin], *, cohort_filter: str = "first", nth: int = 1
+    stream: DataFrame,
+    cohort_activity: str,
+    joins: Sequence[TemporalJoin],
+    *,
+    cohort_filter: str = "first",
+    nth: int = 1,
 ) -> DataFrame:
     """Each cohort row with what several independent joins find, all in the same pass."""
     if not joins or len({join.name.lower() for join in joins}) < len(joins):
         raise ValueError("Give one or more joins, each with a name of its own")
-    joined, own_columns, findings = _run(cohort, joins, cohort_filter, nth)
-    return joined.select(
-        *(name for name in own_columns if name not in (JOIN_KEY, NEXT_COHORT_TS)),
-        *(
-            found[name].alias(pattern.format(join.name))
-            for join, found in zip(joins, findings, strict=True)
-            for name, pattern in _NAMED_COLUMNS.items()
-            if name in found
-        ),
+    joined, own_columns, findings = _run(stream, cohort_activity, joins, cohort_filter, nth)
+    results = (
+        found[name].alias(pattern.format(join.name))
+        for join, found in zip(joins, findings, strict=True)
+        for name, pattern in _NAMED_COLUMNS.items()
+        if name in found
     )
+    return joined.select(*own_columns, *results)
 
 
 def _run(
-    stream: DataFrame, joins: Sequence[TemporalJoin], cohort_filter: str, nth: int
+    stream: DataFrame, activity: str, joins: Sequence[TemporalJoin], cohort_filter: str, nth: int
 ) -> tuple[DataFrame, list[str], list[dict[str, Column]]]:
     """The cohort with its readings, the cohort's own columns, and each join's result columns."""
-    stream = with_join_key(stream)
-    needs_next = any(join.scope == "in_between" for join in joins)
-    cohort = _select_cohort(stream, cohort_filter, nth, needs_next)
+    is_kept = _cohort_condition(cohort_filter, nth)
     timeline = Timeline()
-    placed: dict[int, dict[str, str]] = {}
-    for join in joins:
-        if id(join.target) not in placed:
-            uses = {other.join_type for other in joins if other.target is join.target}
-            placed[id(join.target)] = _place_target(timeline, join.target, cohort, uses)
-    findings = [_Search(join, timeline, placed[id(join.target)]).columns() for join in joins]
-    unnumbered = stream.withColumns({OCCURRENCE: F.lit(1), NEXT_COHORT_TS: F.col("ts")})
-    return timeline.run(cohort, distributed_like=unnumbered), cohort.columns, findings
-
-
-def _select_cohort(stream: DataFrame, cohort_filter: str, nth: int, needs_next: bool) -> DataFrame:
+    findings = [_Search(join, timeline, stream.schema).columns() for join in joins]
+    next_time = timeline.read(ordered.following(timeline.cohort_value("ts", F.col("ts"))))
+    is_cohort, tie_break, numbers = F.col("activity") == activity, ["activity_id"], {}
+    if OCCURRENCE in stream.columns:
+        is_cohort &= is_kept
+        tie_break.append(OCCURRENCE)
+    else:
+        earlier = timeline.read(ordered.sum_before(timeline.cohort_value("one", F.lit(1))))
+        numbers = {OCCURRENCE: (earlier + 1).cast("int"), REPEATED_AT: next_time}
+    # Rows numbered here are filtered last. Any filter keeps one per person, which has no next.
+    may_repeat = F.lit(cohort_filter == "all" or not numbers)
+    own_columns = columns_except(stream, [JOIN_KEY, *numbers])
+    carried = [*own_columns, JOIN_KEY]
+
+    def run_with_neighbours(part: DataFrame, hot: HotGroups) -> DataFrame:
+        linked = _with_cohort_neighbours(part, tie_break, may_repeat, hot)
+        return timeline.run(linked, carried, [*tie_break, _RANGE_END], hot)
+
+    targets = (join.target_activity for join in joins)
+    rows = with_join_key(of_activity(stream, activity, *targets)).withColumn(IS_COHORT, is_cohort)
+    if any(join.scope == "in_between" and join.pick != "first" for join in joins):
+        cohort = with_hot_groups_apart(rows, [JOIN_KEY], run_with_neighbours)
+    else:
+        cohort = timeline.run(rows, carried, tie_break)
+    cohort = cohort.withColumns({**numbers, NEXT_COHORT_TS: F.when(may_repeat, next_time)})
+    return cohort.where(is_kept), [*own_columns, *numbers], findings
+
+
+def _cohort_condition(cohort_filter: str, nth: int) -> Column:
     conditions = {
         "all": F.lit(True),
         "first": F.col(OCCURRENCE) == 1,
@@ -181,94 +198,70 @@ def _select_cohort(stream: DataFrame, cohort_filter: str, nth: int, needs_next:
     if cohort_filter not in conditions:
         known = ", ".join(conditions)
         raise ValueError(f"Unknown cohort filter {cohort_filter!r}; choose from {known}")
-    came_numbered = OCCURRENCE in stream.columns
-    numbered = stream if came_numbered else number_occurrences(stream, by=[JOIN_KEY])
-    columns = [*columns_except(numbered, [JOIN_KEY]), JOIN_KEY]
-    cohort = numbered.where(conditions[cohort_filter]).select(*map(quoted, columns))
-    if not needs_next:
-        return cohort
-    if came_numbered:
-        # A stream may have been numbered per device, so its own next time need not be the person's.
-        next_time = {NEXT_COHORT_TS: ordered.following("ts")}
-        return ordered.scan(cohort, [JOIN_KEY], [*TIME_ORDER, OCCURRENCE], next_time)
-    keeps_repeats = F.lit(cohort_filter == "all")
-    return cohort.withColumn(NEXT_COHORT_TS, F.when(keeps_repeats, F.col(REPEATED_AT)))
-
-
-def _place_target(
-    timeline: Timeline, target: DataFrame, cohort: DataFrame, join_types: set[str]
-) -> dict[str, str]:
-    """Put a stream on the timeline. Spark prunes the values that no join goes on to read."""
-    target = with_join_key(target)
-    values = {
-        "ts": F.col("ts"),
-        "one": F.lit(1),
-        "row": F.struct("activity_id", "ts", "feature_json"),
-        "revenue": F.col("revenue_impact").cast(_revenue_type(target)),
-    }
-    if OCCURRENCE in target.columns:
-        values["occurrence"] = F.col(OCCURRENCE)
-        if "aggregate_in_between" in join_types:
-            target = materialize_if_large(_with_latest_cohort_time(target, cohort))
-            values["cohort_ts"] = F.col("_cohort_ts")
-    return timeline.add_targets(target, values)
+    return conditions[cohort_filter]
 
 
-def _with_latest_cohort_time(target: DataFrame, cohort: DataFrame) -> DataFrame:
-    swapped = Timeline()
-    starts = swapped.add_targets(cohort, {"ts": F.col("ts")})
-    latest = swapped.read(ordered.previous(starts["ts"]), Probe("ts", False, F.col("ts")))
-    return swapped.run(target, distributed_like=target).withColumn("_cohort_ts", latest)
+def _with_cohort_neighbours(
+    rows: DataFrame, tie_break: Sequence[str], may_repeat: Column, hot: HotGroups
+) -> DataFrame:
+    """Add the times of the person's next and previous cohort row, so that probes can go there."""
+    cohort_time = F.when(F.col(IS_COHORT), F.col("ts"))
+    neighbours = {
+        NEXT_COHORT_TS: ordered.following(F.when(may_repeat, cohort_time)),
+        _LATEST_COHORT_TS: ordered.previous(cohort_time),
+    }
+    scanned = ordered.scan(rows, [JOIN_KEY], ["ts", *tie_break], neighbours, hot=hot)
+    linked = scanned.withColumn(_RANGE_END, _end_of_in_between())
+    return materialize(linked) if hot else linked
 
 
-def _revenue_type(target: DataFrame) -> DecimalType:
-    given = target.schema["revenue_impact"].dataType
-    return given if isinstance(given, DecimalType) else _EXACT_REVENUE
+def _end_of_in_between() -> Column:
+    return F.coalesce(NEXT_COHORT_TS, instant(_END_OF_TIME))
 
 
 def _range_ends(join: TemporalJoin) -> tuple[Probe | None, Probe | None]:
     """Where the targets of a cohort row start and end on the timeline; None is an open end."""
-    ts, span = F.col("ts"), join.span
+    span = join.span
     if join.scope == "before":
-        return span and Probe(f"{span} before", False, span.before(ts)), Probe("ts", False, ts)
+        start = span and Probe(f"{span} before", False, span.before("ts"))
+        return start, Probe.at_own_time(after_ties=False)
     if join.scope == "after":
-        return Probe("ts", True, ts), span and Probe(f"{span} after", True, span.after(ts))
+        end = span and Probe(f"{span} after", True, span.after("ts"))
+        return Probe.at_own_time(after_ties=True), end
     if join.scope == "in_between":
-        next_time = F.coalesce(NEXT_COHORT_TS, instant(_END_OF_TIME))
-        return Probe("ts", True, ts), Probe("next", False, next_time)
+        return Probe.at_own_time(after_ties=True), Probe("next", False, _end_of_in_between())
     return None, None
 
 
 class _Search:
     """Expresses the result of one join through readings at the two ends of its range."""
 
-    def __init__(self, join: TemporalJoin, timeline: Timeline, target: Mapping[str, str]) -> None:
+    def __init__(self, join: TemporalJoin, timeline: Timeline, schema: StructType) -> None:
         self._join = join
-        self._read = timeline.read
-        self._target = target
+        self._timeline = timeline
         self._start, self._end = _range_ends(join)
+        self._came_numbered = OCCURRENCE in schema.names
+        given = schema["revenue_impact"].dataType
+        self._revenue_type = given if isinstance(given, DecimalType) else _EXACT_REVENUE
 
     def columns(self) -> dict[str, Column]:
         return self._aggregate_columns() if self._join.pick == "aggregate" else self._pick_columns()
 
     def _pick_columns(self) -> dict[str, Column]:
-        first = self._join.pick == "first"
-        start = None if self._join.join_type == "first_before" else self._start
-
-        def picked(label: str) -> Column:
-            return self._first(label, start) if first else self._last(label)
-
-        if "occurrence" in self._target:
-            occurrence = picked("occurrence")
+        stored_number = [OCCURRENCE] if self._came_numbered else []
+        rows = self._value("row", F.struct("activity_id", "ts", "feature_json", *stored_number))
+        ones = self._value("one", F.lit(1))
+        if self._join.pick == "first":
+            start = None if self._join.scope == "before" else self._start
+            row, place = self._first_from(start, rows), self._sum_until(start, ones) + 1
         else:
-            occurrence = self._sum_to_start("one", start) + 1 if first else self._sum_to_end("one")
-        row = picked("row")
+            row, place = self._last(rows), self._sum_through_end(ones)
         found = self._contains(row["ts"])
         details = {
             "target_activity_id": row["activity_id"],
             "target_timestamp": row["ts"],
             "target_features": row["feature_json"],
-            "target_occurrence": occurrence.cast("int"),
+            "target_occurrence": row[OCCURRENCE] if self._came_numbered else place.cast("int"),
             **self._day_counts(row["ts"]),
         }
         kept = {name: F.when(found, value) for name, value in details.items()}
@@ -287,63 +280,68 @@ class _Search:
         return {}
 
     def _aggregate_columns(self) -> dict[str, Column]:
-        first_time = self._first("ts", self._start)
+        times, ones = self._value("ts", F.col("ts")), self._value("one", F.lit(1))
+        amounts = self._value("revenue", F.col("revenue_impact").cast(self._revenue_type))
+        first_time = self._first_from(self._start, times)
         found = self._contains(first_time)
-        count_to_end = self._sum_to_end("one")
-        count = count_to_end - self._sum_to_start("one", self._start)
-        revenue = self._sum_to_end("revenue") - self._sum_to_start("revenue", self._start)
-        total_type = DecimalType(38, _revenue_type(self._join.target).scale)
-        highest = self._highest_occurrence() if "occurrence" in self._target else count_to_end
+        last_place = self._sum_through_end(ones)
+        count = last_place - self._sum_until(self._start, ones)
+        revenue = self._sum_through_end(amounts) - self._sum_until(self._start, amounts)
+        total_type = DecimalType(38, self._revenue_type.scale)
+        highest = self._highest_stored_number() if self._came_numbered else last_place.cast("int")
         return {
             "target_count": F.when(found, count).otherwise(0),
             "first_target_timestamp": F.when(found, first_time),
-            "last_target_timestamp": F.when(found, self._last("ts")),
-            "max_target_occurrence": F.when(found, highest.cast("int")),
+            "last_target_timestamp": F.when(found, self._last(times)),
+            "max_target_occurrence": F.when(found, highest),
             "total_target_revenue": F.when(found, revenue).otherwise(0).cast(total_type),
             "target_occurred": found.cast("int"),
         }
 
-    def _highest_occurrence(self) -> Column:
-        """The greatest stored occurrence number in the range.
+    def _highest_stored_number(self) -> Column:
+        """The greatest `activity_occurrence` in the range.
 
         Numbers counted per device do not rise along a person's timeline, and running maxima cannot
-        be subtracted. So time is cut into blocks such that every range is the tail of one block
-        followed by the head of the next, and each end of the range reads the maximum of its part.
+        be subtracted. So for ranges with two ends, time is cut into blocks such that every range is
+        the tail of one block and the head of the next, and each end reads the maximum of its part.
         """
-        ts, number = F.col(self._target["ts"]), F.col(self._target["occurrence"])
+        start, end, span, read = self._start, self._end, self._join.span, self._timeline.read
+        numbers = self._value("occurrence", F.col(OCCURRENCE))
 
         def in_block(block: Column, wanted: Column, maximum: Callable, probe: Probe) -> Column:
-            ranked = F.when(ts.isNotNull(), F.struct(block.alias("block"), number.alias("number")))
-            best = self._read(maximum(ranked), probe)
+            ranked = F.struct(block.alias("block"), F.col(numbers).alias("number"))
+            best = read(maximum(F.when(F.isnotnull(numbers), ranked)), probe)
             return F.when(best["block"] == wanted, best["number"])
 
-        start, end, span = self._start, self._end, self._join.span
         if span is not None:
-            head = in_block(span.block(ts), span.block(end.time), ordered.max_before, end)
-            tail = in_block(-span.block(ts), -span.block(start.time), ordered.max_after, start)
+            head = in_block(span.block("ts"), span.block(end.time), ordered.max_before, end)
+            tail = in_block(-span.block("ts"), -span.block(start.time), ordered.max_after, start)
             return F.greatest(head, tail)
         if self._join.scope == "in_between":
-            return in_block(F.col(self._target["cohort_ts"]), F.col("ts"), ordered.max_before, end)
+            return in_block(F.nullif(_LATEST_COHORT_TS, "ts"), F.col("ts"), ordered.max_before, end)
         if self._join.scope == "before":
-            return self._read(ordered.max_before(number), end)
+            return read(ordered.max_before(numbers), end)
         if self._join.scope == "after":
-            return self._read(ordered.max_after(number), start)
-        return self._read(ordered.group_max(number))
+            return read(ordered.max_after(numbers), start)
+        return read(ordered.group_max(numbers))
+
+    def _value(self, label: str, value: Column) -> str:
+        return self._timeline.target_value(self._join.target_activity, label, value)
 
-    def _first(self, label: str, start: Probe | None) -> Column:
+    def _first_from(self, start: Probe | None, values: str) -> Column:
         measure = ordered.following if start else ordered.group_first
-        return self._read(measure(self._target[label]), start)
+        return self._timeline.read(measure(values), start)
 
-    def _last(self, label: str) -> Column:
+    def _last(self, values: str) -> Column:
         measure = ordered.previous if self._end else ordered.group_last
-        return self._read(measure(self._target[label]), self._end)
+        return self._timeline.read(measure(values), self._end)
 
-    def _sum_to_start(self, label: str, start: Probe | None) -> Column:
-        return self._read(ordered.sum_before(self._target[label]), start) if start else F.lit(0)
+    def _sum_until(self, start: Probe | None, values: str) -> Column:
+        return self._timeline.read(ordered.sum_before(values), start) if start else F.lit(0)
 
-    def _sum_to_end(self, label: str) -> Column:
+    def _sum_through_end(self, values: str) -> Column:
         measure = ordered.sum_before if self._end else ordered.group_sum
-        return self._read(measure(self._target[label]), self._end)
+        return self._timeline.read(measure(values), self._end)
 
     def _contains(self, moment: Column) -> Column:
         inside = moment.isNotNull()

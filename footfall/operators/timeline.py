@@ -7,7 +7,7 @@ one timeline per person, and a single pass over it gives every probe its reading
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import quoted
 from footfall.operators import ordered
-from footfall.operators.relations import union_all
-from footfall.operators.streams import JOIN_KEY, OCCURRENCE
+from footfall.operators.skew import HotGroups
+from footfall.operators.streams import JOIN_KEY
+
+IS_COHORT = "_is_cohort"
 
 _BEFORE_TARGETS, _TARGET, _AFTER_TARGETS = range(3)
-_ORDER = ("_at", "_phase", "_id")
 
 
 @dataclass(frozen=True)
@@ -36,57 +37,66 @@ class Probe:
     after_ties: bool
     time: Column = field(compare=False)
 
+    @classmethod
+    def at_own_time(cls, *, after_ties: bool) -> Probe:
+        """The point just before, or just after, the cohort row's own time."""
+        return cls("", after_ties, F.col("ts"))
+
     def precedes(self, moment: Column) -> Column:
         """Whether a target at `moment` comes after this point."""
         return self.time < moment if self.after_ties else self.time <= moment
 
 
 class Timeline:
-    """Collects targets and wanted readings, then takes all the readings in one pass."""
+    """Collects the values that rows contribute and the readings wanted, then takes them all."""
 
     def __init__(self) -> None:
-        self._targets: list[DataFrame] = []
+        self._target_activities: list[str] = []
+        self._values: dict[str, Column] = {}
         self._readings: dict[str, tuple[ordered.Measure, Probe | None]] = {}
 
-    def add_targets(self, rows: DataFrame, values: Mapping[str, Column]) -> dict[str, str]:
-        """Put rows on the timeline; returns the column names under which measures see `values`."""
-        names = {label: f"_target_{len(self._targets)}_{label}" for label in values}
-        marks = rows.where(F.isnotnull(JOIN_KEY) & F.isnotnull("ts")).select(
-            JOIN_KEY,
-            F.col("ts").alias("_at"),
-            F.lit(_TARGET).alias("_phase"),
-            F.col("activity_id").alias("_id"),
-            *(value.alias(names[label]) for label, value in values.items()),
-        )
-        self._targets.append(marks)
-        return names
+    def target_value(self, activity: str, label: str, value: Column) -> str:
+        """The name of a column that holds `value` for the targets of one activity."""
+        if activity not in self._target_activities:
+            self._target_activities.append(activity)
+        name = f"_target_{self._target_activities.index(activity)}_{label}"
+        if name not in self._values:
+            is_target = (F.col("_phase") == _TARGET) & (F.col("activity") == activity)
+            self._values[name] = F.when(is_target, value)
+        return name
+
+    def cohort_value(self, label: str, value: Column) -> str:
+        """The name of a column that holds `value` once for each cohort row, at its own time."""
+        self._values[f"_cohort_{label}"] = F.when(F.col("_probe") == 0, value)
+        return f"_cohort_{label}"
 
     def read(self, measure: ordered.Measure, probe: Probe | None = None) -> Column:
-        """Ask for a reading; returns its column in the result of `run`.
-
-        A measure of the whole timeline is the same everywhere and needs no probe.
-        """
+        """Ask for a reading at a probe, or else at the cohort row; returns its column in `run`."""
         name = f"_reading_{len(self._readings)}"
         self._readings[name] = (measure, probe)
         return F.col(name)
 
-    def run(self, cohort: DataFrame, distributed_like: DataFrame) -> DataFrame:
-        """The numbered `cohort` rows with all the readings.
+    def run(
+        self,
+        stream: DataFrame,
+        columns: Sequence[str],
+        tie_break: Sequence[str],
+        hot: HotGroups | None = None,
+    ) -> DataFrame:
+        """The given columns of the rows flagged `IS_COHORT`, with all the readings.
 
         Args:
-            distributed_like: Rows that resemble the cohort but cost less to sample.
+            tie_break: The columns that order a person's simultaneous rows. Together with `ts` they
+                must determine the times of a row's probes.
         """
-        asked = [probe for _, probe in self._readings.values() if probe is not None]
-        probes = list(dict.fromkeys(asked)) or [Probe("ts", False, F.col("ts"))]
-        scanned = ordered.scan(
-            self._marks(cohort, probes),
-            [JOIN_KEY],
-            _ORDER,
-            {name: measure for name, (measure, _) in self._readings.items()},
-            distributed_like=self._marks(distributed_like, probes),
+        probes = self._probes()
+        marks = stream.select("*", F.inline(self._points(probes))).withColumns(
+            {**self._values, "_row": F.when(F.col("_probe") == 0, F.struct(*map(quoted, columns)))}
         )
+        measures = {name: measure for name, (measure, _) in self._readings.items()}
+        scanned = ordered.scan(marks, [JOIN_KEY], ["_at", "_phase", *tie_break], measures, hot=hot)
         # The first probe carries the cohort row and fetches the readings of its other probes.
-        same_row = Window.partitionBy(JOIN_KEY, "_id", "_identity")
+        same_row = Window.partitionBy(JOIN_KEY, "ts", *tie_break)
         fetched = {
             name: F.first(F.when(F.col("_probe") == probes.index(probe), F.col(name)), True)
             for name, (_, probe) in self._readings.items()
@@ -99,23 +109,27 @@ class Timeline:
             .select("_row.*", *self._readings)
         )
 
-    def _marks(self, cohort: DataFrame, probes: list[Probe]) -> DataFrame:
-        points = (
-            F.struct(
-                F.lit(number).alias("_probe"),
-                probe.time.alias("_at"),
-                F.lit(_AFTER_TARGETS if probe.after_ties else _BEFORE_TARGETS).alias("_phase"),
-            )
+    def _probes(self) -> list[Probe]:
+        """The distinct probes, starting with one at the cohort row's own time."""
+        asked = [probe for _, probe in self._readings.values() if probe is not None]
+        own = [probe for probe in asked if not probe.label] or [Probe.at_own_time(after_ties=False)]
+        return list(dict.fromkeys(own + asked))
+
+    def _points(self, probes: list[Probe]) -> Column:
+        """Where a row goes on the timeline: as its probes, as a target, as both or as neither."""
+        as_probes = [
+            _point(probe.time, _AFTER_TARGETS if probe.after_ties else _BEFORE_TARGETS, number)
             for number, probe in enumerate(probes)
+        ]
+        as_target = _point(F.col("ts"), _TARGET, None)
+        has_place = F.isnotnull(JOIN_KEY) & F.isnotnull("ts")
+        is_target = F.col("activity").isin(self._target_activities) & has_place
+        return (
+            F.when(F.col(IS_COHORT) & is_target, F.array(*as_probes, as_target))
+            .when(F.col(IS_COHORT), F.array(*as_probes))
+            .when(is_target, F.array(as_target))
         )
-        whole_row = F.struct(*map(quoted, cohort.columns))
-        dropped = cohort.select("*", F.inline(F.array(*points))).select(
-            JOIN_KEY,
-            "_at",
-            "_phase",
-            F.col("activity_id").alias("_id"),
-            "_probe",
-            F.struct("activity", "ts", OCCURRENCE).alias("_identity"),
-            F.when(F.col("_probe") == 0, whole_row).alias("_row"),
-        )
-        return union_all([dropped, *self._targets])
+
+
+def _point(time: Column, phase: int, probe: int | None) -> Column:
+    return F.struct(time.alias("_at"), F.lit(phase).alias("_phase"), F.lit(probe).alias("_probe"))

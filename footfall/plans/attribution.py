@@ -41,7 +41,7 @@ def attribution_analysis(
 def attribution_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each channel by how much of the chance of a purchase is lost without it.
 
-    A journey is a person's run of clicks up to a purchase, which wins it, or up to their last click.
+    A journey is a person's run of clicks up to a purchase, which wins it, or to their last click.
     """
     state = F.coalesce(markov.channel_state("channel"), F.lit(markov.WON))
     rows = _touchpoints(spark, data_dir).where(F.isnotnull(JOIN_KEY)).withColumn("state", state)
@@ -56,7 +56,8 @@ def attribution_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that belong to a person, with their channel, and all purchases."""
-    log = of_activity(read_table(spark, data_dir, "activity_log"), "clicked_campaign", "made_purchase")
+    log = read_table(spark, data_dir, "activity_log")
+    log = of_activity(log, "clicked_campaign", "made_purchase")
     is_click = F.col("activity") == "clicked_campaign"
     channel = F.coalesce(json_string("feature_json", "utm_source"), F.lit(UNKNOWN_CHANNEL))
     return log.where(person().isNotNull() | ~is_click).select(

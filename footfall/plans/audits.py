@@ -30,7 +30,9 @@ SITE_SECTIONS = ("/", "/chat%", "/docs%", "/blog/%", "/forum/%", "/gallery/%")
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of the keys of site events, shop hits and subscription periods."""
     events = read_table(spark, data_dir, "event_data").selectExpr("uuid AS key_text")
-    hits = read_table(spark, data_dir, "web_events").selectExpr("user_id AS key_text", "ts AS key_ts")
+    hits = read_table(spark, data_dir, "web_events").selectExpr(
+        "user_id AS key_text", "ts AS key_ts"
+    )
     periods = read_table(spark, data_dir, "subscriptions").selectExpr(
         "customer AS key_text", "period_no AS key_number"
     )
@@ -85,7 +87,8 @@ def check_text_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
         "like_none": ~rules.like("path", "% %", "/share/%"),
     }
     events = read_table(spark, data_dir, "event_data")
-    return rules.broken_rules(value_counts(events, "path", condition="path IS NOT NULL"), path_rules)
+    paths = value_counts(events, "path", condition=F.isnotnull("path"))
+    return rules.broken_rules(paths, path_rules)
 
 
 def check_value_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +140,9 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
     weekly = periods.where(F.col("billing_cycle") == "weekly")
     breaks = {
         "period_numbers": sequences.sequence_breaks(periods, "period_no", 1, ["customer"]),
-        "weekly_starts": sequences.sequence_breaks(weekly, "started_on", Span(7, "day"), ["customer"]),
+        "weekly_starts": sequences.sequence_breaks(
+            weekly, "started_on", Span(7, "day"), ["customer"]
+        ),
         "ledger_entries": sequences.sequence_breaks(ledger, "entry_id"),
     }
     as_text = {name: F.col(name).cast("string") for name in ("value", "previous_value")}
@@ -190,7 +195,7 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Models whose calls have missing or constant columns, or too few or too many distinct values."""
+    """Models with missing or constant columns, or with too few or too many distinct values."""
     expectations = {
         "at_least_one": groups.expect_some_value("completion_tokens"),
         "not_constant": groups.expect_not_constant("apiinitiated"),
@@ -203,7 +208,8 @@ def check_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "distinct_between": expect_between(F.count_distinct("prompt_token"), 5, 2_000),
         "unique_proportion": expect_between(groups.distinct_share("uuid"), 0.995),
     }
-    return groups.failing_groups(read_table(spark, data_dir, "model_usage"), expectations, ["model"])
+    calls = read_table(spark, data_dir, "model_usage")
+    return groups.failing_groups(calls, expectations, ["model"])
 
 
 def check_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +225,8 @@ def check_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum": expect_between(F.sum(tokens), 1_000, 5_000_000),
         "token_total": expect_equal(groups.grand_total(tokens, "completion_tokens"), 1_000_000),
     }
-    return groups.failing_groups(read_table(spark, data_dir, "model_usage"), expectations, ["model"])
+    calls = read_table(spark, data_dir, "model_usage")
+    return groups.failing_groups(calls, expectations, ["model"])
 
 
 def check_recency(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:

@@ -16,13 +16,16 @@ from footfall.plans.warehouse import LAYER_OF, LAYERS, open_table
 from footfall.quality import suite
 from footfall.storage import filesystem
 from footfall.storage.scratch import scratch_folder, temporary_scratch
+from footfall.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 # How each table is made from the staged sources and from the tables above it.
 STEPS: dict[str, Callable[[Build], DataFrame]] = {
     "staging_tests": lambda build: suite.report(staging.declared_checks(build.staged)),
-    "identity_events": lambda build: number_identity_events(identity.revealing_events(build.staged)),
+    "identity_events": lambda build: number_identity_events(
+        identity.revealing_events(build.staged)
+    ),
     "identity_change_detector": lambda build: identity.device_summary(build["identity_events"]),
     "identity_time_windows": lambda build: ownership_windows(
         build["identity_events"].where(F.col("identity_sequence") == 1)
@@ -60,7 +63,7 @@ class Build:
         return staging.read_staged(self._spark, self._data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return open_table(self._spark, self._warehouse, name).read()
+        return self._table(name).read()
 
     def run(self, through_layer: str = "mart") -> list[str]:
         """Finish the last run, or start a new one if it is complete; returns the tables built.
@@ -75,7 +78,7 @@ class Build:
         for name in due:
             log.info("Building %s", name)
             with temporary_scratch():
-                open_table(self._spark, self._warehouse, name).replace(STEPS[name](self))
+                self._table(name).replace(STEPS[name](self))
             filesystem.write_text(self._spark, f"{progress}/{name}")
         return due
 
@@ -88,10 +91,13 @@ class Build:
         tables = [
             _describe(self[name], name, LAYER_OF[name], "table")
             for name in STEPS
-            if LAYER_OF[name] != "staging" and open_table(self._spark, self._warehouse, name).exists()
+            if LAYER_OF[name] != "staging" and self._table(name).exists()
         ]
         return union_all(views + tables)
 
+    def _table(self, name: str) -> Table:
+        return open_table(self._spark, self._warehouse, name)
+
     def _progress_folder(self) -> str:
         runs = f"{self._warehouse}/_runs"
         latest = max(map(int, filesystem.list_names(self._spark, runs)), default=1)

@@ -10,21 +10,21 @@ from footfall.plans.identity import identity_time_windows
 from footfall.plans.staging import read_staged
 from footfall.plans.streams import product_stream, session_stream
 from footfall.plans.warehouse import open_table
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize_if_large
 
 MILESTONES = ("signed_up", "used_model")
 
 
 def signup_conversion(stream: DataFrame) -> DataFrame:
     """Each person's first sign-up with their first model call after it."""
-    signups, calls = of_activity(stream, "signed_up"), of_activity(stream, "used_model")
-    return temporal_join(signups, calls, "first_after", cohort_filter="first")
+    return temporal_join(stream, "signed_up", "used_model", "first_after", cohort_filter="first")
 
 
 def session_conversion(sessions: DataFrame, stream: DataFrame) -> DataFrame:
     """Each person's first session with their next sign-up and, independently, next model call."""
-    joins = [TemporalJoin(name, of_activity(stream, name), "first_after") for name in MILESTONES]
-    return multi_temporal_join(sessions, joins, cohort_filter="first")
+    joins = [TemporalJoin(name, name, "first_after") for name in MILESTONES]
+    both = sessions.unionByName(stream)
+    return multi_temporal_join(both, "started_session", joins, cohort_filter="first")
 
 
 def conversion_analysis(
@@ -42,11 +42,11 @@ def session_conversion_analysis(
     """From the raw sources, store what followed each person's first session."""
     staged = read_staged(spark, data_dir)
     windows = identity_time_windows(spark, data_dir, warehouse)
-    sessions = materialize(session_stream(staged["event_data"], windows))
+    sessions = materialize_if_large(session_stream(staged["event_data"], windows))
     report = session_conversion(sessions, _milestone_stream(staged, windows))
     return open_table(spark, warehouse, "session_conversion_analysis").replace(report)
 
 
 def _milestone_stream(staged: dict[str, DataFrame], windows: DataFrame) -> DataFrame:
     milestones = {source: of_activity(rows, *MILESTONES) for source, rows in staged.items()}
-    return materialize(product_stream(milestones, windows))
+    return materialize_if_large(product_stream(milestones, windows))

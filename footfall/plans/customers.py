@@ -38,7 +38,7 @@ def dim_customers(spark: SparkSession, data_dir: str, warehouse: str | None = No
             F.count_if(activity == "started_session").alias("session_count"),
             F.count_if(activity == "made_purchase").alias("purchase_count"),
             money_total("revenue_impact").alias("lifetime_revenue"),
-            F.min_by("link", F.when(activity == "viewed_product", place)).alias("first_product_link"),
+            F.min_by("link", place_of_view).alias("first_product_link"),
             F.max_by(activity, place).alias("last_activity"),
         )
     )
@@ -138,9 +138,9 @@ def weekly_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per week, how many sessions lead on to a product view, a cart and a purchase within 7 days."""
+    """Per week, how many sessions lead to a product view, a cart and a purchase within 7 days."""
     funnels = follow_funnel(read_table(spark, data_dir, "activity_log"), FUNNEL_STEPS)
-    viewed, carted, purchased = (F.get("times", step) for step in range(1, len(FUNNEL_STEPS)))
+    viewed, carted, purchased = (F.get("later", step) for step in range(len(FUNNEL_STEPS) - 1))
     deadline = FUNNEL_DEADLINE.after("ts")
     seconds = (purchased - F.col("ts")).cast("decimal(18,6)").cast("double")
     return funnels.groupBy(first_day("ts", "week").alias("week_start")).agg(

@@ -147,7 +147,8 @@ def identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_staged(spark, data_dir, *IDENTITY_SOURCES)
     ts = F.col("ts")
     # A known device's windows cover this whole span, so the windows themselves are not needed.
-    in_span = (ts > instant(identity.FIRST_WINDOW_START)) & (ts <= instant(identity.LAST_WINDOW_END))
+    start, end = instant(identity.FIRST_WINDOW_START), instant(identity.LAST_WINDOW_END)
+    in_span = (start < ts) & (ts <= end)
     facts = [
         F.to_date(ts).alias("activity_date"),
         F.isnotnull("customer").alias("is_own"),

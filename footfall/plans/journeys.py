@@ -5,120 +5,115 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.periods import Span
-from footfall.operators.streams import ACTIVITY_COLUMNS, of_activity
+from footfall.operators.relations import union_all
+from footfall.operators.streams import ACTIVITY_COLUMNS
 from footfall.operators.temporal import JOIN_TYPES, TemporalJoin, multi_temporal_join, temporal_join
 from footfall.plans.streams import shop_stream
 from footfall.sources.tables import read_table
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize_if_large
+
+CLICK = "clicked_campaign"
+SESSION = "started_session"
+VIEW = "viewed_product"
+PURCHASE = "made_purchase"
 
 
 def temporal_first_ever(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the first product that the person ever viewed."""
-    purchases, views = _streams(spark, data_dir, "made_purchase", "viewed_product")
-    return temporal_join(purchases, views, "first_ever")
+    return temporal_join(_log(spark, data_dir), PURCHASE, VIEW, "first_ever")
 
 
 def temporal_last_ever(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's first sign-up with their latest session."""
-    signups, sessions = _streams(spark, data_dir, "signed_up", "started_session")
-    return temporal_join(signups, sessions, "last_ever", cohort_filter="first")
+    log = _log(spark, data_dir)
+    return temporal_join(log, "signed_up", SESSION, "last_ever", cohort_filter="first")
 
 
 def temporal_aggregate_all_ever(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's last session with their lifetime purchase totals."""
-    sessions, purchases = _streams(spark, data_dir, "started_session", "made_purchase")
-    return temporal_join(sessions, purchases, "aggregate_all_ever", cohort_filter="last")
+    log = _log(spark, data_dir)
+    return temporal_join(log, SESSION, PURCHASE, "aggregate_all_ever", cohort_filter="last")
 
 
 def temporal_first_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the person's first campaign click ever, if at most 30 days earlier."""
-    purchases, clicks = _streams(spark, data_dir, "made_purchase", "clicked_campaign")
-    return temporal_join(purchases, clicks, "first_before", window="30 days")
+    return temporal_join(_log(spark, data_dir), PURCHASE, CLICK, "first_before", window="30 days")
 
 
 def temporal_last_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the last product viewed before it."""
-    purchases, views = _streams(spark, data_dir, "made_purchase", "viewed_product")
-    return temporal_join(purchases, views, "last_before")
+    return temporal_join(_log(spark, data_dir), PURCHASE, VIEW, "last_before")
 
 
 def temporal_aggregate_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with the count and revenue of all the person's earlier purchases."""
-    sessions, purchases = _streams(spark, data_dir, "started_session", "made_purchase")
-    return temporal_join(sessions, purchases, "aggregate_before")
+    return temporal_join(_log(spark, data_dir), SESSION, PURCHASE, "aggregate_before")
 
 
 def temporal_first_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with the first purchase of the next seven days."""
-    sessions, purchases = _streams(spark, data_dir, "started_session", "made_purchase")
-    return temporal_join(sessions, purchases, "first_after", window="7 days")
+    return temporal_join(_log(spark, data_dir), SESSION, PURCHASE, "first_after", window="7 days")
 
 
 def temporal_last_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign click with the last product viewed in the next seven days."""
-    clicks, views = _streams(spark, data_dir, "clicked_campaign", "viewed_product")
-    return temporal_join(clicks, views, "last_after", window="7 days")
+    return temporal_join(_log(spark, data_dir), CLICK, VIEW, "last_after", window="7 days")
 
 
 def temporal_aggregate_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign click with the purchases and revenue of the next 30 days."""
-    clicks, purchases = _streams(spark, data_dir, "clicked_campaign", "made_purchase")
-    return temporal_join(clicks, purchases, "aggregate_after", window="30 days")
+    log = _log(spark, data_dir)
+    return temporal_join(log, CLICK, PURCHASE, "aggregate_after", window="30 days")
 
 
 def temporal_calendar_month_window(
-    spark: SparkSession, data_dir: str, window: Span = Span(1, "month")
+    spark: SparkSession, data_dir: str, window: Span | str = "1 month"
 ) -> DataFrame:
     """Each purchase with the person's purchases of the calendar month before it."""
-    (purchases,) = _streams(spark, data_dir, "made_purchase")
-    return temporal_join(purchases, purchases, "aggregate_before", window=window)
+    log = _log(spark, data_dir)
+    return temporal_join(log, PURCHASE, PURCHASE, "aggregate_before", window=window)
 
 
 def temporal_first_in_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with the first product viewed before the person's next session."""
-    sessions, views = _streams(spark, data_dir, "started_session", "viewed_product")
-    return temporal_join(sessions, views, "first_in_between")
+    return temporal_join(_log(spark, data_dir), SESSION, VIEW, "first_in_between")
 
 
 def temporal_last_in_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with the last product viewed before the person's next session."""
-    sessions, views = _streams(spark, data_dir, "started_session", "viewed_product")
-    return temporal_join(sessions, views, "last_in_between")
+    return temporal_join(_log(spark, data_dir), SESSION, VIEW, "last_in_between")
 
 
 def temporal_aggregate_in_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with the purchases and revenue up to the person's next session."""
-    sessions, purchases = _streams(spark, data_dir, "started_session", "made_purchase")
-    return temporal_join(sessions, purchases, "aggregate_in_between")
+    return temporal_join(_log(spark, data_dir), SESSION, PURCHASE, "aggregate_in_between")
 
 
 def multi_temporal_second_purchase(
     spark: SparkSession, data_dir: str, cohort_filter: str = "nth", nth: int = 2
 ) -> DataFrame:
     """Each person's second purchase with the click just before it and the next quarter's buying."""
-    purchases, clicks = _streams(spark, data_dir, "made_purchase", "clicked_campaign")
     joins = [
-        TemporalJoin("touch", clicks, "last_before", "14 days"),
-        TemporalJoin("repeat", purchases, "aggregate_after", "1 quarter"),
+        TemporalJoin("touch", CLICK, "last_before", "14 days"),
+        TemporalJoin("repeat", PURCHASE, "aggregate_after", "1 quarter"),
     ]
-    return multi_temporal_join(purchases, joins, cohort_filter=cohort_filter, nth=nth)
+    log = _log(spark, data_dir)
+    return multi_temporal_join(log, PURCHASE, joins, cohort_filter=cohort_filter, nth=nth)
 
 
 def support_contact_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each support contact with all twelve views of the person's purchases, reaching 30 days."""
-    contacts, purchases = _streams(spark, data_dir, "contacted_support", "made_purchase")
-    joins = [TemporalJoin(name, purchases, name, "30 days") for name in JOIN_TYPES]
-    return multi_temporal_join(contacts, joins, cohort_filter="all")
+    joins = [TemporalJoin(name, PURCHASE, name, "30 days") for name in JOIN_TYPES]
+    log = _log(spark, data_dir)
+    return multi_temporal_join(log, "contacted_support", joins, cohort_filter="all")
 
 
 def shop_purchase_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase on the shop's web site with the product views of the two weeks before it."""
     hits = read_table(spark, data_dir, "web_events")
-    purchases = materialize(shop_stream(hits, "made_purchase"))
-    views = materialize(shop_stream(hits, "viewed_product"))
-    return temporal_join(purchases, views, "aggregate_before", window="2 weeks")
+    stream = materialize_if_large(union_all(shop_stream(hits, name) for name in (PURCHASE, VIEW)))
+    return temporal_join(stream, PURCHASE, VIEW, "aggregate_before", window="2 weeks")
 
 
-def _streams(spark: SparkSession, data_dir: str, *activities: str) -> list[DataFrame]:
-    log = read_table(spark, data_dir, "activity_log").select(*ACTIVITY_COLUMNS)
-    return [of_activity(log, activity) for activity in activities]
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "activity_log").select(*ACTIVITY_COLUMNS)

@@ -1,6 +1,6 @@
 """Predicting what people will do in the 30 days after a cut-off.
 
-A model learns from an earlier cut-off, whose outcomes are all known by the real one, and then scores
+A model learns from an earlier cut-off, whose outcomes are all known by the real one, then scores
 people from their history alone. Rows after the cut-off only supply the outcome to judge it by.
 """
 
@@ -66,7 +66,8 @@ def predict(rows: DataFrame, task: Prediction, cutoff: dt.date, model_dir: str |
     training = _examples(rows, task, cutoff - HORIZON)
     features = [name for name in training.columns if name not in (task.key, task.label)]
     classifier.train(training, features, task.label, f"{model_dir}/model")
-    scored = materialize(classifier.score(_examples(rows, task, cutoff), features, f"{model_dir}/model"))
+    people = _examples(rows, task, cutoff)
+    scored = materialize(classifier.score(people, features, f"{model_dir}/model"))
     metrics = {"area_under_roc": classifier.area_under_roc(scored, task.label)}
     filesystem.write_text(spark, f"{model_dir}/metrics.json", json.dumps(metrics))
     log.info("Saved the '%s' model in %s: %s", task.label, model_dir, metrics)
@@ -135,7 +136,8 @@ def purchase_propensity_model(
     spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """How likely each person is to purchase in the 30 days after the cut-off."""
-    return predict(with_join_key(read_table(spark, data_dir, "activity_log")), PURCHASE, cutoff, model_dir)
+    activities = with_join_key(read_table(spark, data_dir, "activity_log"))
+    return predict(activities, PURCHASE, cutoff, model_dir)
 
 
 def churn_risk_model(

@@ -29,14 +29,16 @@ def check_cardinality_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who do not occur equally often in the webhooks and in the ledger."""
     webhooks, ledger = read_table(spark, data_dir, WEBHOOKS), read_table(spark, data_dir, LEDGER)
     source = F.when(F.col("side") == "a", WEBHOOKS).otherwise(LEDGER).alias("source")
-    return comparisons.differing_counts(webhooks, ledger, "email").select(source, "email", "num_rows")
+    differences = comparisons.differing_counts(webhooks, ledger, "email")
+    return differences.select(source, "email", "num_rows")
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's row counts in the ledger (a) and the webhooks (b), scored against each other."""
     webhooks, ledger = read_table(spark, data_dir, WEBHOOKS), read_table(spark, data_dir, LEDGER)
     counts = comparisons.compare_row_counts(_dated(ledger), _dated(webhooks), ["date_day"])
-    return counts.withColumn("out_of_bounds", ~rules.between(or_zero("count_a"), *DAILY_ENTRY_BOUNDS))
+    in_bounds = rules.between(or_zero("count_a"), *DAILY_ENTRY_BOUNDS)
+    return counts.withColumn("out_of_bounds", ~in_bounds)
 
 
 def check_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

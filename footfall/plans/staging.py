@@ -1,6 +1,6 @@
 """The raw product sources under the standard activity column names.
 
-Staging only renames and labels: every source row stays. The same functions serve tables and streams.
+Staging only renames and labels: every source row stays. It serves tables and streams alike.
 """
 
 from __future__ import annotations

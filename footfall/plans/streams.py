@@ -42,7 +42,7 @@ def product_stream(staged: Mapping[str, DataFrame], windows: DataFrame) -> DataF
         "link": F.col("feature_path"),
         "feature_json": json_object({name.removeprefix(FEATURE_PREFIX): name for name in features}),
     }
-    numbered = number_occurrences(with_join_key(materialize_if_large(latest)))
+    numbered = number_occurrences(with_join_key(latest), costly_input=True)
     return numbered.withColumns(content).select(*STREAM_COLUMNS)
 
 
@@ -51,18 +51,20 @@ def session_stream(staged_events: DataFrame, windows: DataFrame) -> DataFrame:
     is_view = (F.col("activity") == "viewed_page") & F.isnotnull("ts")
     views = staged_events.where(is_view & F.isnotnull("feature_session_id")).drop("received_at")
     starts = materialize_if_large(deduplicate(views, ["feature_session_id"], TIME_ORDER))
-    resolved = materialize_if_large(resolve_customers(starts, windows))
+    resolved = resolve_customers(starts, windows)
     content = {
         "activity": F.lit("started_session"),
         "revenue_impact": F.lit(None).cast(REVENUE_TYPE),
         "link": F.col("feature_path"),
         "feature_json": json_object({"session_id": "feature_session_id"}),
     }
-    numbered = number_occurrences(with_join_key(resolved), by=[JOIN_KEY])
+    numbered = number_occurrences(with_join_key(resolved), by=[JOIN_KEY], costly_input=True)
     return numbered.withColumns(content).select(*STREAM_COLUMNS)
 
 
-def shop_stream(web_events: DataFrame, activity: str, windows: DataFrame | None = None) -> DataFrame:
+def shop_stream(
+    web_events: DataFrame, activity: str, windows: DataFrame | None = None
+) -> DataFrame:
     """The shop's hits of one type as a stream, with an id made from the device and the time.
 
     With identity `windows`, customers are resolved and occurrences are counted per person. Without
@@ -80,8 +82,8 @@ def shop_stream(web_events: DataFrame, activity: str, windows: DataFrame | None
     if windows is None:
         numbered = number_occurrences(hits, [DEVICE], _SHOP_ORDER)
     else:
-        resolved = materialize_if_large(resolve_customers(hits, windows))
-        numbered = number_occurrences(with_join_key(resolved), [JOIN_KEY], _SHOP_ORDER)
+        resolved = with_join_key(resolve_customers(hits, windows))
+        numbered = number_occurrences(resolved, [JOIN_KEY], _SHOP_ORDER, costly_input=True)
     content = {
         "activity_id": surrogate_key(DEVICE, timestamp_text("ts"), null_as=""),
         "activity": F.lit(activity),

@@ -58,7 +58,7 @@ def regex_match_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_travel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each device moves between its consecutive positions, to spot shared or spoofed ones."""
+    """How far each device moves between consecutive positions, to spot shared or spoofed ones."""
     fix = ("ts", "latitude", "longitude")
     on_globe = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     hits = read_table(spark, data_dir, "web_events").where(F.isnotnull("user_id") & on_globe)

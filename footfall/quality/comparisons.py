@@ -118,7 +118,8 @@ def disagreements(
                 F.greatest(F.lit(agreement.tolerance), relative).alias("tolerated"),
             )
         )
-    sides = union_all([a.groupBy(*group_by).agg(*measures_a), b.groupBy(*group_by).agg(*measures_b)])
+    side_a, side_b = a.groupBy(*group_by).agg(*measures_a), b.groupBy(*group_by).agg(*measures_b)
+    sides = union_all([side_a, side_b])
     return (
         sides.groupBy(*group_by)
         .agg(F.array(*outcomes).alias("outcomes"))

@@ -84,7 +84,10 @@ def failing_groups(
             quantiles[expectation.measure.column][name] = expectation.measure.fraction
         else:
             aggregates.append(expectation.measure.alias(name))
-    measured = [exact_quantiles(rows, column, named, group_by) for column, named in quantiles.items()]
+    measured = [
+        exact_quantiles(rows, column, fractions, group_by)
+        for column, fractions in quantiles.items()
+    ]
     if aggregates:
         measured.append(rows.groupBy(*group_by).agg(*aggregates))
     return union_all(_failures(groups, expectations, group_by) for groups in measured)

@@ -68,7 +68,7 @@ def like(text: ColumnOrName, *patterns: str, need: str = "any") -> Column:
 def combination_in(columns: Sequence[ColumnOrName], allowed: Iterable[Sequence[Any]]) -> Column:
     """The columns hold one of the allowed combinations of values, unless one of them is null."""
     options = (
-        _combine((as_column(name) == value for name, value in zip(columns, row, strict=True)), "all")
+        _combine((as_column(a) == b for a, b in zip(columns, row, strict=True)), "all")
         for row in allowed
     )
     return F.when(~is_missing(columns, "any"), _combine(options, "any"))
@@ -77,7 +77,8 @@ def combination_in(columns: Sequence[ColumnOrName], allowed: Iterable[Sequence[A
 def all_different(columns: Sequence[ColumnOrName], *, skip_if_missing: str = "all") -> Column:
     """No two of the columns are equal, unless 'any' or 'all' of them are null."""
     pairs = itertools.combinations(map(as_column, columns), 2)
-    return F.when(~is_missing(columns, skip_if_missing), _combine((a != b for a, b in pairs), "all"))
+    differ = _combine((a != b for a, b in pairs), "all")
+    return F.when(~is_missing(columns, skip_if_missing), differ)
 
 
 def is_missing(columns: Sequence[ColumnOrName], need: str) -> Column:

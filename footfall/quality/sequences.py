@@ -23,7 +23,8 @@ def sequence_breaks(
     That finds gaps as well as repeats.
     """
     values = rows.where(F.isnotnull(column)).select(*group_by, F.col(column).alias("value"))
-    paired = ordered.scan(values, group_by, ["value"], {"previous_value": ordered.previous("value")})
+    neighbour = {"previous_value": ordered.previous("value")}
+    paired = ordered.scan(values, group_by, ["value"], neighbour)
     if isinstance(step, Span):
         expected = step.after("previous_value")
     else:
@@ -51,7 +52,8 @@ def trend_breaks(
         step: If given, the exact size that each change must have.
     """
     neighbour = ordered.previous(F.struct(*dict.fromkeys([column, *sort_by])))
-    paired = ordered.scan(rows.where(F.isnotnull(column)), group_by, sort_by, {"previous": neighbour})
+    filled = rows.where(F.isnotnull(column))
+    paired = ordered.scan(filled, group_by, sort_by, {"previous": neighbour})
     current, earlier = F.col(column), F.col("previous")[column]
     low, high = (earlier, current) if rising else (current, earlier)
     if step is not None:

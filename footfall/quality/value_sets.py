@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from footfall.operators.reshape import value_counts
 
@@ -31,7 +32,7 @@ def missing_values(rows: DataFrame, column: str, required: Sequence[Any]) -> Dat
 
 def set_differences(rows: DataFrame, column: str, expected: Sequence[Any]) -> DataFrame:
     """The values that either occur or are expected, but not both."""
-    values = F.array(*(F.lit(value).cast(rows.schema[column].dataType) for value in expected))
+    values = F.array_compact(F.lit(list(expected)).cast(ArrayType(rows.schema[column].dataType)))
     listed = rows.sparkSession.tvf.explode(values).toDF("value").withColumn("row_count", F.lit(0))
     both = _counts(rows, column).unionByName(listed)
     totals = both.groupBy("value").agg(F.sum("row_count").alias("row_count"))

@@ -46,14 +46,14 @@ PAYMENTS = CsvExport(
         "EMAIL",
     ),
     {
-        "CREATED_AT": partial(parse_timestamp, pattern="yyyy-MM-dd HH:mm:ss[.SSSSSS] 'Z'"),
+        "CREATED_AT": partial(parse_timestamp, layout="yyyy-MM-dd HH:mm:ss.S Z"),
         "TOTAL_AMOUNT": parse_int,
     },
 )
 SIGNUPS = CsvExport(
     "signups",
     ("UNIQUE_ID", "ANONYMOUS_CUSTOMER_ID", "CUSTOMER", "SIGNEDUP_AT", "HASH_EMAIL"),
-    {"SIGNEDUP_AT": partial(parse_timestamp, pattern="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")},
+    {"SIGNEDUP_AT": partial(parse_timestamp, layout="yyyy-MM-ddTHH:mm:ss.S")},
 )
 
 

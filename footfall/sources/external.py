@@ -103,7 +103,9 @@ def register_external_tables(
     return actions
 
 
-def _read_folder(spark: SparkSession, landing: str, folder: str, source: ExternalSource) -> DataFrame:
+def _read_folder(
+    spark: SparkSession, landing: str, folder: str, source: ExternalSource
+) -> DataFrame:
     reader = spark.read.options(
         pathGlobFilter=source.file_pattern,
         recursiveFileLookup=not source.partitions,

@@ -31,7 +31,8 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     offsets = (
         counted.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("_serial").alias("last_serial"))
-        .select(*block, (F.sum("lines").over(through_block) - F.col("last_serial")).alias("_offset"))
+        .withColumn("_offset", F.sum("lines").over(through_block) - F.col("last_serial"))
+        .select(*block, "_offset")
     )
     return counted.join(materialize_if_large(offsets), block).select(
         "file_path", (F.col("_serial") + F.col("_offset")).alias("line_number"), "line"

@@ -35,7 +35,7 @@ class HourlyActivities(StreamingJob):
 
     @property
     def seen(self) -> Table:
-        """The events counted so far. Copies share their time, so only a batch's days are searched."""
+        """The events counted so far. Copies share their time, so only a batch's days are read."""
         schema = "activity_id string, activity string, ts timestamp_ntz, is_anonymous boolean"
         return Table(self.spark, f"{self.folder}/seen", date_of="ts", schema=schema)
 

@@ -18,7 +18,7 @@ from footfall.streaming.base import StreamingJob, sharing_keys_with
 
 
 class DeviceSummaries(StreamingJob):
-    """Keeps the per-device identity summary complete: each batch restates the devices it touches."""
+    """Keeps the per-device identity summary complete: a batch restates the devices it touches."""
 
     @property
     def table(self) -> Table:

@@ -12,13 +12,18 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from footfall.operators.skew import MIN_SLICE_ROWS_SETTING
+from footfall.operators.skew import MAX_GROUP_ROWS_SETTING
+from footfall.sources.tables import SCHEMAS
 from footfall.storage.scratch import SMALL_INPUT_SETTING
 
 # Makes a few rows take the routes that are meant for large, skewed tables.
-AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", MIN_SLICE_ROWS_SETTING: "3"}
+AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", MAX_GROUP_ROWS_SETTING: "24"}
 
 _SPARK_TYPES = {
     "varchar": "string",
@@ -59,6 +64,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any] | dict]) -> DataFrame:
+    """A DataFrame from tuples, or from dictionaries in which omitted columns are null."""
+    return spark.createDataFrame(_arrow_table(schema, rows), StructType.fromDDL(schema))
+
+
+def write_table(path: Path, table: str, rows: Iterable[dict]) -> None:
+    """Write rows, in which omitted columns are null, as a file of one of the raw tables."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), path)
+
+
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """A data folder with the given rows; the other raw tables are empty."""
+    for table in SCHEMAS:
+        write_table(folder / f"{table}.parquet", table, tables.get(table, ()))
+    return str(folder)
+
+
 def write_files(root: Path, files: Mapping[str, Sequence[str]]) -> str:
     """Write text files, given as lists of lines, below `root`."""
     for name, lines in files.items():
@@ -103,6 +126,12 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence[Any]]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def _arrow_table(schema: str, rows: Iterable[Sequence[Any] | dict]) -> pa.Table:
+    fields = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
 def _sort_key(row: tuple) -> tuple[str, list[float]]:
     exact = [value for value in row if not isinstance(value, float)]
     return str(list(map(str, exact))), [value for value in row if isinstance(value, float)]
