@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from footfall.functions.periods import Span, instant
 from footfall.operators import ordered
 from footfall.operators.relations import deduplicate, union_all
-from footfall.operators.skew import SLICE, find_hot_groups, with_slices
-from footfall.operators.streams import TIME_ORDER
+from footfall.operators.skew import SLICE, HotGroups, find_hot_groups, with_slices
+from footfall.operators.streams import PER_PERSON, TIME_ORDER, with_join_key
 from footfall.storage.scratch import materialize_if_large
 
 DEVICE = "anonymous_customer_id"
@@ -127,6 +127,15 @@ def resolve_customers(rows: DataFrame, windows: DataFrame) -> DataFrame:
     return resolved.select(*rows.columns).unionByName(rows.where(~is_open))
 
 
+def hot_once_resolved(rows: DataFrame, windows: DataFrame) -> HotGroups:
+    """The activities of single persons that will be hot after `resolve_customers`."""
+    return find_hot_groups(
+        rows.select("activity", *PAIR, "ts"),
+        PER_PERSON,
+        derive_keys=lambda sample: with_join_key(resolve_customers(sample, windows)),
+    )
+
+
 def _join_pieces(pieces: DataFrame, *keys: str) -> DataFrame:
     """Join pieces of customer lists in the order of `customer`, the least name in each piece."""
     in_order = F.sort_array(F.collect_list(F.struct("customer", "customers")))

@@ -30,11 +30,15 @@ _HARMLESS_GROUP_ROWS = 20_000
 _SAMPLES_PER_HOT_GROUP = 64
 _SLICES_PER_HOT_GROUP = 8
 _SAMPLES_PER_SLICE = 16
+# A Bloom filter has at most 2**20 words of 64 bits.
+_FILTER_WORD_BITS = 20
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
+RowMapping = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -58,18 +62,23 @@ class HotGroups:
         return _group_hash(self.keys if keys is None else keys).isin(*self.hashes)
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+def find_hot_groups(
+    rows: DataFrame, keys: Sequence[str], derive_keys: RowMapping | None = None
+) -> HotGroups:
     """The groups that exceed one core's share of the rows, or the most that one task should get.
 
     This reads the key columns once, unless the input is small. Without keys the whole table is one
     group, which is always hot.
+
+    Args:
+        derive_keys: A costly row-for-row step that yields the keys; only the sample takes it.
     """
     if keys and is_small(rows):
         return HotGroups(keys)
     spark = rows.sparkSession
     most = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     harmless = min(_HARMLESS_GROUP_ROWS, most) if keys else 0
-    total, sizes = _estimate_sizes(rows, keys, harmless)
+    total, sizes = _estimate_sizes(rows, keys, harmless, derive_keys)
     core_share = total / max(spark.sparkContext.defaultParallelism, 2)
     limit = max(min(core_share, most), harmless, total / MAX_SLICES)
     slice_rows = math.ceil(max(limit / _SLICES_PER_HOT_GROUP, total / MAX_SLICES))
@@ -132,21 +141,46 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return in_place.unionByName(join_null_safe(rows.where(~hot.include()), lookup, keys, how))
 
 
+def selective_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` for when most rows find no match, and so should not be shuffled.
+
+    A lookup that is too large to broadcast is first condensed into a blocked Bloom filter of fixed
+    size, which discards most of those rows where they are. The keys must have the same types.
+    """
+    if not is_small(lookup):
+        hashed = _group_hash(keys)
+        word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+        bits = _bit_at(hashed).bitwiseOR(_bit_at(F.shiftright(hashed, 6)))
+        words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        rows = rows.join(F.broadcast(words), may_match, "left_semi")
+    return lookup_join(rows, lookup, keys, "inner")
+
+
+def _bit_at(position: Column) -> Column:
+    """A 64-bit word with the one bit set that the last six bits of `position` name."""
+    shift = position.bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)
+
+
 def _group_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
 def _estimate_sizes(
-    rows: DataFrame, keys: Sequence[str], harmless: int
+    rows: DataFrame, keys: Sequence[str], harmless: int, derive_keys: RowMapping | None
 ) -> tuple[float, dict[int, float]]:
     """The number of rows, and the sizes by hash of the largest groups that are not harmless."""
     if not keys:
         total = rows.count()
         return total, {0: total}
     fraction = min(_SAMPLES_PER_HOT_GROUP / harmless, 1.0)
-    sample = rows.select(_group_hash(keys).alias("group")).sample(fraction, seed=0)
+    sample = rows.sample(fraction, seed=0)
+    if derive_keys is not None:
+        sample = derive_keys(materialize(sample))
+    groups = sample.select(_group_hash(keys).alias("group"))
     # The roll-up adds the total as a row whose group is null.
-    counts = sample.rollup("group").agg((F.count("*") / fraction).alias("size"))
+    counts = groups.rollup("group").agg((F.count("*") / fraction).alias("size"))
     largest = counts.where(F.col("size") > harmless).orderBy(F.desc("size")).take(MAX_SLICES + 1)
     sizes = dict(largest)
     return sizes.pop(None, 0), sizes
@@ -163,7 +197,7 @@ def _choose_cuts(placed: DataFrame, slice_rows: int) -> list[str]:
         .where((F.col("earlier") > 0) & (F.col("earlier") % stride == 0))
         .select("_place.group", "earlier", F.to_json("_place", _EXACT_TIMES).alias("place"))
     )
-    return [cut.place for cut in sorted(cuts.collect())]
+    return [cut.place for cut in cuts.orderBy("group", "earlier").take(2 * MAX_SLICES)]
 
 
 def _with_cut_count(

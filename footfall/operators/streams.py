@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import ordered
-from footfall.operators.skew import find_hot_groups
+from footfall.operators.skew import HotGroups
 from footfall.storage.scratch import materialize
 
 JOIN_KEY = "join_key"
@@ -27,6 +27,7 @@ ACTIVITY_COLUMNS = (
     "feature_json",
 )
 STREAM_COLUMNS = (*ACTIVITY_COLUMNS, OCCURRENCE, REPEATED_AT)
+PER_PERSON = (JOIN_KEY, "activity")
 TIME_ORDER = ("ts", "activity_id")
 
 
@@ -52,20 +53,20 @@ def time_of(activity: str) -> Column:
 
 def number_occurrences(
     rows: DataFrame,
-    by: Sequence[str] = ("activity", JOIN_KEY),
+    by: Sequence[str] = PER_PERSON,
     order: Sequence[str] = TIME_ORDER,
     *,
-    costly_input: bool = False,
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """Add `activity_occurrence`, counted from 1, and `activity_repeated_at`, the next row's time.
 
     Args:
         by: Whose rows are counted together; nulls form one group.
         order: `ts`, followed by the columns that break its ties.
-        costly_input: Store the rows first if hot groups call for several passes over them.
+        hot: For rows that are costly to compute, their hot groups. The rows are then computed just
+            once: if there are any hot groups, they are stored for the passes that those need.
     """
-    hot = find_hot_groups(rows, by)
-    if hot and costly_input:
+    if hot:
         rows = materialize(rows)
     measures = {OCCURRENCE: ordered.row_number(), REPEATED_AT: ordered.following("ts")}
     numbered = ordered.scan(rows, by, order, measures, hot=hot)

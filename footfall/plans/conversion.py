@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.streams import of_activity
 from footfall.operators.temporal import TemporalJoin, multi_temporal_join, temporal_join
 from footfall.plans.identity import identity_time_windows
 from footfall.plans.staging import read_staged
@@ -12,7 +11,8 @@ from footfall.plans.streams import product_stream, session_stream
 from footfall.plans.warehouse import open_table
 from footfall.storage.scratch import materialize_if_large
 
-MILESTONES = ("signed_up", "used_model")
+# The activities that the reports follow, and the source of each.
+MILESTONES = {"signed_up": "signed_up_data", "used_model": "model_usage"}
 
 
 def signup_conversion(stream: DataFrame) -> DataFrame:
@@ -48,5 +48,5 @@ def session_conversion_analysis(
 
 
 def _milestone_stream(staged: dict[str, DataFrame], windows: DataFrame) -> DataFrame:
-    milestones = {source: of_activity(rows, *MILESTONES) for source, rows in staged.items()}
-    return materialize_if_large(product_stream(milestones, windows))
+    sources = {source: staged[source] for source in MILESTONES.values()}
+    return materialize_if_large(product_stream(sources, windows))

@@ -26,6 +26,7 @@ ACTIVE_WINDOW_DAYS = (1, 7, 30)
 def dim_customers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store one row per known customer with their first, last and total activity."""
     activity, place = F.col("activity"), F.struct(*TIME_ORDER)
+    place_of_view = F.when(activity == "viewed_product", place)
     customers = (
         read_table(spark, data_dir, "activity_log")
         .where(F.isnotnull("customer"))

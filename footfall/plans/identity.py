@@ -14,7 +14,7 @@ from footfall.operators import identity
 from footfall.operators.components import connected_components
 from footfall.operators.identity import DEVICE, PAIR
 from footfall.operators.relations import union_labelled
-from footfall.operators.skew import lookup_join
+from footfall.operators.skew import lookup_join, selective_join
 from footfall.plans.settings import AS_OF
 from footfall.plans.staging import read_staged
 from footfall.plans.warehouse import open_table
@@ -227,4 +227,4 @@ def _read_events(
 
 
 def _of_devices(events: DataFrame, devices: DataFrame) -> DataFrame:
-    return lookup_join(events, materialize_if_large(devices), [DEVICE], "left_semi")
+    return selective_join(events, materialize_if_large(devices.select(DEVICE)), [DEVICE])

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import surrogate_key
 from footfall.functions.parsing import json_object
 from footfall.functions.periods import timestamp_text
-from footfall.operators.identity import DEVICE, resolve_customers
+from footfall.operators.identity import DEVICE, hot_once_resolved, resolve_customers
 from footfall.operators.relations import deduplicate, union_all
 from footfall.operators.streams import (
-    JOIN_KEY,
     REVENUE_TYPE,
     STREAM_COLUMNS,
     TIME_ORDER,
@@ -34,15 +33,20 @@ _SHOP_ORDER = ("ts", DEVICE, "own_customer", "revenue_impact", "link", *_SHOP_FE
 def product_stream(staged: Mapping[str, DataFrame], windows: DataFrame) -> DataFrame:
     """One stream of all staged activities, with the latest delivery of each, resolved by device."""
     rows = union_all(staged.values()).where(F.isnotnull("activity") & F.isnotnull("ts"))
+
+    def if_staged(name: str, kind: str) -> Column:
+        return (F.col(name) if name in rows.columns else F.lit(None)).cast(kind)
+
     resolved = resolve_customers(rows, windows)
-    latest = deduplicate(resolved, ["activity", "activity_id"], [F.desc("received_at")])
+    newest_first = if_staged("received_at", "timestamp_ntz").desc()
+    latest = deduplicate(resolved, ["activity_id", "activity"], [newest_first])
     features = sorted(name for name in rows.columns if name.startswith(FEATURE_PREFIX))
     content = {
-        "revenue_impact": F.col("feature_total_amount").cast(REVENUE_TYPE),
-        "link": F.col("feature_path"),
+        "revenue_impact": if_staged("feature_total_amount", REVENUE_TYPE),
+        "link": if_staged("feature_path", "string"),
         "feature_json": json_object({name.removeprefix(FEATURE_PREFIX): name for name in features}),
     }
-    numbered = number_occurrences(with_join_key(latest), costly_input=True)
+    numbered = number_occurrences(with_join_key(latest), hot=hot_once_resolved(rows, windows))
     return numbered.withColumns(content).select(*STREAM_COLUMNS)
 
 
@@ -50,15 +54,15 @@ def session_stream(staged_events: DataFrame, windows: DataFrame) -> DataFrame:
     """The stream 'started_session': the first page view of each session, resolved by device."""
     is_view = (F.col("activity") == "viewed_page") & F.isnotnull("ts")
     views = staged_events.where(is_view & F.isnotnull("feature_session_id")).drop("received_at")
-    starts = materialize_if_large(deduplicate(views, ["feature_session_id"], TIME_ORDER))
+    first_views = materialize_if_large(deduplicate(views, ["feature_session_id"], TIME_ORDER))
+    starts = first_views.withColumn("activity", F.lit("started_session"))
     resolved = resolve_customers(starts, windows)
     content = {
-        "activity": F.lit("started_session"),
         "revenue_impact": F.lit(None).cast(REVENUE_TYPE),
         "link": F.col("feature_path"),
         "feature_json": json_object({"session_id": "feature_session_id"}),
     }
-    numbered = number_occurrences(with_join_key(resolved), by=[JOIN_KEY], costly_input=True)
+    numbered = number_occurrences(with_join_key(resolved), hot=hot_once_resolved(starts, windows))
     return numbered.withColumns(content).select(*STREAM_COLUMNS)
 
 
@@ -74,6 +78,7 @@ def shop_stream(
         f"user_id AS {DEVICE}",
         "customer",
         "customer AS own_customer",
+        "event_type AS activity",
         "ts",
         "revenue_amount AS revenue_impact",
         "page_url AS link",
@@ -83,10 +88,10 @@ def shop_stream(
         numbered = number_occurrences(hits, [DEVICE], _SHOP_ORDER)
     else:
         resolved = with_join_key(resolve_customers(hits, windows))
-        numbered = number_occurrences(resolved, [JOIN_KEY], _SHOP_ORDER, costly_input=True)
+        hot = hot_once_resolved(hits, windows)
+        numbered = number_occurrences(resolved, order=_SHOP_ORDER, hot=hot)
     content = {
         "activity_id": surrogate_key(DEVICE, timestamp_text("ts"), null_as=""),
-        "activity": F.lit(activity),
         "feature_json": json_object({name: name for name in _SHOP_FEATURES}),
     }
     return numbered.withColumns(content).select(*STREAM_COLUMNS)

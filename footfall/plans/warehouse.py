@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.identity import DEVICE, PAIR
-from footfall.quality.keys import repeated_keys
+from footfall.operators.reshape import value_counts
 from footfall.quality.rules import failing_rows
 from footfall.quality.suite import require_none
 from footfall.storage.scratch import scratch_folder
@@ -20,8 +20,9 @@ def _require_ids(rows: DataFrame) -> None:
 
 
 def _require_unique_ids(rows: DataFrame) -> None:
-    _require_ids(rows)
-    require_none(repeated_keys(rows, "activity", "activity_id"), "activity_id is repeated")
+    ids = value_counts(rows, "activity", "activity_id")
+    is_sound = F.isnotnull("activity_id") & (F.col("row_count") == 1)
+    require_none(failing_rows(ids, is_sound), "activity_id is null or repeated")
 
 
 _BY_DATE = partial(Table, date_of="ts")

@@ -13,7 +13,6 @@ from footfall.functions.parsing import is_delimited_record, parse_int, parse_tim
 from footfall.operators.relations import empty_table, union_labelled
 from footfall.sources.lines import read_lines, with_line_numbers
 from footfall.storage import filesystem
-from footfall.storage.scratch import materialize
 from footfall.storage.table import Table
 
 _DOUBLED_QUOTES = {"escape": '"'}
@@ -64,7 +63,8 @@ def load_export(spark: SparkSession, landing: str, warehouse: str, export: CsvEx
     parse. Bad lines go to the table NAME_rejects with their file and line number. Empty lines are
     skipped, empty fields are null, and nothing is trimmed.
     """
-    parsed = materialize(_parse(_data_lines(spark, landing, export.name), export))
+    lines = with_line_numbers(_parse(_read_folder(spark, landing, export.name), export))
+    parsed = lines.where((F.col("line_number") > 1) & ~F.col("line").eqNullSafe(""))
     rejects = parsed.where(~F.col("is_good")).select("file_path", "line_number", "line")
     Table(spark, f"{warehouse}/{export.name}_rejects").replace(rejects)
     good = parsed.where("is_good").select(*export.columns)
@@ -88,17 +88,15 @@ def load_reseller_exports(spark: SparkSession, landing: str, warehouse: str) ->
     return union_labelled("export_name", {PAYMENTS.name: payments, SIGNUPS.name: signups})
 
 
-def _data_lines(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+def _read_folder(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     if not filesystem.exists(spark, f"{landing}/{folder}"):
-        return empty_table(spark, "file_path string, line_number bigint, line string")
-    lines = with_line_numbers(read_lines(spark, f"{landing}/{folder}"))
-    return lines.where((F.col("line_number") > 1) & (F.col("line") != "")).withColumn(
-        "file_path", F.concat(F.lit(f"{folder}/"), "file_path")
-    )
+        return empty_table(spark, "file_path string, block_start bigint, line string")
+    lines = read_lines(spark, f"{landing}/{folder}")
+    return lines.withColumn("file_path", F.concat(F.lit(f"{folder}/"), "file_path"))
 
 
 def _parse(lines: DataFrame, export: CsvExport) -> DataFrame:
-    """The typed columns and the `is_good` verdict of each line. Only bad lines keep their text."""
+    """The typed columns and the flag `is_good` of each line. Only bad lines keep their text."""
     as_text = ", ".join(f"`{name}` string" for name in export.columns)
     fields = F.from_csv("line", F.lit(as_text), _DOUBLED_QUOTES)
     text = {name: F.nullif(F.col("fields")[name], F.lit("")) for name in export.columns}

@@ -95,13 +95,12 @@ def load_with_policies(spark: SparkSession, landing: str, warehouse: str) -> Dat
     Replaces four tables in `warehouse`: `records_continue` has every record, `records_strict` only
     those of files without a bad line, `quarantine` the bad lines and `load_report` the report.
     """
-    lines = with_line_numbers(read_lines(spark, landing, "*.json"))
-    verdict = F.when(is_json_object("line"), "good").when(F.trim("line") != "", "bad")
-    judged = materialize(lines.withColumn("verdict", verdict))
-    is_good, is_bad = F.col("verdict") == "good", F.col("verdict") == "bad"
+    status = F.when(is_json_object("line"), "good").when(F.trim("line") != "", "bad")
+    lines = with_line_numbers(read_lines(spark, landing, "*.json").withColumn("status", status))
+    is_good, is_bad = F.col("status") == "good", F.col("status") == "bad"
     is_clean = F.count_if(is_bad) == 0
     report = Table(spark, f"{warehouse}/load_report").replace(
-        judged.groupBy("file_path").agg(
+        lines.groupBy("file_path").agg(
             F.count_if(is_good).alias("good_lines"),
             F.count_if(is_bad).alias("bad_lines"),
             F.min(F.when(is_bad, F.col("line_number"))).alias("first_bad_line"),
@@ -109,12 +108,12 @@ def load_with_policies(spark: SparkSession, landing: str, warehouse: str) -> Dat
             F.when(is_clean, F.count_if(is_good)).otherwise(0).alias("strict_rows"),
         )
     )
-    records = judged.where(is_good).drop("verdict")
+    records = lines.where(is_good).drop("status")
     rejected_files = report.where(F.col("bad_lines") > 0).select("file_path")
     outputs = {
         "records_continue": records,
         "records_strict": lookup_join(records, rejected_files, ["file_path"], "left_anti"),
-        "quarantine": judged.where(is_bad).drop("verdict"),
+        "quarantine": lines.where(is_bad).drop("status"),
     }
     for name, rows in outputs.items():
         Table(spark, f"{warehouse}/{name}").replace(rows)

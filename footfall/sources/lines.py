@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.relations import columns_except
 from footfall.storage import filesystem
-from footfall.storage.scratch import materialize_if_large
+from footfall.storage.scratch import materialize, materialize_if_large
 
 
 def read_lines(spark: SparkSession, root: str, file_pattern: str = "*") -> DataFrame:
@@ -19,14 +20,20 @@ def stream_lines(spark: SparkSession, root: str, file_pattern: str = "*") -> Dat
     return _with_origin(spark.readStream.options(**_options(file_pattern)).text(root), root)
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add `line_number`, from 1 in each file, to the unfiltered result of `read_lines`.
+def with_line_numbers(lines: DataFrame, *, blocks_are_fixed: bool = False) -> DataFrame:
+    """Add `line_number`, from 1 in each file, to the unfiltered rows of `read_lines`.
 
-    A large file is read in blocks by many tasks. Each numbers its own lines, and a first pass
-    counts the lines of every block, so no file is gathered in one task and no line is sorted.
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the blocks' line
+    counts give their offsets, so no file is gathered in one task and no line is sorted.
+
+    Args:
+        blocks_are_fixed: True for a micro-batch. Other reads may cut the files differently each
+            time, as executors come and go, so their lines are read once and stored.
     """
     block = ["file_path", "block_start"]
     counted = lines.withColumn("_serial", F.monotonically_increasing_id())
+    if not blocks_are_fixed:
+        counted = materialize(counted)
     through_block = Window.partitionBy("file_path").orderBy("block_start")
     offsets = (
         counted.groupBy(*block)
@@ -34,9 +41,9 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
         .withColumn("_offset", F.sum("lines").over(through_block) - F.col("last_serial"))
         .select(*block, "_offset")
     )
-    return counted.join(materialize_if_large(offsets), block).select(
-        "file_path", (F.col("_serial") + F.col("_offset")).alias("line_number"), "line"
-    )
+    line_number = (F.col("_serial") + F.col("_offset")).alias("line_number")
+    numbered = counted.join(materialize_if_large(offsets), block)
+    return numbered.select("file_path", line_number, *columns_except(lines, block))
 
 
 def relative_file_path(spark: SparkSession, root: str) -> Column:

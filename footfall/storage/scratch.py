@@ -27,9 +27,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/footfall-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Store `rows` in scratch space and read them back, in their own session or in `reader`."""
-    spark = reader or rows.sparkSession
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, store them in scratch space and read them from there."""
+    spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     if cleanup := _cleanup.get():
@@ -53,8 +53,8 @@ def temporary_scratch() -> Iterator[None]:
         yield
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the inputs of `rows` together would be light work for a single task.
+def is_small(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether all the inputs of `rows` together would be light work for so many tasks.
 
     This runs no job. An input whose size Spark does not know counts as large.
     """
@@ -62,7 +62,7 @@ def is_small(rows: DataFrame) -> bool:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     inputs = (leaves.apply(index) for index in range(leaves.size()))
     distinct_inputs = {leaf.semanticHash(): leaf for leaf in inputs}.values()
-    return sum(leaf.stats().sizeInBytes() for leaf in distinct_inputs) < limit
+    return sum(leaf.stats().sizeInBytes() for leaf in distinct_inputs) < limit * tasks
 
 
 def _shared_root(spark: SparkSession) -> str:

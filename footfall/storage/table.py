@@ -26,6 +26,7 @@ from footfall.storage import filesystem
 from footfall.storage.scratch import is_small
 
 _DAY = "cluster_date"
+_DATES_EXPECTED = 100
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_PUBLISHED"
 _FOLDER_NAME = re.compile(r"(\d+)-(full|changes)-[0-9a-f]+")
@@ -175,8 +176,8 @@ class Table:
             .sortWithinPartitions(_DAY, *self.sort_by, self.date_of)
         )
         # A folder per date would shred a small table into tiny files, so it is only sorted.
-        writer = clustered.write if is_small(rows) else clustered.write.partitionBy(_DAY)
-        writer.parquet(folder)
+        folders = [] if is_small(rows, tasks=_DATES_EXPECTED) else [_DAY]
+        clustered.write.partitionBy(folders).parquet(folder)
 
     def _load(self, folder: str, days: DayRange | None = None) -> DataFrame:
         schema_text = filesystem.read_text(self.spark, f"{folder}/{_SCHEMA_FILE}")

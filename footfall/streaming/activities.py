@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from footfall.functions.periods import Span, truncate
 from footfall.operators import ordered
 from footfall.operators.relations import union_all
-from footfall.operators.skew import lookup_join
 from footfall.operators.streams import (
     JOIN_KEY,
     OCCURRENCE,
+    PER_PERSON,
     REPEATED_AT,
     TIME_ORDER,
     of_activity,
@@ -21,7 +21,7 @@ from footfall.plans.staging import stage
 from footfall.sources.tables import stream_table
 from footfall.storage.scratch import materialize_if_large
 from footfall.storage.table import Table
-from footfall.streaming.base import StreamingJob, days_spanned, sharing_keys_with
+from footfall.streaming.base import StreamingJob, days_spanned, joined_with, sharing_keys_with
 
 
 class HourlyActivities(StreamingJob):
@@ -46,12 +46,11 @@ class HourlyActivities(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        events = self.keep(batch)
-        days = days_spanned(events)
+        days = days_spanned(batch)
         if days is None:
             return
         seen, hours = self.seen.at_version(version), self.table.at_version(version)
-        fresh = seen.add(events.distinct().join(seen.read(days=days), "activity_id", "left_anti"))
+        fresh = seen.add(batch.distinct().join(seen.read(days=days), "activity_id", "left_anti"))
         added = fresh.select(
             truncate("ts", "hour").alias("hour_start"),
             "activity",
@@ -83,13 +82,13 @@ class ActivityOccurrences(StreamingJob):
         return log.select("activity_id", "activity", JOIN_KEY, "ts")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        group = ["activity", JOIN_KEY]
-        arrivals, table = self.keep(batch), self.table.at_version(version)
-        earliest = arrivals.groupBy(*group).agg(F.min("ts").alias("_since"))
+        arrivals, table = materialize_if_large(batch), self.table.at_version(version)
+        earliest = arrivals.groupBy(*PER_PERSON).agg(F.min("ts").alias("_since"))
+        touched = joined_with(earliest, *PER_PERSON)
 
         def tails(stored: DataFrame) -> DataFrame:
             is_affected = F.isnull(REPEATED_AT) | (F.col(REPEATED_AT) >= F.col("_since"))
-            return lookup_join(stored, earliest, group, "inner").where(is_affected).drop("_since")
+            return touched(stored).where(is_affected).drop("_since")
 
         measures = {
             "_first_number": ordered.group_first(OCCURRENCE),
@@ -100,7 +99,7 @@ class ActivityOccurrences(StreamingJob):
         number = (F.coalesce("_first_number", F.lit(1)) + F.col("_place") - 1).cast("int")
         next_time = F.col("_next_time")
         unchanged = number.eqNullSafe(F.col(OCCURRENCE)) & next_time.eqNullSafe(F.col(REPEATED_AT))
-        changed = ordered.scan(rows, group, TIME_ORDER, measures).where(~unchanged)
+        changed = ordered.scan(rows, PER_PERSON, TIME_ORDER, measures).where(~unchanged)
         table.add(changed.withColumns({OCCURRENCE: number, REPEATED_AT: next_time}).drop(*measures))
 
 
@@ -134,7 +133,7 @@ class SessionConversions(StreamingJob):
         return rows.select("activity_id", "activity", JOIN_KEY, "ts", "revenue_impact", hour)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrivals = self.history.at_version(version).add(self.keep(batch))
+        arrivals = self.history.at_version(version).add(batch)
         days = days_spanned(arrivals, margin_days=1)
         if days is None:
             return

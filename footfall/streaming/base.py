@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.skew import lookup_join
-from footfall.storage.scratch import materialize, temporary_scratch
+from footfall.operators.skew import selective_join
+from footfall.storage.scratch import materialize_if_large, temporary_scratch
 from footfall.storage.table import DayRange, Narrowing, Table
 
 
@@ -52,10 +52,6 @@ class StreamingJob(ABC):
         """Process the files that have arrived since the last run, then stop."""
         self._start(availableNow=True).awaitTermination()
 
-    def keep(self, batch: DataFrame) -> DataFrame:
-        """A batch's rows stored for its duration, so that its source is read only once."""
-        return materialize(batch, reader=self.spark)
-
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.source().writeStream.foreachBatch(self._apply_and_tidy)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
@@ -65,10 +61,15 @@ class StreamingJob(ABC):
             self.apply(batch, version)
 
 
+def joined_with(lookup: DataFrame, *keys: str) -> Narrowing:
+    """Narrows a stored table to the rows that have a row of `lookup`, and adds its columns."""
+    lookup = materialize_if_large(lookup)
+    return lambda stored: selective_join(stored, lookup, keys)
+
+
 def sharing_keys_with(batch: DataFrame, *keys: str) -> Narrowing:
     """Narrows a stored table to the rows whose keys occur in `batch`."""
-    touched = batch.select(*keys).distinct()
-    return lambda stored: lookup_join(stored, touched, keys, "left_semi")
+    return joined_with(batch.select(*keys).distinct(), *keys)
 
 
 def days_spanned(batch: DataFrame, margin_days: int = 0) -> DayRange | None:

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from footfall.operators import identity
 from footfall.operators.identity import DEVICE, PAIR
 from footfall.operators.relations import union_all
-from footfall.operators.skew import lookup_join
 from footfall.plans.identity import IDENTITY_SOURCES, revealing_events
 from footfall.plans.staging import stage
 from footfall.sources.tables import stream_table
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize, materialize_if_large
 from footfall.storage.table import Table
-from footfall.streaming.base import StreamingJob, sharing_keys_with
+from footfall.streaming.base import StreamingJob, joined_with, sharing_keys_with
 
 
 class DeviceSummaries(StreamingJob):
@@ -37,7 +36,7 @@ class DeviceSummaries(StreamingJob):
         return revealing_events(_staged_streams(self.spark, self.inbox))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        added = self.tallies.at_version(version).add(identity.tally_pairs(self.keep(batch)))
+        added = self.tallies.at_version(version).add(identity.tally_pairs(batch))
         history = self.tallies.at_version(version + 1).read(sharing_keys_with(added, DEVICE))
         summaries = identity.summarize_devices(identity.merge_tallies(history))
         self.table.at_version(version).add(summaries)
@@ -74,9 +73,9 @@ class ResolvedPageViews(StreamingJob):
         return events.unionByName(views.select(*events.columns))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        rows, is_view = self.keep(batch), F.col("activity") == "viewed_page"
-        moved_windows = self._update_windows(rows.where(~is_view), version)
-        arrivals = rows.where(is_view).select("activity_id", *PAIR, "ts")
+        is_view = F.col("activity") == "viewed_page"
+        moved_windows = self._update_windows(materialize_if_large(batch.where(~is_view)), version)
+        arrivals = batch.where(is_view).select("activity_id", *PAIR, "ts")
         restated = self._anonymous_views_within(moved_windows, version)
         pending = materialize(union_all([arrivals, restated]).distinct())
         windows = self.windows.at_version(version + 1).read(sharing_keys_with(pending, DEVICE))
@@ -94,10 +93,11 @@ class ResolvedPageViews(StreamingJob):
         spans = windows.groupBy(DEVICE).agg(
             F.min("window_start").alias("_from"), F.max("window_end").alias("_to")
         )
+        on_devices = joined_with(spans, DEVICE)
 
         def within(views: DataFrame) -> DataFrame:
-            on_devices = lookup_join(views.where("came_anonymous"), spans, [DEVICE], "inner")
-            return on_devices.where(F.col("ts").between(F.col("_from"), F.col("_to")))
+            anonymous = on_devices(views.where("came_anonymous"))
+            return anonymous.where(F.col("ts").between(F.col("_from"), F.col("_to")))
 
         return self.table.at_version(version).read(within).select("activity_id", DEVICE, "ts")
 

@@ -30,7 +30,7 @@ class FileIngest(StreamingJob):
         return stream_lines(self.spark, self.inbox, "*.json")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        records = with_line_numbers(batch).where(is_json_object("line"))
+        records = with_line_numbers(batch, blocks_are_fixed=True).where(is_json_object("line"))
         self.table.at_version(version).add(
             records.select(
                 F.col("file_path").alias("metadata_filename"),

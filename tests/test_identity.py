@@ -8,7 +8,9 @@ import pytest
 
 from footfall.operators import identity
 from footfall.plans import identity as jobs
-from footfall.quality.sequences import conflicting_ranges
+from footfall.plans.invariants import identity_layer_tests, layer_checks
+from footfall.quality.suite import report
+from tests.awkward import awkward_tables
 from tests.support import assert_rows, at, data_dir, frame, write_tables
 
 EVENTS = "anonymous_customer_id string, customer string, ts timestamp_ntz, activity_id string"
@@ -46,16 +48,19 @@ def test_a_device_that_returns_to_its_first_customer_stays_with_the_second(spark
     assert_rows(resolved.select("activity_id", "customer"), expected * 10)
 
 
-def test_windows_follow_each_other_without_gap_or_overlap(spark):
-    conflicts = conflicting_ranges(
-        jobs.identity_time_windows(spark, data_dir("sf0.01")),
-        "window_start",
-        "window_end",
-        gaps="not_allowed",
-        zero_length_allowed=True,
-        group_by=[identity.DEVICE],
-    )
-    assert conflicts.isEmpty()
+def test_the_identity_layer_passes_its_own_tests(spark, either_route, tmp_path):
+    outcome = identity_layer_tests(spark, write_tables(tmp_path, **awkward_tables(seed=4)))
+    assert_rows(outcome.select("status"), [("pass",)] * 6)
+
+
+def test_the_identity_layer_tests_notice_damage(spark, tmp_path):
+    logins = [login(name, f"2025-01-0{day}") for day, name in enumerate("aaabc", start=1)]
+    folder = write_tables(tmp_path, event_data=logins)
+    events = jobs.identity_events(spark, folder).where("identity_sequence != 2")
+    summary = jobs.identity_change_detector(spark, folder)
+    windows = jobs.identity_time_windows(spark, folder).where("customer != 'b'")
+    checks = layer_checks(events, summary.union(summary), windows.union(windows))
+    assert_rows(report(checks).select("status"), [("fail",)] * 6)
 
 
 def test_the_high_water_mark_misses_late_events_but_the_exact_update_does_not(spark, tmp_path):

@@ -40,5 +40,7 @@ def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if has_sql(name):
         assert_matches_sql(result, empty_dir, load_sql(name))
+    elif name == "identity_layer_tests":
+        assert {row.status for row in result.collect()} == {"pass"}
     else:
         assert result.collect() == []

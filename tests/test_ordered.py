@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import ordered
 from footfall.operators.relations import join_null_safe
-from footfall.operators.skew import SLICE, find_hot_groups, lookup_join, with_slices
+from footfall.operators.skew import SLICE, find_hot_groups, lookup_join, selective_join, with_slices
 from footfall.storage.scratch import SMALL_INPUT_SETTING
 from tests.support import assert_rows, frame, plan_of, settings
 
@@ -120,3 +120,10 @@ def test_lookup_join_equals_a_plain_join(spark, as_if_large, how):
     joined = lookup_join(rows, lookup, ["key"], how)
     assert "Union" in plan_of(joined)
     assert_rows(joined, join_null_safe(rows, lookup, ["key"], how).collect())
+
+
+def test_a_selective_join_loses_no_match(spark, either_route):
+    rows = spark.range(20_000).select(F.nullif(F.col("id") % 5_000, F.lit(0)).alias("key"))
+    lookup = rows.where("key IS NULL OR key % 7 = 0").distinct().withColumn("extra", F.lit(1))
+    expected = join_null_safe(rows, lookup, ["key"], "inner").collect()
+    assert_rows(selective_join(rows, lookup, ["key"]), expected)

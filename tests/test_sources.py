@@ -27,8 +27,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, either_route, tmp
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = read_lines(spark, root)
         assert lines.select("block_start").distinct().count() > 10
-        expected = [(path, n, line) for path in files for n, line in enumerate(files[path], 1)]
-        assert_rows(with_line_numbers(lines), expected)
+        numbered = with_line_numbers(lines)
+    # By now Spark would cut the files into other blocks, which must not matter.
+    expected = [(path, n, line) for path in files for n, line in enumerate(files[path], 1)]
+    assert_rows(numbered, expected)
 
 
 def test_exports_keep_good_lines_and_set_bad_ones_aside(spark, tmp_path):

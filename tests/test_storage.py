@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -73,6 +74,17 @@ def test_a_clustered_table_reads_back_whole_or_by_date(spark, either_route, tmp_
     assert table.replace(table.read().limit(0)).columns == ["ts", "n"]
 
 
+def test_clustered_files_are_sorted(spark, either_route, tmp_path):
+    rows = [(at(f"2025-01-0{n % 3 + 1} {n % 23:02}:00"), "ab"[n % 2]) for n in range(200)]
+    table = Table(spark, str(tmp_path), date_of="ts", sort_by=["activity"])
+    table.replace(frame(spark, "ts timestamp_ntz, activity string", rows))
+    files = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == len(rows)
+    for stored in files:
+        places = [(row["ts"].date(), row["activity"], row["ts"]) for row in stored]
+        assert places == sorted(places)
+
+
 def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
