@@ -13,6 +13,14 @@ from footfall.functions.periods import first_day, last_day
 
 LANGUAGES = ("en", "nl", "de", "fr", "es", "it", "pt", "pl", "da", "sv", "tr", "cs", "fi")
 
+# Where our names depart from the locale data, as a regular expression and its replacement: Finnish
+# weekdays without the ending for 'on', Swedish months of three letters, and June in Czech.
+_HOUSE_STYLE = {
+    ("fi", "EEEE"): ("na$", ""),
+    ("sv", "LLL"): ("^(...).+", "$1"),
+    ("cs", "LLL"): ("čvn", "čer"),
+}
+
 
 def day_of_week(day: ColumnOrName, *, iso: bool = True) -> Column:
     """The weekday from 1 to 7, counted from Monday if `iso`, else from Sunday."""
@@ -53,9 +61,7 @@ def iso_year_week(day: ColumnOrName) -> Column:
 
 def day_name(day: ColumnOrName, *, short: bool = False, language: str = "en") -> Column:
     """The name of the weekday in one of `LANGUAGES`."""
-    name = _locale_name(day, "EEE" if short else "EEEE", language)
-    # Finnish dates use the essive ('maanantaina', on Monday); the bare name lacks its ending.
-    return F.regexp_replace(name, "na$", "") if language == "fi" else name
+    return _locale_name(day, "EEE" if short else "EEEE", language)
 
 
 def month_name(day: ColumnOrName, *, short: bool = False, language: str = "en") -> Column:
@@ -71,4 +77,6 @@ def _locale_name(day: ColumnOrName, pattern: str, language: str) -> Column:
     if language not in LANGUAGES:
         raise ValueError(f"Unknown language {language!r}; choose from {', '.join(LANGUAGES)}")
     text = F.to_csv(F.struct(F.to_date(day)), {"dateFormat": pattern, "locale": language})
+    if (language, pattern) in _HOUSE_STYLE:
+        text = F.regexp_replace(text, *_HOUSE_STYLE[language, pattern])
     return F.when(F.isnotnull(day), F.rtrim(text, F.lit(".")))

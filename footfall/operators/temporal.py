@@ -127,10 +127,10 @@ def temporal_join(
             In-between joins reach to the next row that is kept, shown as `next_cohort_ts`.
     """
     join = TemporalJoin("target", target_activity, join_type, window)
-    joined, own_columns, (found,) = _run(stream, cohort_activity, [join], cohort_filter, nth)
+    cohort = _Cohort(stream, cohort_activity, cohort_filter, nth)
+    results = [value.alias(name) for name, value in cohort.ask(join).items()]
     shown = [JOIN_KEY, NEXT_COHORT_TS] if join.scope == "in_between" else [JOIN_KEY]
-    results = (value.alias(name) for name, value in found.items())
-    return joined.select(*own_columns, *shown, *results)
+    return cohort.answers().select(*cohort.columns, *shown, *results)
 
 
 def multi_temporal_join(
@@ -144,48 +144,77 @@ def multi_temporal_join(
     """Each cohort row with what several independent joins find, all in the same pass."""
     if not joins or len({join.name.lower() for join in joins}) < len(joins):
         raise ValueError("Give one or more joins, each with a name of its own")
-    joined, own_columns, findings = _run(stream, cohort_activity, joins, cohort_filter, nth)
+    cohort = _Cohort(stream, cohort_activity, cohort_filter, nth)
+    findings = {join.name: cohort.ask(join) for join in joins}
     results = (
-        found[name].alias(pattern.format(join.name))
-        for join, found in zip(joins, findings, strict=True)
+        found[name].alias(pattern.format(join_name))
+        for join_name, found in findings.items()
         for name, pattern in _NAMED_COLUMNS.items()
         if name in found
     )
-    return joined.select(*own_columns, *results)
-
-
-def _run(
-    stream: DataFrame, activity: str, joins: Sequence[TemporalJoin], cohort_filter: str, nth: int
-) -> tuple[DataFrame, list[str], list[dict[str, Column]]]:
-    """The cohort with its readings, the cohort's own columns, and each join's result columns."""
-    is_kept = _cohort_condition(cohort_filter, nth)
-    timeline = Timeline()
-    findings = [_Search(join, timeline, stream.schema).columns() for join in joins]
-    next_time = timeline.read(ordered.following(timeline.cohort_value("ts", F.col("ts"))))
-    is_cohort, tie_break, numbers = F.col("activity") == activity, ["activity_id"], {}
-    if OCCURRENCE in stream.columns:
-        is_cohort &= is_kept
-        tie_break.append(OCCURRENCE)
-    else:
-        earlier = timeline.read(ordered.sum_before(timeline.cohort_value("one", F.lit(1))))
-        numbers = {OCCURRENCE: (earlier + 1).cast("int"), REPEATED_AT: next_time}
-    # Rows numbered here are filtered last. Any filter keeps one per person, which has no next.
-    may_repeat = F.lit(cohort_filter == "all" or not numbers)
-    own_columns = columns_except(stream, [JOIN_KEY, *numbers])
-    carried = [*own_columns, JOIN_KEY]
-
-    def run_with_neighbours(part: DataFrame, hot: HotGroups) -> DataFrame:
-        linked = _with_cohort_neighbours(part, tie_break, may_repeat, hot)
-        return timeline.run(linked, carried, [*tie_break, _RANGE_END], hot)
-
-    targets = (join.target_activity for join in joins)
-    rows = with_join_key(of_activity(stream, activity, *targets)).withColumn(IS_COHORT, is_cohort)
-    if any(join.scope == "in_between" and join.pick != "first" for join in joins):
-        cohort = with_hot_groups_apart(rows, [JOIN_KEY], run_with_neighbours)
-    else:
-        cohort = timeline.run(rows, carried, tie_break)
-    cohort = cohort.withColumns({**numbers, NEXT_COHORT_TS: F.when(may_repeat, next_time)})
-    return cohort.where(is_kept), [*own_columns, *numbers], findings
+    return cohort.answers().select(*cohort.columns, *results)
+
+
+class _Cohort:
+    """The rows that joins are asked about, and the one pass that answers them all."""
+
+    def __init__(self, stream: DataFrame, activity: str, cohort_filter: str, nth: int) -> None:
+        self._stream = stream
+        self._activity = activity
+        self._is_kept = _cohort_condition(cohort_filter, nth)
+        self._came_numbered = OCCURRENCE in stream.columns
+        # Rows that are numbered here can be filtered only afterwards. Any filter then keeps one row
+        # per person, so that row must not see the others as its next.
+        self._may_repeat = F.lit(self._came_numbered or cohort_filter == "all")
+        self._tie_break = ["activity_id", OCCURRENCE] if self._came_numbered else ["activity_id"]
+        self._carried = [*columns_except(stream, [JOIN_KEY]), JOIN_KEY]
+        self._timeline = Timeline()
+        self._joins: list[TemporalJoin] = []
+
+    @property
+    def columns(self) -> list[str]:
+        """The stream's columns, including its numbering."""
+        names = [*columns_except(self._stream, [JOIN_KEY]), OCCURRENCE, REPEATED_AT]
+        return list(dict.fromkeys(names))
+
+    def ask(self, join: TemporalJoin) -> dict[str, Column]:
+        """The result columns of a join, as expressions over `answers`."""
+        self._joins.append(join)
+        return _Search(join, self._timeline, self._stream.schema).columns()
+
+    def answers(self) -> DataFrame:
+        """The numbered and filtered cohort rows with the readings that the joins need."""
+        timeline, is_cohort = self._timeline, F.col("activity") == self._activity
+        next_time = timeline.read(ordered.following(timeline.cohort_value("ts", F.col("ts"))))
+        derived = {NEXT_COHORT_TS: F.when(self._may_repeat, next_time)}
+        if self._came_numbered:
+            is_cohort &= self._is_kept
+        else:
+            earlier = timeline.read(ordered.sum_before(timeline.cohort_value("one", F.lit(1))))
+            derived |= {OCCURRENCE: (earlier + 1).cast("int"), REPEATED_AT: next_time}
+
+        targets = (join.target_activity for join in self._joins)
+        rows = with_join_key(of_activity(self._stream, self._activity, *targets))
+        rows = rows.withColumn(IS_COHORT, is_cohort)
+        if any(join.scope == "in_between" and join.pick != "first" for join in self._joins):
+            cohort = with_hot_groups_apart(rows, [JOIN_KEY], self._run_with_neighbours)
+        else:
+            cohort = timeline.run(rows, self._carried, self._tie_break)
+        return cohort.withColumns(derived).where(self._is_kept)
+
+    def _run_with_neighbours(self, rows: DataFrame, hot: HotGroups) -> DataFrame:
+        """Find the neighbouring cohort times first, for joins that put a probe at the next one."""
+        cohort_time = F.when(F.col(IS_COHORT), F.col("ts"))
+        neighbours = {
+            NEXT_COHORT_TS: ordered.following(F.when(self._may_repeat, cohort_time)),
+            _LATEST_COHORT_TS: ordered.previous(cohort_time),
+        }
+        linked = ordered.scan(rows, [JOIN_KEY], ["ts", *self._tie_break], neighbours, hot=hot)
+        if hot:
+            linked = materialize(linked)
+        # Of several copies of a row, the one that was taken to be last must be last again.
+        bounded = linked.withColumn(_RANGE_END, _end_of_in_between())
+        return self._timeline.run(bounded, self._carried, [*self._tie_break, _RANGE_END], hot)
 
 
 def _cohort_condition(cohort_filter: str, nth: int) -> Column:
@@ -201,20 +230,6 @@ def _cohort_condition(cohort_filter: str, nth: int) -> Column:
     return conditions[cohort_filter]
 
 
-def _with_cohort_neighbours(
-    rows: DataFrame, tie_break: Sequence[str], may_repeat: Column, hot: HotGroups
-) -> DataFrame:
-    """Add the times of the person's next and previous cohort row, so that probes can go there."""
-    cohort_time = F.when(F.col(IS_COHORT), F.col("ts"))
-    neighbours = {
-        NEXT_COHORT_TS: ordered.following(F.when(may_repeat, cohort_time)),
-        _LATEST_COHORT_TS: ordered.previous(cohort_time),
-    }
-    scanned = ordered.scan(rows, [JOIN_KEY], ["ts", *tie_break], neighbours, hot=hot)
-    linked = scanned.withColumn(_RANGE_END, _end_of_in_between())
-    return materialize(linked) if hot else linked
-
-
 def _end_of_in_between() -> Column:
     return F.coalesce(NEXT_COHORT_TS, instant(_END_OF_TIME))
 

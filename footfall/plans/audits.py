@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import Clock
 from footfall.functions.numbers import or_zero
-from footfall.functions.periods import Span
+from footfall.functions.periods import Span, truncate
 from footfall.operators.relations import union_labelled
 from footfall.operators.reshape import value_counts
 from footfall.plans.settings import AS_OF, REPORTING_START
 from footfall.quality import anomalies, groups, keys, rules, sequences, timeliness, value_sets
 from footfall.quality.groups import Quantile, expect_between, expect_equal
 from footfall.sources.tables import read_table
+from footfall.storage.scratch import materialize_if_large
 
 OFFERED_PLANS = (
     ("solo", "monthly"),
@@ -180,7 +181,7 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(ended_on, DATE '2099-12-31') AS upper_bound",
     )
     linked = sequences.with_next_range(periods, *bounds, ["customer"], tie_break=["period_id"])
-    verdicts = (
+    outcomes = (
         F.struct(
             F.lit(gaps).alias("gaps"),
             *sequences.range_faults(*bounds, gaps, zero_length_allowed=gaps == "required"),
@@ -188,7 +189,7 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         for gaps in sequences.GAP_RULES
     )
     return (
-        linked.select("*", F.inline(F.array(*verdicts)))
+        linked.select("*", F.inline(F.array(*outcomes)))
         .where(F.col("bad_length") | F.col("bad_gap"))
         .select("gaps", *linked.columns, "bad_length", "bad_gap")
     )
@@ -249,14 +250,15 @@ def check_missing_periods(
 ) -> DataFrame:
     """Days, six-hour blocks, and hours of January 2025, in which no page view was recorded."""
     views = read_table(spark, data_dir, "event_data").where(F.col("event") == "$pageview")
+    hours = materialize_if_large(views.select(truncate("ts", "hour").alias("ts")).distinct())
     is_christmas = (F.month("period_start") == 12) & (F.dayofmonth("period_start") == 25)
     return _by_check(
-        every_day=timeliness.missing_periods(views, "ts").where(~is_christmas),
+        every_day=timeliness.missing_periods(hours, "ts").where(~is_christmas),
         every_hour=timeliness.missing_periods(
-            views, "ts", "1 hour", start="2025-01-01", end="2025-02-01"
+            hours, "ts", "1 hour", start="2025-01-01", end="2025-02-01"
         ),
         every_6_hours=timeliness.missing_periods(
-            views, "ts", "6 hours", start=REPORTING_START, end=as_of
+            hours, "ts", "6 hours", start=REPORTING_START, end=as_of
         ),
     )
 

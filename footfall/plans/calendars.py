@@ -11,6 +11,7 @@ from footfall.functions import dates, periods
 from footfall.functions.clock import Clock
 from footfall.functions.numbers import money_total, or_zero
 from footfall.operators.calendars import FiscalCalendar, with_date_attributes
+from footfall.operators.reshape import value_counts
 from footfall.operators.spines import days_of_years_spanned, recent_spine
 from footfall.plans.settings import AS_OF, HOME_ZONE
 from footfall.plans.warehouse import open_table
@@ -98,8 +99,11 @@ def recent_hourly_traffic(
     days: int = 182,
 ) -> DataFrame:
     """The site's events in every local hour of the last half year, quiet hours included."""
-    hour = periods.truncate(periods.convert_timezone("ts", zone), "hour").alias("date_hour")
-    counts = read_table(spark, data_dir, "event_data").groupBy(hour).count()
+    events = read_table(spark, data_dir, "event_data")
+    # Converting is slow and zones differ by whole minutes, so each minute is converted only once.
+    minutes = value_counts(events, periods.truncate("ts", "minute").alias("minute"))
+    hour = periods.truncate(periods.convert_timezone("minute", zone), "hour").alias("date_hour")
+    counts = minutes.groupBy(hour).agg(F.sum("row_count").alias("count"))
     hours = recent_spine(spark, "hour", days * 24, Clock(as_of, zone))
     return hours.join(counts, "date_hour", "left").select(
         "date_hour", or_zero("count").alias("event_count")

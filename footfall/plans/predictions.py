@@ -1,7 +1,7 @@
 """Predicting what people will do in the 30 days after a cut-off.
 
 A model learns from an earlier cut-off, whose outcomes are all known by the real one, then scores
-people from their history alone. Rows after the cut-off only supply the outcome to judge it by.
+people from their history alone. Rows after the cut-off only supply the outcome to measure it by.
 """
 
 from __future__ import annotations

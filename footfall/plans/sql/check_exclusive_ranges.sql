@@ -7,7 +7,7 @@ WITH ranges AS (
                PARTITION BY customer ORDER BY lower_bound, upper_bound, period_id
            ) AS next_lower_bound
     FROM ranges
-), judged AS (
+), tested AS (
     SELECT 'allowed' AS gaps, *, lower_bound >= upper_bound AS bad_length,
            coalesce(upper_bound > next_lower_bound, false) AS bad_gap FROM linked
     UNION ALL SELECT 'not_allowed', *, lower_bound >= upper_bound,
@@ -15,4 +15,4 @@ WITH ranges AS (
     UNION ALL SELECT 'required', *, lower_bound > upper_bound,
            coalesce(upper_bound >= next_lower_bound, false) FROM linked
 )
-SELECT * FROM judged WHERE bad_length OR bad_gap
+SELECT * FROM tested WHERE bad_length OR bad_gap

@@ -44,7 +44,7 @@ def outlying_groups(
 ) -> DataFrame:
     """The groups whose `total` is over `max_sigma` sample deviations from the mean of all totals.
 
-    Without `group_by`, each non-null value is judged by itself.
+    Without `group_by`, each non-null value stands by itself.
     """
     if group_by:
         totals = rows.groupBy(*group_by).agg(or_zero(F.sum(column)).alias("total"))

@@ -104,5 +104,5 @@ def _failures(
         )
         for name in groups.columns[len(group_by) :]
     )
-    judged = groups.select(*group_by, F.inline(F.array(*outcomes)))
-    return judged.where(~F.col("_passed")).select("check_name", *group_by, "observed")
+    tested = groups.select(*group_by, F.inline(F.array(*outcomes)))
+    return tested.where(~F.col("_passed")).select("check_name", *group_by, "observed")

@@ -10,8 +10,14 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sorting and windows cost far more than reading, so even small shuffles should use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build or a micro-batch has more distinct stages than the default cache of compiled code
+    # holds, and a class loader per session would keep them from sharing it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -37,6 +37,15 @@ def test_a_series_counts_from_one(spark):
         spines.number_series(spark, 0)
 
 
+def test_a_sunday_starts_a_plain_week_and_ends_an_iso_week(spark):
+    sunday = with_date_attributes(spines.day_spine(spark, "2020-11-29", "2020-11-30")).first()
+    assert (sunday.day_of_week, sunday.day_of_week_iso) == (1, 7)
+    assert (sunday.week_of_year, sunday.iso_week_of_year) == (48, 48)
+    assert sunday.week_start_date == sunday.iso_week_end_date == on("2020-11-29")
+    assert sunday.iso_week_start_date == on("2020-11-23")
+    assert sunday.week_end_date == on("2020-12-05")
+
+
 def test_iso_weeks_and_leap_days_over_three_decades(spark):
     for row in with_date_attributes(spines.day_spine(spark, "1999-12-01", "2029-02-01")).collect():
         assert row.iso_year_week == row.date_day.strftime("%G-W%V")
@@ -89,6 +98,7 @@ def test_every_language_names_all_months_and_weekdays(spark, tmp_path):
 
 
 def test_short_names_have_no_full_stop(spark):
-    days = frame(spark, "day date", [(on("2025-03-03"),), (None,)])
-    names = day_name("day", short=True, language="de"), month_name("day", short=True, language="nl")
-    assert_rows(days.select(*names), [("Mo", "mrt"), (None, None)])
+    days = frame(spark, "day date", [(on("2025-06-02"),), (None,)])
+    months = (month_name("day", short=True, language=code) for code in ("nl", "sv", "cs", "fr"))
+    named = days.select(day_name("day", short=True, language="de"), *months)
+    assert_rows(named, [("Mo", "jun", "jun", "čer", "juin"), [None] * 5])

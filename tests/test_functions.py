@@ -97,8 +97,8 @@ def test_only_one_whole_valid_object_is_a_json_object(spark):
     # Deliberately broken JSON, made up for this test.
     bad = ["", "null", "[]", "[{}]", '"{}"', '{"a":1} x', "{}{}", "{},{}", "{}]", "{},1]", '{"a":']
     bad += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\\q"}', '{"a":"\t"}', None]
-    verdicts = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
-    assert_maps(spark, parsing.is_json_object, verdicts)
+    outcomes = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
+    assert_maps(spark, parsing.is_json_object, outcomes)
 
 
 def test_integers_parse_strictly(spark):
