@@ -25,14 +25,15 @@ def attribution_analysis(
         "last_touch": ordered.previous("channel"),
     }
     # A click at the very instant of a purchase is not a touch, so the purchase sorts first.
-    scanned = ordered.scan(_touchpoints(spark, data_dir), [JOIN_KEY], ["ts", "is_click"], touches)
-    credits = (
+    order = ["ts", "is_click", "activity_id"]
+    scanned = ordered.scan(_touchpoints(spark, data_dir), [JOIN_KEY], order, touches)
+    credited_purchases = (
         scanned.where(~F.col("is_click"))
         .withColumn("first_touch", F.when(F.isnotnull("last_touch"), F.col("first_click")))
         .unpivot("revenue_impact", ["first_touch", "last_touch"], "attribution_model", "credited")
     )
     channel = F.coalesce("credited", F.lit(NO_CHANNEL)).alias("channel")
-    report = credits.groupBy("attribution_model", channel).agg(
+    report = credited_purchases.groupBy("attribution_model", channel).agg(
         F.count("*").alias("purchase_count"), money_total("revenue_impact").alias("revenue")
     )
     return open_table(spark, warehouse, "attribution_analysis").replace(report)

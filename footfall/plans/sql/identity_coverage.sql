@@ -2,7 +2,8 @@
 WITH outcomes AS (
     SELECT v.ts::DATE AS activity_date,
            CASE WHEN v.hash_email IS NOT NULL THEN 'own'
-                WHEN w.customer IS NOT NULL THEN 'resolved'
+                WHEN w.customer IS NOT NULL AND v.ts > '1970-01-01' AND v.ts <= '2200-01-01'
+                THEN 'resolved'
                 WHEN v.distinct_id IS NULL THEN 'no_id'
                 ELSE 'anonymous' END AS outcome
     FROM (SELECT DISTINCT * FROM event_data WHERE event = '$pageview' AND ts IS NOT NULL) v

@@ -47,6 +47,7 @@ ACTIVITIES = [
 ]
 # 2025-03-09 02:30 does not exist on clocks in Los Angeles.
 MOMENTS = [
+    "2024-02-29 12:00",
     "2024-11-03 08:30",
     "2024-12-29 23:59:59.999999",
     "2025-01-31 10:00",

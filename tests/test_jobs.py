@@ -14,12 +14,12 @@ STATED_IN_SQL = [name for name in JOBS if has_sql(name)]
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from footfall.operators import ordered
@@ -82,6 +83,21 @@ def test_a_third_of_the_rows_being_copies_is_split_and_still_numbered_without_ga
     assert_rows(numbers, [(100_000, 1, 100_000)])
 
 
+def test_copies_are_numbered_without_gaps_when_tasks_fail_halfway(one_hot_key):
+    def fail_once(batches):
+        for number, batch in enumerate(batches):
+            task = TaskContext.get()
+            if number == 1 and task.partitionId() == 0 and task.attemptNumber() == 0:
+                raise RuntimeError("simulated loss of an executor")
+            yield batch
+
+    copies = one_hot_key.repartition(4).select("key", F.lit(0).alias("content"))
+    unreliable = copies.mapInArrow(fail_once, copies.schema)
+    numbered = ordered.scan(unreliable, ["key"], ["content"], {"n": ordered.row_number()})
+    numbers = numbered.where("key IS NULL").agg(F.count("n"), F.count_distinct("n"), F.max("n"))
+    assert_rows(numbers, [(100_000, 100_000, 100_000)])
+
+
 def test_a_whole_table_is_scanned_in_parallel_across_long_runs_of_nulls(spark):
     milestone = F.when(F.col("id") % 150_000 == 0, F.col("id").cast("string"))
     measures = {"back": ordered.previous(milestone), "on": ordered.following(milestone)}
