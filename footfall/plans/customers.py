@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import money_total, or_zero
+from footfall.functions.numbers import money_total, or_zero, safe_divide
 from footfall.functions.periods import Span, first_day, instant, periods_between
 from footfall.functions.sketches import distinct_sketch
 from footfall.operators.funnel import follow_funnel
+from footfall.operators.relations import single_value
+from footfall.operators.reshape import value_counts
+from footfall.operators.spines import number_series
 from footfall.operators.streams import JOIN_KEY, TIME_ORDER, of_activity, time_of, with_join_key
 from footfall.plans.settings import AS_OF
 from footfall.plans.warehouse import open_table
@@ -153,6 +156,20 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def purchase_frequency(spark: SparkSession, data_dir: str, top_bucket: int = 20) -> DataFrame:
+    """How many people bought once, twice and so on; the last bucket takes all who bought more."""
+    purchases = of_activity(read_table(spark, data_dir, "activity_log"), "made_purchase")
+    buyers = value_counts(with_join_key(purchases), JOIN_KEY, condition=F.isnotnull(JOIN_KEY))
+    buckets = value_counts(buyers, F.least("row_count", F.lit(top_bucket)).alias("purchases"))
+    all_buyers = single_value(buckets.agg(F.sum("row_count")))
+    every_count = number_series(spark, top_bucket).toDF("purchases")
+    return every_count.join(buckets, "purchases", "left").select(
+        "purchases",
+        or_zero("row_count").alias("person_count"),
+        safe_divide(or_zero("row_count"), all_buyers).alias("share"),
+    )
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's daily, weekly and monthly active people from one sketch per day."""
     daily = (

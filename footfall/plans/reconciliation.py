@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import or_zero
 from footfall.plans.tables import deduplicate_payments
-from footfall.quality import comparisons, rules
+from footfall.quality import comparisons, rules, suite
 from footfall.quality.comparisons import Agreement
 from footfall.sources.tables import read_table
+from footfall.storage.scratch import materialize_if_large
 
 WEBHOOKS, LEDGER = "payment_data", "payment_ledger"
 SHARED_COLUMNS = ("unique_id", "email", "created_at", "payment_status", "total_amount")
@@ -54,5 +55,36 @@ def check_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumns({n: F.col(n).cast("decimal(38,4)") for n in ("value_a", "value_b")})
 
 
+def ledger_sign_off(spark: SparkSession, data_dir: str, tolerated: int = 100) -> DataFrame:
+    """Score the whole ledger against the latest webhooks, for finance to sign off.
+
+    A test with up to `tolerated` failures only gives a warning.
+    """
+    deliveries, ledger = read_table(spark, data_dir, WEBHOOKS), read_table(spark, data_dir, LEDGER)
+    payments = materialize_if_large(deduplicate_payments(spark, data_dir))
+    differences = comparisons.differing_rows(ledger, payments, columns=SHARED_COLUMNS, decimals=2)
+    totals = {
+        "payments": Agreement(F.count_distinct("unique_id"), F.count("*")),
+        "customers": Agreement(F.count_distinct("email")),
+        "amount": Agreement(F.sum("total_amount"), relative_tolerance=Decimal("0.01")),
+    }
+    outcomes = {
+        "one_entry_per_payment": (
+            comparisons.compare_row_counts(ledger, payments),
+            F.sum("diff_count"),
+        ),
+        "fewer_entries_than_deliveries": (
+            comparisons.compare_row_counts(ledger, deliveries),
+            F.sum("row_count_delta"),
+        ),
+        "same_content": (differences, comparisons.difference_score()),
+        "same_totals": (comparisons.disagreements(ledger, payments, totals), F.count("*")),
+    }
+    return suite.report(
+        suite.Check(LEDGER, "*", name, failing, score, tolerated)
+        for name, (failing, score) in outcomes.items()
+    )
+
+
 def _dated(payments: DataFrame) -> DataFrame:
     return payments.where(F.isnotnull("created_at")).withColumn("date_day", F.to_date("created_at"))

@@ -2,6 +2,7 @@ WITH fixes AS (
     SELECT DISTINCT user_id, ts, radians(latitude) AS lat, radians(longitude) AS lon
     FROM web_events
     WHERE user_id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+      AND isfinite(latitude + longitude)
 ), moves AS (
     SELECT *, lag(lat) OVER device AS from_lat, lag(lon) OVER device AS from_lon
     FROM fixes

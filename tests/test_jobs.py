@@ -1,8 +1,12 @@
-"""Every job whose result can be stated in SQL, against that statement."""
+"""Every job against the SQL statement of its result, on sample, awkward and empty tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from footfall.plans.catalog import all_jobs
 from footfall.plans.sql import has_sql, load_sql
@@ -10,37 +14,50 @@ from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, assert_matches_sql, data_dir, settings, write_tables
 
 JOBS = all_jobs()
-STATED_IN_SQL = [name for name in JOBS if has_sql(name)]
+SESSION_SETTINGS = {
+    "sample": {},
+    "awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty": {},
+}
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def compare(session: SparkSession, name: str, tables: str, folder: str) -> None:
+    with settings(session, SESSION_SETTINGS[tables]):
+        assert_matches_sql(JOBS[name](session, folder), folder, load_sql(name))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_the_sample_tables(spark, name):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), folder, load_sql(name))
+def folders(spark, tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": data_dir("sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_rows_as_if_large_and_in_another_time_zone(spark, awkward_dir, name):
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, load_sql(name))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if has_sql(name):
-        assert_matches_sql(result, empty_dir, load_sql(name))
-    elif name == "identity_layer_tests":
-        assert {row.status for row in result.collect()} == {"pass"}
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected comparisons side by side, since one job on few rows leaves cores idle."""
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            (name, tables): pool.submit(compare, spark.newSession(), name, tables, folders[tables])
+            for name, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SESSION_SETTINGS)
+@pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
+def test_a_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if not has_sql(name)])
+def test_the_other_jobs_cope_with_empty_tables(spark, folders, name):
+    rows = JOBS[name](spark, folders["empty"]).collect()
+    if name == "identity_layer_tests":
+        assert {row.status for row in rows} == {"pass"}
     else:
-        assert result.collect() == []
+        assert rows == []
