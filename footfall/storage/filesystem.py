@@ -58,6 +58,12 @@ def remove(spark: SparkSession, own_folder: str) -> None:
     system.delete(location, True)
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this process has made itself removed when the application ends."""
+    system, location = _locate(spark, own_folder)
+    system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     path_class: JavaClass = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
     location = path_class(path)

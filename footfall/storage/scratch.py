@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 Rows written there outlive any executor, and Spark learns their true size, which it can only guess
-after a join or an aggregation.
+after a join or an aggregation. They are removed when the application ends, at the latest.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     if cleanup := _cleanup.get():
         cleanup.callback(filesystem.remove, spark, folder)
+    else:
+        filesystem.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import json
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -21,23 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.numbers import or_zero
 from footfall.operators.relations import deduplicate, empty_table, join_null_safe, union_all
+from footfall.operators.skew import selective_join
 from footfall.storage import filesystem
-from footfall.storage.scratch import is_small
+from footfall.storage.scratch import is_small, materialize_if_large
 
 _DAY = "cluster_date"
 _DATES_EXPECTED = 100
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_PUBLISHED"
-_FOLDER_NAME = re.compile(r"(\d+)-(full|changes)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]+")
 
 Narrowing = Callable[[DataFrame], DataFrame]
 DayRange = tuple[dt.date, dt.date]
 
 
 class _Write(NamedTuple):
-    version: int
-    is_full: bool
+    """A folder with the outcome of a run of versions. From version 0, that is the whole table."""
+
+    first: int
+    last: int
     folder: str
 
 
@@ -52,7 +57,7 @@ class Table:
         schema: If given, as DDL, the table reads as empty until its first write.
         validate: Sees the stored rows of each write before anyone else. If it raises, the write is
             not published and the table stays as it was.
-        max_changes: How many partial writes may pile up before they are folded into a full one.
+        max_writes: How many writes may pile up before the recent ones are merged.
         version: Set by `at_version`.
     """
 
@@ -63,7 +68,7 @@ class Table:
     sort_by: Sequence[str] = ()
     schema: str | None = None
     validate: Callable[[DataFrame], None] | None = None
-    max_changes: int = 64
+    max_writes: int = 24
     version: int | None = None
 
     def at_version(self, version: int) -> Table:
@@ -78,85 +83,74 @@ class Table:
         """Whether any write has been published."""
         return bool(self._live_writes())
 
-    def read(
-        self, narrow: Narrowing = lambda rows: rows, days: DayRange | None = None
-    ) -> DataFrame:
+    def read(self, narrow: Narrowing | None = None, days: DayRange | None = None) -> DataFrame:
         """The current rows.
 
         Args:
             narrow: A row-by-row filter or join. It is applied before changes are merged in, so
                 that only the wanted part of a large table is shuffled.
-            days: The first and last date of `date_of` to read; other dates' files are skipped.
+            days: The first and last date of `date_of` to read; other dates' files are skipped. Only
+                for tables whose upserts leave that column alone.
         """
         writes = self._live_writes()
-        if not writes:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been published at {self.path}")
-            return narrow(empty_table(self.spark, self.schema))
-        base, *changes = (self._load(write.folder, days) for write in writes)
-        if not changes or not self.key:
-            return narrow(union_all([base, *changes]))
-        changed_keys = union_all([rows.select(*self.key) for rows in changes])
-        unchanged = join_null_safe(narrow(base), changed_keys, self.key, "left_anti")
-        return unchanged.unionByName(narrow(self._newest(changes)))
+        if not writes and self.schema is None:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        return self._combined(writes, narrow, days)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        return self._publish(rows, self._next_version(self._live_writes()), is_full=True)
+        return self._publish(rows, 0, self._next_version(self._live_writes()))
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """Upsert `rows` by the key, or append them if there is none, and return them as stored.
-
-        `rows` must hold each key once, and an upsert must not move a row to another date.
-        """
+        """Upsert `rows`, which hold each key once, or append them; returns them as stored."""
         writes = self._live_writes()
-        if len(writes) > self.max_changes:
-            self.compact()
-        return self._publish(rows, self._next_version(writes), is_full=not writes)
+        if len(writes) > self.max_writes:
+            self._merge(_recent(writes))
+        version = self._next_version(writes)
+        return self._publish(rows, version if writes else 0, version)
 
     def compact(self) -> None:
-        """Fold the partial writes into a full one, which is cheaper to read."""
-        writes = self._live_writes()
-        if len(writes) > 1:
-            self._publish(self.read(), writes[-1].version, is_full=True)
+        """Rewrite the table as a single write, which is cheapest to read."""
+        self._merge(self._live_writes())
 
     def superseded(self) -> list[str]:
-        """The folders that a later full write has made unnecessary."""
+        """The folders that later writes have made unnecessary."""
         live = self._live_writes()
-        return [write.folder for write in self._all_writes() if live and write < live[0]]
+        earlier = (write for write in self._all_writes() if live and write.last < live[-1].last)
+        return [write.folder for write in earlier if write not in live]
 
     def _all_writes(self) -> list[_Write]:
+        """Published or not: the newest first, and of those the one that reaches furthest back."""
         names = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        return sorted(
-            _Write(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}")
-            for name in names
-            if name
-        )
+        writes = (_Write(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n)
+        return sorted(writes, key=lambda write: (-write.last, write.first))
 
     def _live_writes(self) -> list[_Write]:
-        """The last published full write and the published changes after it, oldest first."""
-        live = []
-        for write in reversed(self._all_writes()):
-            if (self.version is None or write.version < self.version) and self._published(write):
+        """The fewest published writes that cover all versions, oldest first."""
+        live, covered_from = [], math.inf if self.version is None else self.version
+        for write in self._all_writes():
+            if write.last < covered_from and self._is_published(write):
                 live.append(write)
-                if write.is_full:
-                    break
+                covered_from = write.first
         return live[::-1]
 
-    def _published(self, write: _Write) -> bool:
+    def _is_published(self, write: _Write) -> bool:
         return filesystem.exists(self.spark, f"{write.folder}/{_MARKER_FILE}")
 
     def _next_version(self, writes: list[_Write]) -> int:
         if self.version is not None:
             return self.version
-        return writes[-1].version + 1 if writes else 0
+        return writes[-1].last + 1 if writes else 0
 
-    def _publish(self, rows: DataFrame, version: int, is_full: bool) -> DataFrame:
+    def _merge(self, writes: list[_Write]) -> None:
+        if len(writes) > 1:
+            self._publish(self._combined(writes), writes[0].first, writes[-1].last)
+
+    def _publish(self, rows: DataFrame, first: int, last: int) -> DataFrame:
         for write in self._all_writes():
-            if (write.version, write.is_full) == (version, is_full) and self._published(write):
+            if (write.first, write.last) == (first, last) and self._is_published(write):
                 return self._load(write.folder)
-        kind = "full" if is_full else "changes"
-        folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/v{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
         self._write_files(rows, folder)
         filesystem.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
         stored = self._load(folder)
@@ -189,8 +183,49 @@ class Table:
             rows = rows.where(F.col(_DAY).between(*(day.isoformat() for day in days)))
         return rows.drop(_DAY)
 
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        tagged = union_all([rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(changes)])
-        return deduplicate(tagged, self.key, [F.desc("_write")]).drop("_write")
+    def _combined(
+        self, writes: list[_Write], narrow: Narrowing | None = None, days: DayRange | None = None
+    ) -> DataFrame:
+        parts = [self._load(write.folder, days) for write in writes]
+        rows = union_all(parts) if parts else empty_table(self.spark, self.schema)
+        if self.key and len(parts) > 1:
+            if narrow and not is_small(rows):
+                return _narrowed_newest(parts, self.key, narrow)
+            rows = _newest(parts, self.key)
+        return narrow(rows) if narrow else rows
+
+
+def _newest(parts: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's row from the last part that has it."""
+    changes = _tagged(parts[1:])
+    unchanged = join_null_safe(parts[0], changes.select(*key), key, "left_anti")
+    return unchanged.unionByName(deduplicate(changes, key, [F.desc("_part")]).drop("_part"))
+
+
+def _narrowed_newest(parts: list[DataFrame], key: Sequence[str], narrow: Narrowing) -> DataFrame:
+    """The wanted rows of all parts, less those that a later part replaces."""
+    rows = _tagged(parts)
+    wanted = materialize_if_large(narrow(rows))
+    changes = rows.where(F.col("_part") > 0).select(*key, "_part")
+    rivals = selective_join(changes, wanted.select(*key).distinct(), key)
+    latest = rivals.groupBy(*key).agg(F.max("_part").alias("_latest"))
+    compared = join_null_safe(wanted, latest, key, "left")
+    return compared.where(F.col("_part") == or_zero("_latest")).drop("_part", "_latest")
+
+
+def _tagged(parts: list[DataFrame]) -> DataFrame:
+    return union_all(rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(parts))
+
+
+def _recent(writes: list[_Write]) -> list[_Write]:
+    """The last writes, back to one that covers more versions than all the writes after it.
+
+    Merging only these rewrites each row a logarithmic number of times over a table's life.
+    """
+    start = len(writes) - 2
+    while start > 0:
+        older = writes[start - 1]
+        if older.last - older.first >= writes[-1].last - older.last:
+            break
+        start -= 1
+    return writes[start:]

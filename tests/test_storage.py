@@ -20,16 +20,27 @@ PAIRS = "key string, value int"
 
 
 def test_upserts_replace_by_key_and_survive_compaction(spark, tmp_path):
-    table = Table(spark, str(tmp_path), key=["key"], max_changes=2)
+    table = Table(spark, str(tmp_path), key=["key"], max_writes=2)
     expected = {}
     for number, keys in enumerate([["a", None, "b"], ["a", "c"], [None, "c"], [], ["b", "d"]]):
         table.add(frame(spark, PAIRS, [(key, number) for key in keys]))
         expected |= dict.fromkeys(keys, number)
         assert_rows(table.read(), expected.items())
-    assert len(table.superseded()) == 3
+    table.compact()
+    assert_rows(table.read(), expected.items())
+    assert not any(old in file for old in table.superseded() for file in table.read().inputFiles())
 
 
-def test_narrowing_does_not_bring_back_replaced_rows(spark, tmp_path):
+def test_merging_recent_writes_leaves_the_bulk_of_the_table_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path), max_writes=4)
+    for number in range(14):
+        table.add(spark.range(number, number + 1))
+    assert_rows(table.read(), [(number,) for number in range(14)])
+    assert len(list(tmp_path.glob("v00000000-*"))) == 2
+    assert len(list(tmp_path.iterdir())) - len(table.superseded()) <= 5
+
+
+def test_narrowing_does_not_bring_back_replaced_rows(spark, either_route, tmp_path):
     table = Table(spark, str(tmp_path), key=["key"])
     for rows in ([("a", 1), ("b", 1)], [("a", 2), ("c", 1)], [("c", 3)]):
         table.add(frame(spark, PAIRS, rows))
@@ -56,7 +67,7 @@ def test_a_stream_with_bad_ids_is_not_published(spark, tmp_path, ids):
 
 
 def test_a_version_is_written_once_and_sees_only_earlier_ones(spark, tmp_path):
-    table = Table(spark, str(tmp_path), schema="id long", max_changes=1)
+    table = Table(spark, str(tmp_path), schema="id long", max_writes=1)
     assert table.read().isEmpty()
     for version in (0, 1, 1, 2, 2, 3, 3):
         assert table.at_version(version).read().count() == version
