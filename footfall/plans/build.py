@@ -66,7 +66,7 @@ class Build:
         return self._table(name).read()
 
     def run(self, through_layer: str = "mart") -> list[str]:
-        """Finish the last run, or start a new one if it is complete; returns the tables built.
+        """Finish a stopped run on the same input, or else start anew; returns the tables built.
 
         Failed staging tests are stored in their report and do not stop the build.
         """
@@ -79,7 +79,7 @@ class Build:
             log.info("Building %s", name)
             with temporary_scratch():
                 self._table(name).replace(STEPS[name](self))
-            filesystem.write_text(self._spark, f"{progress}/{name}")
+            filesystem.write_text(self._spark, f"{progress}/{name}", self._data_dir)
         return due
 
     def inventory(self) -> DataFrame:
@@ -101,8 +101,10 @@ class Build:
     def _progress_folder(self) -> str:
         runs = f"{self._warehouse}/_runs"
         latest = max(map(int, filesystem.list_names(self._spark, runs)), default=1)
-        is_complete = set(STEPS) <= set(filesystem.list_names(self._spark, f"{runs}/{latest}"))
-        return f"{runs}/{latest + 1 if is_complete else latest}"
+        finished = filesystem.list_names(self._spark, f"{runs}/{latest}")
+        inputs = {filesystem.read_text(self._spark, f"{runs}/{latest}/{name}") for name in finished}
+        can_resume = not set(STEPS) <= set(finished) and inputs <= {self._data_dir}
+        return f"{runs}/{latest if can_resume else latest + 1}"
 
 
 def full_build_with_restart(

@@ -4,7 +4,8 @@ WITH purchases AS (
            coalesce(first(c.channel ORDER BY c.ts, c.activity_id), 'direct') AS first_touch,
            coalesce(last(c.channel ORDER BY c.ts, c.activity_id), 'direct') AS last_touch
     FROM touchpoints p
-    LEFT JOIN touchpoints c ON c.activity = 'clicked_campaign' AND c.person = p.person AND c.ts < p.ts
+    LEFT JOIN touchpoints c ON c.activity = 'clicked_campaign' AND c.person = p.person
+        AND c.ts < p.ts
     WHERE p.activity = 'made_purchase'
     GROUP BY p.activity_id, p.revenue_impact
 )

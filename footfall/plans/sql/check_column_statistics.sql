@@ -1,9 +1,11 @@
 WITH measures AS (
     SELECT model, avg(prompt_token) AS mean, quantile_cont(prompt_token::DOUBLE, 0.5) AS median,
-           quantile_cont(prompt_token::DOUBLE, 0.95) AS quantile_95, stddev_samp(prompt_token) AS stdev,
+           quantile_cont(prompt_token::DOUBLE, 0.95) AS quantile_95,
+           stddev_samp(prompt_token) AS stdev,
            min(prompt_token)::DOUBLE AS min, max(prompt_token)::DOUBLE AS max,
            sum(prompt_token)::DOUBLE AS sum,
-           (coalesce(sum(prompt_token), 0) + coalesce(sum(completion_tokens), 0))::DOUBLE AS token_total
+           (coalesce(sum(prompt_token), 0) + coalesce(sum(completion_tokens), 0))::DOUBLE
+               AS token_total
     FROM model_usage GROUP BY model
 ), bounds(check_name, low, high) AS (
     VALUES ('mean', 300, 900), ('median', 200, 500), ('quantile_95', 1000, 3000),

@@ -8,7 +8,8 @@ WITH a AS (
            sum(total_amount)::DECIMAL(28, 4) AS amount
     FROM payment_ledger GROUP BY ALL
 ), compared AS (
-    SELECT unnest(['row_count', 'customer_count', 'amount_absolute', 'amount_percent']) AS check_name,
+    SELECT unnest(['row_count', 'customer_count', 'amount_absolute', 'amount_percent'])
+           AS check_name,
            date_day, coalesce(unnest([a.entries, a.customers, a.amount, a.amount]), 0) AS value_a,
            coalesce(unnest([b.entries, b.customers, b.amount, b.amount]), 0) AS value_b
     FROM a FULL JOIN b USING (date_day)

@@ -5,8 +5,9 @@ UNION ALL SELECT 'price_covers_discount', period_id FROM subscriptions WHERE lis
 UNION ALL SELECT 'plain_price', period_id FROM subscriptions
           WHERE discount IS NULL AND tax IS NULL AND charged <> list_price
 UNION ALL SELECT 'plan_cycle_pair', period_id FROM subscriptions
-          WHERE plan_name || '/' || billing_cycle
-                NOT IN ('solo/monthly', 'solo/weekly', 'team/monthly', 'team/weekly', 'firm/monthly')
+          WHERE plan_name || '/' || billing_cycle NOT IN (
+              'solo/monthly', 'solo/weekly', 'team/monthly', 'team/weekly', 'firm/monthly'
+          )
 UNION ALL SELECT 'amounts_differ', period_id FROM subscriptions
           WHERE list_price + discount + tax IS NOT NULL
             AND (list_price = discount OR list_price = tax OR discount = tax)

@@ -1,5 +1,6 @@
 WITH a AS (
-    SELECT unique_id, email, created_at, payment_status, total_amount::DECIMAL(38, 2) AS total_amount
+    SELECT unique_id, email, created_at, payment_status,
+           total_amount::DECIMAL(38, 2) AS total_amount
     FROM payment_data
 ), b AS (
     SELECT unique_id, email, created_at, payment_status, round(total_amount, 2)::DECIMAL(38, 2)

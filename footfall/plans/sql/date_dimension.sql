@@ -1,5 +1,6 @@
 WITH span AS (
-    SELECT date_trunc('year', min(ts)) AS first, date_trunc('year', max(ts)) + INTERVAL 1 YEAR AS stop
+    SELECT date_trunc('year', min(ts)) AS first,
+           date_trunc('year', max(ts)) + INTERVAL 1 YEAR AS stop
     FROM event_data
 ), days AS (
     SELECT d, (d - INTERVAL 1 YEAR)::DATE AS year_ago, d - 364 AS weeks_ago

@@ -5,7 +5,8 @@ WITH days AS (
            arg_min(date_day, abs(date_day - make_date(year(date_day), 1, 31))) AS last
     FROM days WHERE dayname(date_day) = 'Saturday' GROUP BY ALL
 ), years AS (
-    SELECT number AS fiscal_year_number, lag(last) OVER (ORDER BY number) + 1 AS fiscal_year_start_date,
+    SELECT number AS fiscal_year_number,
+           lag(last) OVER (ORDER BY number) + 1 AS fiscal_year_start_date,
            last AS fiscal_year_end_date
     FROM year_ends
 ), weeks AS (
@@ -21,7 +22,8 @@ WITH days AS (
 )
 SELECT weeks.*, fiscal_week_of_year - first_week + 1 AS fiscal_week_of_period,
        period AS fiscal_period_number, (period + 2) // 3 AS fiscal_quarter_number,
-       (period - 1) % 3 + 1 AS fiscal_period_of_quarter, coalesce(total, 0)::DECIMAL(38, 4) AS revenue,
+       (period - 1) % 3 + 1 AS fiscal_period_of_quarter,
+       coalesce(total, 0)::DECIMAL(38, 4) AS revenue,
        sum(coalesce(total, 0)) OVER (PARTITION BY fiscal_year_number, period ORDER BY date_day)
            AS period_to_date_revenue
 FROM weeks

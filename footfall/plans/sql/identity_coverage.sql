@@ -8,7 +8,8 @@ WITH outcomes AS (
                 ELSE 'anonymous' END AS outcome
     FROM (SELECT DISTINCT * FROM event_data WHERE event = '$pageview' AND ts IS NOT NULL) v
     LEFT JOIN identity_time_windows w
-           ON w.anonymous_customer_id = v.distinct_id AND w.window_start < v.ts AND v.ts <= w.window_end
+           ON w.anonymous_customer_id = v.distinct_id AND w.window_start < v.ts
+               AND v.ts <= w.window_end
 )
 SELECT activity_date, count(*) AS view_count,
        count(*) FILTER (outcome = 'own') AS own_count,

@@ -7,7 +7,8 @@ WITH booked AS (
     FROM deduplicate_payments
 ), figures AS (
     SELECT count(*) AS entries, count(DISTINCT unique_id) AS booked_ids,
-           count(DISTINCT email) AS booked_customers, coalesce(sum(total_amount), 0) AS booked_total,
+           count(DISTINCT email) AS booked_customers,
+           coalesce(sum(total_amount), 0) AS booked_total,
            (SELECT count(*) FROM payment_data) AS deliveries,
            (SELECT count(*) FROM paid) AS payments,
            (SELECT count(DISTINCT email) FROM paid) AS paying_customers,

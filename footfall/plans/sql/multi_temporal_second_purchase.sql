@@ -9,7 +9,9 @@ WITH cohort AS (
     FROM cohort c
     LEFT JOIN numbered_log t ON t.activity = 'clicked_campaign' AND t.join_key = c.join_key
                             AND t.ts < c.ts AND t.ts >= c.ts - INTERVAL 336 HOUR
-    QUALIFY row_number() OVER (PARTITION BY c.activity_id ORDER BY t.ts DESC, t.activity_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY c.activity_id ORDER BY t.ts DESC, t.activity_id DESC
+    ) = 1
 ), repeats AS (
     SELECT c.activity_id, count(t.ts) AS repeat_count, min(t.ts) AS repeat_first_timestamp,
            max(t.ts) AS repeat_last_timestamp,
@@ -21,4 +23,5 @@ WITH cohort AS (
                             AND t.ts > c.ts AND t.ts <= c.ts + INTERVAL 3 MONTH
     GROUP BY c.activity_id
 )
-SELECT * EXCLUDE (join_key) FROM cohort JOIN touches USING (activity_id) JOIN repeats USING (activity_id)
+SELECT * EXCLUDE (join_key)
+FROM cohort JOIN touches USING (activity_id) JOIN repeats USING (activity_id)

@@ -1,7 +1,8 @@
 WITH log AS (
     SELECT coalesce(customer, anonymous_customer_id) AS person, activity, ts FROM activity_log
 ), funnels AS (
-    SELECT s.ts, s.ts + INTERVAL 168 HOUR AS deadline, v.ts AS viewed, c.ts AS carted, p.ts AS bought
+    SELECT s.ts, s.ts + INTERVAL 168 HOUR AS deadline, v.ts AS viewed, c.ts AS carted,
+           p.ts AS bought
     FROM (SELECT * FROM log WHERE activity = 'started_session') s
     ASOF LEFT JOIN (SELECT * FROM log WHERE activity = 'viewed_product') v
            ON v.person = s.person AND s.ts < v.ts

@@ -13,7 +13,8 @@ WITH periods(period_name, start_date, end_date) AS (
            ('2_months_ago', DATE '2025-01-01', DATE '2025-01-31'),
            ('2_months_away', DATE '2025-05-01', DATE '2025-05-31')
 )
-SELECT periods.*, month(start_date)::INTEGER AS month_number, strftime(start_date, '%b') AS month_name,
+SELECT periods.*, month(start_date)::INTEGER AS month_number,
+       strftime(start_date, '%b') AS month_name,
        count(period_id) AS ending_count, coalesce(sum(charged), 0)::DECIMAL(38, 2) AS ending_charged
 FROM periods
 LEFT JOIN subscriptions ON ended_on BETWEEN start_date AND end_date

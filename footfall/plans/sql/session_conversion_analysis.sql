@@ -5,9 +5,12 @@ WITH cohort AS (
     SELECT c.activity_id AS cohort_id, t.*, (t.ts::DATE - c.ts::DATE)::INTEGER AS day_count
     FROM cohort c
     JOIN activity_stream_build t
-      ON coalesce(t.customer, t.anonymous_customer_id) = coalesce(c.customer, c.anonymous_customer_id)
+      ON coalesce(t.customer, t.anonymous_customer_id)
+          = coalesce(c.customer, c.anonymous_customer_id)
      AND t.ts > c.ts
-    QUALIFY row_number() OVER (PARTITION BY c.activity_id, t.activity ORDER BY t.ts, t.activity_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY c.activity_id, t.activity ORDER BY t.ts, t.activity_id
+    ) = 1
 )
 SELECT c.*,
        s.activity_id AS signed_up_activity_id, s.ts AS signed_up_timestamp,

@@ -1,6 +1,7 @@
 SELECT 'event_data' AS source, uuid AS activity_id, hash_email AS customer,
        distinct_id AS anonymous_customer_id,
-       CASE event WHEN '$pageview' THEN 'viewed_page' WHEN '$identify' THEN 'identify' END AS activity,
+       CASE event WHEN '$pageview' THEN 'viewed_page' WHEN '$identify' THEN 'identify' END
+           AS activity,
        ts, path AS feature_path, session_id AS feature_session_id, received_at
 FROM event_data
 UNION ALL BY NAME

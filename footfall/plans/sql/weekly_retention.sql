@@ -4,7 +4,8 @@ WITH cohorts AS (
     FROM signed_up_history GROUP BY ALL
 ), grid AS (
     SELECT cohort_week,
-           unnest(generate_series(0, (DATE '2025-03-31' - cohort_week) // 7))::INTEGER AS weeks_since,
+           unnest(generate_series(0, (DATE '2025-03-31' - cohort_week) // 7))::INTEGER
+               AS weeks_since,
            cohort_size
     FROM cohorts
 )

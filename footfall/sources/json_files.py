@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from footfall.functions.columns import distinct_names
 from footfall.functions.parsing import STRICT_JSON, is_json_object
+from footfall.operators.reshape import value_counts
 from footfall.operators.skew import lookup_join
 from footfall.sources.lines import read_lines, with_line_numbers
 from footfall.storage.scratch import materialize
@@ -19,6 +20,16 @@ from footfall.storage.table import Table
 
 MAX_INFERRED_COLUMNS = 10_000
 
+# The kind of each type that a variant can have. A JSON null has none.
+_KINDS = {
+    "BOOLEAN": "boolean",
+    "BIGINT": "bigint",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "OBJECT": "struct",
+    "ARRAY": "array",
+    "STRING": "string",
+}
 # Nested values stay open-ended, so that drift inside them does not change the table.
 _NESTED_TYPES = {"struct": "map<string, variant>", "array": "array<variant>"}
 
@@ -36,29 +47,14 @@ def infer_columns(records: DataFrame) -> DataFrame:
     """
     members = F.from_json("line", "map<string, variant>", STRICT_JSON)
     values = records.select(F.explode(members).alias("column_name", "value"))
-    spark_type = F.schema_of_variant("value")
-    counts = values.groupBy("column_name", F.regexp_extract(spark_type, r"\w+", 0).alias("type"))
-    kinds = {
-        "BOOLEAN": "boolean",
-        "BIGINT": "bigint",
-        "DECIMAL": "double",
-        "DOUBLE": "double",
-        "OBJECT": "struct",
-        "ARRAY": "array",
-        "STRING": "string",
-    }
-    kind = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))[F.col("type")]
-    seen = F.sort_array(F.collect_set(kind))
-    return (
-        counts.count()
-        .groupBy("column_name")
-        .agg(
-            F.when(F.size(seen) == 1, seen[0])
-            .when(seen == F.lit(["bigint", "double"]), "double")
-            .otherwise("string")
-            .alias("inferred_type"),
-            F.sum(F.when(kind.isNotNull(), F.col("count")).otherwise(0)).alias("value_count"),
-        )
+    variant_type = F.regexp_extract(F.schema_of_variant("value"), r"\w+", 0)
+    kind = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))[variant_type]
+    counts = value_counts(values, "column_name", kind.alias("kind"))
+    seen = F.sort_array(F.collect_set("kind"))
+    common = F.when(F.size(seen) == 1, seen[0]).when(seen == F.lit(["bigint", "double"]), "double")
+    return counts.groupBy("column_name").agg(
+        common.otherwise("string").alias("inferred_type"),
+        F.sum(F.when(F.isnotnull("kind"), F.col("row_count")).otherwise(0)).alias("value_count"),
     )
 
 

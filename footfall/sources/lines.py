@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.relations import columns_except
+from footfall.sources.tables import ACCEPT_OLD_FILES
 from footfall.storage import filesystem
 from footfall.storage.scratch import materialize, materialize_if_large
 
@@ -17,7 +18,8 @@ def read_lines(spark: SparkSession, root: str, file_pattern: str = "*") -> DataF
 
 def stream_lines(spark: SparkSession, root: str, file_pattern: str = "*") -> DataFrame:
     """`read_lines` as a stream: first the files that are there, then those that arrive."""
-    return _with_origin(spark.readStream.options(**_options(file_pattern)).text(root), root)
+    reader = spark.readStream.options(**_options(file_pattern), **ACCEPT_OLD_FILES)
+    return _with_origin(reader.text(root), root)
 
 
 def with_line_numbers(lines: DataFrame, *, blocks_are_fixed: bool = False) -> DataFrame:

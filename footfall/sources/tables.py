@@ -11,6 +11,9 @@ from footfall.storage import filesystem
 
 _SUFFIX = ".parquet"
 
+# By default a stream ignores a new file that was last modified a week before the newest one.
+ACCEPT_OLD_FILES = {"maxFileAge": "36500d"}
+
 SCHEMAS = {
     "event_data": (
         "uuid string, hash_email string, distinct_id string, ts timestamp_ntz, event string, "
@@ -60,8 +63,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that arrive anywhere below the folder NAME in `inbox`, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(f"{inbox}/{name}")
+    reader = spark.readStream.options(recursiveFileLookup=True, **ACCEPT_OLD_FILES)
+    return reader.schema(SCHEMAS[name]).parquet(f"{inbox}/{name}")
 
 
 def find_tables(

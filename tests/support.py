@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
-import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -93,9 +92,7 @@ def write_files(root: Path, files: Mapping[str, Sequence[str]]) -> str:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:

@@ -32,6 +32,15 @@ def test_a_build_that_fails_resumes_at_the_failed_model(spark, tmp_path, monkeyp
     assert "feature_model" not in spark.table("stg_event_data").columns
 
 
+def test_a_stopped_build_is_not_resumed_on_other_input(spark, tmp_path):
+    def run(size):
+        return Build(spark, data_dir(size), str(tmp_path)).run(through_layer="staging")
+
+    assert run("sf0.001") == ["staging_tests"]
+    assert run("sf0.001") == []
+    assert run("sf0.01") == ["staging_tests"]
+
+
 def test_the_failing_rows_of_each_staging_test_can_be_queried(spark):
     for test in staging_tests(spark, data_dir("sf0.001")).collect():
         view = f"{test.test_name}_stg_{test.source}_{test.column_name}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 from footfall.plans.catalog import all_jobs
 from footfall.plans.sql import has_sql, load_sql
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, data_dir, settings, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_dir, plan_of, settings, write_tables
 
 JOBS = all_jobs()
 SESSION_SETTINGS = {
@@ -23,7 +24,9 @@ SESSION_SETTINGS = {
 
 def compare(session: SparkSession, name: str, tables: str, folder: str) -> None:
     with settings(session, SESSION_SETTINGS[tables]):
-        assert_matches_sql(JOBS[name](session, folder), folder, load_sql(name))
+        result = JOBS[name](session, folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert_matches_sql(result, folder, load_sql(name))
 
 
 @pytest.fixture(scope="module")

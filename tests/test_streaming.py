@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
@@ -115,11 +116,13 @@ def test_rows_in_random_order_with_a_crash(
     assert_rows(job.read(), expected)
 
 
-def test_files_are_loaded_once_across_restarts(spark, tmp_path, monkeypatch):
+def test_files_of_any_age_are_loaded_once_across_restarts(spark, tmp_path, monkeypatch):
     inbox = write_files(tmp_path / "in", {"x/a.json": ["{}", "", "no", "{}"], "b.json.tmp": ["{}"]})
     job = FileIngest(spark, inbox, f"{tmp_path}/job")
     job.catch_up()
     write_files(tmp_path / "in", {"y/b.json": ["[]", ' {"é": 1} ']})
+    long_ago = 1_000_000_000
+    os.utime(tmp_path / "in/y/b.json", (long_ago, long_ago))
     crash_after_first_write(job, monkeypatch)
     running = job.start(every="1 second")
     running.processAllAvailable()
