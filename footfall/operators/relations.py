@@ -24,7 +24,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table of the given DDL schema that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def columns_except(rows: DataFrame, excluded: Iterable[str]) -> list[str]:

@@ -58,6 +58,12 @@ def test_tables_are_found_by_pattern_in_a_folder_and_in_the_catalog(spark, tmp_p
     assert list(found) == ["default.found_payment_data"]
 
 
+def test_joins_with_an_empty_table_are_optimized_away(spark, shirts):
+    empty = relations.empty_table(spark, "size string")
+    for left, right, how in [(empty, shirts, "inner"), (shirts, empty, "left_anti")]:
+        assert "Join" not in plan_of(relations.join_null_safe(left, right, ["size"], how))
+
+
 def test_single_value_falls_back_to_its_default(shirts):
     top = relations.single_value(shirts.agg(F.max("sold")))
     absent = relations.single_value(shirts.where("sold > 99").select("sold"), default=-1)
