@@ -43,7 +43,8 @@ def report(checks: Iterable[Check]) -> DataFrame:
 
 def require_none(failing: DataFrame, problem: str) -> None:
     """Raise `CheckFailed`, with a few examples, unless a check found nothing."""
-    examples = failing.take(_EXAMPLES_SHOWN)
+    # A pass must look at every partition. Sorting has Spark do that at once rather than in waves.
+    examples = failing.orderBy(failing[0]).take(_EXAMPLES_SHOWN)
     if examples:
         raise CheckFailed(f"{problem}, for example: {examples}")
 
