@@ -20,16 +20,7 @@ from footfall.storage.table import Table
 
 MAX_INFERRED_COLUMNS = 10_000
 
-# The kind of each type that a variant can have. A JSON null has none.
-_KINDS = {
-    "BOOLEAN": "boolean",
-    "BIGINT": "bigint",
-    "DECIMAL": "double",
-    "DOUBLE": "double",
-    "OBJECT": "struct",
-    "ARRAY": "array",
-    "STRING": "string",
-}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # Nested values stay open-ended, so that drift inside them does not change the table.
 _NESTED_TYPES = {"struct": "map<string, variant>", "array": "array<variant>"}
 
@@ -45,10 +36,23 @@ def infer_columns(records: DataFrame) -> DataFrame:
     Whole numbers widen to 'double' beside other numbers. Any other mix of kinds, or no value at
     all, gives 'string', and strings are never read as numbers or times.
     """
-    members = F.from_json("line", "map<string, variant>", STRICT_JSON)
-    values = records.select(F.explode(members).alias("column_name", "value"))
-    variant_type = F.regexp_extract(F.schema_of_variant("value"), r"\w+", 0)
-    kind = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))[variant_type]
+    # Values come back as plain text, so every string, keys included, first gets the prefix 's'.
+    marked = F.regexp_replace("line", _JSON_STRING, '"s$1"')
+    members = records.select(F.from_json(marked, "map<string, string>", STRICT_JSON).alias("all"))
+    once_each = F.transform(
+        F.array_distinct(F.map_keys("all")),
+        lambda key: F.struct(F.substr(key, F.lit(2)), F.col("all")[key]),
+    )
+    values = members.select(F.inline(once_each).alias("column_name", "value"))
+    value = F.col("value")
+    kind = (
+        F.when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.isNotNull(), "double")
+    )
     counts = value_counts(values, "column_name", kind.alias("kind"))
     seen = F.sort_array(F.collect_set("kind"))
     common = F.when(F.size(seen) == 1, seen[0]).when(seen == F.lit(["bigint", "double"]), "double")

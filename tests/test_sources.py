@@ -169,6 +169,7 @@ def test_column_types_are_inferred_from_every_record(spark, tmp_path):
     lines = [
         '{"n":1,"N":1.0,"wide":1,"big":9223372036854775808,"mix":1,"void":null,"o":{},"t":"1"}',
         '{"n":-2,"wide":1e2,"mix":true,"o":{"k":[1]},"a.b":[],"flag":false,"t":null}',
+        '{"wide":1e400,"t":"' + r"\n" * 20_000 + '"}',
         '{"broken":1',
     ]
     landing = write_files(tmp_path, {HOUR_FILE: lines})
@@ -177,18 +178,34 @@ def test_column_types_are_inferred_from_every_record(spark, tmp_path):
         [
             ("n", "bigint", 2),
             ("N", "double", 1),
-            ("wide", "double", 2),
+            ("wide", "double", 3),
             ("big", "double", 1),
             ("mix", "string", 2),
             ("void", "string", 0),
             ("o", "struct", 2),
-            ("t", "string", 1),
+            ("t", "string", 2),
             ("a.b", "array", 1),
             ("flag", "boolean", 1),
         ],
     )
     table = spark.table("drifting").select("N", "n_2", "wide", "mix", F.to_json("o"))
-    assert_rows(table, [(1.0, 1, 1.0, "1", "{}"), (None, -2, 100.0, "true", '{"k":[1]}')])
+    assert_rows(
+        table,
+        [
+            (1.0, 1, 1.0, "1", "{}"),
+            (None, -2, 100.0, "true", '{"k":[1]}'),
+            (None, None, float("inf"), None, None),
+        ],
+    )
+
+
+def test_a_record_with_repeated_keys_counts_once(spark, tmp_path):
+    lines = ['{"n":1,"n":2}', '{"n":3,"o":{"k":1,"k":2}}', '{"q\\"\\\\":"{\\"looks\\":1}","":""}']
+    records = json_files.read_records(spark, write_files(tmp_path, {HOUR_FILE: lines}))
+    assert_rows(
+        json_files.infer_columns(records),
+        [("n", "bigint", 2), ("o", "struct", 1), ('q"\\', "string", 1), ("", "string", 1)],
+    )
 
 
 def test_one_bad_line_rejects_only_its_own_file(spark, either_route, tmp_path):
