@@ -100,7 +100,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts. A row without an id is linked like any other, and is kept only if nothing in its group
     has an id. An empty table gives no rows.
     """
-    return stored_result(lambda: _groups(_with_digest(docs.select("doc_id", "text")), similarity))
+    keyed = _with_digest(docs.select("doc_id", "text"))
+    return stored_result(docs.sparkSession, lambda: _groups(keyed, similarity))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

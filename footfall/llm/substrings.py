@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -43,6 +44,7 @@ from footfall.llm.tasks import (
     map_chunks,
     map_partitions,
     shuffle_partitions,
+    stored_result,
     with_results,
 )
 from footfall.llm.texts import Words, byte_slices, text_bytes
@@ -91,7 +93,9 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("A window needs at least one word.")
     keyed = docs.select(F.col("doc_id").cast("long"), _version().alias("version"), "text")
-    spans = _repeated_spans(keyed.dropna(), window, bucket_bytes)
+    # Storing the spans lets the super-k-mers leave the disks before the texts are joined.
+    find_spans = partial(_repeated_spans, keyed.dropna(), window, bucket_bytes)
+    spans = stored_result(docs.sparkSession, find_spans)
     by_document = spans.groupBy(F.struct("doc_id", "version").alias("kept_text")).agg(
         F.collect_list(F.struct("start", "end")).alias("removed_spans")
     )

@@ -25,6 +25,7 @@ from footfall.storage.scratch import materialize, scratch_folder, temporary_scra
 
 MEGABYTE = 2**20
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 * MEGABYTE
 # What a row costs besides its strings and lists; this also bounds the rows of a chunk.
@@ -95,11 +96,19 @@ def whole_groups(chunks: Batches, key: str) -> Batches:
         yield pa.concat_batches(held)
 
 
-def stored_result(build: Callable[[], DataFrame]) -> DataFrame:
-    """Store the rows that `build` returns, and free the scratch space that it took on the way."""
-    outside = contextvars.copy_context()
-    with temporary_scratch():
-        return outside.run(materialize, build())
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `build` returns, and free the disk that it took on the way.
+
+    Spark would otherwise keep shuffle files until a garbage collection happens to find them.
+    """
+    outside, settings = contextvars.copy_context(), spark.conf
+    earlier = settings.get(_CLEANUP_SETTING)
+    settings.set(_CLEANUP_SETTING, "true")
+    try:
+        with temporary_scratch():
+            return outside.run(materialize, build())
+    finally:
+        settings.set(_CLEANUP_SETTING, earlier)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -72,7 +72,7 @@ def induce_wrappers(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFr
 
         return map_chunks(models.join(by_host, "host"), conclude, "host string, wrapper string")
 
-    return stored_result(build)
+    return stored_result(pages.sparkSession, build)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
