@@ -11,6 +11,8 @@ columns along untouched, whatever their names.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents; each result is stored in the shared checkpoint folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored_result(lambda: stage(spark, docs, sf_dir))
+        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
