@@ -11,6 +11,7 @@ from footfall.operators.identity import DEVICE, PAIR
 from footfall.operators.reshape import value_counts
 from footfall.quality.rules import failing_rows
 from footfall.quality.suite import require_none
+from footfall.storage.layout import by_date
 from footfall.storage.scratch import scratch_folder
 from footfall.storage.table import Table
 
@@ -25,7 +26,10 @@ def _require_unique_ids(rows: DataFrame) -> None:
     require_none(failing_rows(ids, is_sound), "activity_id is null or repeated")
 
 
-_BY_DATE = partial(Table, date_of="ts")
+_BY_DATE = partial(Table, layout=by_date("ts", folders="month"))
+_STREAM = partial(
+    Table, layout=by_date("ts", "activity", folders="month"), validate=_require_unique_ids
+)
 
 # The tables of each layer. Every layer has a folder of its own, so access can be granted by layer.
 LAYERS = {
@@ -36,9 +40,8 @@ LAYERS = {
         "identity_time_windows": partial(Table, key=PAIR),
     },
     "intermediate": {
-        "activity_stream_build": partial(
-            _BY_DATE, sort_by=["activity"], validate=_require_unique_ids
-        ),
+        "activity_stream_build": _STREAM,
+        "own_rows_activity_stream": _STREAM,
         "person_stream_started_session": _BY_DATE,
         "person_stream_made_purchase": _BY_DATE,
         "person_stream_viewed_product": _BY_DATE,
@@ -48,9 +51,10 @@ LAYERS = {
         "session_conversion_analysis": _BY_DATE,
         "attribution_analysis": Table,
         "churn_analysis": Table,
+        "customer_history": partial(Table, key=["customer", "valid_from"]),
         "date_dimension": Table,
         "dim_customers": Table,
-        "fct_daily_activities": partial(Table, date_of="activity_date"),
+        "fct_daily_activities": partial(Table, layout=by_date("activity_date", folders="year")),
     },
 }
 LAYER_OF = {name: layer for layer, tables in LAYERS.items() for name in tables}

@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +29,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/footfall-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, store them in scratch space and read them from there."""
+def materialize(rows: DataFrame, *flags: str) -> DataFrame:
+    """Compute `rows` once, store them in scratch space and read them from there.
+
+    Args:
+        flags: Boolean columns whose values get folders, so that a filter on them skips the rest.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*flags).parquet(folder)
     if cleanup := _cleanup.get():
         cleanup.callback(filesystem.remove, spark, folder)
     else:
@@ -55,8 +61,8 @@ def temporary_scratch() -> Iterator[None]:
         yield
 
 
-def is_small(rows: DataFrame, tasks: int = 1) -> bool:
-    """Whether all the inputs of `rows` together would be light work for so many tasks.
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the inputs of `rows` together would be light work for one task.
 
     This runs no job. An input whose size Spark does not know counts as large.
     """
@@ -64,7 +70,15 @@ def is_small(rows: DataFrame, tasks: int = 1) -> bool:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     inputs = (leaves.apply(index) for index in range(leaves.size()))
     distinct_inputs = {leaf.semanticHash(): leaf for leaf in inputs}.values()
-    return sum(leaf.stats().sizeInBytes() for leaf in distinct_inputs) < limit * tasks
+    return sum(leaf.stats().sizeInBytes() for leaf in distinct_inputs) < limit
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether `rows` come straight from files, so that the size of their input is their own."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -74,5 +88,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """A stand-in for the shared folder when everything runs on one machine and none is set."""
+    return Path(tempfile.mkdtemp(prefix="footfall-")).as_uri()

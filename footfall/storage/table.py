@@ -9,12 +9,11 @@ time. Nothing is ever deleted here; `Table.superseded` names the folders that re
 from __future__ import annotations
 
 import dataclasses
-import datetime as dt
 import json
 import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,16 +25,15 @@ from footfall.functions.numbers import or_zero
 from footfall.operators.relations import deduplicate, empty_table, join_null_safe, union_all
 from footfall.operators.skew import selective_join
 from footfall.storage import filesystem
+from footfall.storage.layout import FOLDER, Layout
 from footfall.storage.scratch import is_small, materialize_if_large
 
-_DAY = "cluster_date"
-_DATES_EXPECTED = 100
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_PUBLISHED"
 _FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]+")
 
 Narrowing = Callable[[DataFrame], DataFrame]
-DayRange = tuple[dt.date, dt.date]
+Folders = Collection[str | None] | None
 
 
 class _Write(NamedTuple):
@@ -52,8 +50,7 @@ class Table:
 
     Attributes:
         key: The columns that identify a row. Without them, `add` appends instead of upserting.
-        date_of: A date or timestamp column; rows are clustered by its date.
-        sort_by: Further clustering columns within a date.
+        layout: How the rows are clustered. An upsert must leave a row in its folder.
         schema: If given, as DDL, the table reads as empty until its first write.
         validate: Sees the stored rows of each write before anyone else. If it raises, the write is
             not published and the table stays as it was.
@@ -64,8 +61,7 @@ class Table:
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    date_of: str | None = None
-    sort_by: Sequence[str] = ()
+    layout: Layout | None = None
     schema: str | None = None
     validate: Callable[[DataFrame], None] | None = None
     max_writes: int = 24
@@ -83,31 +79,34 @@ class Table:
         """Whether any write has been published."""
         return bool(self._live_writes())
 
-    def read(self, narrow: Narrowing | None = None, days: DayRange | None = None) -> DataFrame:
+    def note(self) -> str:
+        """The note that was published with the latest write, if any."""
+        return "".join(map(self._note_of, self._live_writes()[-1:]))
+
+    def read(self, narrow: Narrowing | None = None, folders: Folders = None) -> DataFrame:
         """The current rows.
 
         Args:
             narrow: A row-by-row filter or join. It is applied before changes are merged in, so
                 that only the wanted part of a large table is shuffled.
-            days: The first and last date of `date_of` to read; other dates' files are skipped. Only
-                for tables whose upserts leave that column alone.
+            folders: Read only these folders of the layout.
         """
         writes = self._live_writes()
         if not writes and self.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        return self._combined(writes, narrow, days)
+        return self._combined(writes, narrow, folders)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, note: str = "") -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        return self._publish(rows, 0, self._next_version(self._live_writes()))
+        return self._publish(rows, 0, self._next_version(self._live_writes()), note)
 
-    def add(self, rows: DataFrame) -> DataFrame:
+    def add(self, rows: DataFrame, note: str = "") -> DataFrame:
         """Upsert `rows`, which hold each key once, or append them; returns them as stored."""
         writes = self._live_writes()
         if len(writes) > self.max_writes:
             self._merge(_recent(writes))
         version = self._next_version(writes)
-        return self._publish(rows, version if writes else 0, version)
+        return self._publish(rows, version if writes else 0, version, note)
 
     def compact(self) -> None:
         """Rewrite the table as a single write, which is cheapest to read."""
@@ -137,6 +136,9 @@ class Table:
     def _is_published(self, write: _Write) -> bool:
         return filesystem.exists(self.spark, f"{write.folder}/{_MARKER_FILE}")
 
+    def _note_of(self, write: _Write) -> str:
+        return filesystem.read_text(self.spark, f"{write.folder}/{_MARKER_FILE}")
+
     def _next_version(self, writes: list[_Write]) -> int:
         if self.version is not None:
             return self.version
@@ -144,49 +146,39 @@ class Table:
 
     def _merge(self, writes: list[_Write]) -> None:
         if len(writes) > 1:
-            self._publish(self._combined(writes), writes[0].first, writes[-1].last)
+            note = self._note_of(writes[-1])
+            self._publish(self._combined(writes), writes[0].first, writes[-1].last, note)
 
-    def _publish(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+    def _publish(self, rows: DataFrame, first: int, last: int, note: str) -> DataFrame:
         for write in self._all_writes():
             if (write.first, write.last) == (first, last) and self._is_published(write):
                 return self._load(write.folder)
         folder = f"{self.path}/v{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
-        self._write_files(rows, folder)
+        if self.layout:
+            self.layout.write(rows, folder)
+        else:
+            rows.write.parquet(folder)
         filesystem.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
         stored = self._load(folder)
         if self.validate is not None:
             self.validate(stored)
-        filesystem.write_text(self.spark, f"{folder}/{_MARKER_FILE}")
+        filesystem.write_text(self.spark, f"{folder}/{_MARKER_FILE}", note)
         return stored
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        if self.date_of is None:
-            rows.write.parquet(folder)
-            return
-        # Rebalancing, unlike repartitioning, spreads a very busy date over several tasks.
-        clustered = (
-            rows.withColumn(_DAY, F.to_date(self.date_of))
-            .hint("rebalance", _DAY, *self.sort_by)
-            .sortWithinPartitions(_DAY, *self.sort_by, self.date_of)
-        )
-        # A folder per date would shred a small table into tiny files, so it is only sorted.
-        folders = [] if is_small(rows, tasks=_DATES_EXPECTED) else [_DAY]
-        clustered.write.partitionBy(folders).parquet(folder)
-
-    def _load(self, folder: str, days: DayRange | None = None) -> DataFrame:
-        schema_text = filesystem.read_text(self.spark, f"{folder}/{_SCHEMA_FILE}")
+    def _load(self, path: str, folders: Folders = None) -> DataFrame:
+        schema_text = filesystem.read_text(self.spark, f"{path}/{_SCHEMA_FILE}")
         schema = StructType.fromJson(json.loads(schema_text))
-        if self.date_of is not None:
-            schema.add(_DAY, "date")
-        rows = self.spark.read.schema(schema).parquet(folder)
-        if days is not None:
-            rows = rows.where(F.col(_DAY).between(*(day.isoformat() for day in days)))
-        return rows.drop(_DAY)
+        if not self.layout:
+            return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(schema.add(FOLDER, "string")).parquet(path)
+        if folders is not None:
+            rows = rows.where(F.coalesce(FOLDER, F.lit("")).isin([name or "" for name in folders]))
+        return rows.drop(FOLDER)
 
     def _combined(
-        self, writes: list[_Write], narrow: Narrowing | None = None, days: DayRange | None = None
+        self, writes: list[_Write], narrow: Narrowing | None = None, folders: Folders = None
     ) -> DataFrame:
-        parts = [self._load(write.folder, days) for write in writes]
+        parts = [self._load(write.folder, folders) for write in writes]
         rows = union_all(parts) if parts else empty_table(self.spark, self.schema)
         if self.key and len(parts) > 1:
             if narrow and not is_small(rows):

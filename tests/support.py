@@ -34,6 +34,8 @@ _SPARK_TYPES = {
 
 def data_dir(size: str) -> str:
     """The folder of the sample tables of one size, such as 'sf0.01'."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], size))
 
 

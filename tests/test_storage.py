@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from footfall.plans.warehouse import open_table
 from footfall.quality.suite import CheckFailed
-from footfall.storage.scratch import materialize, temporary_scratch
+from footfall.storage.layout import by_date, by_key
+from footfall.storage.scratch import is_stored, materialize, temporary_scratch
 from footfall.storage.table import Table
-from tests.support import assert_rows, at, frame, on, plan_of
+from tests.support import assert_rows, at, frame, plan_of
 
 PAIRS = "key string, value int"
 
@@ -77,17 +78,19 @@ def test_a_version_is_written_once_and_sees_only_earlier_ones(spark, tmp_path):
 
 def test_a_clustered_table_reads_back_whole_or_by_date(spark, either_route, tmp_path):
     rows = [(at("2025-01-01 23:59"), 1), (at("2025-01-02"), 2), (None, 3)]
-    table = Table(spark, str(tmp_path), date_of="ts")
+    table = Table(spark, str(tmp_path), layout=by_date("ts"))
     assert_rows(table.replace(frame(spark, "ts timestamp_ntz, n int", rows)), rows)
-    one_day = table.read(days=(on("2025-01-02"), on("2025-01-02")))
-    assert "cluster_date" in plan_of(one_day).partition("PartitionFilters")[2]
+    one_day = table.read(folders={"2025-01-02"})
+    assert "cluster" in plan_of(one_day).partition("PartitionFilters")[2]
     assert_rows(one_day, rows[1:2])
+    assert_rows(table.read(folders={None}), rows[2:])
+    assert len(list(tmp_path.glob("*/cluster=*"))) == 3
     assert table.replace(table.read().limit(0)).columns == ["ts", "n"]
 
 
 def test_clustered_files_are_sorted(spark, either_route, tmp_path):
     rows = [(at(f"2025-01-0{n % 3 + 1} {n % 23:02}:00"), "ab"[n % 2]) for n in range(200)]
-    table = Table(spark, str(tmp_path), date_of="ts", sort_by=["activity"])
+    table = Table(spark, str(tmp_path), layout=by_date("ts", "activity", folders="month"))
     table.replace(frame(spark, "ts timestamp_ntz, activity string", rows))
     files = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
     assert sum(map(len, files)) == len(rows)
@@ -105,3 +108,26 @@ def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
         inside = file_of(materialize(spark.range(1)))
         assert inside.exists()
     assert before.exists() and not inside.exists()
+
+
+def test_a_table_laid_out_by_key_is_read_by_shard(spark, tmp_path):
+    table = Table(spark, str(tmp_path), key=["key"], layout=by_key("key", shards=8))
+    table.add(frame(spark, PAIRS, [(str(number), 0) for number in range(80)]))
+    change = table.add(frame(spark, PAIRS, [("7", 1)]))
+    shard = dict(table.read(folders=table.layout.folders_of(change)).collect())
+    assert shard["7"] == 1 and len(shard) < 25
+
+
+def test_the_latest_note_survives_merging(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    assert table.note() == ""
+    for note in ("first", "second"):
+        table.add(spark.range(1), note)
+    table.compact()
+    assert table.note() == "second"
+
+
+def test_only_rows_straight_from_files_count_as_stored(spark):
+    stored = materialize(spark.range(3))
+    assert is_stored(stored.where("id > 0").select("id"))
+    assert not is_stored(stored.select(F.explode(F.sequence(F.lit(0), "id"))))
