@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.relations import columns_except
-from footfall.sources.tables import ACCEPT_OLD_FILES
+from footfall.sources.tables import stream_options
 from footfall.storage import filesystem
 from footfall.storage.scratch import materialize, materialize_if_large
 
@@ -18,7 +18,7 @@ def read_lines(spark: SparkSession, root: str, file_pattern: str = "*") -> DataF
 
 def stream_lines(spark: SparkSession, root: str, file_pattern: str = "*") -> DataFrame:
     """`read_lines` as a stream: first the files that are there, then those that arrive."""
-    reader = spark.readStream.options(**_options(file_pattern), **ACCEPT_OLD_FILES)
+    reader = spark.readStream.options(**_options(file_pattern), **stream_options(spark))
     return _with_origin(reader.text(root), root)
 
 
@@ -48,9 +48,9 @@ def with_line_numbers(lines: DataFrame, *, blocks_are_fixed: bool = False) -> Da
     return numbered.select("file_path", line_number, *columns_except(lines, block))
 
 
-def relative_file_path(spark: SparkSession, root: str) -> Column:
-    """For rows read straight from files, the path of each row's file below `root`."""
-    escaped = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+def relative_file_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
+    """The path below `root` of each row's file, from the column that holds the file's URI."""
+    escaped = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
     # In a path, unlike in a query string, a plus sign stands for itself.
     path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     prefix = filesystem.absolute_path(spark, root).rstrip("/") + "/"

@@ -11,8 +11,8 @@ from footfall.storage import filesystem
 
 _SUFFIX = ".parquet"
 
-# By default a stream ignores a new file that was last modified a week before the newest one.
-ACCEPT_OLD_FILES = {"maxFileAge": "36500d"}
+BATCH_BYTES_SETTING = "spark.footfall.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 64 * 2**30
 
 SCHEMAS = {
     "event_data": (
@@ -63,10 +63,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that arrive anywhere below the folder NAME in `inbox`, as a stream."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **ACCEPT_OLD_FILES)
+    reader = spark.readStream.options(recursiveFileLookup=True, **stream_options(spark))
     return reader.schema(SCHEMAS[name]).parquet(f"{inbox}/{name}")
 
 
+def stream_options(spark: SparkSession) -> dict[str, str]:
+    """Options for a stream of files that take a backlog in batches of bounded size."""
+    return {
+        # By default a stream ignores a new file that was last modified a week before the newest.
+        "maxFileAge": "36500d",
+        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
+    }
+
+
 def find_tables(
     spark: SparkSession, data_dir: str, pattern: str, exclude: str = ""
 ) -> dict[str, DataFrame]:

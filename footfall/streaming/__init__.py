@@ -1,5 +1,6 @@
 """Tables that Structured Streaming keeps equal to a full rebuild, however late rows arrive.
 
 A watermark would drop late rows, and operator state without one grows for ever. So each job keeps
-its state in stored tables, reads just the part that a batch touches, and writes just what changed.
+its state in stored tables. History lies in a folder per day, and small tables per device or person
+say which days a batch can change. A batch opens only those folders and writes only changed rows.
 """

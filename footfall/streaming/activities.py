@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.periods import Span, truncate
 from footfall.operators import ordered
-from footfall.operators.relations import union_all
+from footfall.operators.relations import join_null_safe, union_all
 from footfall.operators.streams import (
     JOIN_KEY,
     OCCURRENCE,
@@ -19,9 +19,10 @@ from footfall.operators.streams import (
 )
 from footfall.plans.staging import stage
 from footfall.sources.tables import stream_table
-from footfall.storage.scratch import materialize_if_large
+from footfall.storage.layout import by_date, by_key
+from footfall.storage.scratch import materialize, materialize_if_large
 from footfall.storage.table import Table
-from footfall.streaming.base import StreamingJob, days_spanned, joined_with, sharing_keys_with
+from footfall.streaming.base import StreamingJob, joined_with, sharing_keys_with
 
 
 class HourlyActivities(StreamingJob):
@@ -30,14 +31,14 @@ class HourlyActivities(StreamingJob):
     @property
     def table(self) -> Table:
         schema = "hour_start timestamp_ntz, activity string, event_count long, anonymous_count long"
-        key = ["hour_start", "activity"]
-        return Table(self.spark, f"{self.folder}/hours", key=key, schema=schema)
+        key, layout = ["hour_start", "activity"], by_date("hour_start", folders="month")
+        return Table(self.spark, f"{self.folder}/hours", key=key, layout=layout, schema=schema)
 
     @property
     def seen(self) -> Table:
         """The events counted so far. Copies share their time, so only a batch's days are read."""
         schema = "activity_id string, activity string, ts timestamp_ntz, is_anonymous boolean"
-        return Table(self.spark, f"{self.folder}/seen", date_of="ts", schema=schema)
+        return Table(self.spark, f"{self.folder}/seen", layout=by_date("ts"), schema=schema)
 
     def source(self) -> DataFrame:
         events = stage(stream_table(self.spark, self.inbox, "event_data"), "event_data")
@@ -46,18 +47,19 @@ class HourlyActivities(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        days = days_spanned(batch)
-        if days is None:
-            return
         seen, hours = self.seen.at_version(version), self.table.at_version(version)
-        fresh = seen.add(batch.distinct().join(seen.read(days=days), "activity_id", "left_anti"))
+        events = materialize(batch.distinct())
+        days = seen.layout.folders_of(events)
+        counted = seen.read(sharing_keys_with(events, "activity_id"), days)
+        fresh = seen.add(events.join(counted, "activity_id", "left_anti"))
         added = fresh.select(
             truncate("ts", "hour").alias("hour_start"),
             "activity",
             F.lit(1).alias("event_count"),
             F.col("is_anonymous").cast("int").alias("anonymous_count"),
         )
-        both = added.unionByName(hours.read(sharing_keys_with(added, *hours.key)))
+        stored = hours.read(sharing_keys_with(added, *hours.key), hours.layout.folders_of(added))
+        both = added.unionByName(stored)
         totals = (F.sum(name).alias(name) for name in ("event_count", "anonymous_count"))
         hours.add(both.groupBy(*hours.key).agg(*totals))
 
@@ -65,7 +67,8 @@ class HourlyActivities(StreamingJob):
 class ActivityOccurrences(StreamingJob):
     """Keeps each person's occurrence numbers and next-occurrence times right as late rows arrive.
 
-    Only the stored rows from the one before a person's earliest new row onwards are renumbered.
+    Only the stored rows from the one before a person's earliest new row onwards are renumbered. For
+    rows that come in order that is the person's latest row, and no history is read at all.
     """
 
     @property
@@ -75,32 +78,64 @@ class ActivityOccurrences(StreamingJob):
             "activity_occurrence int, activity_repeated_at timestamp_ntz"
         )
         path = f"{self.folder}/activities"
-        return Table(self.spark, path, key=["activity_id"], date_of="ts", schema=schema)
+        return Table(self.spark, path, key=["activity_id"], layout=by_date("ts"), schema=schema)
+
+    @property
+    def latest(self) -> Table:
+        """For each person and activity, the latest row and the days that have any."""
+        schema = (
+            "join_key string, activity string, days array<date>, "
+            "row struct<ts timestamp_ntz, activity_id string, activity_occurrence int>"
+        )
+        path, layout = f"{self.folder}/latest", by_key(JOIN_KEY, shards=self.shards)
+        return Table(self.spark, path, key=PER_PERSON, layout=layout, schema=schema)
 
     def source(self) -> DataFrame:
         log = with_join_key(stream_table(self.spark, self.inbox, "activity_log"))
         return log.select("activity_id", "activity", JOIN_KEY, "ts")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrivals, table = materialize_if_large(batch), self.table.at_version(version)
-        earliest = arrivals.groupBy(*PER_PERSON).agg(F.min("ts").alias("_since"))
-        touched = joined_with(earliest, *PER_PERSON)
-
-        def tails(stored: DataFrame) -> DataFrame:
-            is_affected = F.isnull(REPEATED_AT) | (F.col(REPEATED_AT) >= F.col("_since"))
-            return touched(stored).where(is_affected).drop("_since")
+        arrivals, latest = materialize(batch), self.latest.at_version(version)
+        news = arrivals.groupBy(*PER_PERSON).agg(
+            F.min("ts").alias("_since"), F.collect_set(F.to_date("ts")).alias("_new_days")
+        )
+        shards = latest.layout.folders_of(arrivals)
+        known = latest.read(sharing_keys_with(arrivals, *PER_PERSON), shards)
+        people = materialize(join_null_safe(news, known, PER_PERSON, "left"))
 
         measures = {
             "_first_number": ordered.group_first(OCCURRENCE),
             "_place": ordered.row_number(),
             "_next_time": ordered.following("ts"),
         }
-        rows = materialize_if_large(union_all([table.read(tails), arrivals]))
+        rows = materialize_if_large(union_all([self._tails(people, version), arrivals]))
         number = (F.coalesce("_first_number", F.lit(1)) + F.col("_place") - 1).cast("int")
         next_time = F.col("_next_time")
         unchanged = number.eqNullSafe(F.col(OCCURRENCE)) & next_time.eqNullSafe(F.col(REPEATED_AT))
         changed = ordered.scan(rows, PER_PERSON, TIME_ORDER, measures).where(~unchanged)
-        table.add(changed.withColumns({OCCURRENCE: number, REPEATED_AT: next_time}).drop(*measures))
+        renumbered = changed.withColumns({OCCURRENCE: number, REPEATED_AT: next_time})
+        stored = self.table.at_version(version).add(renumbered.drop(*measures))
+
+        row = F.struct(*TIME_ORDER, OCCURRENCE).alias("row")
+        last_rows = stored.where(F.isnull(REPEATED_AT)).select(*PER_PERSON, row)
+        days = F.array_union("_new_days", F.coalesce("days", "_new_days")).alias("days")
+        latest.add(join_null_safe(people.select(*PER_PERSON, days), last_rows, PER_PERSON, "inner"))
+
+    def _tails(self, people: DataFrame, version: int) -> DataFrame:
+        """Each person's stored rows from the last one before `_since`."""
+        table, is_late = self.table.at_version(version), F.col("_since") <= F.col("row.ts")
+        late, first_day = people.where(is_late), F.to_date("_since")
+        day_before = F.array_max(F.filter("days", lambda day: day < first_day))
+        days = F.array_append(F.filter("days", lambda day: day >= first_day), day_before)
+        touched = joined_with(late.select(*PER_PERSON, "_since"), *PER_PERSON)
+
+        def affected(stored: DataFrame) -> DataFrame:
+            is_affected = F.isnull(REPEATED_AT) | (F.col(REPEATED_AT) >= F.col("_since"))
+            return touched(stored).where(is_affected).drop("_since")
+
+        folders = table.layout.folders_of(late.select(F.explode(days).alias("ts")))
+        in_order = people.where(~is_late).select(*PER_PERSON, "row.*")
+        return union_all([table.read(affected, folders), in_order])
 
 
 class SessionConversions(StreamingJob):
@@ -119,12 +154,12 @@ class SessionConversions(StreamingJob):
             "target_timestamp timestamp_ntz, target_revenue decimal(12,2)"
         )
         path = f"{self.folder}/conversions"
-        return Table(self.spark, path, key=["activity_id"], date_of="ts", schema=schema)
+        return Table(self.spark, path, key=["activity_id"], layout=by_date("ts"), schema=schema)
 
     @property
     def history(self) -> Table:
         """All sessions and purchases so far."""
-        return Table(self.spark, f"{self.folder}/history", date_of="ts")
+        return Table(self.spark, f"{self.folder}/history", layout=by_date("ts"))
 
     def source(self) -> DataFrame:
         log = with_join_key(stream_table(self.spark, self.inbox, "activity_log"))
@@ -134,9 +169,8 @@ class SessionConversions(StreamingJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrivals = self.history.at_version(version).add(batch)
-        days = days_spanned(arrivals, margin_days=1)
-        if days is None:
-            return
+        edges = F.explode(F.array(self.WINDOW.before("ts"), self.WINDOW.after("ts")))
+        days = self.history.layout.folders_of(arrivals.select(edges.alias("ts")))
         # A new row can change the sessions of its own hour and the hour before, and their purchases
         # lie in those two hours or the next.
         reach = {self.SESSION: (-1, 0), self.PURCHASE: (-1, 0, 1)}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.skew import selective_join
+from footfall.storage import filesystem
 from footfall.storage.scratch import materialize_if_large, temporary_scratch
-from footfall.storage.table import DayRange, Narrowing, Table
+from footfall.storage.table import Narrowing, Table
 
 
 class StreamingJob(ABC):
@@ -20,12 +20,16 @@ class StreamingJob(ABC):
     The job's tables and its checkpoint live together in `folder`. A batch reads the tables as they
     were before it and writes the version with its own number, so if it is run again after a stop,
     it finishes what is missing and doubles nothing.
+
+    State per device or person lies in `shards` folders, of which a batch opens only those that hold
+    its keys. A job must keep the same number for as long as it keeps its folder.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, shards: int = 32) -> None:
         self.spark = spark
         self.inbox = inbox
         self.folder = folder
+        self.shards = shards
 
     @property
     @abstractmethod
@@ -53,6 +57,11 @@ class StreamingJob(ABC):
         self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
+        noted = f"{self.folder}/shards"
+        if not filesystem.exists(self.spark, noted):
+            filesystem.write_text(self.spark, noted, str(self.shards))
+        if (shards := int(filesystem.read_text(self.spark, noted))) != self.shards:
+            raise ValueError(f"The tables in {self.folder} have {shards} shards")
         writer = self.source().writeStream.foreachBatch(self._apply_and_tidy)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -70,10 +79,3 @@ def joined_with(lookup: DataFrame, *keys: str) -> Narrowing:
 def sharing_keys_with(batch: DataFrame, *keys: str) -> Narrowing:
     """Narrows a stored table to the rows whose keys occur in `batch`."""
     return joined_with(batch.select(*keys).distinct(), *keys)
-
-
-def days_spanned(batch: DataFrame, margin_days: int = 0) -> DayRange | None:
-    """The first and last date of a batch's `ts`, widened by a margin; None if it has no rows."""
-    first, last = batch.agg(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).first()
-    margin = dt.timedelta(days=margin_days)
-    return None if first is None else (first - margin, last + margin)

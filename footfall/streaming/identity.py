@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import identity
 from footfall.operators.identity import DEVICE, PAIR
 from footfall.operators.relations import union_all
+from footfall.operators.skew import lookup_join
 from footfall.plans.identity import IDENTITY_SOURCES, revealing_events
 from footfall.plans.staging import stage
 from footfall.sources.tables import stream_table
-from footfall.storage.scratch import materialize, materialize_if_large
+from footfall.storage.layout import by_date, by_key
+from footfall.storage.scratch import materialize
 from footfall.storage.table import Table
 from footfall.streaming.base import StreamingJob, joined_with, sharing_keys_with
 
@@ -25,21 +29,41 @@ class DeviceSummaries(StreamingJob):
             "anonymous_customer_id string, last_identity_event timestamp_ntz, customer_count long, "
             "customers string, total_identity_events long"
         )
-        return Table(self.spark, f"{self.folder}/devices", key=[DEVICE], schema=schema)
+        return _device_table(self, "devices", [DEVICE], schema)
 
     @property
     def tallies(self) -> Table:
-        """Each batch's count and latest time per device and customer."""
-        return Table(self.spark, f"{self.folder}/tallies")
+        """The count and latest time of each device and customer."""
+        schema = (
+            "anonymous_customer_id string, customer string, last_identity_event timestamp_ntz, "
+            "total_identity_events long"
+        )
+        return _device_table(self, "tallies", PAIR, schema)
 
     def source(self) -> DataFrame:
         return revealing_events(_staged_streams(self.spark, self.inbox))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        added = self.tallies.at_version(version).add(identity.tally_pairs(batch))
-        history = self.tallies.at_version(version + 1).read(sharing_keys_with(added, DEVICE))
-        summaries = identity.summarize_devices(identity.merge_tallies(history))
-        self.table.at_version(version).add(summaries)
+        tallies, summaries = self.tallies.at_version(version), self.table.at_version(version)
+        added = materialize(identity.tally_pairs(batch))
+        shards = tallies.layout.folders_of(added)
+        known = materialize(tallies.read(sharing_keys_with(added, *PAIR), shards))
+        tallies.add(identity.merge_tallies(added.unionByName(known)))
+
+        # Only a device with a new customer needs its list made again; the others just count on.
+        grown = materialize(added.join(known, [*PAIR], "left_anti").select(DEVICE).distinct())
+        of_grown = tallies.at_version(version + 1).read(joined_with(grown, DEVICE), shards)
+        news = added.groupBy(DEVICE).agg(
+            F.max("last_identity_event").alias("_latest"),
+            F.sum("total_identity_events").alias("_more"),
+        )
+        others = summaries.read(joined_with(news.join(grown, DEVICE, "left_anti"), DEVICE), shards)
+        counted_on = {
+            "last_identity_event": F.greatest("last_identity_event", "_latest"),
+            "total_identity_events": F.col("total_identity_events") + F.col("_more"),
+        }
+        updated = others.withColumns(counted_on).drop("_latest", "_more")
+        summaries.add(identity.summarize_devices(of_grown).unionByName(updated))
 
 
 class ResolvedPageViews(StreamingJob):
@@ -52,7 +76,7 @@ class ResolvedPageViews(StreamingJob):
             "came_anonymous boolean"
         )
         path = f"{self.folder}/views"
-        return Table(self.spark, path, key=["activity_id"], date_of="ts", schema=schema)
+        return Table(self.spark, path, key=["activity_id"], layout=by_date("ts"), schema=schema)
 
     @property
     def windows(self) -> Table:
@@ -61,7 +85,13 @@ class ResolvedPageViews(StreamingJob):
             "anonymous_customer_id string, customer string, ts timestamp_ntz, activity_id string, "
             "window_start timestamp_ntz, window_end timestamp_ntz"
         )
-        return Table(self.spark, f"{self.folder}/windows", key=PAIR, schema=schema)
+        return _device_table(self, "windows", PAIR, schema)
+
+    @property
+    def anonymous_days(self) -> Table:
+        """The days, as `ts`, on which each device has views that came without a customer."""
+        schema = "anonymous_customer_id string, ts date"
+        return _device_table(self, "anonymous_days", [DEVICE, "ts"], schema)
 
     def read(self) -> DataFrame:
         return super().read().drop("came_anonymous")
@@ -73,33 +103,61 @@ class ResolvedPageViews(StreamingJob):
         return events.unionByName(views.select(*events.columns))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        is_view = F.col("activity") == "viewed_page"
-        moved_windows = self._update_windows(materialize_if_large(batch.where(~is_view)), version)
-        arrivals = batch.where(is_view).select("activity_id", *PAIR, "ts")
-        restated = self._anonymous_views_within(moved_windows, version)
-        pending = materialize(union_all([arrivals, restated]).distinct())
-        windows = self.windows.at_version(version + 1).read(sharing_keys_with(pending, DEVICE))
+        is_view, views = F.col("activity") == "viewed_page", self.table.at_version(version)
+        handovers = self._update_windows(materialize(batch.where(~is_view)), version)
+        arrivals = batch.where(is_view).select("activity_id", *PAIR, "ts").distinct()
+        pending = materialize(union_all([arrivals, self._views_in_doubt(handovers, version)]))
+        anonymous = pending.where(F.isnull("customer") & F.isnotnull(DEVICE))
+
+        all_windows = self.windows.at_version(version + 1)
+        shards = all_windows.layout.folders_of(anonymous)
+        windows = all_windows.read(sharing_keys_with(anonymous, DEVICE), shards)
         marked = pending.withColumn("came_anonymous", F.isnull("customer"))
-        self.table.at_version(version).add(identity.resolve_customers(marked, windows))
+        resolved = identity.resolve_customers(marked, materialize(windows))
+        is_news = F.isnull("stored") | ~F.col("customer").eqNullSafe(F.col("stored.customer"))
+        views.add(resolved.where(is_news).drop("stored").dropDuplicates(["activity_id"]))
+        days = anonymous.where(F.isnull("stored")).select(DEVICE, F.to_date("ts").alias("ts"))
+        self.anonymous_days.at_version(version).add(days.distinct())
 
     def _update_windows(self, events: DataFrame, version: int) -> DataFrame:
-        """Store and return the windows that new identity events open or move."""
+        """Store the windows that new events open or move; returns the spans that change hands."""
         table = self.windows.at_version(version)
-        stored = table.read(sharing_keys_with(events, DEVICE))
+        shards = table.layout.folders_of(events)
+        stored = materialize(table.read(sharing_keys_with(events, DEVICE), shards))
         current = identity.with_window_bounds(identity.first_sightings(union_all([stored, events])))
-        return table.add(current.subtract(stored))
-
-    def _anonymous_views_within(self, windows: DataFrame, version: int) -> DataFrame:
-        spans = windows.groupBy(DEVICE).agg(
-            F.min("window_start").alias("_from"), F.max("window_end").alias("_to")
+        before = stored.select(*PAIR, F.struct("window_start", "window_end").alias("old"))
+        moved = table.add(current.subtract(stored)).join(before, [*PAIR], "left")
+        earlier = F.col("window_start"), F.least("window_end", "old.window_start")
+        later = F.greatest("window_start", "old.window_end"), F.col("window_end")
+        gained = moved.select(DEVICE, F.stack(F.lit(2), *earlier, *later).alias("_from", "_to"))
+        return gained.where(F.col("_from") < F.col("_to"))
+
+    def _views_in_doubt(self, handovers: DataFrame, version: int) -> DataFrame:
+        """The anonymous views from the first to the last handover of each device and day."""
+        handovers, index = materialize(handovers), self.anonymous_days.at_version(version)
+        days = index.read(sharing_keys_with(handovers, DEVICE), index.layout.folders_of(handovers))
+        by_device = days.groupBy(DEVICE).agg(F.collect_list("ts").alias("days"))
+        spanned = F.filter("days", lambda day: day.between(F.to_date("_from"), F.to_date("_to")))
+        with_days = lookup_join(handovers, by_device, [DEVICE], "inner")
+        spans = materialize(
+            with_days.withColumn("_day", F.explode(spanned))
+            .groupBy(DEVICE, "_day")
+            .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
         )
-        on_devices = joined_with(spans, DEVICE)
+        on_days = joined_with(spans, DEVICE, "_day")
 
         def within(views: DataFrame) -> DataFrame:
-            anonymous = on_devices(views.where("came_anonymous"))
-            return anonymous.where(F.col("ts").between(F.col("_from"), F.col("_to")))
+            anonymous = on_days(views.where("came_anonymous").withColumn("_day", F.to_date("ts")))
+            return anonymous.where((F.col("ts") > F.col("_from")) & (F.col("ts") <= F.col("_to")))
+
+        table = self.table.at_version(version)
+        found = table.read(within, table.layout.folders_of(spans.withColumnRenamed("_day", "ts")))
+        return found.select("activity_id", DEVICE, "ts", F.struct("customer").alias("stored"))
+
 
-        return self.table.at_version(version).read(within).select("activity_id", DEVICE, "ts")
+def _device_table(job: StreamingJob, name: str, key: Sequence[str], schema: str) -> Table:
+    layout = by_key(DEVICE, shards=job.shards)
+    return Table(job.spark, f"{job.folder}/{name}", key=key, layout=layout, schema=schema)
 
 
 def _staged_streams(spark: SparkSession, inbox: str) -> dict[str, DataFrame]:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.plans.sql import load_sql
+from footfall.sources.tables import BATCH_BYTES_SETTING
 from footfall.storage.table import Table
 from footfall.streaming.activities import ActivityOccurrences, HourlyActivities, SessionConversions
 from footfall.streaming.identity import DeviceSummaries, ResolvedPageViews
 from footfall.streaming.ingest import FileIngest
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, run_sql, write_files, write_table, write_tables
+from tests.support import assert_rows, at, run_sql, settings, write_files, write_table, write_tables
+from tests.test_identity import login
 
 DELIVERIES = 3
 TABLES = awkward_tables(seed=2)
@@ -107,7 +109,7 @@ def test_rows_in_random_order_with_a_crash(
             shuffled = random.Random(0).sample(rows, len(rows))
             path = tmp_path / "inbox" / name / f"{delivery}.parquet"
             write_table(path, name, shuffled[delivery::DELIVERIES])
-        job = job_type(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+        job = job_type(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", shards=3)
         if delivery == 1:
             crash_after_first_write(job, monkeypatch)
         job.catch_up()
@@ -131,3 +133,87 @@ def test_files_of_any_age_are_loaded_once_across_restarts(spark, tmp_path, monke
         job.read().where("copied_at IS NOT NULL").drop("copied_at"),
         [("x/a.json", 1, "{}"), ("x/a.json", 4, "{}"), ("y/b.json", 2, ' {"é": 1} ')],
     )
+
+
+class Watched:
+    """Feeds a job, and notes the folders that a batch reads and the rows that it writes."""
+
+    def __init__(self, spark, tmp_path, monkeypatch, job_type) -> None:
+        self.job = job_type(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+        self._inbox, self._deliveries = tmp_path / "inbox", 0
+        read, add = Table.read, Table.add
+
+        def watched_read(table, narrow=None, folders=None):
+            self.read[os.path.basename(table.path)] |= {"all"} if folders is None else folders
+            return read(table, narrow, folders)
+
+        def watched_add(table, rows):
+            stored = add(table, rows)
+            self.written[os.path.basename(table.path)] += stored.count()
+            return stored
+
+        monkeypatch.setattr(Table, "read", watched_read)
+        monkeypatch.setattr(Table, "add", watched_add)
+
+    def deliver(self, **tables: list[dict]) -> None:
+        self.read, self.written = defaultdict(set), Counter()
+        self._deliveries += 1
+        for name in ("event_data", "payment_data", "activity_log"):
+            path = self._inbox / name / f"{self._deliveries}.parquet"
+            write_table(path, name, tables.get(name, []))
+        self.job.catch_up()
+
+
+def page_view(ts: str, device: str = "d") -> dict:
+    return {**login("", ts, device=device), "event": "$pageview", "hash_email": None}
+
+
+def test_a_login_restates_only_the_views_that_change_hands(spark, tmp_path, monkeypatch):
+    watched = Watched(spark, tmp_path, monkeypatch, ResolvedPageViews)
+    views = [page_view(f"2025-01-0{day} {hour}:00") for day in range(1, 6) for hour in (10, 20)]
+    watched.deliver(event_data=[*views, login("ann", "2025-01-01")])
+    watched.deliver(event_data=[login("bob", "2025-02-01")])
+    assert (watched.read["views"], watched.written["views"]) == (set(), 0)
+    watched.deliver(event_data=[login("cy", "2025-01-04 12:00")])
+    assert (watched.read["views"], watched.written["views"]) == ({"2025-01-04", "2025-01-05"}, 3)
+
+
+def test_one_old_event_adds_only_its_own_day_to_the_read(spark, tmp_path, monkeypatch):
+    watched = Watched(spark, tmp_path, monkeypatch, HourlyActivities)
+    watched.deliver(event_data=[page_view(f"2025-0{month}-01") for month in (1, 2, 3)])
+    watched.deliver(event_data=[page_view("2025-01-01"), page_view("2025-03-02")])
+    assert watched.read == {"seen": {"2025-01-01", "2025-03-02"}, "hours": {"2025-03-01"}}
+
+
+def test_only_late_rows_make_the_numbering_read_history(spark, tmp_path, monkeypatch):
+    def visits(*days: int) -> list[dict]:
+        same = {"activity": "visit", "customer": "ann"}
+        return [{**same, "activity_id": str(day), "ts": at(f"2025-01-{day}")} for day in days]
+
+    watched = Watched(spark, tmp_path, monkeypatch, ActivityOccurrences)
+    watched.deliver(activity_log=visits(10, 12, 20))
+    watched.deliver(activity_log=visits(25))
+    assert (watched.read["activities"], watched.written["activities"]) == (set(), 2)
+    watched.deliver(activity_log=visits(18))
+    assert watched.read["activities"] == {"2025-01-12", "2025-01-20", "2025-01-25"}
+    numbers = watched.job.read().select("activity_occurrence", "activity_id")
+    assert_rows(numbers, enumerate(["10", "12", "18", "20", "25"], start=1))
+
+
+def test_a_login_opens_one_shard_of_the_summaries(spark, tmp_path, monkeypatch):
+    watched = Watched(spark, tmp_path, monkeypatch, DeviceSummaries)
+    watched.deliver(event_data=[login("ann", "2025-01-01", device=name) for name in "abcd"])
+    watched.deliver(event_data=[login("ann", "2025-01-02")])
+    assert [len(shards - {"all"}) for shards in watched.read.values()] == [1, 1]
+    assert watched.written == {"tallies": 1, "devices": 1}
+    assert watched.job.tallies.read().count() == 4
+    with pytest.raises(ValueError, match="32 shards"):
+        DeviceSummaries(spark, watched.job.inbox, watched.job.folder, shards=8).catch_up()
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
+    inbox = write_files(tmp_path / "in", {f"{name}.json": ["{}"] for name in "abc"})
+    job = FileIngest(spark, inbox, f"{tmp_path}/job")
+    with settings(spark, {BATCH_BYTES_SETTING: "4"}):
+        job.catch_up()
+    assert job.read().count() == len(list(tmp_path.glob("job/records/v*"))) == 3
