@@ -7,9 +7,10 @@ The rows are still shuffled only once, and without hot groups the plan is a plai
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import ColumnOrName, quoted
 from footfall.functions.numbers import or_zero, safe_add
 from footfall.operators.relations import join_null_safe
-from footfall.operators.skew import SLICE, HotGroups, find_hot_groups, with_slices
+from footfall.operators.skew import SLICE, HotGroups, Slicing, cut_into_slices, find_hot_groups
+from footfall.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -189,8 +191,7 @@ def scan(
     }
     prepared, frames = rows.withColumns(computed), _Frames(keys, order)
     if hot:
-        sliced = with_slices(prepared, hot, order)
-        prepared = _with_other_slices(sliced, hot, order, measures)
+        prepared = _with_other_slices(cut_into_slices(prepared, hot, order), order, measures)
         frames = _Frames([*keys, SLICE], order)
 
     def outcome(name: str, measure: Measure) -> Column:
@@ -202,21 +203,35 @@ def scan(
 
 
 def _with_other_slices(
-    sliced: DataFrame, hot: HotGroups, order: Sequence[str], measures: Mapping[str, Measure]
+    slicing: Slicing, order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Give each row of a hot group the measures' outcome over the group's slices."""
-    slice_key, place, frames = [*hot.keys, SLICE], F.struct(*order), _Frames(hot.keys, [SLICE])
-    summaries = (
-        measure.summary(_input_name(name, measure), place).alias(name)
-        for name, measure in measures.items()
-    )
-    outcomes = (
-        measure.window(name, frames).alias(f"_others_{name}") for name, measure in measures.items()
-    )
-    slices = sliced.where(hot.include()).groupBy(*slice_key).agg(*summaries)
-    # One row per slice of a hot group, so `MAX_SLICES` bounds the broadcast for any input.
-    others = F.broadcast(slices.select(*slice_key, *outcomes))
-    return join_null_safe(sliced, others, slice_key, "left")
+    keys = slicing.hot.keys
+    inputs = {name: _input_name(name, measure) for name, measure in measures.items()}
+    contributes = reduce(operator.or_, map(F.isnotnull, inputs.values()))
+    place = F.struct(*order)
+    summaries = (m.summary(inputs[name], place).alias(name) for name, m in measures.items())
+    hot_rows = slicing.rows.where(slicing.hot.include() & contributes)
+    slices = _with_empty_slices(hot_rows.groupBy(*keys, SLICE).agg(*summaries), slicing)
+    frames = _Frames(keys, [SLICE])
+    outcomes = (m.window(name, frames).alias(f"_others_{name}") for name, m in measures.items())
+    # Once stored, the summaries have a known size, and Spark broadcasts them only if it is small.
+    others = materialize(slices.select(*keys, SLICE, *outcomes))
+    return join_null_safe(slicing.rows, others, [*keys, SLICE], "left")
+
+
+def _with_empty_slices(summaries: DataFrame, slicing: Slicing) -> DataFrame:
+    """Add a summary of nulls for each slice that has none, in the groups that have any."""
+    keys = slicing.hot.keys
+    in_group = Window.partitionBy(*keys).orderBy(SLICE)
+    first = F.when(F.isnull(F.lag(SLICE).over(in_group)), F.col("_first_slice"))
+    last = F.coalesce(F.lead(SLICE).over(in_group) - 1, "_last_slice")
+    ranged = slicing.with_slice_range(summaries)
+    spans = ranged.withColumn("_each", F.sequence(F.coalesce(first, SLICE), last))
+    is_own = F.col("_each") == F.col(SLICE)
+    values = (F.when(is_own, F.col(n)).alias(n) for n in summaries.columns[len(keys) + 1 :])
+    each = spans.withColumn("_each", F.explode("_each"))
+    return each.select(*keys, F.col("_each").alias(SLICE), *values)
 
 
 def _input_name(name: str, measure: Measure) -> str:

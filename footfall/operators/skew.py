@@ -7,29 +7,35 @@ whatever the samples find.
 
 from __future__ import annotations
 
+import bisect
 import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from footfall.functions.columns import ColumnOrName
 from footfall.operators.relations import join_null_safe
-from footfall.storage.scratch import is_small, materialize
+from footfall.storage.scratch import is_small, is_stored, materialize
 
 SLICE = "_slice"
+# Rows with this flag bring their own sample; see `with_sample`.
+SAMPLED = "_sampled"
 MAX_GROUP_ROWS_SETTING = "spark.footfall.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
 # Bounds the lists of hot groups and of cuts, and so every broadcast that is derived from them.
 MAX_SLICES = 65_536
 
 _HARMLESS_GROUP_ROWS = 20_000
-_SAMPLES_PER_HOT_GROUP = 64
+_SAMPLES_PER_HOT_GROUP = 32
 _SLICES_PER_HOT_GROUP = 8
 _SAMPLES_PER_SLICE = 16
+# All the cuts together hold at most this many characters of text.
+_CUT_CHARACTERS = 2**24
 # A Bloom filter has at most 2**20 words of 64 bits.
 _FILTER_WORD_BITS = 20
 _EXACT_TIMES = {
@@ -37,8 +43,6 @@ _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
-RowMapping = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -48,11 +52,13 @@ class HotGroups:
         keys: The columns that form a group.
         hashes: The hashes of the hot groups' keys.
         slice_rows: About how many rows each part of a hot group should have.
+        rows: About how many rows the hot groups have together.
     """
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
     slice_rows: int = 0
+    rows: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -62,46 +68,78 @@ class HotGroups:
         return _group_hash(self.keys if keys is None else keys).isin(*self.hashes)
 
 
-def find_hot_groups(
-    rows: DataFrame, keys: Sequence[str], derive_keys: RowMapping | None = None
-) -> HotGroups:
-    """The groups that exceed one core's share of the rows, or the most that one task should get.
+@dataclass(frozen=True)
+class Slicing:
+    """Rows with a `SLICE` number that rises along the order of a hot group, and is 0 elsewhere.
 
-    This reads the key columns once, unless the input is small. Without keys the whole table is one
-    group, which is always hot.
+    Attributes:
+        cut_groups: For each cut, in order, the hash of the group that it divides.
+    """
 
-    Args:
-        derive_keys: A costly row-for-row step that yields the keys; only the sample takes it.
+    rows: DataFrame
+    hot: HotGroups
+    cut_groups: Sequence[int]
+
+    def with_slice_range(self, groups: DataFrame) -> DataFrame:
+        """Add the `_first_slice` and `_last_slice` of its group to each row of hot keys."""
+        ranges = {
+            "_group": self.hot.hashes,
+            "_first_slice": [bisect.bisect_left(self.cut_groups, h) for h in self.hot.hashes],
+            "_last_slice": [bisect.bisect_right(self.cut_groups, h) for h in self.hot.hashes],
+        }
+        known = F.broadcast(groups.sparkSession.createDataFrame(pa.table(ranges)))
+        return groups.join(known, _group_hash(self.hot.keys) == F.col("_group")).drop("_group")
+
+
+def max_group_rows(rows: DataFrame) -> int:
+    """The most rows of one group that a task should get."""
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def with_sample(rows: DataFrame) -> DataFrame:
+    """Flag a sample as `SAMPLED`, from which hot groups and cuts are then found for any keys.
+
+    If the rows are stored with a folder for the flag, that takes no pass over the other rows.
+    """
+    return rows.withColumn(SAMPLED, F.rand(0) < _sample_fraction(rows))
+
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+    """The groups that exceed one core's share of the rows, or the most that one task should get.
+
+    This reads the key columns once, unless the input is small or has a sample. Without keys the
+    whole table is one group, which is always hot.
     """
     if keys and is_small(rows):
         return HotGroups(keys)
-    spark = rows.sparkSession
-    most = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    most = max_group_rows(rows)
     harmless = min(_HARMLESS_GROUP_ROWS, most) if keys else 0
-    total, sizes = _estimate_sizes(rows, keys, harmless, derive_keys)
-    core_share = total / max(spark.sparkContext.defaultParallelism, 2)
+    total, sizes = _estimate_sizes(rows, keys, harmless)
+    core_share = total / max(rows.sparkSession.sparkContext.defaultParallelism, 2)
     limit = max(min(core_share, most), harmless, total / MAX_SLICES)
     slice_rows = math.ceil(max(limit / _SLICES_PER_HOT_GROUP, total / MAX_SLICES))
-    return HotGroups(keys, [group for group, size in sizes.items() if size > limit], slice_rows)
+    hot = {group: size for group, size in sizes.items() if size > limit}
+    return HotGroups(keys, list(hot), slice_rows, sum(hot.values()))
 
 
-def with_slices(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> DataFrame:
-    """Add a `SLICE` number that rises along the order of a hot group, and is 0 in other groups."""
+def cut_into_slices(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> Slicing:
+    """Cut the hot groups, in the given order, into slices of about `hot.slice_rows` rows."""
     values = (F.col(name).alias(f"order_{index}") for index, name in enumerate(order))
     place = F.when(hot.include(), F.struct(_group_hash(hot.keys).alias("group"), *values))
     # The cuts come back with nullable fields; matching their type now spares a cast per comparison.
     place_type = rows.select(place).schema[0].dataType.toNullable()
     placed = rows.withColumn("_place", place.cast(place_type))
-    cuts = _choose_cuts(placed, hot.slice_rows)
+    chosen = _choose_cuts(placed, hot)
+    cuts = [cut.place for cut in chosen]
     sliced = _with_cut_count(placed, SLICE, cuts, operator.lt)
-    if len(set(cuts)) == len(cuts):
-        return sliced.drop("_place")
-    # Equal cuts reveal a run of tied rows longer than a slice. Nothing tells such rows apart, so
-    # they are dealt out at random and stored, for every later pass to see the same deal.
-    bounded = _with_cut_count(sliced, "_last_slice", cuts, operator.le)
-    offset = F.floor(F.rand() * (F.col("_last_slice") - F.col(SLICE) + 1))
-    dealt = bounded.withColumn(SLICE, F.col(SLICE) + offset)
-    return materialize(dealt.drop("_place", "_last_slice"))
+    if len(set(cuts)) < len(cuts):
+        # Equal cuts reveal a run of tied rows longer than a slice. Nothing tells such rows apart,
+        # so they are dealt out at random and stored, for every later pass to see the same deal.
+        bounded = _with_cut_count(sliced, "_last_slice", cuts, operator.le)
+        offset = F.floor(F.rand() * (F.col("_last_slice") - F.col(SLICE) + 1))
+        dealt = bounded.withColumn(SLICE, F.col(SLICE) + offset)
+        sliced = materialize(dealt.drop("_place", "_last_slice"))
+    return Slicing(sliced.drop("_place"), hot, [cut.group for cut in chosen])
 
 
 def with_hot_groups_apart(
@@ -119,7 +157,9 @@ def with_hot_groups_apart(
     return others.unionByName(transform(materialize(rows.where(hot.include())), hot))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotGroups | None = None
+) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` that has at most one row per key.
 
     Adaptive execution does not split a skewed join when one side has just been aggregated by the
@@ -129,10 +169,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
+        hot: The hot groups of `rows`, if they have been looked for already.
     """
     if is_small(lookup):
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    hot = find_hot_groups(rows, keys)
+        # Only a stored lookup has a known size; adaptive execution measures any other.
+        return join_null_safe(rows, F.broadcast(lookup) if is_stored(lookup) else lookup, keys, how)
+    hot = find_hot_groups(rows, keys) if hot is None else hot
     if not hot:
         return join_null_safe(rows, lookup, keys, how)
     typed_like_rows = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
@@ -167,17 +209,26 @@ def _group_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
+def _sample_fraction(rows: DataFrame) -> float:
+    return min(_SAMPLES_PER_HOT_GROUP / min(_HARMLESS_GROUP_ROWS, max_group_rows(rows)), 1.0)
+
+
+def _sample(rows: DataFrame, fraction: float) -> tuple[DataFrame, float]:
+    """A sample and its fraction, which is less than was asked for if the rows bring their own."""
+    if SAMPLED not in rows.columns:
+        return rows.sample(fraction, seed=0), fraction
+    flagged = _sample_fraction(rows)
+    return rows.where(SAMPLED).sample(min(fraction / flagged, 1.0), seed=1), min(fraction, flagged)
+
+
 def _estimate_sizes(
-    rows: DataFrame, keys: Sequence[str], harmless: int, derive_keys: RowMapping | None
+    rows: DataFrame, keys: Sequence[str], harmless: int
 ) -> tuple[float, dict[int, float]]:
     """The number of rows, and the sizes by hash of the largest groups that are not harmless."""
     if not keys:
         total = rows.count()
         return total, {0: total}
-    fraction = min(_SAMPLES_PER_HOT_GROUP / harmless, 1.0)
-    sample = rows.sample(fraction, seed=0)
-    if derive_keys is not None:
-        sample = derive_keys(materialize(sample))
+    sample, fraction = _sample(rows, _sample_fraction(rows))
     groups = sample.select(_group_hash(keys).alias("group"))
     # The roll-up adds the total as a row whose group is null.
     counts = groups.rollup("group").agg((F.count("*") / fraction).alias("size"))
@@ -186,18 +237,28 @@ def _estimate_sizes(
     return sizes.pop(None, 0), sizes
 
 
-def _choose_cuts(placed: DataFrame, slice_rows: int) -> list[str]:
-    """The places, as JSON and in order, that divide the hot groups into slices."""
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    places = placed.select("_place").where(F.isnotnull("_place"))
-    sample = places.sample(stride / slice_rows, seed=0)
+def _choose_cuts(placed: DataFrame, hot: HotGroups) -> list[Row]:
+    """The `group` and the `place`, as JSON, of each cut that divides a hot group, in order."""
+    wanted = min(_SAMPLES_PER_SLICE / hot.slice_rows, 1.0)
+    sample, fraction = _sample(placed.where(F.isnotnull("_place")), wanted)
+    stride = max(round(fraction * hot.slice_rows), 1)
+    most = 2 * math.ceil(hot.rows * fraction / stride) + _SLICES_PER_HOT_GROUP
+
+    # A cut need not be the place of a row, so its texts can be shortened to bound its size.
+    place = F.col("_place")
+    texts = [f.name for f in placed.schema["_place"].dataType if isinstance(f.dataType, StringType)]
+    for name in texts:
+        allowance = F.lit(_CUT_CHARACTERS // most // len(texts))
+        place = place.withField(name, F.left(f"_place.{name}", allowance))
+
     earlier = F.row_number().over(Window.partitionBy("_place.group").orderBy("_place")) - 1
     cuts = (
-        sample.withColumn("earlier", earlier)
+        sample.select(place.alias("_place"))
+        .withColumn("earlier", earlier)
         .where((F.col("earlier") > 0) & (F.col("earlier") % stride == 0))
         .select("_place.group", "earlier", F.to_json("_place", _EXACT_TIMES).alias("place"))
     )
-    return [cut.place for cut in cuts.orderBy("group", "earlier").take(2 * MAX_SLICES)]
+    return cuts.orderBy("group", "earlier").take(most)
 
 
 def _with_cut_count(

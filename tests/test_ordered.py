@@ -7,12 +7,20 @@ from collections import defaultdict
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.operators import ordered
 from footfall.operators.relations import join_null_safe
-from footfall.operators.skew import SLICE, find_hot_groups, lookup_join, selective_join, with_slices
+from footfall.operators.skew import (
+    SLICE,
+    cut_into_slices,
+    find_hot_groups,
+    lookup_join,
+    selective_join,
+)
 from footfall.storage.scratch import SMALL_INPUT_SETTING
+from footfall.storage.scratch import materialize
 from tests.support import assert_rows, frame, plan_of, settings
 
 MEASURES = {
@@ -67,7 +75,7 @@ def test_every_measure_equals_its_definition(spark, either_route):
 
 def test_a_hot_key_is_cut_into_small_ordered_slices(one_hot_key):
     hot = find_hot_groups(one_hot_key, ["key"])
-    sliced = with_slices(one_hot_key, hot, ["id"]).where("key IS NULL")
+    sliced = cut_into_slices(one_hot_key, hot, ["id"]).rows.where("key IS NULL")
     slices = sorted(sliced.groupBy(SLICE).agg(F.count("*"), F.min("id"), F.max("id")).collect())
     assert len(hot.hashes) == 1
     assert max(size for _, size, _, _ in slices) < 15_000
@@ -76,13 +84,23 @@ def test_a_hot_key_is_cut_into_small_ordered_slices(one_hot_key):
 
 def test_a_third_of_the_rows_being_copies_is_split_and_still_numbered_without_gaps(one_hot_key):
     copies = one_hot_key.select("key", F.lit("same").alias("content"))
-    sliced = with_slices(copies, find_hot_groups(copies, ["key"]), ["content"])
+    sliced = cut_into_slices(copies, find_hot_groups(copies, ["key"]), ["content"]).rows
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 15_000
     numbered = ordered.scan(copies, ["key"], ["content"], {"n": ordered.row_number()})
     numbers = numbered.where("key IS NULL").agg(F.count_distinct("n"), F.min("n"), F.max("n"))
     assert_rows(numbers, [(100_000, 1, 100_000)])
 
 
+def test_cuts_through_long_texts_are_shortened_and_the_order_holds(one_hot_key, monkeypatch):
+    monkeypatch.setattr("footfall.operators.skew._CUT_CHARACTERS", 1000)
+    link = F.concat(F.format_string("%06d", "id"), F.lit("/long" * 20)).alias("link")
+    rows = materialize(one_hot_key.select("key", "id", link))
+    numbered = ordered.scan(rows, ["key"], ["link"], {"n": ordered.row_number()})
+    assert "/long" * 20 not in numbered._jdf.queryExecution().optimizedPlan().toString()
+    in_order = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    assert numbered.withColumn("expected", in_order).where("n != expected").isEmpty()
+
+
 def test_copies_are_numbered_without_gaps_when_tasks_fail_halfway(one_hot_key):
     def fail_once(batches):
         for number, batch in enumerate(batches):
