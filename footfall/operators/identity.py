@@ -6,17 +6,25 @@ belongs to a customer from shortly before their first such event until the next
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import quoted
 from footfall.functions.periods import Span, instant
 from footfall.operators import ordered
 from footfall.operators.relations import deduplicate, union_all
-from footfall.operators.skew import SLICE, HotGroups, find_hot_groups, with_slices
-from footfall.operators.streams import PER_PERSON, TIME_ORDER, with_join_key
-from footfall.storage.scratch import materialize_if_large
+from footfall.operators.skew import SAMPLED, SLICE, cut_into_slices, find_hot_groups, with_sample
+from footfall.operators.streams import (
+    ACTIVITY_COLUMNS,
+    OCCURRENCE,
+    REPEATED_AT,
+    TIME_ORDER,
+    number_occurrences,
+    with_join_key,
+)
+from footfall.storage.scratch import is_small, materialize, materialize_if_large
 
 DEVICE = "anonymous_customer_id"
 PAIR = (DEVICE, "customer")
@@ -67,7 +75,7 @@ def summarize_devices(tallies: DataFrame) -> DataFrame:
     tallies = materialize_if_large(tallies)
     pieces = tallies.withColumns({"customers": F.col("customer"), "customer_count": F.lit(1)})
     if hot := find_hot_groups(tallies, [DEVICE]):
-        sliced = with_slices(pieces.where(hot.include()), hot, ["customer"])
+        sliced = cut_into_slices(pieces.where(hot.include()), hot, ["customer"]).rows
         joined = _join_pieces(sliced, DEVICE, SLICE).drop(SLICE)
         pieces = pieces.where(~hot.include()).unionByName(joined)
     return _join_pieces(pieces, DEVICE).drop("customer")
@@ -109,31 +117,62 @@ def resolve_customers(rows: DataFrame, windows: DataFrame) -> DataFrame:
     Instead, rows and window starts are sorted into one timeline per device, on which each row looks
     back to the latest start. Rows with nothing to resolve are not shuffled.
     """
-    is_open = F.isnull("customer") & F.isnotnull(DEVICE) & F.isnotnull("ts")
+    resolved = _with_owners(rows.where(_is_open()), windows)
+    return resolved.unionByName(rows.where(~_is_open()))
+
+
+def activity_stream(
+    rows: DataFrame, windows: DataFrame, order: Sequence[str] = TIME_ORDER
+) -> DataFrame:
+    """Make a resolved, numbered stream of any rows that have the standard activity columns.
+
+    Anonymous rows get the customer who owned their device at the time. Each person's rows of an
+    activity then get `activity_occurrence` and `activity_repeated_at`. No row is added or dropped,
+    and further columns stay.
+
+    Large input is computed once and stored, with folders for its anonymous rows and for one sample.
+    The sample shows the hot devices, the hot persons and where to cut both.
+
+    Args:
+        windows: From `ownership_windows`.
+        order: `ts`, followed by the columns that break its ties.
+
+    Raises:
+        ValueError: A standard column is missing.
+    """
+    if missing := [name for name in ACTIVITY_COLUMNS if name not in rows.columns]:
+        raise ValueError(f"An activity stream needs the columns {', '.join(missing)}")
+    rows = rows.drop(OCCURRENCE, REPEATED_AT)
+    if is_small(rows):
+        resolved = resolve_customers(rows, windows)
+    else:
+        stored = materialize(with_sample(rows).withColumn("_open", _is_open()), "_open", SAMPLED)
+        owned = materialize(_with_owners(stored.where("_open"), windows), SAMPLED)
+        resolved = owned.unionByName(stored.where("NOT _open"))
+    numbered = number_occurrences(with_join_key(resolved), order=order)
+    return numbered.select(*map(quoted, rows.columns), OCCURRENCE, REPEATED_AT)
+
+
+def _is_open() -> Column:
+    return F.isnull("customer") & F.isnotnull(DEVICE) & F.isnotnull("ts")
+
+
+def _with_owners(anonymous: DataFrame, windows: DataFrame) -> DataFrame:
     starts = windows.where(F.col("window_start") < F.col("window_end")).select(
         DEVICE,
         F.col("window_start").alias("ts"),
         F.struct("customer", "window_end").alias("_window"),
     )
+    if SAMPLED in anonymous.columns:
+        starts = with_sample(starts)
     # A window does not include its start, so at equal times the row comes before the window.
-    timeline = union_all([rows.where(is_open), starts]).withColumn(
-        "_is_start", F.isnotnull("_window")
-    )
+    timeline = union_all([anonymous, starts]).withColumn("_is_start", F.isnotnull("_window"))
     owned = ordered.scan(
         timeline, [DEVICE], ["ts", "_is_start"], {"_owner": ordered.previous("_window")}
     )
     owner = F.when(F.col("ts") <= F.col("_owner.window_end"), F.col("_owner.customer"))
     resolved = owned.where(~F.col("_is_start")).withColumn("customer", owner)
-    return resolved.select(*rows.columns).unionByName(rows.where(~is_open))
-
-
-def hot_once_resolved(rows: DataFrame, windows: DataFrame) -> HotGroups:
-    """The activities of single persons that will be hot after `resolve_customers`."""
-    return find_hot_groups(
-        rows.select("activity", *PAIR, "ts"),
-        PER_PERSON,
-        derive_keys=lambda sample: with_join_key(resolve_customers(sample, windows)),
-    )
+    return resolved.drop("_window", "_is_start", "_owner")
 
 
 def _join_pieces(pieces: DataFrame, *keys: str) -> DataFrame:

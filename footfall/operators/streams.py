@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import ordered
-from footfall.operators.skew import HotGroups
-from footfall.storage.scratch import materialize
 
 JOIN_KEY = "join_key"
 OCCURRENCE = "activity_occurrence"
@@ -52,22 +50,14 @@ def time_of(activity: str) -> Column:
 
 
 def number_occurrences(
-    rows: DataFrame,
-    by: Sequence[str] = PER_PERSON,
-    order: Sequence[str] = TIME_ORDER,
-    *,
-    hot: HotGroups | None = None,
+    rows: DataFrame, by: Sequence[str] = PER_PERSON, order: Sequence[str] = TIME_ORDER
 ) -> DataFrame:
     """Add `activity_occurrence`, counted from 1, and `activity_repeated_at`, the next row's time.
 
     Args:
         by: Whose rows are counted together; nulls form one group.
         order: `ts`, followed by the columns that break its ties.
-        hot: For rows that are costly to compute, their hot groups. The rows are then computed just
-            once: if there are any hot groups, they are stored for the passes that those need.
     """
-    if hot:
-        rows = materialize(rows)
     measures = {OCCURRENCE: ordered.row_number(), REPEATED_AT: ordered.following("ts")}
-    numbered = ordered.scan(rows, by, order, measures, hot=hot)
+    numbered = ordered.scan(rows, by, order, measures)
     return numbered.withColumn(OCCURRENCE, F.col(OCCURRENCE).cast("int"))

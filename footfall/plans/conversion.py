@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.identity import resolve_customers
 from footfall.operators.temporal import TemporalJoin, multi_temporal_join, temporal_join
 from footfall.plans.identity import identity_time_windows
 from footfall.plans.staging import read_staged
-from footfall.plans.streams import product_stream, session_stream
+from footfall.plans.streams import product_activities, session_starts
 from footfall.plans.warehouse import open_table
 from footfall.storage.scratch import materialize_if_large
 
@@ -20,11 +21,10 @@ def signup_conversion(stream: DataFrame) -> DataFrame:
     return temporal_join(stream, "signed_up", "used_model", "first_after", cohort_filter="first")
 
 
-def session_conversion(sessions: DataFrame, stream: DataFrame) -> DataFrame:
+def session_conversion(stream: DataFrame) -> DataFrame:
     """Each person's first session with their next sign-up and, independently, next model call."""
     joins = [TemporalJoin(name, name, "first_after") for name in MILESTONES]
-    both = sessions.unionByName(stream)
-    return multi_temporal_join(both, "started_session", joins, cohort_filter="first")
+    return multi_temporal_join(stream, "started_session", joins, cohort_filter="first")
 
 
 def conversion_analysis(
@@ -32,7 +32,7 @@ def conversion_analysis(
 ) -> DataFrame:
     """From the raw sources, store whether and when each customer used a model after signing up."""
     windows = identity_time_windows(spark, data_dir, warehouse)
-    report = signup_conversion(_milestone_stream(read_staged(spark, data_dir), windows))
+    report = signup_conversion(_resolved(_milestones(read_staged(spark, data_dir)), windows))
     return open_table(spark, warehouse, "conversion_analysis").replace(report)
 
 
@@ -42,11 +42,15 @@ def session_conversion_analysis(
     """From the raw sources, store what followed each person's first session."""
     staged = read_staged(spark, data_dir)
     windows = identity_time_windows(spark, data_dir, warehouse)
-    sessions = materialize_if_large(session_stream(staged["event_data"], windows))
-    report = session_conversion(sessions, _milestone_stream(staged, windows))
+    activities = session_starts(staged["event_data"]).unionByName(_milestones(staged))
+    report = session_conversion(_resolved(activities, windows))
     return open_table(spark, warehouse, "session_conversion_analysis").replace(report)
 
 
-def _milestone_stream(staged: dict[str, DataFrame], windows: DataFrame) -> DataFrame:
-    sources = {source: staged[source] for source in MILESTONES.values()}
-    return materialize_if_large(product_stream(sources, windows))
+def _milestones(staged: dict[str, DataFrame]) -> DataFrame:
+    return product_activities({source: staged[source] for source in MILESTONES.values()})
+
+
+def _resolved(activities: DataFrame, windows: DataFrame) -> DataFrame:
+    """The rows are left unnumbered, because the temporal join numbers them in its own pass."""
+    return materialize_if_large(resolve_customers(materialize_if_large(activities), windows))

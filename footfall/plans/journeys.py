@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.periods import Span
-from footfall.operators.relations import union_all
+from footfall.operators import identity
 from footfall.operators.streams import ACTIVITY_COLUMNS
 from footfall.operators.temporal import JOIN_TYPES, TemporalJoin, multi_temporal_join, temporal_join
-from footfall.plans.streams import shop_stream
+from footfall.plans.identity import IDENTITY_SOURCES, revealing_events
+from footfall.plans.staging import read_staged
+from footfall.plans.streams import shop_activities, shop_stream_by_device
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import materialize_if_large
 
@@ -109,9 +111,18 @@ def support_contact_purchase_history(spark: SparkSession, data_dir: str) -> Data
 
 
 def shop_purchase_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase on the shop's web site with the product views of the two weeks before it."""
+    """Each purchase on the shop's web site with the product views of the two weeks before it.
+
+    Hits are numbered per device. An anonymous hit belongs to its device's owner, as revealed by
+    logins, payments and the shop's own signed-in hits.
+    """
     hits = read_table(spark, data_dir, "web_events")
-    stream = materialize_if_large(union_all(shop_stream(hits, name) for name in (PURCHASE, VIEW)))
+    staged = read_staged(spark, data_dir, *IDENTITY_SOURCES)
+    revealing = [revealing_events(staged), shop_activities(hits)]
+    windows = identity.ownership_windows(identity.collect_identity_events(revealing))
+    numbered = materialize_if_large(shop_stream_by_device(hits, PURCHASE, VIEW))
+    resolved = identity.resolve_customers(numbered, materialize_if_large(windows))
+    stream = materialize_if_large(resolved)
     return temporal_join(stream, PURCHASE, VIEW, "aggregate_before", window="2 weeks")
 
 

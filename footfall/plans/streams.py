@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from footfall.functions.hashing import surrogate_key
 from footfall.functions.parsing import json_object
 from footfall.functions.periods import timestamp_text
-from footfall.operators.identity import DEVICE, hot_once_resolved, resolve_customers
+from footfall.operators.identity import (
+    DEVICE,
+    activity_stream,
+    collect_identity_events,
+    ownership_windows,
+)
 from footfall.operators.relations import deduplicate, union_all
 from footfall.operators.streams import (
+    ACTIVITY_COLUMNS,
     REVENUE_TYPE,
     STREAM_COLUMNS,
     TIME_ORDER,
     number_occurrences,
-    with_join_key,
+    of_activity,
 )
 from footfall.plans.identity import identity_time_windows
 from footfall.plans.staging import FEATURE_PREFIX, read_staged
@@ -30,71 +36,71 @@ _SHOP_FEATURES = ("product_id", "category", "utm_source")
 _SHOP_ORDER = ("ts", DEVICE, "own_customer", "revenue_impact", "link", *_SHOP_FEATURES)
 
 
-def product_stream(staged: Mapping[str, DataFrame], windows: DataFrame) -> DataFrame:
-    """One stream of all staged activities, with the latest delivery of each, resolved by device."""
+def product_activities(staged: Mapping[str, DataFrame]) -> DataFrame:
+    """The latest delivery of each staged activity, in the standard columns."""
     rows = union_all(staged.values()).where(F.isnotnull("activity") & F.isnotnull("ts"))
 
     def if_staged(name: str, kind: str) -> Column:
         return (F.col(name) if name in rows.columns else F.lit(None)).cast(kind)
 
-    resolved = resolve_customers(rows, windows)
     newest_first = if_staged("received_at", "timestamp_ntz").desc()
-    latest = deduplicate(resolved, ["activity_id", "activity"], [newest_first])
+    latest = deduplicate(rows, ["activity_id", "activity"], [newest_first])
     features = sorted(name for name in rows.columns if name.startswith(FEATURE_PREFIX))
     content = {
         "revenue_impact": if_staged("feature_total_amount", REVENUE_TYPE),
         "link": if_staged("feature_path", "string"),
         "feature_json": json_object({name.removeprefix(FEATURE_PREFIX): name for name in features}),
     }
-    numbered = number_occurrences(with_join_key(latest), hot=hot_once_resolved(rows, windows))
-    return numbered.withColumns(content).select(*STREAM_COLUMNS)
+    return latest.withColumns(content).select(*ACTIVITY_COLUMNS)
 
 
-def session_stream(staged_events: DataFrame, windows: DataFrame) -> DataFrame:
-    """The stream 'started_session': the first page view of each session, resolved by device."""
+def session_starts(staged_events: DataFrame) -> DataFrame:
+    """The activity 'started_session': the first page view of each session."""
     is_view = (F.col("activity") == "viewed_page") & F.isnotnull("ts")
-    views = staged_events.where(is_view & F.isnotnull("feature_session_id")).drop("received_at")
-    first_views = materialize_if_large(deduplicate(views, ["feature_session_id"], TIME_ORDER))
-    starts = first_views.withColumn("activity", F.lit("started_session"))
-    resolved = resolve_customers(starts, windows)
+    views = staged_events.where(is_view & F.isnotnull("feature_session_id"))
     content = {
+        "activity": F.lit("started_session"),
         "revenue_impact": F.lit(None).cast(REVENUE_TYPE),
         "link": F.col("feature_path"),
         "feature_json": json_object({"session_id": "feature_session_id"}),
     }
-    numbered = number_occurrences(with_join_key(resolved), hot=hot_once_resolved(starts, windows))
-    return numbered.withColumns(content).select(*STREAM_COLUMNS)
-
+    first_views = deduplicate(views, ["feature_session_id"], TIME_ORDER)
+    return first_views.withColumns(content).select(*ACTIVITY_COLUMNS)
 
-def shop_stream(
-    web_events: DataFrame, activity: str, windows: DataFrame | None = None
-) -> DataFrame:
-    """The shop's hits of one type as a stream, with an id made from the device and the time.
 
-    With identity `windows`, customers are resolved and occurrences are counted per person. Without
-    them, customers stay as they were logged and occurrences are counted per device.
-    """
-    hits = web_events.where(F.col("event_type") == activity).selectExpr(
-        f"user_id AS {DEVICE}",
+def shop_activities(web_events: DataFrame) -> DataFrame:
+    """The shop's hits in the standard columns, with an id made from the device and the time."""
+    return web_events.select(
+        surrogate_key("user_id", timestamp_text("ts"), null_as="").alias("activity_id"),
+        F.col("user_id").alias(DEVICE),
         "customer",
-        "customer AS own_customer",
-        "event_type AS activity",
+        F.col("event_type").alias("activity"),
         "ts",
-        "revenue_amount AS revenue_impact",
-        "page_url AS link",
+        F.col("revenue_amount").alias("revenue_impact"),
+        F.col("page_url").alias("link"),
+        json_object({name: name for name in _SHOP_FEATURES}).alias("feature_json"),
+        F.col("customer").alias("own_customer"),
         *_SHOP_FEATURES,
     )
-    if windows is None:
-        numbered = number_occurrences(hits, [DEVICE], _SHOP_ORDER)
-    else:
-        resolved = with_join_key(resolve_customers(hits, windows))
-        hot = hot_once_resolved(hits, windows)
-        numbered = number_occurrences(resolved, order=_SHOP_ORDER, hot=hot)
-    content = {
-        "activity_id": surrogate_key(DEVICE, timestamp_text("ts"), null_as=""),
-        "feature_json": json_object({name: name for name in _SHOP_FEATURES}),
-    }
-    return numbered.withColumns(content).select(*STREAM_COLUMNS)
+
+
+def shop_stream_by_device(web_events: DataFrame, *activities: str) -> DataFrame:
+    """The shop's hits of some types, numbered per device, with customers as they were logged."""
+    hits = of_activity(shop_activities(web_events), *activities)
+    return number_occurrences(hits, [DEVICE, "activity"], _SHOP_ORDER).select(*STREAM_COLUMNS)
+
+
+def own_rows_activity_stream(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    revealing: Sequence[str] = ("signed_up", "made_purchase"),
+) -> DataFrame:
+    """Rebuild the stream of the shop app's log, resolved by its own `revealing` activities."""
+    log = read_table(spark, data_dir, "activity_log").select(*ACTIVITY_COLUMNS)
+    windows = ownership_windows(collect_identity_events([of_activity(log, *revealing)]))
+    stream = activity_stream(log, materialize_if_large(windows))
+    return open_table(spark, warehouse, "own_rows_activity_stream").replace(stream)
 
 
 def activity_stream_build(
@@ -102,7 +108,7 @@ def activity_stream_build(
 ) -> DataFrame:
     """Rebuild the identity windows, then the activity stream of the four product sources."""
     windows = identity_time_windows(spark, data_dir, warehouse)
-    stream = product_stream(read_staged(spark, data_dir), windows)
+    stream = activity_stream(product_activities(read_staged(spark, data_dir)), windows)
     return open_table(spark, warehouse, "activity_stream_build").replace(stream)
 
 
@@ -111,7 +117,8 @@ def person_stream_started_session(
 ) -> DataFrame:
     """Rebuild the identity windows, then the stream of session starts."""
     windows = identity_time_windows(spark, data_dir, warehouse)
-    stream = session_stream(read_staged(spark, data_dir, "event_data")["event_data"], windows)
+    starts = session_starts(read_staged(spark, data_dir, "event_data")["event_data"])
+    stream = activity_stream(starts, windows)
     return open_table(spark, warehouse, "person_stream_started_session").replace(stream)
 
 
@@ -119,7 +126,7 @@ def person_stream_made_purchase(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild the stream of shop purchases, counted per device."""
-    stream = shop_stream(read_table(spark, data_dir, "web_events"), "made_purchase")
+    stream = shop_stream_by_device(read_table(spark, data_dir, "web_events"), "made_purchase")
     return open_table(spark, warehouse, "person_stream_made_purchase").replace(stream)
 
 
@@ -128,5 +135,7 @@ def person_stream_viewed_product(
 ) -> DataFrame:
     """Rebuild the identity windows, then the stream of the mostly anonymous product views."""
     windows = identity_time_windows(spark, data_dir, warehouse)
-    stream = shop_stream(read_table(spark, data_dir, "web_events"), "viewed_product", windows)
+    hits = shop_activities(read_table(spark, data_dir, "web_events"))
+    views = activity_stream(of_activity(hits, "viewed_product"), windows, _SHOP_ORDER)
+    stream = views.select(*STREAM_COLUMNS)
     return open_table(spark, warehouse, "person_stream_viewed_product").replace(stream)
