@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from footfall.functions.numbers import or_zero
 from footfall.functions.periods import Span, instant
 from footfall.operators import ordered
 from footfall.operators.relations import columns_except
@@ -356,7 +357,7 @@ class _Search:
 
     def _sum_through_end(self, values: str) -> Column:
         measure = ordered.sum_before if self._end else ordered.group_sum
-        return self._timeline.read(measure(values), self._end)
+        return or_zero(self._timeline.read(measure(values), self._end))
 
     def _contains(self, moment: Column) -> Column:
         inside = moment.isNotNull()

@@ -2,7 +2,8 @@
 
 Pairing every cohort row with every target row of the same person takes quadratic work. Here each
 cohort row instead drops a probe at each time that it asks about. Probes and targets are sorted into
-one timeline per person, and a single pass over it gives every probe its readings.
+one timeline per person, and a single pass over it gives every probe its readings. If nothing asked
+about the targets depends on a time, they are aggregated per person instead of being sorted.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import quoted
 from footfall.operators import ordered
-from footfall.operators.skew import HotGroups
+from footfall.operators.skew import HotGroups, find_hot_groups, lookup_join
 from footfall.operators.streams import JOIN_KEY
+from footfall.storage.scratch import materialize_if_large
 
 IS_COHORT = "_is_cohort"
 
@@ -89,26 +91,57 @@ class Timeline:
             tie_break: The columns that order a person's simultaneous rows. Together with `ts` they
                 must determine the times of a row's probes.
         """
+        of_targets = {
+            name: (measure, probe)
+            for name, (measure, probe) in self._readings.items()
+            if probe is not None or measure.value.startswith("_target_")
+        }
+        if any(probe for _, probe in of_targets.values()):
+            return self._scan(stream, columns, tie_break, self._readings, hot)
+        # Nothing depends on the cohort row's time, so each person's targets reduce to one row.
+        place = F.struct("ts", *tie_break)
+        totals = (m.summary(m.value, place).alias(name) for name, (m, _) in of_targets.items())
+        values = {m.value: self._values[m.value] for m, _ in of_targets.values()}
+        targets = stream.where(self._is_target()).withColumn("_phase", F.lit(_TARGET))
+        reduced = materialize_if_large(targets.withColumns(values).groupBy(JOIN_KEY).agg(*totals))
+        cohort = stream.where(IS_COHORT)
+        hot = find_hot_groups(cohort, [JOIN_KEY])
+        joined = lookup_join(cohort, reduced, [JOIN_KEY], "left", hot)
+        own = {name: reading for name, reading in self._readings.items() if name not in of_targets}
+        return self._scan(joined, [*columns, *of_targets], tie_break, own, hot)
+
+    def _scan(
+        self,
+        stream: DataFrame,
+        columns: Sequence[str],
+        tie_break: Sequence[str],
+        readings: dict[str, tuple[ordered.Measure, Probe | None]],
+        hot: HotGroups | None,
+    ) -> DataFrame:
         probes = self._probes()
         marks = stream.select("*", F.inline(self._points(probes))).withColumns(
             {**self._values, "_row": F.when(F.col("_probe") == 0, F.struct(*map(quoted, columns)))}
         )
-        measures = {name: measure for name, (measure, _) in self._readings.items()}
+        measures = {name: measure for name, (measure, _) in readings.items()}
         scanned = ordered.scan(marks, [JOIN_KEY], ["_at", "_phase", *tie_break], measures, hot=hot)
         # The first probe carries the cohort row and fetches the readings of its other probes.
         same_row = Window.partitionBy(JOIN_KEY, "ts", *tie_break)
         fetched = {
             name: F.first(F.when(F.col("_probe") == probes.index(probe), F.col(name)), True)
-            for name, (_, probe) in self._readings.items()
+            for name, (_, probe) in readings.items()
             if probe in probes[1:]
         }
         return (
             scanned.where(F.isnotnull("_probe"))
             .withColumns({name: reading.over(same_row) for name, reading in fetched.items()})
             .where(F.col("_probe") == 0)
-            .select("_row.*", *self._readings)
+            .select("_row.*", *readings)
         )
 
+    def _is_target(self) -> Column:
+        has_place = F.isnotnull(JOIN_KEY) & F.isnotnull("ts")
+        return F.col("activity").isin(self._target_activities) & has_place
+
     def _probes(self) -> list[Probe]:
         """The distinct probes, starting with one at the cohort row's own time."""
         asked = [probe for _, probe in self._readings.values() if probe is not None]
@@ -122,8 +155,7 @@ class Timeline:
             for number, probe in enumerate(probes)
         ]
         as_target = _point(F.col("ts"), _TARGET, None)
-        has_place = F.isnotnull(JOIN_KEY) & F.isnotnull("ts")
-        is_target = F.col("activity").isin(self._target_activities) & has_place
+        is_target = self._is_target()
         return (
             F.when(F.col(IS_COHORT) & is_target, F.array(*as_probes, as_target))
             .when(F.col(IS_COHORT), F.array(*as_probes))

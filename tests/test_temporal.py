@@ -214,6 +214,13 @@ def test_twelve_joins_share_one_shuffle_and_need_no_join(spark):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("join_type", ["first_ever", "last_ever", "first_before"])
+def test_targets_are_reduced_before_the_shuffle_when_time_does_not_matter(spark, join_type):
+    stream = frame(spark, UNNUMBERED, random_stream())
+    plan = plan_of(temporal_join(stream, "visit", "order", join_type))
+    assert "partial_min_by" in plan or "partial_max_by" in plan
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
