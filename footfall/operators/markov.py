@@ -5,27 +5,31 @@ start ever enters channel c with probability N(start, c) / N(c, c), and goes on
 probability N(c, won). Their product is what is lost without c, so a few entries of N answer the
 question for every channel at once.
 
-Channels are free text, so there may be any number of rare ones. Spark eliminates those from the
-chain until the rest fits in a small matrix, and afterwards works their entries out backwards. This
-is selected inversion (Erisman and Tinney, CACM 1975), and it is exact.
+Those entries come from Gaussian elimination, all of it in Spark. Channels are free text, so there
+may be any number of rare ones. They have few edges and are eliminated edge by edge; the well-linked
+rest is eliminated in dense tiles; and the entries of the rare ones are then worked out backwards.
+This is selected inversion (Erisman and Tinney, CACM 1975), and it is exact.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName
 from footfall.functions.numbers import safe_divide
+from footfall.operators.matrices import inverse_at_transposed_entries
 from footfall.operators.skew import lookup_join
 from footfall.storage.scratch import materialize
 
 START, WON, LOST = "start", "won", "lost"
-# A matrix over this many channels takes 32 MB.
-MAX_DENSE_CHANNELS = 2_000
+# A tile of this many channels takes 8 MB.
+TILE_CHANNELS = 1_000
 
+# Bypassing a channel with more edges than this could add more edges than it saves.
+_RARE_CHANNEL_EDGES = 16
+# A pass over the edges is worth its cost if it eliminates this share of the channels.
+_WORTHWHILE_SHARE = 0.1
 _CHANNEL_PREFIX = "channel:"
 _EDGE = ["source", "target"]
 
@@ -35,7 +39,7 @@ def channel_state(channel: ColumnOrName) -> Column:
     return F.concat(F.lit(_CHANNEL_PREFIX), channel)
 
 
-def removal_effects(steps: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNELS) -> DataFrame:
+def removal_effects(steps: DataFrame, tile_channels: int = TILE_CHANNELS) -> DataFrame:
     """For each channel, the share of the chance of winning that is lost if entering it means loss.
 
     Args:
@@ -50,10 +54,12 @@ def removal_effects(steps: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNE
         lookup_join(counts, leaving, ["source"], "inner"),
         (source, target, F.col("count") / F.col("click_count")),
         (source, source, F.lit(0.0)),
+        (target, target, F.lit(0.0)),
+        (won, won, F.lit(0.0)),
         (source, start, F.lit(0.0)),
         (won, source, F.lit(0.0)),
     )
-    visits = _visits_against_edges(chain, max_dense_channels)
+    visits = _visits_against_edges(materialize(chain), tile_channels)
 
     def entry(condition: Column) -> Column:
         return F.max(F.when(condition, F.col("value")))
@@ -75,13 +81,18 @@ def removal_effects(steps: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNE
     )
 
 
-def _visits_against_edges(chain: DataFrame, max_dense_channels: int) -> DataFrame:
+def _visits_against_edges(chain: DataFrame, tile_channels: int) -> DataFrame:
     """For each edge of a chain, N(target, source) as its `value`."""
     eliminated = []
-    while chain.where(_is_channel("source")).where("source = target").count() > max_dense_channels:
-        chain, detours = _eliminate_some(chain)
+    while (states := chain.where("source = target").count()) > tile_channels:
+        rare = materialize(_least_connected(chain))
+        if rare.count() < _WORTHWHILE_SHARE * states:
+            break
+        chain, detours = _bypass(chain, rare)
         eliminated.append(detours)
-    visits = _invert(chain)
+    matrix = chain.selectExpr(*_EDGE, "int(source = target) - value")
+    inverse = inverse_at_transposed_entries(matrix.toDF("row", "column", "value"), tile_channels)
+    visits = materialize(inverse.toDF(*_EDGE, "value"))
     source, via, target = F.col("source"), F.col("via"), F.col("target")
     inward, onward = F.col("inward") * F.col("stay"), F.col("onward") * F.col("stay")
     for detours in reversed(eliminated):
@@ -97,9 +108,8 @@ def _visits_against_edges(chain: DataFrame, max_dense_channels: int) -> DataFram
     return visits
 
 
-def _eliminate_some(chain: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _bypass(chain: DataFrame, minor: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A smaller chain that bypasses some channels, and the detours through them that it skips."""
-    minor = materialize(_least_connected(chain))
     loops = chain.where("source = target").selectExpr("source AS via", "value")
     stays = minor.join(loops, "via").selectExpr("via", "1 / (1 - value) AS stay")
     links = chain.where("source != target")
@@ -113,10 +123,7 @@ def _eliminate_some(chain: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _least_connected(chain: DataFrame) -> DataFrame:
-    """The channels, as `via`, with fewer edges than each channel next to them.
-
-    No two of them are neighbours, and none has more detours than its neighbours have edges.
-    """
+    """The rare channels, as `via`, with fewer edges than each channel next to them."""
     ends = chain.select(F.explode(F.array(*_EDGE)).alias("via")).where(_is_channel("via"))
     ranks = materialize(
         ends.groupBy("via").count().select("via", F.struct("count", F.xxhash64("via"), "via"))
@@ -125,17 +132,8 @@ def _least_connected(chain: DataFrame) -> DataFrame:
     for end in _EDGE:
         rivals = lookup_join(rivals, ranks.toDF(end, f"{end}_rank"), [end], "inner")
     beaten = rivals.select(F.greatest("source_rank", "target_rank")["via"].alias("via")).distinct()
-    return ranks.select("via").join(beaten, "via", "left_anti")
-
-
-def _invert(chain: DataFrame) -> DataFrame:
-    edges = chain.toArrow()
-    ends = pa.concat_arrays([edges[end].combine_chunks() for end in _EDGE]).dictionary_encode()
-    sources, targets = np.split(ends.indices.to_numpy(), 2)
-    matrix = np.identity(len(ends.dictionary))
-    matrix[sources, targets] -= edges["value"].to_numpy()
-    visits = pa.array(np.linalg.inv(matrix)[targets, sources])
-    return chain.sparkSession.createDataFrame(edges.select(_EDGE).append_column("value", visits))
+    rare = ranks.toDF("via", "rank").where(F.col("rank.count") <= _RARE_CHANNEL_EDGES)
+    return rare.select("via").join(beaten, "via", "left_anti")
 
 
 def _summed_edges(rows: DataFrame, *edges: tuple[Column, Column, Column]) -> DataFrame:

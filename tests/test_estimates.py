@@ -10,6 +10,7 @@ import random
 from collections import Counter, defaultdict
 
 import pandas as pd
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,16 +67,34 @@ def test_removal_effects_from_the_log(spark, folder):
     assert_rows(attribution.attribution_removal_effects(spark, folder), walked_effects(steps))
 
 
-@pytest.mark.parametrize("max_dense_channels", [3, 100], ids=["eliminated", "dense"])
+@pytest.mark.parametrize("tile_channels", [5, 100], ids=["edge_by_edge", "one_tile"])
 @pytest.mark.parametrize("endings", [[markov.WON, markov.LOST], [markov.LOST]], ids="+".join)
-def test_a_chain_with_cycles_and_many_rare_channels(spark, max_dense_channels, endings):
+def test_a_chain_with_cycles_and_many_rare_channels(spark, tile_channels, endings):
     draw, steps = random.Random(4), []
     channels = [f"channel:{name}" for name in [*"abc" * 20, *range(30)]]
     for _ in range(40):
         states = [markov.START, *draw.choices(channels, k=draw.randint(1, 6)), draw.choice(endings)]
         steps += itertools.pairwise(states)
     table = frame(spark, "source string, target string", steps)
-    assert_rows(markov.removal_effects(table, max_dense_channels), walked_effects(steps))
+    assert_rows(markov.removal_effects(table, tile_channels), walked_effects(steps))
+
+
+def test_thousands_of_well_linked_channels(spark):
+    count, reach = 2_100, 20
+    channel = F.col("id") % count
+    onward = [markov.channel_state(((channel + n**2) % count).cast("string")) for n in range(reach)]
+    state = markov.channel_state(channel.cast("string"))
+    targets = F.explode(F.array(*onward, F.lit(markov.WON), F.lit(markov.LOST)))
+    steps = spark.range(count).select(state, targets).toDF("source", "target")
+    effects = markov.removal_effects(steps.union(spark.range(count).select(F.lit("start"), state)))
+
+    # All channels are alike, so it is enough to walk the chain without the first.
+    wins = np.zeros(count)
+    for _ in range(500):
+        wins = (1 + sum(np.roll(wins, -(n**2)) for n in range(reach))) / (reach + 2)
+        wins[0] = 0
+    expected = (reach + 2, 0.5, wins.mean(), 1 - wins.mean() / 0.5)
+    assert_rows(effects.drop("channel"), [expected] * count)
 
 
 def test_active_people_are_estimated_within_five_percent(spark, folder):
