@@ -12,8 +12,7 @@ from pyspark.sql.types import DataType
 
 from footfall.functions.columns import ColumnOrName, as_column, distinct_names, quoted, slug
 from footfall.operators.relations import Condition, columns_except, where
-
-MAX_LISTED_VALUES = 10_000
+from footfall.storage.scratch import materialize_if_large
 
 
 def group_by_leading(rows: DataFrame, count: int) -> GroupedData:
@@ -50,15 +49,10 @@ def list_values(
         order: Sorts the list by the column or by `row_count`; the most frequent first by default.
         limit: Keep only the first so many values.
         default: The list to use if there are no rows.
-
-    Raises:
-        ValueError: If the list would be longer than `MAX_LISTED_VALUES`.
     """
     counts = value_counts(rows, column, condition=condition)
     ordered = counts.orderBy(*(order or [F.desc("row_count")]), F.asc_nulls_last(column))
-    found = ordered.take(MAX_LISTED_VALUES + 1 if limit is None else limit)
-    if limit is None and len(found) > MAX_LISTED_VALUES:
-        raise ValueError(f"{column} has over {MAX_LISTED_VALUES} values; use value_counts instead")
+    found = ordered.collect() if limit is None else ordered.take(limit)
     return [row[0] for row in found] or list(default)
 
 
@@ -92,6 +86,22 @@ def pivot_columns(
     return [aggregate(cell).alias(name) for cell, name in zip(cells, names, strict=True)]
 
 
+def pivot_counts(rows: DataFrame, key: str, column: str, prefix: str = "") -> DataFrame:
+    """For each key, how many rows it has with each non-null value that `column` holds anywhere.
+
+    Rows are counted before they are spread out, so a row costs the same however many values there
+    are. The most frequent value comes first, and names that collide are numbered.
+    """
+    counts = materialize_if_large(rows.groupBy(key, column).count())
+    totals = counts.where(F.isnotnull(column)).groupBy(column).agg(F.sum("count").alias("total"))
+    values = [row[0] for row in totals.orderBy(F.desc("total"), column).collect()]
+    if not values:
+        return counts.select(key)
+    names = distinct_names((f"{prefix}{slug(str(value))}" for value in values), taken=[key])
+    wide = counts.groupBy(key).pivot(column, values).sum("count").toDF(key, *names)
+    return wide.fillna(0, list(map(quoted, names)))
+
+
 def unpivot(
     rows: DataFrame,
     *,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import KM_PER_MILE, haversine_distance
 from footfall.functions.text import match_position, url_host, url_parameter, url_path
 from footfall.operators import ordered
-from footfall.operators.reshape import list_values, pivot_columns, top_values, value_counts
+from footfall.operators.reshape import pivot_counts, top_values, value_counts
 from footfall.sources.tables import read_table
 
 CAMPAIGN_PARAMETERS = ("utm_source", "utm_medium", "utm_campaign")
@@ -26,10 +26,7 @@ def pivot_discovered_values(spark: SparkSession, data_dir: str) -> DataFrame:
     Names that differ only in case or punctuation get numbered columns, the most frequent first.
     """
     events = read_table(spark, data_dir, "event_data")
-    names = list_values(events, "event", condition=F.isnotnull("event"))
-    if not names:
-        return events.select("distinct_id").distinct()
-    return events.groupBy("distinct_id").agg(*pivot_columns("event", names, prefix="event_"))
+    return pivot_counts(events, "distinct_id", "event", prefix="event_")
 
 
 def url_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,8 +74,14 @@ def test_values_are_listed_by_frequency_or_as_asked(spark, shirts):
     assert reshape.list_values(shirts, "colour") == ["red", "Red", "it's blue", None]
     assert reshape.list_values(shirts, "sold", order=[F.desc("sold")], limit=2) == [8, 4]
     assert reshape.list_values(shirts, "size", condition="sold > 99", default=["L"]) == ["L"]
-    with pytest.raises(ValueError, match="value_counts"):
-        reshape.list_values(spark.range(reshape.MAX_LISTED_VALUES + 1), "id")
+    assert len(reshape.list_values(spark.range(10_001), "id")) == 10_001
+
+
+def test_counts_are_pivoted_over_the_values_found(spark):
+    rows = [("a", "x.y"), ("a", "x.y"), ("a", "XY"), ("b", None), (None, "XY"), (None, "")]
+    wide = reshape.pivot_counts(frame(spark, "key string, kind string", rows), "key", "kind", "n_")
+    assert wide.columns == ["key", "n_xy", "n_xy_2", "n_"]
+    assert_rows(wide, [("a", 1, 2, 0), ("b", 0, 0, 0), (None, 1, 0, 1)])
 
 
 def test_pivot_cells_without_rows_are_zero(shirts):
