@@ -1,21 +1,36 @@
-"""Files that other systems write, read in place as typed tables from a description."""
+"""Files that other systems write, read in place as typed tables from a description.
+
+A description becomes one SQL statement over raw scans of its folders. `read_external` runs that
+statement, and `register_external_tables` stores it as a view, so both show the same rows. Like all
+of Spark's readers, they take files whose names start with an underscore or a dot to be hidden.
+"""
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from footfall.functions.columns import quoted
+from footfall.functions.columns import distinct_names, quoted
 from footfall.functions.parsing import STRICT_JSON, is_json_object
-from footfall.operators.relations import empty_table, union_all
+from footfall.operators.relations import union_all
+from footfall.sources import json_files
 from footfall.sources.lines import relative_file_path
 from footfall.sources.tables import is_like
 from footfall.storage import filesystem
 
+_ORIGIN = ("_metadata.file_path AS _uri", "_metadata.file_block_start AS _block", "*")
+_RAW_SUFFIX = "_files_"
+
+# Makes the raw scan of a folder, in a format, with a schema and options, and gives it as SQL.
+_Scanner = Callable[[str, str, str, Mapping[str, str]], str]
+
 
 @dataclass(frozen=True)
 class ExternalSource:
@@ -24,13 +39,17 @@ class ExternalSource:
     Attributes:
         name: The table's name.
         file_format: A Spark file format, such as 'csv', 'json' (one object per line) or 'parquet'.
-        fields: The schema of the files' content as DDL. If None, Spark infers it.
-        locations: Folders below the landing folder. Those that do not exist yet are skipped.
+        fields: The schema of the files' content as DDL. If None, it is inferred; a JSON source then
+            has a column for each key of `json_files.infer_columns`, and no others.
+        locations: Folders below the landing folder. Those without files yet are skipped.
         file_pattern: A glob for the file names.
         options: Options of the Spark reader.
         partitions: The name and type of each NAME=VALUE folder level. A filter on these columns
             reads only the matching folders.
         computed: Makes columns, new or in place of fields, from the fields and from `file_path`.
+        shown: The table's columns, as SQL over `file_path`, fields, partitions and computed ones.
+        keeps_blank_lines: Spark's CSV reader skips lines of only spaces or tabs, even as a header.
+            With this set they count like any other line, at the price of a second, cheap read.
     """
 
     name: str
@@ -41,27 +60,27 @@ class ExternalSource:
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: Mapping[str, str] = field(default_factory=dict)
     computed: Callable[[], Mapping[str, Column]] = dict
+    shown: Sequence[str] = ("*",)
+    keeps_blank_lines: bool = False
 
-    @property
-    def schema(self) -> str | None:
+    def with_partitions(self, fields: str) -> str:
         """The fields followed by the partition columns."""
         partitions = (f"{quoted(name)} {kind}" for name, kind in self.partitions.items())
-        return self.fields and ", ".join([self.fields, *partitions])
+        return ", ".join([fields, *partitions])
 
 
 def read_external(spark: SparkSession, landing: str, source: ExternalSource) -> DataFrame:
-    """The rows of all of a source's files, each with its `file_path` below `landing`."""
-    folders = (f"{landing}/{location}" for location in source.locations)
-    parts = [
-        _read_folder(spark, landing, folder, source)
-        for folder in folders
-        if filesystem.exists(spark, folder)
-    ]
-    if not parts:
-        if source.schema is None:
-            raise FileNotFoundError(f"{source.name} has no files to infer its columns from")
-        parts = [empty_table(spark, f"file_path string, {source.schema}")]
-    return union_all(parts).withColumns(dict(source.computed()))
+    """The rows of all of a source's files; `file_path` is a file's path below `landing`."""
+    with ExitStack() as cleanup:
+
+        def scan(folder: str, kind: str, schema: str, options: Mapping[str, str]) -> str:
+            view = f"files_{uuid.uuid4().hex}"
+            raw = spark.read.load(folder, kind, schema, **options)
+            raw.selectExpr(*_ORIGIN).createTempView(view)
+            cleanup.callback(spark.catalog.dropTempView, view)
+            return view
+
+        return spark.sql(_definition(spark, landing, source, scan)[0])
 
 
 def register_external_tables(
@@ -74,11 +93,11 @@ def register_external_tables(
 ) -> dict[str, str]:
     """Make sources queryable by name in the catalog. No file is copied, changed or removed.
 
-    A table shows the declared fields and partitions of its source's single location.
+    Each name is a view over external tables, called NAME_files_..., of the source's folders.
 
     Args:
         select: A LIKE pattern for the names of the sources to handle.
-        full_refresh: Recreate existing tables, for example after their description has changed.
+        full_refresh: Recreate existing tables, as is needed after their description has changed.
 
     Returns:
         For each handled source: 'create' if its table was missing, else 'replace' on a full
@@ -88,55 +107,161 @@ def register_external_tables(
     for source in sources:
         if not is_like(source.name, select):
             continue
-        if len(source.locations) != 1 or source.fields is None:
-            raise ValueError(f"{source.name} needs declared fields and exactly one location")
         if not spark.catalog.tableExists(source.name):
-            action = "create"
+            actions[source.name] = "create"
         else:
-            action = "replace" if full_refresh else "refresh"
-        if action == "replace":
-            _unregister(spark, source.name)
-        if action != "refresh":
-            _create_table(spark, landing, source)
-        spark.catalog.refreshTable(source.name)
-        actions[source.name] = action
+            actions[source.name] = "replace" if full_refresh else "refresh"
+        if actions[source.name] != "refresh":
+            unregister_external_table(spark, source.name)
+        _register(spark, landing, source)
     return actions
 
 
-def _read_folder(
-    spark: SparkSession, landing: str, folder: str, source: ExternalSource
-) -> DataFrame:
-    reader = spark.read.options(
-        pathGlobFilter=source.file_pattern,
-        recursiveFileLookup=not source.partitions,
-        **source.options,
-    )
-    file_path = relative_file_path(spark, landing).alias("file_path")
-    if source.file_format != "json" or source.fields is None:
-        return reader.load(folder, source.file_format, source.schema).select(file_path, "*")
-    # Spark's JSON reader also makes rows of arrays and of objects with text after them.
-    as_text = ExternalSource(source.name, "text", "value string", partitions=source.partitions)
-    records = reader.load(folder, "text", as_text.schema).where(is_json_object("value"))
-    parsed = F.from_json("value", source.fields, {**STRICT_JSON, **source.options})
-    return records.select(file_path, parsed.alias("record"), *source.partitions).select(
-        "file_path", "record.*", *source.partitions
-    )
+def unregister_external_table(spark: SparkSession, name: str) -> None:
+    """Take a source's name, if it is there, out of the catalog. Its files stay."""
+    own_name = re.compile(f"{re.escape(name)}({_RAW_SUFFIX}[0-9a-f]{{32}})?", re.IGNORECASE)
+    tables = spark.catalog.listTables(pattern=f"{name}*")
+    for table in sorted(tables, key=lambda table: table.name):
+        if table.isTemporary or not own_name.fullmatch(table.name):
+            continue
+        if table.tableType not in ("VIEW", "EXTERNAL"):
+            raise ValueError(f"{table.name} is not an external table; dropping it would lose data")
+        spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {quoted(table.name)}")
 
 
-def _create_table(spark: SparkSession, landing: str, source: ExternalSource) -> None:
-    # Spark ignores the file pattern in partitions that the catalog tracks, so the partitions are
-    # left to be discovered from the folder names.
-    spark.catalog.createTable(
-        source.name,
-        path=f"{landing}/{source.locations[0]}",
-        source=source.file_format,
-        schema=StructType.fromDDL(source.schema),
-        pathGlobFilter=source.file_pattern,
-        **source.options,
+def profile_table(spark: SparkSession, name: str, *, count_distinct: bool = True) -> DataFrame:
+    """For each column of a registered source: its type, and its rows, values and distinct values.
+
+    A column that was inferred from a JSON key goes by that key, and a nested one by its kind.
+    """
+    table = spark.table(name)
+    numbered = table.toDF(*(f"column_{place}" for place in range(len(table.columns))))
+    no_count = F.lit(None).cast("long")
+
+    def profile(column: str, described: StructField) -> Column:
+        kinds = {MapType: "struct", StructType: "struct", ArrayType: "array"}
+        kind = kinds.get(type(described.dataType), described.dataType.simpleString())
+        labels = name, described.metadata.get("comment", described.name), kind
+        distinct = F.count_distinct(column) if count_distinct else no_count
+        return F.struct(*map(F.lit, labels), F.count("*"), F.count(column), distinct)
+
+    profiles = F.array(*map(profile, numbered.columns, table.schema)).cast(
+        "array<struct<table_name string, column_name string, data_type string, "
+        "row_count long, value_count long, distinct_count long>>"
     )
+    return numbered.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+
+
+def _register(spark: SparkSession, landing: str, source: ExternalSource) -> None:
+    def scan(folder: str, kind: str, schema: str, options: Mapping[str, str]) -> str:
+        table = source.name + _RAW_SUFFIX + uuid.uuid5(uuid.NAMESPACE_URL, f"{folder}#{kind}").hex
+        # Spark ignores the file pattern in partitions that the catalog tracks, so the partitions
+        # are left to be discovered from the folder names.
+        if not spark.catalog.tableExists(table):
+            fields = spark.read.load(folder, kind, schema, **options).schema
+            spark.catalog.createTable(table, folder, kind, fields, **options)
+        spark.catalog.refreshTable(table)
+        return f"(SELECT {', '.join(_ORIGIN)} FROM {table})"
+
+    statement, keys = _definition(spark, filesystem.full_uri(spark, landing), source, scan)
+    named = zip(distinct_names(keys), keys)
+    notes = (f"{quoted(name)} COMMENT {_sql(F.lit(key))}" for name, key in named)
+    columns = f"({', '.join(notes)})" if keys else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {source.name} {columns} AS {statement}")
+
+
+def _definition(
+    spark: SparkSession, landing: str, source: ExternalSource, scanner: _Scanner
+) -> tuple[str, list[str]]:
+    """The statement that reads a source, and the JSON keys of its columns if they were inferred."""
+    listing = {"pathGlobFilter": source.file_pattern}
+    listing["recursiveFileLookup"] = str(not source.partitions)
+    folders = [f"{landing}/{location}" for location in source.locations]
+    folders = [folder for folder in folders if _has_files(spark, folder, source.file_pattern)]
+
+    def scan(kind: str, fields: str, options: Mapping[str, str]) -> str:
+        schema = source.with_partitions(fields)
+        if folders:
+            scans = (scanner(folder, kind, schema, {**listing, **options}) for folder in folders)
+            return f"({' UNION ALL '.join(f'SELECT * FROM {each}' for each in scans)})"
+        return f"(SELECT inline(array() :: array<struct<_uri string, _block long, {schema}>>))"
+
+    origin = ", ".join(["_uri", *map(quoted, source.partitions)])
+    if source.file_format == "json":
+        # Spark's JSON reader also makes rows of arrays and of objects with text after them.
+        lines = scan("text", "line string", {})
+        records = f"(SELECT * FROM {lines} WHERE {_sql(is_json_object('line'))})"
+        if source.fields is None:
+            return _with_inferred_keys(spark, records)
+        record = F.from_json("line", source.fields, {**STRICT_JSON, **source.options})
+        rows = f"SELECT {origin}, {_sql(record)} AS record FROM {records}"
+    else:
+        fields = source.fields or _inferred_fields(spark, folders, source, listing)
+        record = F.struct(*map(quoted, StructType.fromDDL(fields).names))
+        raw = scan(source.file_format, fields, source.options)
+        rows = f"SELECT {origin}, {_sql(record)} AS record FROM {raw}"
+        if source.keeps_blank_lines:
+            skipped = _skipped_lines(scan("text", "line string", {}), origin, source)
+            record = F.from_csv("line", fields, dict(source.options))
+            rows += f" UNION ALL SELECT {origin}, {_sql(record)} FROM ({skipped})"
+
+    file_path = f"{_sql(relative_file_path(spark, landing, '_uri'))} AS file_path"
+    plain = ", ".join([file_path, "record.*", *map(quoted, source.partitions)])
+    rows = f"SELECT {plain} FROM ({rows})"
+    columns = {name: quoted(name) for name in spark.sql(rows).columns}
+    for name, value in source.computed().items():
+        columns[name] = f"{_sql(value)} AS {quoted(name)}"
+    rows = f"SELECT {', '.join(columns.values())} FROM ({rows})"
+    return f"SELECT {', '.join(source.shown)} FROM ({rows})", []
+
+
+def _with_inferred_keys(spark: SparkSession, records: str) -> tuple[str, list[str]]:
+    types = json_files.column_types(json_files.infer_columns(spark.sql(records)))
+    parsed = f"SELECT {_sql(json_files.typed_record('line', types))} AS record FROM {records}"
+    names = f"AS inferred({', '.join(map(quoted, distinct_names(types)))})" if types else ""
+    return f"SELECT * FROM (SELECT record.* FROM ({parsed})) {names}", list(types)
+
+
+def _inferred_fields(
+    spark: SparkSession, folders: Sequence[str], source: ExternalSource, listing: Mapping[str, str]
+) -> str:
+    """The fields that Spark finds in any of the folders."""
+    if not folders:
+        raise FileNotFoundError(f"{source.name} has no files to infer its columns from")
+    reader = spark.read.options(**listing, **source.options)
+    parts = [reader.load(folder, source.file_format).drop(*source.partitions) for folder in folders]
+    return union_all(parts).schema.toDDL()
+
+
+def _skipped_lines(lines: str, origin: str, source: ExternalSource) -> str:
+    """The non-empty lines that Spark's CSV reader gives no row, other than a file's header.
+
+    It skips blank lines, and if a file starts with one, it takes the next filled line as header.
+    """
+    is_blank = _sql(F.col("line").rlike(r"\A[\x00-\x20]*\z"))
+    has_header = source.options.get("header", "false")
+    return f"""
+        SELECT {origin}, explode(filter(
+            CASE WHEN {has_header} AND _block = 0 AND starts_blank
+                 THEN array_append(slice(blanks, 2, size(blanks)), first_filled)
+                 ELSE blanks END,
+            line -> line != ''
+        )) AS line
+        FROM (
+            SELECT {origin}, _block, first({is_blank}) AS starts_blank,
+                   first(line) FILTER (WHERE NOT {is_blank}) AS first_filled,
+                   collect_list(line) FILTER (WHERE {is_blank}) AS blanks
+            FROM {lines} GROUP BY {origin}, _block
+        )
+    """
+
+
+def _has_files(spark: SparkSession, folder: str, pattern: str) -> bool:
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return filesystem.exists(spark, folder) and not reader.load(folder, "binaryFile").isEmpty()
 
 
-def _unregister(spark: SparkSession, name: str) -> None:
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; dropping it would delete its data")
-    spark.sql(f"DROP TABLE {name}")
+def _sql(column: Column) -> str:
+    """An expression as SQL text, in which Spark finds no variables to substitute."""
+    text = SparkSession.active()._jsparkSession.expression(column._jc).sql()
+    return text.replace("${", r"$\{")

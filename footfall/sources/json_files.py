@@ -6,11 +6,12 @@ line is bad.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
 
-from footfall.functions.columns import distinct_names
+from footfall.functions.columns import distinct_names, quoted
 from footfall.functions.parsing import STRICT_JSON, is_json_object
 from footfall.operators.reshape import value_counts
 from footfall.operators.skew import lookup_join
@@ -18,8 +19,6 @@ from footfall.sources.lines import read_lines, with_line_numbers
 from footfall.storage.scratch import materialize
 from footfall.storage.table import Table
 
-MAX_INFERRED_COLUMNS = 10_000
-
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # Nested values stay open-ended, so that drift inside them does not change the table.
 _NESTED_TYPES = {"struct": "map<string, variant>", "array": "array<variant>"}
@@ -30,20 +29,23 @@ def read_records(spark: SparkSession, landing: str, file_pattern: str = "*.json"
     return read_lines(spark, landing, file_pattern).where(is_json_object("line"))
 
 
-def infer_columns(records: DataFrame) -> DataFrame:
+def infer_columns(records: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """Each top-level key of any record, with its `inferred_type` and non-null `value_count`.
 
     Whole numbers widen to 'double' beside other numbers. Any other mix of kinds, or no value at
     all, gives 'string', and strings are never read as numbers or times.
+
+    Args:
+        group_by: Judge each group of records, such as each file, alone.
     """
     # Values come back as plain text, so every string, keys included, first gets the prefix 's'.
     marked = F.regexp_replace("line", _JSON_STRING, '"s$1"')
-    members = records.select(F.from_json(marked, "map<string, string>", STRICT_JSON).alias("all"))
+    members = records.withColumn("all", F.from_json(marked, "map<string, string>", STRICT_JSON))
     once_each = F.transform(
         F.array_distinct(F.map_keys("all")),
         lambda key: F.struct(F.substr(key, F.lit(2)), F.col("all")[key]),
     )
-    values = members.select(F.inline(once_each).alias("column_name", "value"))
+    values = members.select(*group_by, F.inline(once_each).alias("column_name", "value"))
     value = F.col("value")
     kind = (
         F.when(value.startswith("s"), "string")
@@ -53,32 +55,36 @@ def infer_columns(records: DataFrame) -> DataFrame:
         .when(value.try_cast("bigint").isNotNull(), "bigint")
         .when(value.isNotNull(), "double")
     )
-    counts = value_counts(values, "column_name", kind.alias("kind"))
+    counts = value_counts(values, *group_by, "column_name", kind.alias("kind"))
     seen = F.sort_array(F.collect_set("kind"))
     common = F.when(F.size(seen) == 1, seen[0]).when(seen == F.lit(["bigint", "double"]), "double")
-    return counts.groupBy("column_name").agg(
+    return counts.groupBy(*group_by, "column_name").agg(
         common.otherwise("string").alias("inferred_type"),
         F.sum(F.when(F.isnotnull("kind"), F.col("row_count")).otherwise(0)).alias("value_count"),
     )
 
 
+def column_types(columns: DataFrame) -> dict[str, str]:
+    """The Spark type of each key in a result of `infer_columns`, in the order of the keys."""
+    found = columns.select("column_name", "inferred_type").orderBy("column_name").collect()
+    return {key: _NESTED_TYPES.get(kind, kind) for key, kind in found}
+
+
+def typed_record(line: str, types: Mapping[str, str]) -> Column:
+    """The given keys of a record as a struct."""
+    fields = ", ".join(f"{quoted(key)}: {kind}" for key, kind in types.items())
+    return F.from_json(line, f"struct<{fields}>", STRICT_JSON)
+
+
 def with_inferred_columns(records: DataFrame, columns: DataFrame) -> DataFrame:
-    """The records as a table with the `columns` that `infer_columns` found.
+    """The records as a table with the `columns` that `infer_columns` found, however many.
 
+    Where keys are too many for one table to be handy, pass just the rows of those that are wanted.
     Keys that differ only in case get numbered column names.
     """
-    found = columns.orderBy("column_name").take(MAX_INFERRED_COLUMNS + 1)
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"Over {MAX_INFERRED_COLUMNS} distinct keys; read the records as a map")
-    types = (_NESTED_TYPES.get(row.inferred_type, row.inferred_type) for row in found)
-    schema = StructType(
-        [
-            StructField(row.column_name, DataType.fromDDL(kind))
-            for row, kind in zip(found, types, strict=True)
-        ]
-    )
-    parsed = records.select(F.from_json("line", schema, STRICT_JSON).alias("record"))
-    return parsed.select("record.*").toDF(*distinct_names(schema.names))
+    types = column_types(columns)
+    parsed = records.select(typed_record("line", types).alias("record"))
+    return parsed.select("record.*").toDF(*distinct_names(types))
 
 
 def register_inferred_view(spark: SparkSession, landing: str, view: str) -> DataFrame:

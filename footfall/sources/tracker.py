@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.parsing import parse_int, parse_timestamp, variant_string
+from footfall.quality.schemas import schema_drift
 from footfall.sources.external import ExternalSource, read_external
+from footfall.sources.lines import read_lines
 
 REGIONS = ("eu", "us")
 
+# The keys of a JSON event, and the types that each may have.
+REQUIRED_KEYS = {
+    "event_id": ["string"],
+    "app_id": ["string"],
+    "platform": ["string"],
+    "etl_tstamp": ["string"],
+    "domain_sessionidx": ["bigint"],
+    "contexts": ["struct"],
+}
+OPTIONAL_KEYS = {"load_seconds": ["bigint", "double"]}
+
 # What the tracker attaches to an event: an envelope around a list of self-describing contexts.
 _CONTEXTS_TYPE = "struct<schema string, data array<struct<schema string, data string>>>"
 
@@ -29,11 +40,20 @@ def _typed_json_columns() -> dict[str, Column]:
 
 
 JSON_EVENTS = ExternalSource(
-    name="tracker_json_events",
+    name="tracker_json",
     file_format="json",
     file_pattern="*.json",
     fields="event_id string, app_id string, domain_sessionidx string, etl_tstamp variant",
     computed=_typed_json_columns,
+    shown=(
+        "file_path",
+        "collector_hour",
+        "event_id",
+        "app_id",
+        "domain_sessionidx",
+        "etl_tstamp",
+        "etl_date",
+    ),
 )
 JSON_CONTEXTS = ExternalSource(
     name="tracker_json_contexts",
@@ -42,7 +62,7 @@ JSON_CONTEXTS = ExternalSource(
     fields=f"event_id string, contexts {_CONTEXTS_TYPE}",
 )
 CSV_EVENTS = ExternalSource(
-    name="tracker_csv_events",
+    name="tracker_csv",
     file_format="csv",
     locations=REGIONS,
     file_pattern="*.csv",
@@ -52,30 +72,26 @@ CSV_EVENTS = ExternalSource(
         "contexts string"
     ),
     partitions={"year": "int", "month": "int", "day": "int"},
+    shown=("* EXCEPT (file_path)",),
+    keeps_blank_lines=True,
 )
-# A catalog table has a single location, so each region gets its own.
-CATALOG_TABLES = tuple(
-    dataclasses.replace(CSV_EVENTS, name=f"tracker_events_{region}", locations=[region])
-    for region in REGIONS
-)
+JSON_INFERRED = ExternalSource(name="tracker_inferred", file_format="json", file_pattern="*.json")
+CATALOG_TABLES = (JSON_EVENTS, CSV_EVENTS, JSON_INFERRED)
 
 
 def read_csv_events(spark: SparkSession, landing: str) -> DataFrame:
     """The delimited events of all regions. A field that does not parse is null; its row stays."""
-    return read_external(spark, landing, CSV_EVENTS).drop("file_path")
+    return read_external(spark, landing, CSV_EVENTS)
 
 
 def read_json_events(spark: SparkSession, landing: str) -> DataFrame:
     """The JSON events with the hour of their collection. A failed cast gives null."""
-    return read_external(spark, landing, JSON_EVENTS).select(
-        "file_path",
-        "collector_hour",
-        "event_id",
-        "app_id",
-        "domain_sessionidx",
-        "etl_tstamp",
-        "etl_date",
-    )
+    return read_external(spark, landing, JSON_EVENTS)
+
+
+def check_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
+    """The keys that a JSON file lacks, should not have, or has with another type."""
+    return schema_drift(read_lines(spark, landing, "*.json"), REQUIRED_KEYS, OPTIONAL_KEYS)
 
 
 def read_contexts(spark: SparkSession, landing: str) -> DataFrame:

@@ -9,7 +9,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from footfall.sources import csv_exports, json_files, tracker
-from footfall.sources.external import ExternalSource, read_external, register_external_tables
+from footfall.sources.external import (
+    ExternalSource,
+    profile_table,
+    read_external,
+    register_external_tables,
+    unregister_external_table,
+)
 from footfall.sources.lines import read_lines, with_line_numbers
 from footfall.storage.table import Table
 from tests.support import assert_rows, at, on, plan_of, settings, write_files
@@ -82,6 +88,72 @@ def test_delimited_events_keep_rows_with_bad_fields(spark, tmp_path):
     )
 
 
+def test_only_empty_lines_and_each_first_line_are_skipped(spark, tmp_path):
+    day = "eu/year=2025/month=1/day=2"
+    files = {
+        f"{day}/blanks.csv": [HEADER, "  ", "", "\t", "a", "  "],
+        f"{day}/empty_header.csv": ["", "b", "c"],
+        f"{day}/blank_header.csv": ["   ", " ", "d"],
+        f"{day}/long.csv": ["", *["e", " "] * 500],
+    }
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "301"}):
+        events = tracker.read_csv_events(spark, write_files(tmp_path, files))
+        expected = ["  ", "\t", "a", "  ", "b", "c", " ", "d", *["e", " "] * 500]
+        assert_rows(events.select("event_id"), zip(expected))
+
+
+def test_registered_tables_show_what_reading_their_sources_gives(spark, tmp_path):
+    records = ['{"event_id":"a","etl_tstamp":"20250330","it\'s":[1],"N":1,"n":{}}', "[]", "{}"]
+    files = {
+        HOUR_FILE: records,
+        "eu/year=2025/month=1/day=2/a.csv": [HEADER, "a|web|3", " "],
+        "us/year=2024/month=12/day=31/a.csv": ["", "b|web"],
+    }
+    landing = write_files(tmp_path / "land ing", files)
+    guessed = ExternalSource("guessed", "csv", None, ["eu"], options=tracker.CSV_EVENTS.options)
+    sources = [*tracker.CATALOG_TABLES, guessed]
+    register_external_tables(spark, landing, sources, full_refresh=True)
+    for source, rows in zip(sources, (2, 3, 2, 1), strict=True):
+        table, direct = spark.newSession().table(source.name), read_external(spark, landing, source)
+        assert table.dtypes == direct.dtypes and direct.count() == rows
+        assert sorted(table.toJSON().collect()) == sorted(direct.toJSON().collect())
+    one_year = plan_of(spark.sql("SELECT * FROM tracker_csv WHERE year = 2024"))
+    assert one_year.count("PartitionFilters: [isnotnull(year") == one_year.count("FileScan")
+    assert_rows(
+        profile_table(spark, "tracker_inferred", count_distinct=False).drop("table_name"),
+        [
+            (key, kind, 2, 1, None)
+            for key, kind in [("N", "bigint"), ("n", "struct"), ("it's", "array")]
+            + [("event_id", "string"), ("etl_tstamp", "string")]
+        ],
+    )
+
+
+def test_any_number_of_keys_is_reported_and_readable(spark, tmp_path):
+    lines = [f'{{"key_{number}":{number}}}' for number in range(10_001)]
+    landing = write_files(tmp_path, {HOUR_FILE: lines})
+    assert json_files.register_inferred_view(spark, landing, "wide").count() == 10_001
+    assert spark.sql("SELECT sum(key_10000) FROM wide").first()[0] == 10_000
+
+
+def test_each_file_is_held_against_the_expected_columns(spark, tmp_path):
+    whole = '"event_id":"a","app_id":"b","etl_tstamp":null,"contexts":{},"domain_sessionidx":1'
+    files = {
+        "good.json": [f'{{{whole},"platform":"web","load_seconds":1.5}}', "not a record"],
+        "drifted.json": [f'{{{whole},"Platform":null}}', '{"domain_sessionidx":"2"}'],
+        "no_records.json": [""],
+    }
+    assert_rows(
+        tracker.check_schema_drift(spark, write_files(tmp_path, files)),
+        [
+            ("drifted.json", "platform", "missing", None, 0),
+            ("drifted.json", "Platform", "unexpected", "string", 0),
+            ("drifted.json", "domain_sessionidx", "wrong_type", "string", 2),
+            *(("no_records.json", key, "missing", None, 0) for key in tracker.REQUIRED_KEYS),
+        ],
+    )
+
+
 def test_a_source_without_files_is_empty(spark, tmp_path):
     assert tracker.read_csv_events(spark, str(tmp_path)).isEmpty()
     assert tracker.read_json_events(spark, str(tmp_path / "missing")).isEmpty()
@@ -104,17 +176,17 @@ def test_reader_options_infer_types_or_drop_or_reject_bad_rows(spark, tmp_path):
 def test_external_tables_are_created_refreshed_and_replaced(spark, tmp_path):
     def register(**options):
         sources = tracker.CATALOG_TABLES
-        actions = register_external_tables(spark, str(tmp_path), sources, select="%EU", **options)
-        return actions, {row.year for row in spark.table("tracker_events_eu").collect()}
+        actions = register_external_tables(spark, str(tmp_path), sources, select="%CSV", **options)
+        return actions, {row.year for row in spark.table("tracker_csv").collect()}
 
-    spark.sql("DROP TABLE IF EXISTS tracker_events_eu")
-    assert register() == ({"tracker_events_eu": "create"}, set())
+    unregister_external_table(spark, "tracker_csv")
+    assert register() == ({"tracker_csv": "create"}, set())
     write_files(tmp_path, {"eu/year=2024/month=1/day=1/a.csv": [HEADER, "a"]})
-    assert register() == ({"tracker_events_eu": "refresh"}, {2024})
-    write_files(tmp_path, {"eu/year=2025/month=1/day=1/a.csv": [HEADER, "b"]})
+    assert register() == ({"tracker_csv": "refresh"}, {2024})
+    write_files(tmp_path, {"us/year=2025/month=1/day=1/a.csv": [HEADER, "b"]})
     write_files(tmp_path, {"eu/year=2026/month=1/day=1/a.csv.bak": [HEADER, "c"]})
-    assert register() == ({"tracker_events_eu": "refresh"}, {2024, 2025})
-    assert register(full_refresh=True) == ({"tracker_events_eu": "replace"}, {2024, 2025})
+    assert register() == ({"tracker_csv": "refresh"}, {2024, 2025})
+    assert register(full_refresh=True) == ({"tracker_csv": "replace"}, {2024, 2025})
     assert len(list(tmp_path.rglob("a.csv*"))) == 3
 
 
