@@ -13,7 +13,9 @@ from footfall.functions.periods import Span, truncate
 from footfall.operators.relations import union_labelled
 from footfall.operators.reshape import value_counts
 from footfall.plans.settings import AS_OF, REPORTING_START
+from footfall.plans.usage import unpivot_usage
 from footfall.quality import anomalies, groups, keys, rules, sequences, timeliness, value_sets
+from footfall.quality.comparisons import row_counts_against_table, row_counts_against_value
 from footfall.quality.groups import Quantile, expect_between, expect_equal
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import materialize_if_large
@@ -26,6 +28,8 @@ OFFERED_PLANS = (
     ("firm", "monthly"),
 )
 SITE_SECTIONS = ("/", "/chat%", "/docs%", "/blog/%", "/forum/%", "/gallery/%")
+CALL_ATTRIBUTES = 4
+WEEKS_CHECKED = 4
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,3 +294,29 @@ def check_group_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_check(**failures: DataFrame) -> DataFrame:
     return union_labelled("check_name", failures)
+
+
+def check_expected_row_counts(
+    spark: SparkSession, data_dir: str, first_week: dt.date = dt.date(2025, 2, 1)
+) -> DataFrame:
+    """Row counts beside what they should be, whether they pass or not.
+
+    Every model call should give four attribute rows, each with a value, and a customer on a weekly
+    plan should have four periods in the four weeks from `first_week`.
+    """
+    calls, attributes = read_table(spark, data_dir, "model_usage"), unpivot_usage(spark, data_dir)
+    day = F.date_format("ts", "yyyy-MM-dd").alias("group_value")
+    last_day = first_week + dt.timedelta(weeks=WEEKS_CHECKED, days=-1)
+    in_weeks = F.col("started_on").between(first_week, last_day)
+    is_due = (F.col("billing_cycle") == "weekly") & in_weeks
+    periods, customer = read_table(spark, data_dir, "subscriptions"), F.col("customer")
+    checks = {
+        "complete_attributes": row_counts_against_table(
+            attributes, calls, CALL_ATTRIBUTES, group_by=[day], condition=F.isnotnull("value")
+        ),
+        "unpivot_total": row_counts_against_table(attributes, calls, CALL_ATTRIBUTES),
+        "weekly_periods": row_counts_against_value(
+            periods, WEEKS_CHECKED, group_by=[customer.alias("group_value")], condition=is_due
+        ),
+    }
+    return union_labelled("check_name", checks)

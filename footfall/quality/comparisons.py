@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from footfall.functions.columns import ColumnOrName
 from footfall.functions.numbers import or_zero
-from footfall.operators.relations import columns_except, union_all, union_labelled
+from footfall.operators.relations import Condition, columns_except, union_all, union_labelled, where
+from footfall.operators.reshape import value_counts
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,44 @@ def compare_row_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ())
     )
 
 
+def row_counts_against_table(
+    a: DataFrame,
+    b: DataFrame,
+    factor: Decimal | int = 1,
+    *,
+    group_by: Sequence[ColumnOrName] = (),
+    group_by_b: Sequence[ColumnOrName] | None = None,
+    condition: Condition = None,
+    condition_b: Condition = None,
+) -> DataFrame:
+    """For every group of either side, whether a's `row_count` is b's times `factor`.
+
+    The result has the groups, `row_count`, `expected_count` and `passed`. A side without rows in a
+    group counts 0, and without groups there is always one row.
+
+    Args:
+        group_by_b: The groups of `b`, if they are spelled differently.
+        condition: Count only these rows of `a`.
+        condition_b: Count only these rows of `b`.
+    """
+    groups_a = where(a, condition).select(*group_by)
+    groups_b = where(b, condition_b).select(*(group_by if group_by_b is None else group_by_b))
+    counts = _count_both(groups_a, groups_b.toDF(*groups_a.columns), groups_a.columns)
+    judged = _against(counts.withColumnRenamed("count_a", "row_count"), F.col("count_b") * factor)
+    return judged.drop("count_b")
+
+
+def row_counts_against_value(
+    rows: DataFrame,
+    value: int,
+    *,
+    group_by: Sequence[ColumnOrName] = (),
+    condition: Condition = None,
+) -> DataFrame:
+    """Like `row_counts_against_table`, with a fixed `value` expected of every group with rows."""
+    return _against(value_counts(rows, *group_by, condition=condition), F.lit(value).cast("long"))
+
+
 def disagreements(
     a: DataFrame, b: DataFrame, agreements: Mapping[str, Agreement], group_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -129,6 +169,11 @@ def disagreements(
     )
 
 
+def _against(counts: DataFrame, expected: Column) -> DataFrame:
+    passed = F.col("row_count") == expected
+    return counts.withColumns({"expected_count": expected, "passed": passed})
+
+
 def _count_both(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> DataFrame:
     both = union_labelled("_side", {"a": a.select(*columns), "b": b.select(*columns)})
     counts = (F.count_if(F.col("_side") == side).alias(f"count_{side}") for side in "ab")
