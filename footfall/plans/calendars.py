@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import dates, periods
@@ -98,13 +98,32 @@ def recent_hourly_traffic(
     zone: str = HOME_ZONE,
     days: int = 182,
 ) -> DataFrame:
-    """The site's events in every local hour of the last half year, quiet hours included."""
-    events = read_table(spark, data_dir, "event_data")
+    """The site's events in every local hour of the last half year, quiet hours included.
+
+    There is one row for each hour that really passed, up to `as_of`: its `hour_start` in UTC, and
+    its local `date_hour`, which skips an hour or repeats one when the clocks change.
+    """
+    clock, now = Clock(as_of, zone), periods.instant(as_of)
+
+    def in_utc(local: Column) -> Column:
+        return F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
+
+    midnight = F.col("date_day")
+    day = in_utc(midnight), in_utc(periods.add_periods(midnight, 1, "day"))
+    starts = F.array_remove(F.sequence(*day, F.expr("INTERVAL 1 HOUR")), day[1])
+    hours = recent_spine(spark, "day", days, clock).select(F.explode(starts).alias("hour_start"))
+
+    since = in_utc(periods.instant(clock.ago(days, "day")))
+    ts = F.col("ts")
+    events = read_table(spark, data_dir, "event_data").where((ts >= since) & (ts < now))
     # Converting is slow and zones differ by whole minutes, so each minute is converted only once.
     minutes = value_counts(events, periods.truncate("ts", "minute").alias("minute"))
-    hour = periods.truncate(periods.convert_timezone("minute", zone), "hour").alias("date_hour")
-    counts = minutes.groupBy(hour).agg(F.sum("row_count").alias("count"))
-    hours = recent_spine(spark, "hour", days * 24, Clock(as_of, zone))
-    return hours.join(counts, "date_hour", "left").select(
-        "date_hour", or_zero("count").alias("event_count")
+    into_hour = F.minute(periods.convert_timezone("minute", zone))
+    hour_start = periods.add_periods(F.col("minute"), -into_hour, "minute").alias("hour_start")
+    counts = minutes.groupBy(hour_start).agg(F.sum("row_count").alias("count"))
+    passed = hours.where(F.col("hour_start") < now)
+    return passed.join(counts, "hour_start", "left").select(
+        "hour_start",
+        periods.convert_timezone("hour_start", zone).alias("date_hour"),
+        or_zero("count").alias("event_count"),
     )

@@ -13,26 +13,48 @@ from footfall.functions.sketches import distinct_sketch
 from footfall.operators.funnel import follow_funnel
 from footfall.operators.relations import single_value
 from footfall.operators.reshape import value_counts
+from footfall.operators.snapshots import take_snapshot
 from footfall.operators.spines import number_series
 from footfall.operators.streams import JOIN_KEY, TIME_ORDER, of_activity, time_of, with_join_key
 from footfall.plans.settings import AS_OF
 from footfall.plans.warehouse import open_table
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import materialize_if_large
+from footfall.storage.table import Table
 
 CHURN_SILENCE = Span(30, "day")
 FUNNEL_STEPS = ("started_session", "viewed_product", "added_to_cart", "made_purchase")
 FUNNEL_DEADLINE = Span(7, "day")
 ACTIVE_WINDOW_DAYS = (1, 7, 30)
+TRACKED_COLUMNS = ("signed_up_at", "device_count", "purchase_count", "lifetime_revenue")
 
 
 def dim_customers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store one row per known customer with their first, last and total activity."""
+    customers = describe_customers(read_table(spark, data_dir, "activity_log"))
+    return open_table(spark, warehouse, "dim_customers").replace(customers)
+
+
+def customer_history_snapshot(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """Add to the stored history a version, valid from `as_of`, of each customer who has changed."""
+    table = open_table(spark, warehouse, "customer_history")
+    snapshot_customers(table, read_table(spark, data_dir, "activity_log"), as_of)
+    return table.read()
+
+
+def snapshot_customers(history: Table, log: DataFrame, run_time: dt.datetime) -> None:
+    """Record what an activity log says about each customer's sign-up, devices and buying."""
+    take_snapshot(history, describe_customers(log), ["customer"], TRACKED_COLUMNS, run_time)
+
+
+def describe_customers(log: DataFrame) -> DataFrame:
+    """One row per known customer of an activity log."""
     activity, place = F.col("activity"), F.struct(*TIME_ORDER)
     place_of_view = F.when(activity == "viewed_product", place)
-    customers = (
-        read_table(spark, data_dir, "activity_log")
-        .where(F.isnotnull("customer"))
+    return (
+        log.where(F.isnotnull("customer"))
         .groupBy("customer")
         .agg(
             F.min("ts").alias("first_seen_at"),
@@ -46,7 +68,6 @@ def dim_customers(spark: SparkSession, data_dir: str, warehouse: str | None = No
             F.max_by(activity, place).alias("last_activity"),
         )
     )
-    return open_table(spark, warehouse, "dim_customers").replace(customers)
 
 
 def fct_daily_activities(
@@ -156,13 +177,15 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def purchase_frequency(spark: SparkSession, data_dir: str, top_bucket: int = 20) -> DataFrame:
-    """How many people bought once, twice and so on; the last bucket takes all who bought more."""
+def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people bought once, twice and so on, up to the most that anyone bought."""
     purchases = of_activity(read_table(spark, data_dir, "activity_log"), "made_purchase")
     buyers = value_counts(with_join_key(purchases), JOIN_KEY, condition=F.isnotnull(JOIN_KEY))
-    buckets = value_counts(buyers, F.least("row_count", F.lit(top_bucket)).alias("purchases"))
+    buckets = materialize_if_large(value_counts(buyers, F.col("row_count").alias("purchases")))
     all_buyers = single_value(buckets.agg(F.sum("row_count")))
-    every_count = number_series(spark, top_bucket).toDF("purchases")
+    most = buckets.agg(or_zero(F.max("purchases"))).first()[0]
+    series = number_series(spark, max(most, 1)).toDF("purchases")
+    every_count = series.where(F.col("purchases") <= most)
     return every_count.join(buckets, "purchases", "left").select(
         "purchases",
         or_zero("row_count").alias("person_count"),

@@ -58,7 +58,7 @@ def check_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_sign_off(spark: SparkSession, data_dir: str, tolerated: int = 100) -> DataFrame:
     """Score the whole ledger against the latest webhooks, for finance to sign off.
 
-    A test with up to `tolerated` failures only gives a warning.
+    Up to `tolerated` stray entries only give a warning, but any control total that is off fails.
     """
     deliveries, ledger = read_table(spark, data_dir, WEBHOOKS), read_table(spark, data_dir, LEDGER)
     payments = materialize_if_large(deduplicate_payments(spark, data_dir))
@@ -81,7 +81,7 @@ def ledger_sign_off(spark: SparkSession, data_dir: str, tolerated: int = 100) ->
         "same_totals": (comparisons.disagreements(ledger, payments, totals), F.count("*")),
     }
     return suite.report(
-        suite.Check(LEDGER, "*", name, failing, score, tolerated)
+        suite.Check(LEDGER, "*", name, failing, score, 0 if name == "same_totals" else tolerated)
         for name, (failing, score) in outcomes.items()
     )
 

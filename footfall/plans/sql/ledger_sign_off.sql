@@ -31,5 +31,7 @@ WITH booked AS (
     FROM figures
 )
 SELECT 'payment_ledger' AS source, '*' AS column_name, test_name, failures,
-       CASE WHEN failures = 0 THEN 'pass' WHEN failures <= 100 THEN 'warn' ELSE 'fail' END AS status
+       CASE WHEN failures = 0 THEN 'pass'
+            WHEN failures <= 100 AND test_name <> 'same_totals' THEN 'warn'
+            ELSE 'fail' END AS status
 FROM results

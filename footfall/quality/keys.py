@@ -31,8 +31,10 @@ def inconsistent_casing(rows: DataFrame, *columns: str) -> DataFrame:
     """For each text column, the values that have several spellings differing only in case."""
     values = rows.select(*columns).unpivot([], None, "column_name", "value")
     spellings = value_counts(values, "column_name", "value", condition=F.isnotnull("value"))
+    # Plain `lower` follows the JVM's locale, in which I need not become i.
+    lowered = F.lower(F.collate("value", "UNICODE")).cast("binary").cast("string")
     return (
-        spellings.groupBy("column_name", F.lower("value").alias("lower_value"))
+        spellings.groupBy("column_name", lowered.alias("lower_value"))
         .agg(
             F.count("*").alias("spelling_count"),
             F.sort_array(F.collect_list("value")).alias("spellings"),
