@@ -36,6 +36,7 @@ _READERS = {
     int: int,
     float: float,
     str: str,
+    tuple: lambda text: tuple(text.split(",")),
     type(None): str,
 }
 
@@ -68,14 +69,15 @@ def _run(arguments: argparse.Namespace) -> int:
 
 
 def _build(arguments: argparse.Namespace) -> None:
-    """Build every model, or finish the build that was stopped."""
-    build = Build(get_session(), arguments.data_dir, arguments.warehouse)
+    """Build or update every model, or finish the run that was stopped."""
+    locations = arguments.data_dir, arguments.warehouse
+    build = Build(get_session(), *locations, arguments.run_date, arguments.full_refresh)
     build.run(arguments.through_layer)
     build.inventory().show(truncate=False)
 
 
 def _refresh_sources(arguments: argparse.Namespace) -> None:
-    """Register the tracker's delimited files as tables, or pick up their new folders."""
+    """Register the tracker's files as tables, or pick up those that have landed since."""
     actions = register_external_tables(
         get_session(),
         arguments.landing,
@@ -117,7 +119,8 @@ def _parameters(job: Job, assignments: Sequence[str]) -> dict[str, object]:
         for name, parameter in inspect.signature(job).parameters.items()
         if type(parameter.default) in _READERS
     }
-    parameters = {}
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    parameters = {"as_of": now} if "as_of" in readers else {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in readers:
@@ -149,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--fail-on-rows", action="store_true", help="exit with 1 if there are any")
     build = add("build", _build, "--data-dir", "--warehouse")
     build.add_argument("--through-layer", choices=list(LAYERS), default="mart")
+    build.add_argument("--run-date", type=dt.date.fromisoformat, help="today by default")
+    build.add_argument("--full-refresh", action="store_true", help="rebuild the identity layer too")
     refresh = add("refresh-sources", _refresh_sources, "--landing")
     refresh.add_argument("--select", default="%", help="a LIKE pattern for the table names")
     refresh.add_argument("--full-refresh", action="store_true", help="recreate existing tables")

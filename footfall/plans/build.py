@@ -1,15 +1,16 @@
-"""The full build, from the raw sources to the conversion reports, which resumes after a stop."""
+"""The scheduled build, from raw sources to conversion reports, which resumes after a stop."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.identity import number_identity_events, ownership_windows
+from footfall.functions.numbers import or_zero
+from footfall.operators.identity import activity_stream, number_identity_events, ownership_windows
 from footfall.operators.relations import union_all
 from footfall.plans import conversion, identity, staging, streams
 from footfall.plans.warehouse import LAYER_OF, LAYERS, open_table
@@ -20,6 +21,8 @@ from footfall.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+_REQUEST_FILE = "_request"
+
 # How each table is made from the staged sources and from the tables above it.
 STEPS: dict[str, Callable[[Build], DataFrame]] = {
     "staging_tests": lambda build: suite.report(staging.declared_checks(build.staged)),
@@ -27,101 +30,146 @@ STEPS: dict[str, Callable[[Build], DataFrame]] = {
         identity.revealing_events(build.staged)
     ),
     "identity_change_detector": lambda build: identity.device_summary(build["identity_events"]),
-    "identity_time_windows": lambda build: ownership_windows(
-        build["identity_events"].where(F.col("identity_sequence") == 1)
-    ),
-    "activity_stream_build": lambda build: streams.product_stream(
-        build.staged, build["identity_time_windows"]
+    "identity_time_windows": lambda build: ownership_windows(_first_events(build)),
+    "activity_stream_build": lambda build: activity_stream(
+        streams.product_activities(build.staged), build["identity_time_windows"]
     ),
-    "person_stream_started_session": lambda build: streams.session_stream(
-        build.staged["event_data"], build["identity_time_windows"]
+    "person_stream_started_session": lambda build: activity_stream(
+        streams.session_starts(build.staged["event_data"]), build["identity_time_windows"]
     ),
     "conversion_analysis": lambda build: conversion.signup_conversion(
         build["activity_stream_build"]
     ),
     "session_conversion_analysis": lambda build: conversion.session_conversion(
-        build["person_stream_started_session"], build["activity_stream_build"]
+        build["person_stream_started_session"].unionByName(build["activity_stream_build"])
+    ),
+}
+
+# How new events are merged into the tables that are kept from one run to the next.
+MERGES: dict[str, Callable[[Build, Table], None]] = {
+    "identity_change_detector": lambda build, table: identity.update_summary_past_mark(
+        table, build["identity_events"]
+    ),
+    "identity_time_windows": lambda build, table: identity.update_recent_windows(
+        table, _first_events(build), build["identity_change_detector"], build.run_date
     ),
 }
 
 
 class Build:
-    """Builds the tables of `STEPS` from the raw tables in `data_dir` into `warehouse`.
+    """One run that builds the tables of `STEPS` from the raw tables in `data_dir` in `warehouse`.
 
+    The tables of `MERGES`, once they exist, take in only recent events, and all others are rebuilt.
     Each run notes its finished tables in a folder of its own under `_runs`. A table is noted only
     after it has been published, so one that was half written is simply built again.
+
+    Args:
+        run_date: Decides which devices count as recently active; today in UTC by default.
+        full_refresh: Rebuild every table, which also takes in the late events that merges miss.
+        staged: The staged sources, if they are not simply those of `data_dir`.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        warehouse: str,
+        run_date: dt.date | None = None,
+        full_refresh: bool = False,
+        staged: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        self.run_date = run_date or dt.datetime.now(dt.UTC).date()
+        self.staged = staged or staging.read_staged(spark, data_dir)
         self._spark = spark
-        self._data_dir = data_dir
         self._warehouse = warehouse
-
-    @cached_property
-    def staged(self) -> dict[str, DataFrame]:
-        """The staged sources."""
-        return staging.read_staged(self._spark, self._data_dir)
+        self._full_refresh = full_refresh
+        self._request = repr((data_dir, run_date, full_refresh))
+        self._progress = self._progress_folder()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._table(name).read()
 
     def run(self, through_layer: str = "mart") -> list[str]:
-        """Finish a stopped run on the same input, or else start anew; returns the tables built.
+        """Finish a stopped run of the same request, or else start anew; returns the tables built.
 
         Failed staging tests are stored in their report and do not stop the build.
         """
         layers = list(LAYERS)[: list(LAYERS).index(through_layer) + 1]
         staging.register_views(self.staged)
-        progress = self._progress_folder()
-        finished = filesystem.list_names(self._spark, progress)
+        self._progress = self._progress_folder()
+        if not filesystem.exists(self._spark, f"{self._progress}/{_REQUEST_FILE}"):
+            filesystem.write_text(self._spark, f"{self._progress}/{_REQUEST_FILE}", self._request)
+        finished = filesystem.list_names(self._spark, self._progress)
         due = [name for name in STEPS if name not in finished and LAYER_OF[name] in layers]
         for name in due:
-            log.info("Building %s", name)
             with temporary_scratch():
-                self._table(name).replace(STEPS[name](self))
-            filesystem.write_text(self._spark, f"{progress}/{name}", self._data_dir)
+                action = self._build(name)
+            log.info("%s: %s", name, action)
+            filesystem.write_text(self._spark, f"{self._progress}/{name}", action)
         return due
 
     def inventory(self) -> DataFrame:
-        """The layer, kind and row count of the staging views and of every model built so far."""
+        """The staging views and the models that this run has finished.
+
+        Each has its layer and kind, its `action` ('create', 'merge' or 'replace'), its rows, and
+        how many of the rows or events behind it have a customer.
+        """
+        names = set(filesystem.list_names(self._spark, self._progress)) & set(STEPS)
+        actions = {n: filesystem.read_text(self._spark, f"{self._progress}/{n}") for n in names}
+        view_action = actions.pop("staging_tests", "create")
         views = [
-            _describe(self._spark.table(view), view, "staging", "view")
+            _describe(self._spark.table(view), view, "staging", "view", view_action)
             for view in staging.register_views(self.staged)
         ]
         tables = [
-            _describe(self[name], name, LAYER_OF[name], "table")
+            _describe(self[name], name, LAYER_OF[name], "table", actions[name])
             for name in STEPS
-            if LAYER_OF[name] != "staging" and self._table(name).exists()
+            if name in actions
         ]
         return union_all(views + tables)
 
+    def _build(self, name: str) -> str:
+        table = self._table(name)
+        existed = table.exists()
+        if existed and name in MERGES and not self._full_refresh:
+            MERGES[name](self, table)
+            return "merge"
+        table.replace(STEPS[name](self))
+        return "replace" if existed else "create"
+
     def _table(self, name: str) -> Table:
         return open_table(self._spark, self._warehouse, name)
 
     def _progress_folder(self) -> str:
         runs = f"{self._warehouse}/_runs"
-        latest = max(map(int, filesystem.list_names(self._spark, runs)), default=1)
-        finished = filesystem.list_names(self._spark, f"{runs}/{latest}")
-        inputs = {filesystem.read_text(self._spark, f"{runs}/{latest}/{name}") for name in finished}
-        can_resume = not set(STEPS) <= set(finished) and inputs <= {self._data_dir}
+        latest = max(map(int, filesystem.list_names(self._spark, runs)), default=0)
+        noted = filesystem.list_names(self._spark, f"{runs}/{latest}")
+        can_resume = (
+            _REQUEST_FILE in noted
+            and not set(STEPS) <= set(noted)
+            and filesystem.read_text(self._spark, f"{runs}/{latest}/{_REQUEST_FILE}")
+            == self._request
+        )
         return f"{runs}/{latest if can_resume else latest + 1}"
 
 
 def full_build_with_restart(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Build through the identity layer, stop, then restart to finish; returns the inventory."""
+    """Rebuild everything in two sittings, the identity layer first; returns the inventory."""
     warehouse = warehouse or scratch_folder(spark, "warehouse")
-    Build(spark, data_dir, warehouse).run(through_layer="identity")
-    restarted = Build(spark, data_dir, warehouse)
-    restarted.run()
-    return restarted.inventory()
-
-
-def _describe(rows: DataFrame, name: str, layer: str, materialized: str) -> DataFrame:
-    return rows.agg(
-        F.lit(name).alias("model_name"),
-        F.lit(layer).alias("layer"),
-        F.lit(materialized).alias("materialized"),
-        F.count("*").alias("row_count"),
-    )
+    for layer in ("identity", "mart"):
+        build = Build(spark, data_dir, warehouse, full_refresh=True)
+        build.run(through_layer=layer)
+    return build.inventory().drop("action", "identified_count")
+
+
+def _first_events(build: Build) -> DataFrame:
+    return build["identity_events"].where(F.col("identity_sequence") == 1)
+
+
+def _describe(rows: DataFrame, *labels: str) -> DataFrame:
+    is_summary = "total_identity_events" in rows.columns
+    identified = or_zero(F.sum("total_identity_events")) if is_summary else F.count("customer")
+    names = "model_name", "layer", "materialized", "action", "row_count", "identified_count"
+    return rows.agg(*map(F.lit, labels), F.count("*"), identified).toDF(*names)

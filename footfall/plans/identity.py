@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from footfall.functions.periods import instant
 from footfall.operators import identity
 from footfall.operators.components import connected_components
 from footfall.operators.identity import DEVICE, PAIR
-from footfall.operators.relations import union_labelled
+from footfall.operators.relations import union_all, union_labelled
 from footfall.operators.skew import lookup_join, selective_join
 from footfall.plans.settings import AS_OF
 from footfall.plans.staging import read_staged
@@ -23,7 +23,6 @@ from footfall.storage.table import Table
 
 IDENTITY_SOURCES = ("event_data", "payment_data")
 WINDOW_LOOKBACK_DAYS = 7
-EARLIER_RUNS = (AS_OF - dt.timedelta(days=7),)
 
 _BEFORE_ANY_EVENT = dt.datetime(1900, 1, 1)
 
@@ -51,18 +50,35 @@ def update_summary_past_mark(table: Table, events: DataFrame) -> None:
     table.add(device_summary(events))
 
 
-def update_summary_exactly(table: Table, events: DataFrame, arrivals: DataFrame) -> None:
-    """Summarise afresh, from all their `events`, the devices that appear in `arrivals`."""
-    devices = arrivals.select(DEVICE).distinct()
-    table.add(device_summary(_of_devices(events, devices)))
+def update_summary_exactly(table: Table, staged: Mapping[str, DataFrame]) -> None:
+    """Make the summary equal a full rebuild, however long ago the last run was.
 
-
-def update_recent_windows(table: Table, events: DataFrame, run_date: dt.date) -> None:
-    """Recompute and upsert the windows of devices with an event in the week before `run_date`."""
+    Each version is published with the latest `received_at` that it has seen, and the next run
+    summarises afresh the devices with a row received since. A version that lacks this note, such as
+    one from `update_summary_past_mark`, is rebuilt in full.
+    """
+    received = F.col("received_at")
+    sources = {name: staged[name] for name in IDENTITY_SOURCES}
+    (latest,) = union_all(sources.values()).agg(F.max(received)).first()
+    events, note = revealing_events(sources), latest.isoformat() if latest else ""
+    if mark := table.note():
+        arrivals = {name: rows.where(received >= instant(mark)) for name, rows in sources.items()}
+        devices = revealing_events(arrivals).select(DEVICE).distinct()
+        table.add(device_summary(_of_devices(events, devices)), note)
+    else:
+        table.replace(device_summary(events), note)
+
+
+def update_recent_windows(
+    table: Table, events: DataFrame, summary: DataFrame, run_date: dt.date
+) -> None:
+    """Upsert the windows of the devices that `summary` shows active in the week before `run_date`.
+
+    A missing table is built in full.
+    """
     if table.exists():
-        latest = events.groupBy(DEVICE).agg(F.max("ts").alias("last_identity_event"))
         since = instant(Clock(run_date).ago(WINDOW_LOOKBACK_DAYS, "day"))
-        events = _of_devices(events, latest.where(F.col("last_identity_event") >= since))
+        events = _of_devices(events, summary.where(F.col("last_identity_event") >= since))
     table.add(identity.ownership_windows(events))
 
 
@@ -89,56 +105,30 @@ def identity_time_windows(
 
 
 def identity_change_detector_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    earlier_runs: Sequence[dt.datetime] = EARLIER_RUNS,
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Update the per-device summary from the events past its high-water mark.
-
-    A missing table is first backfilled by `earlier_runs`, each seeing what was received by then.
-    """
+    """Update the per-device summary from the events past its high-water mark, or first build it."""
     table = open_table(spark, warehouse, "identity_change_detector")
-    for run_time in () if table.exists() else earlier_runs:
-        update_summary_past_mark(table, _read_events(spark, data_dir, received_before=run_time))
     update_summary_past_mark(table, _read_events(spark, data_dir))
     return table.read()
 
 
 def identity_summary_late_arrivals(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    last_run: dt.datetime = EARLIER_RUNS[-1],
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Update the per-device summary for all that was received since `last_run`, however late.
-
-    The outcome equals a full rebuild. A missing table is first built as of `last_run`.
-    """
+    """Update the per-device summary for all that was received since the last run, however late."""
     table = open_table(spark, warehouse, "identity_change_detector")
-    if not table.exists():
-        table.replace(device_summary(_read_events(spark, data_dir, received_before=last_run)))
-    arrivals = _read_events(spark, data_dir, received_since=last_run)
-    update_summary_exactly(table, _read_events(spark, data_dir), arrivals)
+    update_summary_exactly(table, read_staged(spark, data_dir, *IDENTITY_SOURCES))
     return table.read()
 
 
 def identity_time_windows_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    as_of: dt.datetime = AS_OF,
-    earlier_runs: Sequence[dt.datetime] = EARLIER_RUNS,
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: dt.datetime = AS_OF
 ) -> DataFrame:
-    """Update the identity windows of the devices that revealed an identity in the last week.
-
-    A missing table is first backfilled by `earlier_runs`, each seeing what was received by then.
-    """
+    """Update the summary, then the windows of the devices that revealed an identity last week."""
+    summary = identity_summary_late_arrivals(spark, data_dir, warehouse)
     table = open_table(spark, warehouse, "identity_time_windows")
-    for run_time in () if table.exists() else earlier_runs:
-        received = _read_events(spark, data_dir, received_before=run_time)
-        update_recent_windows(table, received, run_time.date())
-    update_recent_windows(table, _read_events(spark, data_dir), as_of.date())
+    update_recent_windows(table, _read_events(spark, data_dir), summary, as_of.date())
     return table.read()
 
 
@@ -210,20 +200,8 @@ def cluster_identities(events: DataFrame) -> DataFrame:
     return lookup_join(placed, clusters, ["component"], "inner").drop("node", "component")
 
 
-def _read_events(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    received_since: dt.datetime | None = None,
-    received_before: dt.datetime | None = None,
-) -> DataFrame:
-    received = F.lit(True)
-    if received_since is not None:
-        received &= F.col("received_at") >= instant(received_since)
-    if received_before is not None:
-        received &= F.col("received_at") < instant(received_before)
-    staged = read_staged(spark, data_dir, *IDENTITY_SOURCES)
-    return revealing_events({source: rows.where(received) for source, rows in staged.items()})
+def _read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revealing_events(read_staged(spark, data_dir, *IDENTITY_SOURCES))
 
 
 def _of_devices(events: DataFrame, devices: DataFrame) -> DataFrame:

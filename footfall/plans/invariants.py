@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.identity import DEVICE, PAIR
+from footfall.functions.periods import instant
+from footfall.operators.identity import DEVICE, FIRST_WINDOW_START, LAST_WINDOW_END, PAIR
 from footfall.plans import identity
 from footfall.plans.warehouse import open_table
 from footfall.quality.comparisons import Agreement, disagreements
-from footfall.quality.keys import orphan_rows, repeated_keys
+from footfall.quality.keys import repeated_keys
 from footfall.quality.sequences import conflicting_ranges, sequence_breaks
 from footfall.quality.suite import Check, report
+from footfall.storage.scratch import materialize_if_large
 
 EVENTS, SUMMARY, WINDOWS = "identity_events", "identity_change_detector", "identity_time_windows"
 
@@ -27,7 +29,11 @@ def layer_checks(events: DataFrame, summary: DataFrame, windows: DataFrame) -> l
         "customers": Agreement(F.sum("customer_count"), F.count_distinct("customer")),
     }
     skipped_numbers = sequence_breaks(events, "identity_sequence", group_by=PAIR)
-    never_owners = orphan_rows(events, "customer", windows, "customer")
+    pairs = materialize_if_large(events.groupBy(*PAIR).agg(F.min("identity_sequence").alias("low")))
+    reach = windows.groupBy(DEVICE).agg(
+        F.min("window_start").eqNullSafe(instant(FIRST_WINDOW_START)).alias("opens_in_time"),
+        F.max("window_end").eqNullSafe(instant(LAST_WINDOW_END)).alias("stays_open"),
+    )
     gaps_and_overlaps = conflicting_ranges(
         windows,
         "window_start",
@@ -38,11 +44,15 @@ def layer_checks(events: DataFrame, summary: DataFrame, windows: DataFrame) -> l
     )
     return [
         Check(EVENTS, "identity_sequence", "sequential", skipped_numbers),
-        Check(EVENTS, "customer", "has_window", never_owners),
+        Check(EVENTS, "identity_sequence", "starts_at_one", pairs.where("NOT low <=> 1")),
+        Check(EVENTS, "customer", "has_window", pairs.join(windows, [*PAIR], "left_anti")),
         Check(SUMMARY, DEVICE, "unique", repeated_keys(summary, DEVICE)),
         Check(SUMMARY, DEVICE, "matches_events", disagreements(summary, events, totals, [DEVICE])),
         Check(WINDOWS, "customer", "unique_per_device", repeated_keys(windows, *PAIR)),
         Check(WINDOWS, "window_start", "gapless", gaps_and_overlaps),
+        Check(WINDOWS, "window_start", "covers_the_past", reach.where("NOT opens_in_time")),
+        Check(WINDOWS, "window_end", "covers_the_future", reach.where("NOT stays_open")),
+        Check(WINDOWS, "customer", "has_event", windows.join(pairs, [*PAIR], "left_anti")),
     ]
 
 

@@ -3,5 +3,6 @@
 import datetime as dt
 
 REPORTING_START = dt.date(2024, 10, 1)
+# The end of the reporting period. The command line passes the present instead.
 AS_OF = dt.datetime(2025, 4, 1)
 HOME_ZONE = "America/Los_Angeles"

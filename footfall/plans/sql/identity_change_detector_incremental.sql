@@ -1,14 +1,3 @@
--- uses: revealing_events
-WITH first_run AS (
-    SELECT 1 AS run, * FROM revealing_events WHERE received_at < TIMESTAMP '2025-03-25'
-), second_run AS (
-    SELECT 2 AS run, * FROM revealing_events
-    WHERE ts > (SELECT coalesce(max(ts), TIMESTAMP '1900-01-01') FROM first_run)
-)
-SELECT anonymous_customer_id, max(ts) AS last_identity_event,
-       count(DISTINCT customer) AS customer_count,
-       string_agg(DISTINCT customer, ', ' ORDER BY customer) AS customers,
-       count(*) AS total_identity_events
-FROM (SELECT * FROM first_run UNION ALL SELECT * FROM second_run)
-GROUP BY anonymous_customer_id, run
-QUALIFY run = max(run) OVER (PARTITION BY anonymous_customer_id)
+-- uses: identity_change_detector
+-- A first run is a full build.
+SELECT * FROM identity_change_detector

@@ -1,17 +1,3 @@
--- uses: revealing_events
-WITH seen AS (
-    SELECT * FROM revealing_events
-    QUALIFY received_at < TIMESTAMP '2025-03-25'
-         OR max(ts) OVER (PARTITION BY anonymous_customer_id) >= TIMESTAMP '2025-03-25'
-), firsts AS (
-    SELECT * FROM seen
-    QUALIFY row_number() OVER (
-        PARTITION BY anonymous_customer_id, customer ORDER BY ts, activity_id
-    ) = 1
-)
-SELECT anonymous_customer_id, customer, ts AS identity_timestamp,
-       CASE WHEN row_number() OVER device = 1 THEN TIMESTAMP '1970-01-01'
-            ELSE ts - INTERVAL 30 MINUTE END AS window_start,
-       coalesce(lead(ts) OVER device - INTERVAL 30 MINUTE, TIMESTAMP '2200-01-01') AS window_end
-FROM firsts
-WINDOW device AS (PARTITION BY anonymous_customer_id ORDER BY ts, activity_id, customer)
+-- uses: identity_time_windows
+-- A first run is a full build.
+SELECT * FROM identity_time_windows

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from footfall.cli import main
-from footfall.plans.build import STEPS, Build
+from footfall.plans.build import MERGES, STEPS, Build
 from footfall.plans.sql import load_sql
 from footfall.plans.staging import staging_tests
 from footfall.storage.table import Table
-from tests.support import assert_matches_sql, assert_rows, data_dir, write_files
+from tests.support import assert_matches_sql, assert_rows, data_dir, on, write_files, write_tables
+from tests.test_identity import login
 
 
 def test_a_build_that_fails_resumes_at_the_failed_model(spark, tmp_path, monkeypatch):
@@ -25,13 +28,36 @@ def test_a_build_that_fails_resumes_at_the_failed_model(spark, tmp_path, monkeyp
     for name in STEPS:
         assert_matches_sql(build[name], folder, load_sql(name))
 
-    inventory = build.inventory().collect()
+    inventory = build.inventory().drop("action").collect()
     assert build.run() == list(STEPS)
-    assert_rows(build.inventory(), inventory)
+    assert_rows(build.inventory().drop("action"), inventory)
     assert {path.name for path in (tmp_path / "mart").iterdir()} == set(list(STEPS)[-2:])
     assert "feature_model" not in spark.table("stg_event_data").columns
 
 
+def test_later_runs_merge_the_identity_layer_until_a_full_refresh(spark, tmp_path):
+    view = {**login("", "2025-03-10", device="late"), "event": "$pageview", "hash_email": None}
+    first = [login("ann", "2025-03-20"), view]
+    later = [login("bob", "2025-03-28"), login("cy", "2025-03-01", "2025-03-30", device="late")]
+
+    def run(name, events, **options):
+        folder = write_tables(tmp_path / name, event_data=events)
+        build = Build(spark, folder, f"{tmp_path}/warehouse", on("2025-04-01"), **options)
+        build.run()
+        inventory = build.inventory().drop("layer", "materialized").collect()
+        models = {name: tuple(facts) for name, *facts in inventory}
+        assert len(models) == 11
+        return [models[name] for name in ("stg_event_data", *MERGES, "activity_stream_build")]
+
+    created = [("create", 2, 1), ("create", 1, 1), ("create", 1, 1), ("create", 2, 1)]
+    assert run("a", first) == created
+    # The late login is below the mark, so its device gets no window and its view stays anonymous.
+    merged = [("replace", 4, 3), ("merge", 1, 1), ("merge", 2, 2), ("replace", 4, 3)]
+    assert run("b", first + later) == merged
+    refreshed = [("replace", 4, 3), ("replace", 2, 3), ("replace", 3, 3), ("replace", 4, 4)]
+    assert run("b", first + later, full_refresh=True) == refreshed
+
+
 def test_a_stopped_build_is_not_resumed_on_other_input(spark, tmp_path):
     def run(size):
         return Build(spark, data_dir(size), str(tmp_path)).run(through_layer="staging")
@@ -56,6 +82,13 @@ def test_the_command_line_runs_a_job_with_parameters(spark, tmp_path):
         main([*command, "--set", "size=3"])
 
 
+def test_the_command_line_reports_as_of_the_present(spark, tmp_path):
+    job = ["customer_history_snapshot", "--data-dir", data_dir("sf0.001")]
+    main(["run", *job, "--output", str(tmp_path)])
+    run_time = Table(spark, str(tmp_path)).read().first().valid_from.replace(tzinfo=dt.UTC)
+    assert dt.datetime.now(dt.UTC) - run_time < dt.timedelta(hours=1)
+
+
 def test_the_command_line_lists_loads_and_streams(spark, tmp_path, capsys):
     landing = write_files(tmp_path / "in", {"a.json": ["{}"], "signups/a.csv": ["head", "1,,,,"]})
     main(["list"])

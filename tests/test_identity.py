@@ -10,6 +10,7 @@ from footfall.operators import identity
 from footfall.plans import identity as jobs
 from footfall.plans.invariants import identity_layer_tests, layer_checks
 from footfall.quality.suite import report
+from footfall.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, at, data_dir, frame, write_tables
 
@@ -27,6 +28,16 @@ def login(customer: str, ts: str, received: str | None = None, device: str = "d"
     }
 
 
+@pytest.fixture(scope="module")
+def layer(spark, tmp_path_factory):
+    """The events, summary and windows of two devices that have a customer in common."""
+    logins = [login(name, f"2025-01-0{day}") for day, name in enumerate("aaabc", start=1)]
+    logins.append(login("a", "2025-01-09", device="e"))
+    folder = write_tables(tmp_path_factory.mktemp("layer"), event_data=logins)
+    builders = jobs.identity_events, jobs.identity_change_detector, jobs.identity_time_windows
+    return [build(spark, folder) for build in builders]
+
+
 def test_a_device_that_returns_to_its_first_customer_stays_with_the_second(spark, either_route):
     logins = [("ann", "2025-01-01"), ("bob", "2025-01-02 12:00"), ("ann", "2025-01-03")]
     events = frame(spark, EVENTS, [("d", who, at(ts), ts) for who, ts in logins])
@@ -50,33 +61,70 @@ def test_a_device_that_returns_to_its_first_customer_stays_with_the_second(spark
 
 def test_the_identity_layer_passes_its_own_tests(spark, either_route, tmp_path):
     outcome = identity_layer_tests(spark, write_tables(tmp_path, **awkward_tables(seed=4)))
-    assert_rows(outcome.select("status"), [("pass",)] * 6)
+    assert_rows(outcome.select("status"), [("pass",)] * 10)
 
 
-def test_the_identity_layer_tests_notice_damage(spark, tmp_path):
-    logins = [login(name, f"2025-01-0{day}") for day, name in enumerate("aaabc", start=1)]
-    folder = write_tables(tmp_path, event_data=logins)
-    events = jobs.identity_events(spark, folder).where("identity_sequence != 2")
-    summary = jobs.identity_change_detector(spark, folder)
-    windows = jobs.identity_time_windows(spark, folder).where("customer != 'b'")
-    checks = layer_checks(events, summary.union(summary), windows.union(windows))
-    assert_rows(report(checks).select("status"), [("fail",)] * 6)
+@pytest.mark.parametrize(
+    ("table", "damage", "failing"),
+    [
+        (0, "identity_sequence = 2", {"sequential", "matches_events"}),
+        (0, "identity_sequence = 1 AND ts < '2025-01-02'", {"starts_at_one", "matches_events"}),
+        (0, "anonymous_customer_id = 'e'", {"has_event", "matches_events"}),
+        (2, "anonymous_customer_id = 'e'", {"has_window"}),
+        (2, "identity_timestamp < '2025-01-02'", {"has_window", "covers_the_past"}),
+        (2, "customer = 'b'", {"has_window", "gapless"}),
+        (2, "customer = 'c'", {"has_window", "covers_the_future"}),
+        (1, None, {"unique", "matches_events"}),
+        (2, None, {"unique_per_device", "gapless"}),
+    ],
+)
+def test_the_identity_layer_tests_notice_lost_or_doubled_rows(layer, table, damage, failing):
+    tables, rows = list(layer), layer[table]
+    tables[table] = rows.where(f"NOT ({damage})") if damage else rows.union(rows)
+    outcome = report(layer_checks(*tables)).collect()
+    assert {row.test_name for row in outcome if row.status == "fail"} == failing
 
 
 def test_the_high_water_mark_misses_late_events_but_the_exact_update_does_not(spark, tmp_path):
-    events = [
-        login("ann", "2025-03-20"),
+    first = [login("ann", "2025-02-20")]
+    later = [
         login("bob", "2025-03-28"),
-        login("cy", "2025-03-01", received="2025-03-30", device="late"),
+        login("cy", "2025-02-01", received="2025-03-02", device="late"),
     ]
-    folder = write_tables(tmp_path, event_data=events)
+    folders = [
+        write_tables(tmp_path / "february", event_data=first),
+        write_tables(tmp_path / "april", event_data=first + later),
+    ]
+
+    def after_both_runs(job):
+        return [job(spark, folder, f"{tmp_path}/{job.__name__}") for folder in folders][-1]
+
     shown = identity.DEVICE, "customers"
-    by_mark = jobs.identity_change_detector_incremental(spark, folder)
+    by_mark = after_both_runs(jobs.identity_change_detector_incremental)
     assert_rows(by_mark.select(*shown), [("d", "bob")])
-    exact = jobs.identity_summary_late_arrivals(spark, folder)
+    exact = after_both_runs(jobs.identity_summary_late_arrivals)
     assert_rows(exact.select(*shown), [("d", "ann, bob"), ("late", "cy")])
-    windows = jobs.identity_time_windows_incremental(spark, folder).select("customer", "window_end")
-    assert_rows(windows, [("ann", at("2025-03-27 23:30")), ("bob", at("2200-01-01"))])
+    windows = after_both_runs(jobs.identity_time_windows_incremental)
+    ends = [("ann", at("2025-03-27 23:30")), ("bob", at("2200-01-01"))]
+    assert_rows(windows.select("customer", "window_end"), ends)
+
+
+def test_one_call_makes_a_stream_of_any_standard_rows(spark, either_route):
+    log = [
+        {"activity_id": "1", "activity": "view", "ts": at("2025-01-01")},
+        {"activity_id": "2", "activity": "login", "ts": at("2025-01-02"), "customer": "ann"},
+        {"activity_id": "3", "activity": "view", "ts": at("2025-01-03"), "customer": "ann"},
+    ]
+    rows = frame(spark, SCHEMAS["activity_log"], [{identity.DEVICE: "d", **row} for row in log])
+    windows = identity.ownership_windows(identity.collect_identity_events([rows]))
+    stream = identity.activity_stream(rows, windows)
+    assert stream.columns == [*rows.columns, "activity_occurrence", "activity_repeated_at"]
+    assert_rows(
+        stream.select("activity_id", "customer", *stream.columns[-2:]),
+        [("1", "ann", 1, at("2025-01-03")), ("2", "ann", 1, None), ("3", "ann", 2, None)],
+    )
+    with pytest.raises(ValueError, match="link"):
+        identity.activity_stream(rows.drop("link"), windows)
 
 
 @pytest.mark.parametrize(
@@ -92,7 +140,7 @@ def test_repeating_an_update_changes_nothing(spark, tmp_path, job):
     assert_rows(job(spark, data_dir("sf0.001"), str(tmp_path)), first)
 
 
-def test_clusters_span_long_chains_and_hubs(spark):
+def test_clusters_span_long_chains_and_hubs(spark, either_route):
     names = [f"c{number:03}" for number in random.Random(2).sample(range(300), 300)]
     chain = [(f"d{n}", name) for n in range(299) for name in names[n : n + 2]]
     hub = [("hub", f"h{number:03}") for number in range(200)]
