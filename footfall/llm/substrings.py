@@ -48,7 +48,7 @@ from footfall.llm.tasks import (
     with_results,
 )
 from footfall.llm.texts import Words, byte_slices, text_bytes
-from footfall.storage.scratch import materialize, temporary_scratch
+from footfall.storage.scratch import is_stored, materialize, temporary_scratch
 
 _PHRASE_WORDS = 3
 _NO_MINIMISER = np.iinfo(np.uint64).max
@@ -92,6 +92,8 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
+    # The texts are read three times, and a task that is run again must see them in the same order.
+    docs = docs if is_stored(docs) else materialize(docs)
     keyed = docs.select(F.col("doc_id").cast("long"), _version().alias("version"), "text")
     # Storing the spans lets the super-k-mers leave the disks before the texts are joined.
     find_spans = partial(_repeated_spans, keyed.dropna(), window, bucket_bytes)
