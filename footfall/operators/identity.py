@@ -6,7 +6,7 @@ belongs to a customer from shortly before their first such event until the next
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,7 +122,9 @@ def resolve_customers(rows: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def activity_stream(
-    rows: DataFrame, windows: DataFrame, order: Sequence[str] = TIME_ORDER
+    rows: DataFrame,
+    windows: DataFrame | Callable[[DataFrame], DataFrame],
+    order: Sequence[str] = TIME_ORDER,
 ) -> DataFrame:
     """Make a resolved, numbered stream of any rows that have the standard activity columns.
 
@@ -134,7 +136,8 @@ def activity_stream(
     The sample shows the hot devices, the hot persons and where to cut both.
 
     Args:
-        windows: From `ownership_windows`.
+        windows: From `ownership_windows`. If they follow from the rows themselves, pass a function
+            that makes them from the rows with a customer; the sources are then read only once.
         order: `ts`, followed by the columns that break its ties.
 
     Raises:
@@ -143,13 +146,14 @@ def activity_stream(
     if missing := [name for name in ACTIVITY_COLUMNS if name not in rows.columns]:
         raise ValueError(f"An activity stream needs the columns {', '.join(missing)}")
     rows = rows.drop(OCCURRENCE, REPEATED_AT)
-    if is_small(rows):
-        resolved = resolve_customers(rows, windows)
-    else:
-        stored = materialize(with_sample(rows).withColumn("_open", _is_open()), "_open", SAMPLED)
-        owned = materialize(_with_owners(stored.where("_open"), windows), SAMPLED)
-        resolved = owned.unionByName(stored.where("NOT _open"))
-    numbered = number_occurrences(with_join_key(resolved), order=order)
+    flagged, is_large = rows.withColumn("_open", _is_open()), not is_small(rows)
+    if is_large:
+        flagged = materialize(with_sample(flagged), "_open", SAMPLED)
+    settled = flagged.where("NOT _open")
+    owned = _with_owners(flagged.where("_open"), windows(settled) if callable(windows) else windows)
+    if is_large:
+        owned = materialize(owned, SAMPLED)
+    numbered = number_occurrences(with_join_key(owned.unionByName(settled)), order=order)
     return numbered.select(*map(quoted, rows.columns), OCCURRENCE, REPEATED_AT)
 
 

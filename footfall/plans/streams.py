@@ -25,7 +25,7 @@ from footfall.operators.streams import (
     number_occurrences,
     of_activity,
 )
-from footfall.plans.identity import identity_time_windows
+from footfall.plans.identity import identity_time_windows, revealing_events
 from footfall.plans.staging import FEATURE_PREFIX, read_staged
 from footfall.plans.warehouse import open_table
 from footfall.sources.tables import read_table
@@ -97,9 +97,13 @@ def own_rows_activity_stream(
     revealing: Sequence[str] = ("signed_up", "made_purchase"),
 ) -> DataFrame:
     """Rebuild the stream of the shop app's log, resolved by its own `revealing` activities."""
+
+    def windows(known: DataFrame) -> DataFrame:
+        events = collect_identity_events([of_activity(known, *revealing)])
+        return materialize_if_large(ownership_windows(events))
+
     log = read_table(spark, data_dir, "activity_log").select(*ACTIVITY_COLUMNS)
-    windows = ownership_windows(collect_identity_events([of_activity(log, *revealing)]))
-    stream = activity_stream(log, materialize_if_large(windows))
+    stream = activity_stream(log, windows)
     return open_table(spark, warehouse, "own_rows_activity_stream").replace(stream)
 
 
@@ -107,8 +111,15 @@ def activity_stream_build(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild the identity windows, then the activity stream of the four product sources."""
-    windows = identity_time_windows(spark, data_dir, warehouse)
-    stream = activity_stream(product_activities(read_staged(spark, data_dir)), windows)
+    staged = read_staged(spark, data_dir)
+
+    def windows(known: DataFrame) -> DataFrame:
+        # Every delivery of a payment reveals an identity, not just the latest.
+        events = revealing_events({**staged, "event_data": known})
+        table = open_table(spark, warehouse, "identity_time_windows")
+        return table.replace(ownership_windows(events))
+
+    stream = activity_stream(product_activities(staged), windows)
     return open_table(spark, warehouse, "activity_stream_build").replace(stream)
 
 
