@@ -3,15 +3,18 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
 pass every node merges into the member of its neighbourhood with the least hash. The graph shrinks
 by a constant factor on average, whatever its shape, so long chains need only logarithmically many
-passes, and a hub with millions of spokes is gone after two.
+passes, and a hub with millions of spokes is gone after two. A pass costs several jobs however few
+edges are left, so the last edges, as many as one task may hold, are contracted in a single step.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import lookup_join
+from footfall.operators.skew import lookup_join, max_group_rows
 from footfall.storage.scratch import materialize, materialize_if_large
 
 
@@ -23,18 +26,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph = materialize(_simplified(edges.toDF("a", "b")))
     merges = []
-    while not graph.isEmpty():
+    while graph.count() > max_group_rows(graph):
         merges.append(materialize_if_large(_merge_targets(graph, seed=len(merges))))
         halfway = materialize_if_large(_renamed(graph, "a", merges[-1]))
         graph = materialize(_simplified(_renamed(halfway, "b", merges[-1])))
 
     # Composing from the last pass backwards keeps every join as small as its own pass.
-    components = merges.pop() if merges else graph.toDF("node", "component")
+    components = materialize(_contract_at_once(graph))
     for earlier in reversed(merges):
         components = materialize_if_large(_renamed(earlier, "component", components))
     return components
 
 
+def _contract_at_once(graph: DataFrame) -> DataFrame:
+    # This function is local so that Spark sends it to workers that lack this library.
+    def contract(edges: pa.Table) -> pa.Table:
+        nodes = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+        ends, roots = nodes.indices.to_numpy().reshape(2, -1), np.arange(len(nodes.dictionary))
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.table({"node": nodes.dictionary, "component": nodes.dictionary.take(roots)})
+
+    together = graph.repartition(1).groupBy()
+    return together.applyInArrow(contract, graph.toDF("node", "component").schema)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
