@@ -44,6 +44,7 @@ _BYTE_KINDS = {
 }
 _SENTENCE_ENDS = list(b'.!?"')
 _N_FEATURES = 14
+_SPLICED_LINES = 2
 _TRAINING_RUN = 32
 _RESULT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -78,8 +79,9 @@ def fit_line_model(
     """Learn to label lines from the documents that have a `quality` label, 0 or 1, in `labels`.
 
     The lines of bad documents count as boilerplate, and so do lines that a document repeats; the
-    others are content. Documents are strung together, so that the model also sees where content
-    begins and ends. Null labels are ignored. Without labelled lines, everything is content.
+    others are content. Short runs of lines from different documents are strung together, or the
+    model would learn that a document is all of one kind. Null labels are ignored. Without labelled
+    lines, everything is content.
 
     Args:
         max_documents: The most labelled documents to read; they are chosen by hash.
@@ -95,7 +97,8 @@ def fit_line_model(
 
     schema = "doc_id long, line long, is_content boolean, features array<double>"
     lines = map_chunks(labelled_sample(docs, labels, "quality", max_documents), describe, schema)
-    sample = lines.orderBy(F.xxhash64("doc_id"), "line").limit(max_lines).toArrow()
+    stretch = F.xxhash64("doc_id", F.floor(F.col("line") / _SPLICED_LINES))
+    sample = lines.orderBy(stretch, "line").limit(max_lines).toArrow()
     if not len(sample):
         return ChainModel(np.zeros(_N_FEATURES), np.zeros((2, 2)))
     run = min(_TRAINING_RUN, len(sample))
