@@ -12,6 +12,7 @@ fitted to examples that had no part in the vocabulary or index that voted on the
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -41,8 +42,11 @@ _CALIBRATION_SHARE = 5
 _SIGNATURE_WORDS = 5
 # A text counts for a term once per different word that has it, up to this many.
 _MAX_HITS = 3
-_MIN_G_STATISTIC = 20.0
+# Chance alone reaches this for about one term in ten thousand.
+_MIN_G_STATISTIC = 15.0
 _MIN_ODDS_RATIO = 10.0
+# How many terms are considered for each that the vocabulary may hold.
+_CANDIDATES = 16
 _MIN_DISTANCE = 0.01
 _RESULT_SCHEMA = (
     "score double, vote double, terms array<string>, "
@@ -250,7 +254,11 @@ def _hit_sums() -> list[Column]:
 
 
 def _select_terms(hits: DataFrame, most: int) -> list[str]:
-    """The terms whose hits are far more often toxic than those of others, by a G-test."""
+    """The terms whose hits are far more often toxic than those of others, by a G-test.
+
+    Of the terms along one stem only the strongest stays, or a text's neighbours would be those
+    with the same word endings.
+    """
     all_toxic, all_clean = hits.agg(*_hit_sums()).first()
     if not all_toxic or not all_clean:
         return [_OTHER_WORDS]
@@ -263,8 +271,14 @@ def _select_terms(hits: DataFrame, most: int) -> list[str]:
     is_telling = toxic * (1 - rate) >= _MIN_ODDS_RATIO * clean * rate
     totals = hits.groupBy("term").agg(*_hit_sums())
     terms = totals.where(is_telling & (statistic >= _MIN_G_STATISTIC))
-    best = terms.orderBy(statistic.desc(), "term").select("term").limit(most)
-    return [_OTHER_WORDS, *best.toArrow()["term"].to_pylist()]
+    ranked = terms.orderBy(statistic.desc(), F.length("term").desc(), "term")
+    chosen, beginnings = {}, set()
+    for (term,) in ranked.select("term").take(_CANDIDATES * most):
+        stems = {f"{term[:n]}*" for n in _PREFIX_LENGTHS if n <= len(term.rstrip("*"))}
+        if term not in beginnings and not stems & chosen.keys():
+            chosen[term] = stems
+            beginnings |= stems
+    return [_OTHER_WORDS, *list(chosen)[:most]]
 
 
 def _vocabularies(docs: DataFrame, term_lists: list[list[str]]) -> list[Vocabulary]:

@@ -37,7 +37,8 @@ def test_unlabelled_texts_are_scored_by_exact_cosines_to_labelled_ones(spark, mo
     vocabulary = set(model.vocabulary.terms.to_pylist())
 
     def terms_of(text: str) -> Counter:
-        forms = ({w, *(f"{w[:n]}*" for n in range(3, 8) if n <= len(w))} for w in text.lower().split())
+        words = text.lower().split()
+        forms = ({w, *(f"{w[:n]}*" for n in range(3, 8) if n <= len(w))} for w in words)
         return Counter(term for each in forms for term in each & vocabulary or [""])
 
     holders = Counter(term for _, text in CORPUS for term in terms_of(text))
@@ -58,7 +59,8 @@ def test_unlabelled_texts_are_scored_by_exact_cosines_to_labelled_ones(spark, mo
 
 def test_odd_rows(spark, model):
     rows = [*odd_documents(), (1, f"{prose(1, 300)} “ZONKED”—grumbly,zonkers")]
-    found = score_toxicity(with_clashes(documents(spark, rows), ["score", "terms"]), model).collect()
+    docs = with_clashes(documents(spark, rows), ["score", "terms"])
+    found = score_toxicity(docs, model).collect()
     assert len(found) == len(rows)
     assert all(0 < row.score < 1 and (row.score >= 0.3) == (row.doc_id == 1) for row in found)
     assert [row.neighbours for row in found if not row.text] == [[], []]
