@@ -7,18 +7,24 @@ share theirs. Each run of such neighbours, a super-k-mer, travels to its minimis
 string. That moves each word about three times, whatever the window's width. A bucket sorts its
 windows and compares their bytes, so no hash collision can remove a word.
 
+Super-k-mers travel in compressed parcels. So that parcels stay large, a task addresses a range of
+buckets, which the receiving task splits up, and never more than some two thousand ranges. One
+shuffle therefore serves about 100 GB of text, and two in a row about 200 TB.
+
 Three things keep frequent text from overloading a bucket. Frequent phrases are never minimisers.
-Equal super-k-mers are settled in the task that reads them, and only the earliest travels. And a
+Equal super-k-mers are settled in any task where they meet, and only the earliest travels on. And a
 bucket that still grows large forgets, as it goes, the copies that it has dealt with.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import groupby, islice, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,24 +59,34 @@ from footfall.storage.scratch import is_stored, materialize, temporary_scratch
 _PHRASE_WORDS = 3
 _NO_MINIMISER = np.iinfo(np.uint64).max
 _SEND_BYTES = 16 * MEGABYTE
+_BUCKETS_PER_TASK = 24
 
 # A sample finds the frequent phrases and the corpus's size. These decide only where windows meet.
 _SAMPLE_FRACTION = 0.01
 _FREQUENT_IN_SAMPLE = 8
 _MAX_FREQUENT_PHRASES = 2**20
 
-# The columns of the array that says where super-k-mers come from: a document and a span of words.
-_DOC, _VERSION, _START, _END = range(4)
-_SuperKmers = tuple[np.ndarray, np.ndarray, pa.Array]
-_SPAN_SCHEMA = "doc_id long, version int, start int, end int"
+# The columns of the places of super-k-mers: a span of a document's words, and where it is bound.
+_PLACE_COLUMNS = _DOC, _VERSION, _START, _LENGTH, _BUCKET = range(5)
+_SuperKmers = tuple[np.ndarray, pa.Array]
+_PARCEL_SCHEMA = "address long, places binary, strings binary"
+_SPAN_SCHEMA = "doc_id long, version int, start int, length int"
 _RESULT_SCHEMA = (
     "kept_text string, n_words long, n_removed long, "
     "removed_spans array<struct<start: long, end: long>>"
 )
 
 
+class _Parcel(NamedTuple):
+    """Compressed places and strings. Spans that are known to be repeats go without strings."""
+
+    address: int
+    places: bytes
+    strings: bytes | None
+
+
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, bucket_bytes: int = 6 * MEGABYTE
+    docs: DataFrame, window: int = 13, bucket_bytes: int = 6 * MEGABYTE, fan_out: int = 2048
 ) -> DataFrame:
     """Remove every word in a window whose words also occur in a document with a smaller `doc_id`.
 
@@ -89,17 +105,18 @@ def remove_repeated_passages(
     Args:
         window: The number of consecutive words that must match.
         bucket_bytes: About how much text a task sorts at once, in twenty times as much memory.
+        fan_out: The most ranges of buckets that a task sends parcels to.
     """
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
+    if window < 1 or fan_out < 2:
+        raise ValueError("A window needs at least one word, and the fan-out must be at least 2.")
     # The texts are read three times, and a task that is run again must see them in the same order.
     docs = docs if is_stored(docs) else materialize(docs)
     keyed = docs.select(F.col("doc_id").cast("long"), _version().alias("version"), "text")
     # Storing the spans lets the super-k-mers leave the disks before the texts are joined.
-    find_spans = partial(_repeated_spans, keyed.dropna(), window, bucket_bytes)
+    find_spans = partial(_repeated_spans, keyed.dropna(), window, bucket_bytes, fan_out)
     spans = stored_result(docs.sparkSession, find_spans)
     by_document = spans.groupBy(F.struct("doc_id", "version").alias("kept_text")).agg(
-        F.collect_list(F.struct("start", "end")).alias("removed_spans")
+        F.collect_list(F.struct("start", "length")).alias("removed_spans")
     )
     # The join borrows the names of two results, so that it can clash with no column that is kept.
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"))
@@ -112,33 +129,50 @@ def _version() -> Column:
     return F.hash("text")
 
 
-def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
     """Spans of words, which may overlap, that are covered by windows of earlier documents."""
     phrase_words = min(_PHRASE_WORDS, window)
     corpus_bytes, phrases = _profile(docs, phrase_words)
     frequent = docs.sparkSession.sparkContext.broadcast(phrases)
-    buckets = max(math.ceil(3 * corpus_bytes / bucket_bytes), 4 * shuffle_partitions(docs))
+    least_tasks = min(4 * shuffle_partitions(docs), fan_out)
+    buckets = max(math.ceil(3 * corpus_bytes / bucket_bytes), least_tasks)
+    # How many buckets an address stands for, from the first shuffle to the last.
+    reaches = [min(math.ceil(buckets / least_tasks), _BUCKETS_PER_TASK)]
+    while buckets // reaches[0] > fan_out:
+        reaches.insert(0, reaches[0] * min(math.isqrt(buckets // reaches[0]) + 1, fan_out))
 
     def send(chunks: Batches) -> Iterator[Columns]:
-        held, held_bytes = [], 0
-        for chunk in chunks:
-            held.append(_super_kmers(chunk, window, phrase_words, frequent.value))
-            held_bytes += held[-1][-1].nbytes
-            if held_bytes >= _SEND_BYTES:
-                yield from _parcels(held, buckets)
-                held, held_bytes = [], 0
-        if held:
-            yield from _parcels(held, buckets)
+        found = (_super_kmers(c, window, phrase_words, frequent.value, buckets) for c in chunks)
+        return _as_columns(_packed(found, reaches[0], lanes=reaches[0] // reaches[-1]))
+
+    def relay(reach: int, chunks: Batches) -> Iterator[Columns]:
+        for parcels in _by_address(chunks):
+            yield from _as_columns(_repacked(parcels, reach, lanes=reach // reaches[-1]))
 
     def receive(chunks: Batches) -> Iterator[Columns]:
-        parcels = (parcel for chunk in chunks for parcel in chunk.to_pylist())
-        for _, of_bucket in groupby(parcels, itemgetter("bucket")):
-            for spans in _settle_bucket(of_bucket, window, 2 * bucket_bytes):
-                yield list(spans.T)
+        for parcels in _by_address(chunks):
+            for spans in _settle_range(parcels, window, 2 * bucket_bytes):
+                yield list(spans.T[:_BUCKET])
+
+    parcels = _delivered(map_partitions(docs, send, _PARCEL_SCHEMA))
+    for reach in reaches[1:]:
+        parcels = _delivered(map_partitions(parcels, partial(relay, reach), _PARCEL_SCHEMA))
+    return map_partitions(parcels, receive, _SPAN_SCHEMA)
+
+
+def _delivered(parcels: DataFrame) -> DataFrame:
+    # The full order makes a relay that is run again send on exactly the same parcels.
+    return parcels.repartition("address").sortWithinPartitions(*_Parcel._fields)
 
-    parcels = map_partitions(docs, send, "bucket long, places binary, strings binary")
-    by_bucket = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    return map_partitions(by_bucket, receive, _SPAN_SCHEMA)
+
+def _by_address(chunks: Batches) -> Iterator[Iterator[_Parcel]]:
+    parcels = (_Parcel(**row) for chunk in chunks for row in chunk.to_pylist())
+    return (group for _, group in groupby(parcels, attrgetter("address")))
+
+
+def _as_columns(parcels: Iterator[_Parcel]) -> Iterator[Columns]:
+    while batch := list(islice(parcels, 64)):
+        yield list(map(list, zip(*batch)))
 
 
 def _profile(docs: DataFrame, phrase_words: int) -> tuple[float, HashTable]:
@@ -162,9 +196,9 @@ def _profile(docs: DataFrame, phrase_words: int) -> tuple[float, HashTable]:
 
 
 def _super_kmers(
-    chunk: pa.RecordBatch, window: int, phrase_words: int, frequent: HashTable
+    chunk: pa.RecordBatch, window: int, phrase_words: int, frequent: HashTable, buckets: int
 ) -> _SuperKmers:
-    """The minimiser, the place and the string of each run of windows that share a minimiser."""
+    """The place and the string of each run of windows that share a minimiser."""
     words = Words.of(chunk["text"]).single_spaced()
     windows = words.windows(window)
     phrases = words.window_hashes(phrase_words)
@@ -180,8 +214,8 @@ def _super_kmers(
     first, rows = windows[heads], owners[heads]
     starts = first - words.offsets[rows]
     keys = (chunk[name].to_numpy()[rows] for name in ("doc_id", "version"))
-    places = np.column_stack([*keys, starts, starts + lengths])
-    return minimisers[heads], places, words.strings(first, lengths)
+    targets = (minimisers[heads] % buckets).view(np.int64)
+    return np.column_stack([*keys, starts, lengths, targets]), words.strings(first, lengths)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -193,29 +227,52 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _parcels(held: list[_SuperKmers], buckets: int) -> Iterator[Columns]:
-    """Pack super-k-mers into one row per bucket. Those known to be repeats go without strings."""
-    minimisers, places, strings = zip(*held)
-    minimisers, places = np.concatenate(minimisers), np.concatenate(places)
-    kinds, distinct = factorize(pa.concat_arrays(strings))
-    is_repeat = _has_earlier(places[:, _DOC], kinds)
-    compress = zstandard.ZstdCompressor(level=1).compress
+def _packed(found: Iterable[_SuperKmers | _Parcel], reach: int, lanes: int) -> Iterator[_Parcel]:
+    """Parcels for ranges of `reach` buckets, each range at one of `lanes` addresses.
+
+    Parcels among the input are passed on as they are.
+    """
+    held, held_bytes = [], 0
+    for each in found:
+        if isinstance(each, _Parcel):
+            yield each
+            continue
+        held.append(each)
+        held_bytes += each[1].nbytes
+        if held_bytes >= _SEND_BYTES:
+            yield from _parcels(held, reach, lanes)
+            held, held_bytes = [], 0
+    if held:
+        yield from _parcels(held, reach, lanes)
+
 
+def _repacked(parcels: Iterable[_Parcel], reach: int, lanes: int) -> Iterator[_Parcel]:
+    decompress = zstandard.ZstdDecompressor().decompress
+
+    def opened(parcel: _Parcel) -> _SuperKmers:
+        data, bounds = _lines(decompress(parcel.strings))
+        places = _from_planes(decompress(parcel.places))
+        return places, byte_slices(data, bounds[:-1], bounds[1:] - 1)
+
+    return _packed((opened(each) if each.strings else each for each in parcels), reach, lanes)
+
+
+def _parcels(held: list[_SuperKmers], reach: int, lanes: int) -> Iterator[_Parcel]:
+    places = np.concatenate([places for places, _ in held])
+    kinds, distinct = factorize(pa.concat_arrays([strings for _, strings in held]))
+    is_repeat = _has_earlier(places[:, _DOC], kinds)
+    compress, salt = zstandard.ZstdCompressor(level=1).compress, int(places.sum())
     if is_repeat.any():
-        settled = places[is_repeat]
-        yield [int(settled[:, _VERSION].sum()) % buckets], [compress(_planes(settled))], [None]
+        yield _Parcel(salt, compress(_planes(places[is_repeat])), None)
 
     travelling = np.flatnonzero(~is_repeat)
-    targets = (minimisers[travelling] % buckets).astype(np.int64)
-    order = np.argsort(targets, kind="stable")
-    travelling, targets = travelling[order], targets[order]
+    travelling = travelling[np.argsort(places[travelling, _BUCKET] // reach, kind="stable")]
     data, bounds = text_bytes(distinct.take(kinds[travelling]), "\n")
-    runs = run_offsets(targets)
-    yield (
-        targets[runs[:-1]],
-        [compress(_planes(places[travelling[start:end]])) for start, end in pairwise(runs)],
-        [compress(data[start:end]) for start, end in pairwise(bounds[runs])],
-    )
+    places = places[travelling]
+    addresses = places[:, _BUCKET] // reach * reach + salt % lanes
+    for start, end in pairwise(run_offsets(addresses)):
+        content = _planes(places[start:end]), data[bounds[start] : bounds[end]]
+        yield _Parcel(int(addresses[start]), *map(compress, content))
 
 
 def _planes(places: np.ndarray) -> bytes:
@@ -224,7 +281,13 @@ def _planes(places: np.ndarray) -> bytes:
 
 
 def _from_planes(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(4 * 8, -1).T.copy().view(np.int64)
+    by_significance = np.frombuffer(planes, np.uint8).reshape(8 * len(_PLACE_COLUMNS), -1)
+    return by_significance.T.copy().view(np.int64)
+
+
+def _lines(strings: bytes | bytearray) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(strings, np.uint8)
+    return data, np.append(0, np.flatnonzero(data == ord("\n")) + 1)
 
 
 def _has_earlier(doc_ids: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -234,17 +297,23 @@ def _has_earlier(doc_ids: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[kinds]
 
 
-def _settle_bucket(parcels: Iterable[dict], window: int, most_bytes: int) -> Iterator[np.ndarray]:
-    """The places of a bucket's windows that an earlier document holds too."""
-    decompress = zstandard.ZstdDecompressor().decompress
+def _settle_range(parcels: Iterable[_Parcel], window: int, most_bytes: int) -> Iterator[np.ndarray]:
+    """The places of the windows, in a range of buckets, that an earlier document holds too."""
+    by_bucket = defaultdict(list)
+    for parcel in _repacked(parcels, reach=1, lanes=1):
+        if parcel.strings:
+            by_bucket[parcel.address].append(parcel)
+        else:
+            yield _from_planes(zstandard.decompress(parcel.places))
+    for of_bucket in by_bucket.values():
+        yield from _settle_bucket(of_bucket, window, most_bytes)
+
+
+def _settle_bucket(parcels: list[_Parcel], window: int, most_bytes: int) -> Iterator[np.ndarray]:
     places, strings = [], bytearray()
     for parcel in parcels:
-        arrived = _from_planes(decompress(parcel["places"]))
-        if parcel["strings"] is None:
-            yield arrived
-            continue
-        places.append(arrived)
-        strings += decompress(parcel["strings"])
+        places.append(_from_planes(zstandard.decompress(parcel.places)))
+        strings += zstandard.decompress(parcel.strings)
         if len(strings) > most_bytes:
             spans, originals, strings = _settle(np.concatenate(places), strings, window)
             places, most_bytes = [originals], max(most_bytes, 2 * len(strings))
@@ -257,8 +326,7 @@ def _settle(
     places: np.ndarray, strings: bytearray, window: int
 ) -> tuple[np.ndarray, np.ndarray, bytearray]:
     """The repeated spans, and the places and strings of super-k-mers with an original window."""
-    data = np.frombuffer(strings, np.uint8)
-    bounds = np.concatenate([[0], np.flatnonzero(data == ord("\n")) + 1])
+    data, bounds = _lines(strings)
     words = Words.from_bytes(data, bounds)
     windows, kinds = words.repeated_windows(window, per_text=False)
     owners = np.searchsorted(words.offsets, windows, "right") - 1
@@ -269,7 +337,7 @@ def _settle(
     heads = runs[:-1]
     spans = places[owners[heads]]
     spans[:, _START] += windows[heads] - words.offsets[owners[heads]]
-    spans[:, _END] = spans[:, _START] + np.diff(runs) + window - 1
+    spans[:, _LENGTH] = np.diff(runs) + window - 1
 
     is_original = np.bincount(owners, minlength=len(places)) <= words.counts - window
     return spans, places[is_original], bytearray(data[np.repeat(is_original, np.diff(bounds))])
@@ -281,8 +349,8 @@ def _cut(chunk: pa.RecordBatch) -> Columns:
     words = Words.from_bytes(data, bounds)
     span_offsets, spans = list_parts(chunk["removed_spans"])
     bases = words.offsets[owners_of(np.diff(span_offsets))]
-    starts, ends = (bases + spans.field(name).to_numpy() for name in ("start", "end"))
-    is_removed = covered(len(words), starts, ends)
+    starts = bases + spans.field("start").to_numpy()
+    is_removed = covered(len(words), starts, starts + spans.field("length").to_numpy())
 
     edges = np.union1d(run_offsets(is_removed), words.offsets)
     is_gap = is_removed[edges[:-1]]

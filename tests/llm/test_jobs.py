@@ -94,4 +94,5 @@ def test_held_out_languages_are_predicted_without_their_labels(spark, tmp_path):
     found = by_id(jobs.document_languages(spark, str(tmp_path)).collect())
     pairs = [(found[doc["doc_id"]], doc["lang"]) for doc in docs if is_held_out(doc["doc_id"])]
     assert all(row.held_out and row.lang_pred != "hidden" for row, _ in pairs)
-    assert sum(row.lang_pred == lang and not row.rejected for row, lang in pairs) > 0.98 * len(pairs)
+    right = sum(row.lang_pred == lang and not row.rejected for row, lang in pairs)
+    assert right > 0.98 * len(pairs)

@@ -153,9 +153,9 @@ def test_the_chain_model_agrees_with_trying_every_labelling():
         assert decoded.tolist() == 2 * labellings[scores.argmax()].tolist()
 
         chances = np.exp(scores) / np.exp(scores).sum()
-        marginals, expected_moves = model.marginals(features[:, None])
+        marginals, move_counts = model.marginals(features[:, None])
         assert marginals[:, 0] == pytest.approx(chances @ labellings)
-        assert expected_moves.ravel() == pytest.approx(np.bincount(moves.ravel(), chances.repeat(5)))
+        assert move_counts.ravel() == pytest.approx(np.bincount(moves.ravel(), chances.repeat(5)))
 
 
 def test_a_fitted_chain_uses_neighbours_to_beat_its_noisy_feature():

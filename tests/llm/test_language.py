@@ -56,7 +56,7 @@ def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark, models):
 
 
 def test_unseen_texts_are_accepted_and_other_languages_rejected(spark, models):
-    known = [(name, prose(100 + n, 3 + n, SYLLABLES[name])) for name in SYLLABLES for n in range(40)]
+    known = [(key, prose(100 + n, 3 + n, SYLLABLES[key])) for key in SYLLABLES for n in range(40)]
     foreign = [(None, prose(1, 30, parts)) for parts in ("да не что он", "wh the ough ly")]
     for row in identify_languages(frame(spark, LABELLED, known + foreign), models).collect():
         assert row.rejected == (row.lang is None)

@@ -86,7 +86,8 @@ def test_decoding_agrees_with_the_library_and_survives_bad_ids(spark, path, libr
     lone_byte = library.piece_to_id("<0xE2>")
     sound = [library.encode(text or "", add_bos=True, add_eos=True) for text in ODD_TEXTS]
     sound += [[0], [lone_byte, *library.encode("a")], [*library.encode("a"), 0]]
-    cases = [*zip(sound, library.decode(sound)), (None, ""), ([None, 10**6], library.decode([0, 0]))]
+    cases = [*zip(sound, library.decode(sound)), (None, "")]
+    cases.append(([None, 10**6], library.decode([0, 0])))
     rows = frame(spark, "ids array<int>, expected string", cases)
     assert all(row.decoded == row.expected for row in decode(rows, path).collect())
 

@@ -54,5 +54,10 @@ def test_a_passage_in_a_third_of_the_documents_with_buckets_that_overflow(spark)
     assert_as_plain(spark, rows, 13, bucket_bytes=100)
 
 
+def test_parcels_that_are_relayed_over_several_shuffles(spark):
+    rows = [(n, f"{prose(n % 300, 20)} {prose(1000 + n % 7, 16)} {n}") for n in range(900)]
+    assert_as_plain(spark, rows, 13, bucket_bytes=1000, fan_out=4)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

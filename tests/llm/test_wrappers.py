@@ -29,18 +29,19 @@ def assert_extracted(spark, cases, extra=()):
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<P>a <b>b</B>c\n\t d<p>&lt;e&gt; &amp;amp; &#233;&nbsp;f", ["a bc d", "<e> &amp; é\xa0f"]),
+        ("<P>a <b>b</B>c\n\t d<p>e", ["a bc d", "e"]),
+        ("&lt;e&gt; &amp;amp; &#233;&nbsp;f", ["<e> &amp; é\xa0f"]),
         ('<script>a="</p>"</script ><style>p{}</style><!-- <p>b --><title>c</title>d', ["d"]),
         ('<p title="a>b" x=it\'s>1 < 2<br>3</p></div><p>&nbsp;</p><a href="', ["1 < 2", "3"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
         ('<nav>a</nav><div class="x cookieBar">b</div><p hidden>c<p>d<button>e</button>', ["d"]),
         ("<header>site</header><article><header><h1>a</h1></header>b</article>", ["a", "b"]),
-        ('<form><div class="no-sidebar"><h1>a</h1><p>b<p>c</div></form><form>d</form>', list("abc")),
+        ('<form><div class="no-sidebar"><h1>a</h1><p>b<p>c</div></form><form>d', list("abc")),
         ('<div id="comments"><article><p>a<p>b</article></div><div class="read">c</div>', ["c"]),
         ("<div><a>one</a> <a>two</a> <a>three</a></div><p>see <a>this</a>", ["see this"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_blocks_of_visible_text(page, expected):
     assert blocks(page) == expected
