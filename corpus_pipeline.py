@@ -11,8 +11,6 @@ columns along untouched, whatever their names.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,11 +80,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents; each result is stored in the shared checkpoint folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents.
+
+    Each result is written to the shared checkpoint folder as Parquet, read again by the next stage,
+    and removed once that stage's own result is safe.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return stored_result(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _folded(docs: DataFrame) -> DataFrame:
