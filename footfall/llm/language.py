@@ -104,7 +104,7 @@ class LanguageModels:
 def fit_language_models(
     docs: DataFrame,
     false_rejection_rate: float = 0.001,
-    min_excess: float = 1.5,
+    min_excess: float = 0.5,
     max_grams: int = 2_000_000,
 ) -> LanguageModels:
     """Learn from the whole `text` of every row that has a `lang`; repeated rows count each time.
@@ -114,7 +114,8 @@ def fit_language_models(
 
     Args:
         false_rejection_rate: The share of texts like the training texts that may be rejected.
-        min_excess: A text within this many bits per character of the usual is never rejected.
+        min_excess: A text within this many bits per character of the usual is never rejected. This
+            guards small corpora, whose few calibration texts understate the spread.
         max_grams: Bounds the broadcast models, at up to 24 bytes per n-gram. If there are more
             n-grams, the rarest hand their weight to the next lower order.
     """
