@@ -29,7 +29,6 @@ from footfall.llm.arrays import (
     factorize,
     list_array,
     list_parts,
-    offsets_of,
     portions,
     ranges,
     run_offsets,
@@ -40,6 +39,7 @@ from footfall.llm.tasks import (
     MEGABYTE,
     Batches,
     Columns,
+    from_files,
     map_chunks,
     map_partitions,
     stored_result,
@@ -100,7 +100,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts. A row without an id is linked like any other, and is kept only if nothing in its group
     has an id. An empty table gives no rows.
     """
-    keyed = _with_digest(docs.select("doc_id", "text"))
+    keyed = _with_digest(from_files(docs.select("doc_id", "text")))
     return stored_result(docs.sparkSession, lambda: _groups(keyed, similarity))
 
 
@@ -109,6 +109,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that repeat both id and text, one stays.
     """
+    docs = from_files(docs)
     groups = near_duplicate_groups(docs, similarity)
     rows = groups.groupBy(*_ROW_KEY, "kept").count()
     exceptions = materialize(rows.where(~F.col("kept") | (F.col("count") > 1)))

@@ -47,6 +47,7 @@ from footfall.llm.tasks import (
     MEGABYTE,
     Batches,
     Columns,
+    from_files,
     map_chunks,
     map_partitions,
     shuffle_partitions,
@@ -54,7 +55,7 @@ from footfall.llm.tasks import (
     with_results,
 )
 from footfall.llm.texts import Words, byte_slices, text_bytes
-from footfall.storage.scratch import is_stored, materialize, temporary_scratch
+from footfall.storage.scratch import materialize, temporary_scratch
 
 _PHRASE_WORDS = 3
 _NO_MINIMISER = np.iinfo(np.uint64).max
@@ -109,15 +110,16 @@ def remove_repeated_passages(
     """
     if window < 1 or fan_out < 2:
         raise ValueError("A window needs at least one word, and the fan-out must be at least 2.")
-    # The texts are read three times, and a task that is run again must see them in the same order.
-    docs = docs if is_stored(docs) else materialize(docs)
+    docs = from_files(docs)
     keyed = docs.select(F.col("doc_id").cast("long"), _version().alias("version"), "text")
+
+    def find_spans() -> DataFrame:
+        spans = _repeated_spans(keyed.dropna(), window, bucket_bytes, fan_out)
+        of_document = F.collect_set(F.struct("start", "length")).alias("removed_spans")
+        return spans.groupBy(F.struct("doc_id", "version").alias("kept_text")).agg(of_document)
+
     # Storing the spans lets the super-k-mers leave the disks before the texts are joined.
-    find_spans = partial(_repeated_spans, keyed.dropna(), window, bucket_bytes, fan_out)
-    spans = stored_result(docs.sparkSession, find_spans)
-    by_document = spans.groupBy(F.struct("doc_id", "version").alias("kept_text")).agg(
-        F.collect_list(F.struct("start", "length")).alias("removed_spans")
-    )
+    by_document = stored_result(docs.sparkSession, find_spans)
     # The join borrows the names of two results, so that it can clash with no column that is kept.
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"))
     marked = docs.drop("removed_spans").withColumn("kept_text", key)
@@ -265,7 +267,13 @@ def _parcels(held: list[_SuperKmers], reach: int, lanes: int) -> Iterator[_Parce
     if is_repeat.any():
         yield _Parcel(salt, compress(_planes(places[is_repeat])), None)
 
+    # Of the rows that repeat both id and text, one speaks for all.
+    speakers = np.zeros(len(distinct), np.int64)
     travelling = np.flatnonzero(~is_repeat)
+    speakers[kinds[travelling]] = travelling
+    others = travelling[speakers[kinds[travelling]] != travelling]
+    others = others[(places[others] != places[speakers[kinds[others]]]).any(axis=1)]
+    travelling = np.append(speakers, others)
     travelling = travelling[np.argsort(places[travelling, _BUCKET] // reach, kind="stable")]
     data, bounds = text_bytes(distinct.take(kinds[travelling]), "\n")
     places = places[travelling]

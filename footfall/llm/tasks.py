@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import portions, run_offsets
 from footfall.storage import filesystem
-from footfall.storage.scratch import materialize, scratch_folder, temporary_scratch
+from footfall.storage.scratch import is_stored, materialize, scratch_folder, temporary_scratch
 
 MEGABYTE = 2**20
 
@@ -96,6 +96,11 @@ def whole_groups(chunks: Batches, key: str) -> Batches:
         yield pa.concat_batches(held)
 
 
+def from_files(rows: DataFrame) -> DataFrame:
+    """Store derived rows, so that every pass and every retried task sees them the same way."""
+    return rows if is_stored(rows) else materialize(rows)
+
+
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the rows that `build` returns, and free the disk that it took on the way.
 

@@ -12,7 +12,6 @@ fitted to examples that had no part in the vocabulary or index that voted on the
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass, replace
 
 import numpy as np
