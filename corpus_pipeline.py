@@ -11,6 +11,8 @@ columns along untouched, whatever their names.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from footfall.functions.columns import quoted
 from footfall.llm import jobs, language, near_duplicates, packing, substrings, toxicity
 from footfall.llm.tables import is_held_out, read_corpus_table, training_labels
 from footfall.llm.tasks import stored_result
+from footfall.session import get_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -95,6 +98,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(len(STAGES))
 
 
+def main() -> None:
+    """Turn the documents of a corpus folder into one Parquet row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    packing.assemble_sequences(run(get_session(), arguments.corpus)).write.parquet(arguments.output)
+
+
 def _folded(docs: DataFrame) -> DataFrame:
     """Tuck the other columns into a struct, where no result of an operator can replace them."""
     others = (quoted(name) for name in docs.columns if name != "text")
@@ -103,3 +115,7 @@ def _folded(docs: DataFrame) -> DataFrame:
 
 def _unfolded(rows: DataFrame, like: DataFrame) -> DataFrame:
     return rows.select("others.*", "text").select(*map(quoted, like.columns))
+
+
+if __name__ == "__main__":
+    main()
