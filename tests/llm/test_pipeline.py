@@ -70,6 +70,13 @@ def test_later_stages_keep_null_and_empty_texts(spark):
         assert_rows(stage(spark, frame(spark, SCHEMA, rows), data_dir("sf0.001")), rows)
 
 
+def test_the_command_line_writes_nearly_full_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir("sf0.001"), f"{tmp_path}/out"])
+    corpus_pipeline.main()
+    tokens = [len(ids) // 4 for ids in pq.read_table(tmp_path / "out")["ids"].to_pylist()]
+    assert max(tokens) == 1024 and sum(tokens) > 0.97 * 1024 * len(tokens)
+
+
 def test_the_whole_run_on_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         schema = pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet")
