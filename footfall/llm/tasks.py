@@ -44,13 +44,17 @@ def map_partitions(
     schema: str | StructType,
     chunk_bytes: int = MEGABYTE,
 ) -> DataFrame:
-    """Pass each partition to `work` in chunks of about `chunk_bytes`; no chunk is empty."""
+    """Pass each partition to `work` in chunks of about `chunk_bytes`; no chunk is empty.
+
+    Spark lets a string hold any bytes. Those that are not UTF-8 arrive as U+FFFD.
+    """
     supply_workers(rows.sparkSession)
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Batches:
-        chunks = (batch[part] for batch in batches for part in portions(_sizes(batch), chunk_bytes))
+        valid = map(_with_valid_text, batches)
+        chunks = (batch[part] for batch in valid for part in portions(_sizes(batch), chunk_bytes))
         for columns in work(chunks):
             typed = [_typed(*pair) for pair in zip(columns, arrow_schema.types, strict=True)]
             yield pa.RecordBatch.from_arrays(typed, schema=arrow_schema)
@@ -121,6 +125,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    for place, column in enumerate(batch.columns):
+        if column.type != pa.string():
+            continue
+        try:
+            column.validate(full=True)
+        except pa.ArrowInvalid:
+            raw = column.cast(pa.binary()).to_pylist()
+            mended = [None if text is None else text.decode(errors="replace") for text in raw]
+            batch = batch.set_column(place, batch.field(place), pa.array(mended, pa.string()))
+    return batch
+
+
 def _sizes(batch: pa.RecordBatch) -> np.ndarray:
     sizes = np.full(len(batch), _ROW_BYTES)
     for column in batch.columns:

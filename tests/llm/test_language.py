@@ -75,6 +75,12 @@ def test_odd_rows(spark, models):
             assert row.rejected
 
 
+def test_bytes_that_are_not_utf_8_count_as_a_gap(spark, models):
+    corrupted = frame(spark, "text binary", [(b"kalo\xffmine",), (b"kalo mine",)])
+    found = identify_languages(corrupted.selectExpr("string(text) AS text"), models).collect()
+    assert found[0].text == "kalo\ufffdmine" and found[0][1:] == found[1][1:]
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = frame(spark, LABELLED, [("b", prose(1, 50)), ("a", prose(1, 50))])
     found = identify_languages(twins, fit_language_models(twins))
