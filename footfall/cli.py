@@ -17,6 +17,7 @@ from footfall.sources.external import register_external_tables
 from footfall.storage.scratch import temporary_scratch
 from footfall.storage.table import Table
 from footfall.streaming.activities import ActivityOccurrences, HourlyActivities, SessionConversions
+from footfall.streaming.base import DEFAULT_SHARDS
 from footfall.streaming.identity import DeviceSummaries, ResolvedPageViews
 from footfall.streaming.ingest import FileIngest
 
@@ -106,7 +107,8 @@ def _load_json(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Bring a streaming job's table up to date, once or continuously."""
-    job = STREAMING_JOBS[arguments.job](get_session(), arguments.inbox, arguments.folder)
+    job_type = STREAMING_JOBS[arguments.job]
+    job = job_type(get_session(), arguments.inbox, arguments.folder, arguments.shards)
     if arguments.every:
         job.start(arguments.every).awaitTermination()
     else:
@@ -161,5 +163,6 @@ def _parser() -> argparse.ArgumentParser:
     add("load-json", _load_json, "--landing", "--warehouse")
     stream = add("stream", _stream, "--inbox", "--folder")
     stream.add_argument("job", choices=list(STREAMING_JOBS))
+    stream.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="folders of keyed state")
     stream.add_argument("--every", help="keep running at this interval, like '1 minute'")
     return parser

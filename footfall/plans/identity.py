@@ -57,12 +57,12 @@ def update_summary_exactly(table: Table, staged: Mapping[str, DataFrame]) -> Non
     summarises afresh the devices with a row received since. A version that lacks this note, such as
     one from `update_summary_past_mark`, is rebuilt in full.
     """
-    received = F.col("received_at")
-    sources = {name: staged[name] for name in IDENTITY_SOURCES}
-    (latest,) = union_all(sources.values()).agg(F.max(received)).first()
-    events, note = revealing_events(sources), latest.isoformat() if latest else ""
-    if mark := table.note():
-        arrivals = {name: rows.where(received >= instant(mark)) for name, rows in sources.items()}
+    mark, received = table.note(), F.col("received_at")
+    is_new = received >= instant(mark) if mark else F.lit(True)
+    arrivals = {name: staged[name].where(is_new) for name in IDENTITY_SOURCES}
+    (latest,) = union_all(arrivals.values()).agg(F.max(received)).first()
+    events, note = revealing_events(staged), latest.isoformat() if latest else mark
+    if mark:
         devices = revealing_events(arrivals).select(DEVICE).distinct()
         table.add(device_summary(_of_devices(events, devices)), note)
     else:

@@ -68,22 +68,15 @@ def ledger_sign_off(spark: SparkSession, data_dir: str, tolerated: int = 100) ->
         "customers": Agreement(F.count_distinct("email")),
         "amount": Agreement(F.sum("total_amount"), relative_tolerance=Decimal("0.01")),
     }
-    outcomes = {
-        "one_entry_per_payment": (
-            comparisons.compare_row_counts(ledger, payments),
-            F.sum("diff_count"),
-        ),
-        "fewer_entries_than_deliveries": (
-            comparisons.compare_row_counts(ledger, deliveries),
-            F.sum("row_count_delta"),
-        ),
-        "same_content": (differences, comparisons.difference_score()),
-        "same_totals": (comparisons.disagreements(ledger, payments, totals), F.count("*")),
+    per_payment = comparisons.compare_row_counts(ledger, payments)
+    per_delivery = comparisons.compare_row_counts(ledger, deliveries)
+    tests = {
+        "one_entry_per_payment": (per_payment, F.sum("diff_count"), tolerated),
+        "fewer_entries_than_deliveries": (per_delivery, F.sum("row_count_delta"), tolerated),
+        "same_content": (differences, comparisons.difference_score(), tolerated),
+        "same_totals": (comparisons.disagreements(ledger, payments, totals), F.count("*"), 0),
     }
-    return suite.report(
-        suite.Check(LEDGER, "*", name, failing, score, 0 if name == "same_totals" else tolerated)
-        for name, (failing, score) in outcomes.items()
-    )
+    return suite.report(suite.Check(LEDGER, "*", name, *test) for name, test in tests.items())
 
 
 def _dated(payments: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ class Table:
         return bool(self._live_writes())
 
     def note(self) -> str:
-        """The note that was published with the latest write, if any."""
+        """The note, such as how far its input reached, that the latest write was given."""
         return "".join(map(self._note_of, self._live_writes()[-1:]))
 
     def read(self, narrow: Narrowing | None = None, folders: Folders = None) -> DataFrame:

@@ -12,6 +12,8 @@ from footfall.storage import filesystem
 from footfall.storage.scratch import materialize_if_large, temporary_scratch
 from footfall.storage.table import Narrowing, Table
 
+DEFAULT_SHARDS = 32
+
 
 class StreamingJob(ABC):
     """Keeps a `table` current from the files that arrive in `inbox`.
@@ -24,7 +26,9 @@ class StreamingJob(ABC):
     its keys. A job must keep the same number for as long as it keeps its folder.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, shards: int = 32) -> None:
+    def __init__(
+        self, spark: SparkSession, inbox: str, folder: str, shards: int = DEFAULT_SHARDS
+    ) -> None:
         self.spark = spark
         self.inbox = inbox
         self.folder = folder
