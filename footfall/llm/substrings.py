@@ -265,7 +265,7 @@ def _parcels(held: list[_SuperKmers], reach: int, lanes: int) -> Iterator[_Parce
     is_repeat = _has_earlier(places[:, _DOC], kinds)
     compress, salt = zstandard.ZstdCompressor(level=1).compress, int(places.sum())
     if is_repeat.any():
-        yield _Parcel(salt, compress(_planes(places[is_repeat])), None)
+        yield _Parcel(salt, compress(_planes(_merged(places[is_repeat]))), None)
 
     # Of the rows that repeat both id and text, one speaks for all.
     speakers = np.zeros(len(distinct), np.int64)
@@ -283,6 +283,16 @@ def _parcels(held: list[_SuperKmers], reach: int, lanes: int) -> Iterator[_Parce
         yield _Parcel(int(addresses[start]), *map(compress, content))
 
 
+def _merged(places: np.ndarray) -> np.ndarray:
+    """The places of super-k-mers, with those that overlap in a document joined into one span."""
+    places = places[np.lexsort(places[:, [_START, _VERSION, _DOC]].T)]
+    documents, ends = places[:, [_DOC, _VERSION]], places[:, _START] + places[:, _LENGTH]
+    is_break = (documents[1:] != documents[:-1]).any(axis=1) | (places[1:, _START] > ends[:-1])
+    spans = places[np.append(True, is_break)]
+    spans[:, _LENGTH] = ends[np.append(is_break, True)] - spans[:, _START]
+    return spans
+
+
 def _planes(places: np.ndarray) -> bytes:
     """The places with bytes of equal significance side by side, which compresses well."""
     return places.view(np.uint8).T.tobytes()
