@@ -85,8 +85,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     seated = seated.where((rank >= 0) & (rank < F.col("seats"))).withColumn(
         "sequence_id", F.col("first_sequence") + F.call_function("div", rank, F.col("per_sequence"))
     )
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    offset = F.sum("piece.length").over(in_sequence) - F.col("piece.length")
+    offset = F.col("first_offset") + rank % F.col("per_sequence") * F.col("size")
+    if grain > 1:
+        # The plan's rounded lengths would leave gaps, which only another shuffle can close.
+        in_sequence = Window.partitionBy("sequence_id").orderBy(offset)
+        offset = F.sum("piece.length").over(in_sequence) - F.col("piece.length")
     return seated.select("piece.*", "sequence_id", offset.alias("offset"))
 
 
@@ -117,10 +120,12 @@ def _seats(spark: SparkSession, plan: Plan) -> DataFrame:
     """For each pattern and size in it, the run of ranks that fills its sequences."""
     rows, taken, sequences = [], Counter(), 0
     for pattern, repeats in sorted(plan.items(), reverse=True):
-        for size, per_sequence in Counter(pattern).items():
-            rows.append((size, taken[size], repeats * per_sequence, per_sequence, sequences))
-            taken[size] += repeats * per_sequence
+        offset = 0
+        for size, each in Counter(pattern).items():
+            rows.append((size, taken[size], repeats * each, each, sequences, offset))
+            taken[size] += repeats * each
+            offset += size * each
         sequences += repeats
-    names = ["size", "first_rank", "seats", "per_sequence", "first_sequence"]
+    names = ["size", "first_rank", "seats", "per_sequence", "first_sequence", "first_offset"]
     columns = np.array(rows, np.int64).reshape(-1, len(names)).T
     return spark.createDataFrame(pa.table(list(columns), names))
