@@ -200,9 +200,9 @@ def _narrowed_newest(parts: list[DataFrame], key: Sequence[str], narrow: Narrowi
     wanted = materialize_if_large(narrow(rows))
     changes = rows.where(F.col("_part") > 0).select(*key, "_part")
     rivals = selective_join(changes, wanted.select(*key).distinct(), key)
-    latest = rivals.groupBy(*key).agg(F.max("_part").alias("_latest"))
+    latest = rivals.groupBy(*key).agg(F.max("_part").alias("_latest_part"))
     compared = join_null_safe(wanted, latest, key, "left")
-    return compared.where(F.col("_part") == or_zero("_latest")).drop("_part", "_latest")
+    return compared.where(F.col("_part") == or_zero("_latest_part")).drop("_part", "_latest_part")
 
 
 def _tagged(parts: list[DataFrame]) -> DataFrame:
