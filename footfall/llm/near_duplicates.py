@@ -192,7 +192,7 @@ def _components(
     so_far = sketches.select("node").join(near_hubs, "node", "left")
     so_far = materialize(so_far.withColumn("component", F.coalesce("component", "node")))
 
-    undecided = materialize(spokes.select("bucket", "node", "load").join(so_far, "node"))
+    undecided = materialize(_with_like_buckets_merged(spokes).join(so_far, "node"))
     merged = connected_components(_links(_bucket_panels(undecided), sketches, texts, similarity))
     final = so_far.join(merged.toDF("component", "merged"), "component", "left")
     return final.select("node", F.coalesce("merged", "component").alias("component"))
@@ -212,6 +212,21 @@ def _hub_panels(spokes: DataFrame) -> DataFrame:
     )
 
 
+def _with_like_buckets_merged(spokes: DataFrame) -> DataFrame:
+    """Make one bucket of all that share a hub, if they overlap so much that it has fewer pairs.
+
+    A group of near copies fills a bucket in nearly every band, and would be compared in each.
+    """
+    spokes = spokes.withColumn("hub", F.col("hub.node"))
+    buckets, nodes = (F.approx_count_distinct(name, 0.2) for name in ("bucket", "node"))
+    overlap = (nodes**2 * buckets < F.count("*") ** 2).alias("overlap")
+    hubs = materialize(spokes.groupBy("hub").agg(overlap))
+    # As a bucket of the first band, a merged one leaves no pair to any other.
+    merged = F.when(F.col("overlap"), F.shiftleft(F.xxhash64("hub"), _BAND_BITS))
+    bucket = F.coalesce(merged, "bucket").alias("bucket")
+    return spokes.join(hubs, "hub").select(bucket, "node", "load").distinct()
+
+
 def _bucket_panels(members: DataFrame) -> DataFrame:
     """Panels that compare the members of each bucket that are in different components.
 
