@@ -137,9 +137,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(candidates.select("node", *_ROW_KEY, "n_shingles", "sketch"))
     wanted = materialize(sketches.select("node", *_ROW_KEY))
     texts = selective_join(docs, wanted, _ROW_KEY).select("node", "text").dropDuplicates(["node"])
-    linked = _components(members, sketches.drop(*_ROW_KEY), materialize(texts), similarity)
+    sweeps = _sweep_twice(members, sketches.drop(*_ROW_KEY), materialize(texts), similarity)
 
-    grouped = materialize(linked.join(wanted, "node"))
+    grouped = materialize(_with_components(wanted, sweeps))
     leaders = materialize(grouped.groupBy("component").agg(F.min("doc_id").alias("leader")))
     by_digest = nodes.join(grouped.join(leaders, "component").drop("doc_id"), "digest", "left")
     by_digest = by_digest.select("digest", F.coalesce("leader", "doc_id").alias("leader"))
@@ -180,22 +180,27 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return members.select("bucket", "node", "load", company.alias("company"))
 
 
-def _components(
+def _sweep_twice(
     members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The `component` of each `node` that shares a bucket."""
+) -> list[DataFrame]:
+    """What each sweep has joined: first nodes into components, then those into larger ones."""
     best = F.max(F.struct("company", "node")).alias("hub")
     with_hubs = members.join(materialize(members.groupBy("bucket").agg(best)), "bucket")
     spokes = materialize(with_hubs.where(F.col("node") != F.col("hub.node")))
 
-    near_hubs = connected_components(_links(_hub_panels(spokes), sketches, texts, similarity))
-    so_far = sketches.select("node").join(near_hubs, "node", "left")
-    so_far = materialize(so_far.withColumn("component", F.coalesce("component", "node")))
+    first = connected_components(_links(_hub_panels(spokes), sketches, texts, similarity))
+    undecided = materialize(_with_components(_with_like_buckets_merged(spokes), [first]))
+    second = connected_components(_links(_bucket_panels(undecided), sketches, texts, similarity))
+    return [first, second]
+
 
-    undecided = materialize(_with_like_buckets_merged(spokes).join(so_far, "node"))
-    merged = connected_components(_links(_bucket_panels(undecided), sketches, texts, similarity))
-    final = so_far.join(merged.toDF("component", "merged"), "component", "left")
-    return final.select("node", F.coalesce("merged", "component").alias("component"))
+def _with_components(rows: DataFrame, sweeps: list[DataFrame]) -> DataFrame:
+    """Add the `component` that each `node` is in after the sweeps."""
+    rows = rows.withColumn("component", F.col("node"))
+    for joined in sweeps:
+        rows = rows.join(joined.toDF("component", "larger"), "component", "left")
+        rows = rows.withColumn("component", F.coalesce("larger", "component")).drop("larger")
+    return rows
 
 
 def _hub_panels(spokes: DataFrame) -> DataFrame:
