@@ -26,6 +26,8 @@ from footfall.llm.texts import byte_slices, hash_slices, is_space, text_bytes
 
 _CACHE_ENTRIES = 2**20
 _IDS_PER_ENTRY = 6
+# Normalising can lengthen a text, at worst threefold.
+_MOST_IDS_PER_BYTE = 4
 _SAMPLE_BYTES = 32 * MEGABYTE
 # White space beyond ASCII, as the numbers that its UTF-8 bytes spell.
 _WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in range(0x80, 0x3001) if chr(c).isspace()]
@@ -97,16 +99,19 @@ class EncodingCache:
 
     def entries(self, tokens: PreTokens, which: np.ndarray) -> np.ndarray:
         """The entries of some pre-tokens, which are encoded if new. Valid until the next call."""
-        most_ids = 4 * len(tokens.data)
-        if self._size + len(which) >= len(self.offsets) or self._end + most_ids > len(self.ids):
-            self._clear(len(which), most_ids)
         hashes = tokens.hashes[which]
         entries = self._table.get(hashes)
         misses = np.flatnonzero(entries < 0)
+        if not len(misses):
+            return entries
         keys, first, kinds = np.unique(hashes[misses], return_index=True, return_inverse=True)
-        if len(keys):
-            entries[misses] = self._size + kinds
-            self._add(keys, *self._encode(tokens.strings(which[misses[first]])))
+        words = tokens.strings(which[misses[first]])
+        most_ids = _MOST_IDS_PER_BYTE * words.nbytes
+        if self._size + len(keys) >= len(self.offsets) or self._end + most_ids > len(self.ids):
+            self._clear(len(which), most_ids)
+            return self.entries(tokens, which)
+        entries[misses] = self._size + kinds
+        self._add(keys, *self._encode(words))
         return entries
 
     def lengths(self, entries: np.ndarray) -> np.ndarray:
