@@ -2,7 +2,8 @@
 
 The tree holds only blocks with visible text; inline markup is dissolved. Elements that declare
 themselves as page furniture, by tag, role, class or id, are left out, because adverts, comments
-and menus often change from page to page and so cannot be recognised by being constant.
+and menus often change from page to page and so cannot be recognised by being constant. Outside an
+article, so are lists of links, and threads of signed posts that follow a story.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset("html head body".split())
+_AROUND_BLOCKS = frozenset("a audio button canvas label object select svg video".split())
 _ENDS_OPEN_SIBLING = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -48,6 +50,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _MAX_DEPTH = 100
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+_MAX_SIGNATURE = 80
+_MARKS = {"article": ARTICLE, "main": ARTICLE, "h1": HEADLINE}
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -62,6 +66,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*))
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WHITE_SPACE = re.compile(r"[ \t-\r]+")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -159,6 +165,7 @@ class _OpenElement:
     is_furniture: bool = False
     links: int = 0
     link_characters: int = 0
+    last_marked: Node | None = None
 
     @property
     def is_menu(self) -> bool:
@@ -172,18 +179,22 @@ class _TreeBuilder:
     def __init__(self) -> None:
         self._open = [_OpenElement("", Node("body"))]
         self._pieces: list[str] = []
-        self._in_link = False
+        self._in_link = self._in_code = False
         self._link_characters = 0
-        # While inline furniture is skipped: its tag, and how many such tags are open.
-        self._muted_tag, self._muted_depth = "", 0
+        # While inline furniture is skipped: its tag, how many such tags are open, and its block.
+        self._muted_tag, self._muted_depth, self._muted_in = "", 0, self._open[0]
 
     def add_text(self, text: str) -> None:
-        if not self._muted_depth:
-            self._pieces.append(html.unescape(text))
-            self._link_characters += self._in_link * len(self._pieces[-1].strip())
+        if self._muted_depth:
+            return
+        if "&" in text:
+            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        self._pieces.append(text)
+        self._link_characters += self._in_link * len(text.strip())
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in _VOID or tag in _IMPLIED or (tag not in _BLOCKS and attributes.endswith(" /")):
+        is_empty = tag not in _BLOCKS and attributes.endswith("/" if tag == "svg" else " /")
+        if is_empty or tag in _VOID or tag in _IMPLIED:
             if tag in ("br", "hr"):
                 self._end_text()
             return
@@ -195,8 +206,11 @@ class _TreeBuilder:
         ended = _ENDS_OPEN_SIBLING.get(tag, ())
         while (top := self._open[-1].tag) == "p" or top in HEADINGS or top in ended:
             self._pop()
-        if tag == "header" and self._is_in_article():
+        if tag == "header" and self._is_in("article", "main"):
             is_furniture = False
+        if tag in _MARKS:
+            # Furniture that was never closed must not swallow the article.
+            self._muted_depth = 0
         if len(self._open) < _MAX_DEPTH:
             self._open.append(_OpenElement(tag, Node(label), is_furniture))
 
@@ -204,6 +218,7 @@ class _TreeBuilder:
         if tag not in _BLOCKS and tag != "template":
             self._muted_depth -= self._muted_depth > 0 and tag == self._muted_tag
             self._in_link &= tag != "a"
+            self._in_code &= tag != "code"
             return
         self._end_block()
         for depth in range(len(self._open) - 1, 0, -1):
@@ -219,19 +234,28 @@ class _TreeBuilder:
         return _summed(self._open[0].node)
 
     def _open_inline(self, tag: str, is_furniture: bool) -> None:
+        if tag == self._muted_tag == "a":
+            # Links do not nest, so this one ends the one before.
+            self._muted_depth = 0
+        # In program code, a class such as "comment" only chooses a colour.
+        is_code = self._in_code or self._open[-1].tag == "pre"
         if self._muted_depth:
             self._muted_depth += tag == self._muted_tag
-        elif is_furniture:
-            self._muted_tag, self._muted_depth = tag, 1
+        elif is_furniture and (tag in _FURNITURE_TAGS or not is_code):
+            self._muted_tag, self._muted_depth, self._muted_in = tag, 1, self._open[-1]
         elif tag == "a":
             self._in_link = True
             self._open[-1].links += 1
+        elif tag == "code":
+            self._in_code = True
 
-    def _is_in_article(self) -> bool:
-        return any(element.tag == "article" for element in self._open)
+    def _is_in(self, *tags: str) -> bool:
+        return any(element.tag in tags for element in self._open)
 
     def _end_block(self) -> None:
-        self._muted_depth = 0
+        if self._muted_tag not in _AROUND_BLOCKS and "-" not in self._muted_tag:
+            self._muted_depth = 0
+        self._in_code = False
         self._end_text()
 
     def _end_text(self) -> None:
@@ -249,15 +273,21 @@ class _TreeBuilder:
 
     def _pop(self) -> None:
         element, parent = self._open.pop(), self._open[-1]
+        if element is self._muted_in:
+            self._muted_depth = 0
         if not element.node.children:
             return
         node = _summed(element.node)
-        node.marks |= {"article": ARTICLE, "main": ARTICLE, "h1": HEADLINE}.get(element.tag, 0)
+        node.marks |= _MARKS.get(element.tag, 0)
         # A class such as "with-sidebar", or a form, may wrap the whole page with its article.
         if element.is_furniture and not _looks_like_page(node):
             return
-        if element.is_menu and not node.marks and not self._is_in_article():
+        story = parent.last_marked
+        is_aside = element.is_menu or (story and _is_thread(node) and _looks_like_page(story))
+        if is_aside and not node.marks and not self._is_in("article"):
             return
+        if node.marks:
+            parent.last_marked = node
         parent.node.children.append(node)
         parent.links += element.links
         parent.link_characters += element.link_characters
@@ -282,17 +312,38 @@ def _looks_like_page(node: Node) -> bool:
     return "main" in tags or ("h1" in tags and ("article" in tags or tags.count("p") > 1))
 
 
+def _is_thread(node: Node) -> bool:
+    """Whether a node holds, besides headings, only like posts that each open with a signature."""
+
+    def is_signed(post: Node) -> bool:
+        if post.tag not in ("div", "li") or len(post.children) < 2:
+            return False
+        first = post.children[0]
+        return first.size <= _MAX_SIGNATURE and first.tag in (TEXT, "div")
+
+    posts = [child for child in node.children if child.tag not in HEADINGS]
+    return len({post.label for post in posts}) == 1 < len(posts) and all(map(is_signed, posts))
+
+
 @lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's label, and whether it is furniture or invisible."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = _words_of(" ".join([tag, values.get("class", ""), values.get("role", "")]))
+    id_words = _words_of(values.get("id", ""))
+    # The id of a heading or an anchor mostly spells the heading's text, such as "related-work".
+    if id_words <= _FURNITURE_WORDS or (tag in _BLOCKS and tag not in HEADINGS):
+        words |= id_words
     is_furniture = (
         tag in _FURNITURE_TAGS
-        or not _FURNITURE_WORDS.isdisjoint(map(str.lower, _WORD.findall(names)))
+        or not _FURNITURE_WORDS.isdisjoint(words)
         or "hidden" in values
         or values.get("aria-hidden") == "true"
         or _INVISIBLE_STYLE.search(values.get("style", "")) is not None
     )
     first_class = "".join(values.get("class", "").split()[:1])
     return " ".join([tag, *_WORD.findall(first_class)]), is_furniture
+
+
+def _words_of(names: str) -> set[str]:
+    return set(map(str.lower, _WORD.findall(names)))

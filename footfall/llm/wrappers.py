@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import quoted
 from footfall.llm import dom
 from footfall.llm.dom import Node
 from footfall.llm.tasks import Columns, map_chunks, stored_result, with_results
@@ -91,11 +92,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
         return [list(map(_main_text, chunk["html"].to_pylist(), chunk["wrapper"].to_pylist()))]
 
     names = [name for name in pages.columns if name.lower() != "text"]
-    others = F.struct(*(F.col(f"`{name}`") for name in names if name != "html"))
+    others = F.struct(*(quoted(name) for name in names if name != "html"))
     keyed = pages.select(others.alias("page"), "html", _host().alias("host"))
     matched = lookup_join(keyed, wrappers, ["host"], "left")
     extracted = with_results(matched, extract, "text string").select("page.*", "html", "text")
-    return extracted.select(*(f"`{name}`" for name in names), "text")
+    return extracted.select(*map(quoted, names), "text")
 
 
 def _host() -> Column:

@@ -47,6 +47,48 @@ def test_blocks_of_visible_text(page, expected):
     assert blocks(page) == expected
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ('<h2 id="social-media">a</h2><h2><span id="Related_work">b</span></h2>', ["a", "b"]),
+        ('<pre>a <i class="comment"># b</i></pre><code><i class="comment">c', ["a # b", "c"]),
+        ('<p>a <svg viewBox="0 0 1 1"/>b', ["a b"]),
+        ("<main><header><h1>a</h1></header><p>b</main>", ["a", "b"]),
+        ('<div><button>never closed</div>a<a class="share">x<a href="/">b</a>', ["ab"]),
+        ("<label>never closed<article><p>a</article>", ["a"]),
+        (f"a &#{'0' * 5000}98; &#{'9' * 5000}; c", ["a b \ufffd c"]),
+    ],
+    ids=range(7),
+)
+def test_content_that_resembles_furniture_or_follows_broken_markup_stays(page, expected):
+    assert blocks(page) == expected
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<button><div>Accept</div></button>",
+        "<video><p>Your browser cannot play this.</p></video>",
+        '<a class="promo" href="/"><div><h3>Buy</h3><p>now</div></a>',
+        "<cookie-banner><p>We use cookies.</p></cookie-banner>",
+        '<h3 id="comments">Comments</h3>',
+        '<code></code><span class="share">Share</span>',
+    ],
+)
+def test_furniture_goes_with_all_the_blocks_in_it(furniture):
+    assert blocks(f"<article><p>a</p>{furniture}<p>b</p></article>") == ["a", "b"]
+
+
+def test_signed_posts_after_a_story_are_comments_but_its_own_parts_are_not():
+    story = "<div><h1>a</h1><p>b<p>c</div>"
+    posts = "<div><div>Kim</div><p>d</div><div><div>Sam</div><p>e<p>f</div>"
+    chapters = "<div><h2>d</h2><p>e</div><div><h2>f</h2><p>g</div>"
+    assert blocks(f"{story}<div><h3>2 answers</h3>{posts}</div>") == list("abc")
+    assert blocks(f"{story}<div>{chapters}</div>") == list("abcdefg")
+    interview = ["a", "Kim", "d", "Sam", "e", "f"]
+    assert blocks(f"<div><h1>a</h1></div><div>{posts}</div>") == interview
+
+
 def test_any_jumble_of_markup_can_be_parsed_and_aligned():
     parts = [*"<>/=\"' a&;!-", "<p>", "</p>", "<div>", "</div>", "<li>", "<a>", "<svg>", "<!--"]
     draw = random.Random(0)
@@ -83,6 +125,19 @@ def test_constant_nodes_and_side_slots_are_learned_from_the_host(spark, either_r
     assert_extracted(spark, cases)
 
 
+def test_unmarked_comments_that_outweigh_the_story_stay_out(spark):
+    cases = []
+    for number in range(24):
+        story = [f"Story {number}", prose(number, 15), prose(100 + number, 15)]
+        posts = "".join(
+            f"<div><div>reader {number}.{n}</div><p>{prose(1000 * n + number, 60)}</div>"
+            for n in range(number % 6)
+        )
+        html = f"<div><h1>{story[0]}</h1><p>{story[1]}<p>{story[2]}</div><div>{posts}</div>"
+        cases.append((f"//talk.example/{number}", html, "\n".join(story)))
+    assert_extracted(spark, cases)
+
+
 def test_odd_pages_and_hosts_with_little_evidence(spark):
     paragraphs = [prose(n, 40) for n in range(5000)]
     long = ["<article><p>" + "<p>".join(part) for part in (paragraphs, paragraphs[::-1])]
@@ -96,7 +151,7 @@ def test_odd_pages_and_hosts_with_little_evidence(spark):
         ("//long.example", long[0], "\n".join(paragraphs)),
         ("//long.example", long[1], "\n".join(paragraphs[::-1])),
     ]
-    assert_extracted(spark, cases, extra=["host", "wrapper", "page", "text", "a.b"])
+    assert_extracted(spark, cases, extra=["host", "wrapper", "page", "text", "a.b", "c`d"])
 
 
 def test_an_empty_table(spark):
