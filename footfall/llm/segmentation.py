@@ -4,15 +4,15 @@ A segmentation's score is the sum of its pieces' scores in the model. For a unig
 results are those of the library's own n-best search. A BPE model's scores are negated merge ranks;
 the library cannot list alternatives for it, and the best sum need not be what greedy merging gives.
 
-No piece spans the end of a word, so a text's lattice is a chain of word lattices, and each distinct
-word takes one Viterbi pass per worker. The n best paths of a text can leave the best one only in
-the n - 1 words whose second-best spelling loses least, so the A* search runs over just those. The
+A word here ends between any two characters that no piece holds side by side, which also divides
+scripts without spaces. A text's lattice is then a chain of word lattices, and each distinct word
+takes one Viterbi pass per worker. The n best paths of a text can leave the best one only in the
+n - 1 words whose second-best spelling loses least, so the A* search runs over just those. The
 runners-up are returned as edits to the best ids, which keeps the output near the size of one.
 """
 
 from __future__ import annotations
 
-import re
 from itertools import islice, pairwise
 
 import numpy as np
@@ -34,7 +34,7 @@ from footfall.llm.arrays import (
 )
 from footfall.llm.lattice import Edge, Lattice, PieceTrie
 from footfall.llm.tasks import Columns, with_results
-from footfall.llm.texts import SPACE, byte_slices, text_bytes
+from footfall.llm.texts import byte_slices, starts_character, text_bytes
 from footfall.llm.tokens import EncodingCache, PreTokens, SharedFile
 
 # How SentencePiece writes a space, and how far below the worst piece it scores unknown characters.
@@ -105,8 +105,7 @@ class PieceModel:
                 spellings.append(name.replace(_SPACE_MARK, " ").encode())
                 if not model.is_unused(id_):
                     pieces[spellings[-1].decode()] = id_
-        if any(re.search("[^ ] ", piece) for piece in pieces):
-            raise ValueError("The model has pieces that span the end of a word.")
+        self._is_word_end = _unspanned_byte_pairs(list(pieces))
         scores = np.array([model.get_score(id_) for id_ in range(len(model))])
         scores[model.unk_id()] = scores[list(pieces.values())].min() - _UNKNOWN_PENALTY
         self._trie = PieceTrie(pieces, scores, model.unk_id())
@@ -164,12 +163,12 @@ class PieceModel:
             return [text.decode(errors="replace") for text in spelled.to_pylist()]
 
     def _words(self, texts: pa.Array) -> PreTokens:
-        """The normalised texts, cut before each run of spaces."""
+        """The normalised texts, cut wherever no piece can span the gap."""
         normalised = (self._model.normalize(text or "") for text in texts.to_pylist())
         spaced = [text.replace(_SPACE_MARK, " ") for text in normalised]
         data, bounds = text_bytes(pa.array(spaced, pa.large_string()))
-        is_space = data == SPACE
-        return PreTokens.cut(data, bounds, np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1)
+        cuts = np.flatnonzero(self._is_word_end[data[:-1], data[1:]]) + 1
+        return PreTokens.cut(data, bounds, cuts)
 
     def _best_spellings(self, words: pa.Array) -> tuple[np.ndarray, ...]:
         """Each word's number of ids, all the ids, and each word's score and margin."""
@@ -196,6 +195,14 @@ class PieceModel:
         return [self._byte_ids[byte] for byte in chr(lattice.codes[start]).encode()]
 
 
+def _unspanned_byte_pairs(pieces: list[str]) -> np.ndarray:
+    """By first and second byte, whether a character ends between them and no piece holds both."""
+    is_unspanned = np.tile(starts_character(np.arange(256)), (256, 1))
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        is_unspanned[pair] = False
+    return is_unspanned
+
+
 def _smallest(values: np.ndarray, offsets: np.ndarray, most: int) -> np.ndarray:
     """The places, in order, of each sequence's `most` smallest finite values, earliest first."""
     left, sizes, chosen = values.copy(), np.diff(offsets), [np.zeros(0, np.int64)]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from footfall.llm.lattice import Lattice
 from footfall.llm.segmentation import PieceModel, apply_edits, decode, segment
 from footfall.llm.tables import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose, with_clashes
@@ -33,6 +34,11 @@ def piece_scores(library) -> dict[str, float]:
     return {library.id_to_piece(id_): library.get_score(id_) for id_ in ids}
 
 
+def unspaced_text(length: int) -> str:
+    """A made-up jumble of Japanese, digits and Latin letters."""
+    return "".join(random.Random(0).choices("日本語のテキスト、。thereanI+/09", k=length))
+
+
 def best_totals(text: str, scores: dict[str, float], unknown: float, n: int) -> list[float]:
     """The n best scores of the whole text, by keeping the n best of every prefix."""
     best = [[0.0]]
@@ -47,7 +53,7 @@ def best_totals(text: str, scores: dict[str, float], unknown: float, n: int) ->
 @pytest.mark.parametrize("n_best", [1, 2, 9])
 def test_the_paths_are_the_best_of_the_whole_lattice(path, library, piece_scores, n_best):
     draw, parts = random.Random(0), ["the", " ", " ", "in", "g", "é", "\n", "𝔘", "aa", "tion"]
-    texts = [*ODD_TEXTS, prose(1, 60), "the the the the"]
+    texts = [*ODD_TEXTS, prose(1, 60), "the the the the", unspaced_text(2000)]
     texts += ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(300)]
     unknown = min(piece_scores.values()) - 10
     ids, scores, alternatives = PieceModel(Path(path).read_bytes()).segment(pa.array(texts), n_best)
@@ -68,6 +74,20 @@ def test_the_paths_are_the_best_of_the_whole_lattice(path, library, piece_scores
             assert library.decode([list(spelling)]) == [text or ""]
 
 
+def test_a_long_text_without_spaces_needs_only_small_lattices(path, monkeypatch):
+    longest = []
+
+    def measured(words, trie):
+        longest.append(max(map(len, words.to_pylist())))
+        return Lattice(words, trie)
+
+    monkeypatch.setattr("footfall.llm.segmentation.Lattice", measured)
+    model, texts = PieceModel(Path(path).read_bytes()), pa.array([unspaced_text(500_000)])
+    ids, _, alternatives = model.segment(texts, 4)
+    assert model.decode(ids) == texts and len(alternatives[0]) == 3
+    assert max(longest) < 100
+
+
 def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark, path, library, piece_scores):
     rows = odd_documents()
     segmented = segment(with_clashes(documents(spark, rows), ["ids", "score", "decoded"]), path, 3)
