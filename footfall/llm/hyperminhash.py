@@ -41,11 +41,7 @@ _BORROWED = 1 << 15
 def sketch(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The exact number of distinct shingles of each text, and a row of registers for each."""
     words = _folded_words(texts)
-    windows = words.windows(width)
-    short = np.flatnonzero((words.counts > 0) & (words.counts < width))
-    short_bounds = words.starts[words.offsets[short]], words.ends[words.offsets[short + 1] - 1]
-    hashes = np.append(words.window_hashes(width)[windows], hash_slices(words.data, *short_bounds))
-    owners = np.append(words.owners[windows], short)
+    hashes, owners = _hashed_shingles(words, width)
 
     repeats, kinds = words.repeated_windows(width, per_text=True)
     spare = np.delete(repeats, np.unique(kinds, return_index=True)[1])
@@ -59,6 +55,11 @@ def sketch(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return sizes, _densified(_compressed(least).reshape(-1, REGISTERS))
 
 
+def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every shingle, repeats included, and the number of the text that holds it."""
+    return _hashed_shingles(_folded_words(texts), width)
+
+
 def estimate_jaccard(
     left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +112,14 @@ def _folded_words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts)).single_spaced()
 
 
+def _hashed_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    windows = words.windows(width)
+    short = np.flatnonzero((words.counts > 0) & (words.counts < width))
+    short_bounds = words.starts[words.offsets[short]], words.ends[words.offsets[short + 1] - 1]
+    hashes = np.append(words.window_hashes(width)[windows], hash_slices(words.data, *short_bounds))
+    return hashes, np.append(words.owners[windows], short)
+
+
 def _compressed(least: np.ndarray) -> np.ndarray:
     """Registers from each bucket's least hash as a fraction of 1; infinite if it has none."""
     filled = np.flatnonzero(least <= 1)

@@ -6,7 +6,9 @@ pair of a bucket is a candidate, but the pairs are never listed. They are settle
 1. Each node is compared with the hub of each of its buckets, the member that has the most company
    over all bands. This is linear work, and it joins a group of near copies of any size.
 2. What is still apart within a bucket is compared too, so no candidate link is lost. Only these
-   comparisons can grow with the square of a bucket, and they are spread over tasks.
+   comparisons can grow with the square of a bucket, and they are spread over tasks. Texts around
+   one long passage crowd a bucket without being linked, so there the shingles that each text has
+   to itself are counted first, which rules out pairs without looking at them.
 
 Both sweeps work on panels, groups of nodes that fit one task. A panel first estimates similarities
 from the sketches. Only nodes with a plausible partner then fetch their texts, and their full
@@ -53,6 +55,10 @@ from footfall.storage.scratch import materialize
 _ROW_KEY = ["doc_id", "digest"]
 _BAND_BITS = 8
 _MAX_BLOCK_NODES = 256
+# From this many blocks on, counting a bucket's shingles costs less than comparing its pairs.
+_CROWDED_BLOCKS = 5
+# Nodes of one party need not be compared. Each component is one, and so are all aloof nodes.
+_ALOOF = -1
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 _SAFETY_MARGIN = 5
 # In a panel, left nodes are compared with right ones, or else all nodes with each other.
@@ -87,6 +93,11 @@ class Similarity:
         """The number of bands that a sketch is cut into."""
         return REGISTERS // self.band_registers
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, for exact comparisons."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row of `docs`, the group of documents that it is linked with, directly or not.
@@ -190,8 +201,14 @@ def _sweep_twice(
 
     first = connected_components(_links(_hub_panels(spokes), sketches, texts, similarity))
     undecided = materialize(_with_components(_with_like_buckets_merged(spokes), [first]))
-    second = connected_components(_links(_bucket_panels(undecided), sketches, texts, similarity))
-    return [first, second]
+    parties = undecided.withColumn("party", F.col("component"))
+    layout = _layout(parties)
+    crowded = layout.where(F.col("mixed_blocks") >= _CROWDED_BLOCKS).select("bucket", "main")
+    if not crowded.isEmpty():
+        parties = materialize(_thinned(parties, crowded, sketches, texts, similarity))
+        layout = _layout(parties)
+    links = _links(_bucket_panels(parties, layout), sketches, texts, similarity)
+    return [first, connected_components(links)]
 
 
 def _with_components(rows: DataFrame, sweeps: list[DataFrame]) -> DataFrame:
@@ -232,28 +249,76 @@ def _with_like_buckets_merged(spokes: DataFrame) -> DataFrame:
     return spokes.join(hubs, "hub").select(bucket, "node", "load").distinct()
 
 
-def _bucket_panels(members: DataFrame) -> DataFrame:
-    """Panels that compare the members of each bucket that are in different components.
+def _thinned(
+    members: DataFrame,
+    crowded: DataFrame,
+    sketches: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+) -> DataFrame:
+    """Spare the `crowded` buckets the comparisons that cannot give a link.
+
+    At a threshold t, each of two linked sets shares at least t of its shingles, and the smaller one
+    2t / (1 + t). A node that shares less than t with the whole crowd therefore leaves it. Nodes
+    that share less than 2t / (1 + t) are aloof: no two of them are linked, so they form one party.
+    A bucket's `main` component stays a party of its own.
+    """
+    crowd = lookup_join(members, crowded, ["bucket"], "left_semi").select("node").distinct()
+    private = _private_shingles(texts.join(crowd, "node"), similarity.shingle_words)
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("n_private")
+    above, below = similarity.ratio.as_integer_ratio()
+    aloof = private.join(sketches, "node").where(shared * (above + below) < size * 2 * above)
+    aloof = materialize(aloof.select("node", (shared * below < size * above).alias("is_alone")))
+
+    judged = lookup_join(members, crowded, ["bucket"], "left").join(aloof, "node", "left")
+    is_aloof = F.isnotnull("main") & F.isnotnull("is_alone") & (F.col("party") != F.col("main"))
+    staying = judged.where(~(is_aloof & F.col("is_alone")))
+    party = F.when(is_aloof, _ALOOF).otherwise(F.col("party"))
+    return staying.withColumn("party", party).select(*members.columns)
+
 
-    A bucket is cut into blocks, and a panel holds one or two of them. In a large bucket the main
-    component gets the last blocks to itself, and those need not meet each other.
+def _private_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Each node's number of shingles that no other holds. A hash collision can only lower it."""
+
+    def holders(chunk: pa.RecordBatch) -> Columns:
+        hashes, rows = hyperminhash.shingle_hashes(chunk["text"], width)
+        uses = pa.table({"shingle": hashes.view(np.int64), "node": chunk["node"].take(rows)})
+        by_shingle = uses.group_by("shingle", use_threads=False)
+        ends = by_shingle.aggregate([("node", "min"), ("node", "max")])
+        return [ends[name].combine_chunks() for name in ("shingle", "node_min", "node_max")]
+
+    partial = map_chunks(texts, holders, "shingle long, node long, last long")
+    ends = partial.groupBy("shingle").agg(F.min("node").alias("node"), F.max("last").alias("last"))
+    private = ends.where(F.col("node") == F.col("last"))
+    return private.groupBy("node").agg(F.count("*").alias("n_private"))
+
+
+def _layout(members: DataFrame) -> DataFrame:
+    """How each bucket with several parties is cut into blocks.
+
+    In a large bucket the `main` party gets the last blocks to itself, which need not meet.
     """
-    parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    parts = members.groupBy("bucket", "party").agg(F.sum("load").alias("load"))
     buckets = parts.groupBy("bucket").agg(
-        F.sum("load").alias("total"), F.max(F.struct("load", "component")).alias("main")
+        F.sum("load").alias("total"), F.max(F.struct("load", "party")).alias("main")
     )
     apart = F.when(F.col("total") > 1, F.col("main.load")).otherwise(0)
     layout = buckets.where(F.col("total") > F.col("main.load")).select(
         "bucket",
-        F.when(apart > 0, F.col("main.component")).alias("main"),
+        F.when(apart > 0, F.col("main.party")).alias("main"),
         F.ceil(F.col("total") - apart).alias("mixed_blocks"),
         F.ceil(apart).alias("main_blocks"),
     )
+    return materialize(layout)
+
+
+def _bucket_panels(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Panels, of one or two blocks each, that compare a bucket's members of different parties."""
     mixed, main = F.col("mixed_blocks"), F.col("main_blocks")
-    is_main = F.col("component") == F.col("main")
+    is_main = F.col("party") == F.col("main")
     last_met = F.when(is_main, mixed).otherwise(mixed + main) - 1
     seats = (
-        members.join(materialize(layout), "bucket")
+        members.join(layout, "bucket")
         .withColumn("own", F.when(is_main, mixed + _block(main)).otherwise(_block(mixed)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), last_met)))
     )
@@ -331,7 +396,7 @@ def _first_shared_band(registers: np.ndarray, similarity: Similarity) -> np.ndar
 
 def _verify(panels: pa.RecordBatch, similarity: Similarity) -> Columns:
     """Compare full sets, skipping pairs that links found earlier in the batch already join."""
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
+    threshold = similarity.ratio
     nodes, seat_of_node, node_of_seat = np.unique(
         panels["node"].to_numpy(), return_index=True, return_inverse=True
     )

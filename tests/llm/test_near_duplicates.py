@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from footfall.llm import near_duplicates
 from footfall.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm import plain
 from tests.llm.support import documents, odd_documents, prose, with_clashes
@@ -46,6 +47,33 @@ def test_large_groups_with_outliers_are_settled_across_many_panels(spark):
     assert_as_plain(spark, rows, Similarity(shingle_words=2, block_bytes=10_000))
 
 
+def with_own_ending(doc_id: int, words: int) -> tuple[int, str]:
+    """A passage of 80 shingles that all such texts share, followed by words that none does."""
+    return doc_id, " ".join([prose(7, 84), *(f"own{doc_id}.{n}" for n in range(words))])
+
+
+def test_a_crowd_around_one_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
+    seats, bucket_panels = [], near_duplicates._bucket_panels
+
+    def counted(members, layout):
+        panels = bucket_panels(members, layout)
+        seats.append(panels.count())
+        return panels
+
+    monkeypatch.setattr(near_duplicates, "_bucket_panels", counted)
+    rows = [with_own_ending(n, 11 + n % 15) for n in range(300)]
+    assert_as_plain(spark, rows, Similarity(block_bytes=10_000))
+    # Small buckets still seat their members. Comparing all blocks takes some 60 seats a text.
+    assert sum(seats) < 10 * len(rows)
+
+
+def test_links_within_a_crowd_are_found_right_up_to_the_bounds(spark):
+    # Two endings of 10 words are exactly 0.8 alike, and so are those of 9 and 11.
+    rows = [with_own_ending(n, 9 + n % 14) for n in range(280)]
+    rows += [(1000 + n, f"{text} more") for n, text in rows[13::45]]
+    assert_as_plain(spark, rows, Similarity(block_bytes=5000))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     rows = [(5, text), (5, text), (7, edited(text, 1, 0)), (None, text), (8, edited(text, 9, 1))]
