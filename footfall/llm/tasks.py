@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import contextvars
+import ctypes
+import gc
 import io
+import sys
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -38,6 +41,35 @@ Batches = Iterator[pa.RecordBatch]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
+class _Kept:
+    """One costly object, such as a tokenizer, that a worker keeps as long as its tasks use it."""
+
+    def __init__(self) -> None:
+        self._objects: dict[Hashable, Any] = {}
+        self._is_used = False
+
+    def get(self, key: Hashable, make: Callable[[], Any]) -> Any:
+        """The object of this key, which replaces any other."""
+        self._is_used = True
+        if key not in self._objects:
+            self._objects.clear()
+            self._objects[key] = make()
+        return self._objects[key]
+
+    def begin_task(self) -> None:
+        self._is_used = False
+
+    def drop_if_unused(self) -> None:
+        if self._objects and not self._is_used:
+            self._objects.clear()
+            # A tokenizer and its cache refer to each other.
+            gc.collect()
+            _return_freed_memory()
+
+
+kept_by_worker = _Kept()
+
+
 def map_partitions(
     rows: DataFrame,
     work: Callable[[Batches], Iterable[Columns]],
@@ -47,17 +79,17 @@ def map_partitions(
     """Pass each partition to `work` in chunks of about `chunk_bytes`; no chunk is empty.
 
     Spark lets a string hold any bytes. Those that are not UTF-8 arrive as U+FFFD.
+
+    A Python worker serves one job after another, so each task gives back the memory that it freed,
+    and drops what earlier tasks kept unless it has asked for that by its first result.
     """
     supply_workers(rows.sparkSession)
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Batches:
-        valid = map(_with_valid_text, batches)
-        chunks = (batch[part] for batch in valid for part in portions(_sizes(batch), chunk_bytes))
-        for columns in work(chunks):
-            typed = [_typed(*pair) for pair in zip(columns, arrow_schema.types, strict=True)]
-            yield pa.RecordBatch.from_arrays(typed, schema=arrow_schema)
+        yield from _results(batches, work, arrow_schema, chunk_bytes)
+        _return_freed_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -125,6 +157,28 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _results(
+    batches: Batches,
+    work: Callable[[Batches], Iterable[Columns]],
+    schema: pa.Schema,
+    chunk_bytes: int,
+) -> Batches:
+    kept_by_worker.begin_task()
+    valid = map(_with_valid_text, batches)
+    chunks = (batch[part] for batch in valid for part in portions(_sizes(batch), chunk_bytes))
+    for columns in work(chunks):
+        kept_by_worker.drop_if_unused()
+        typed = [_typed(*pair) for pair in zip(columns, schema.types, strict=True)]
+        yield pa.RecordBatch.from_arrays(typed, schema=schema)
+
+
+def _return_freed_memory() -> None:
+    """Arrow and the C library each hold on to freed memory, which the other cannot use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def _with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
     for place, column in enumerate(batch.columns):
         if column.type != pa.string():

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from footfall.llm.arrays import HashTable, offsets_of, portions, ranges, segment_sums
-from footfall.llm.tasks import MEGABYTE, Batches, Columns, map_partitions, with_results
+from footfall.llm.tasks import (
+    MEGABYTE,
+    Batches,
+    Columns,
+    kept_by_worker,
+    map_partitions,
+    with_results,
+)
 from footfall.llm.texts import byte_slices, hash_slices, is_space, text_bytes
 
 _CACHE_ENTRIES = 2**20
@@ -37,8 +44,6 @@ _PROBE = ["It's", " a", "  Test,", "\n\nof", " 1234", " \tnaïve", " words.", "\
 # Sequences of token ids: the length of each, and all the ids end to end.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_worker_state: dict[Any, Any] = {}
-
 
 @dataclass(frozen=True)
 class PreTokens:
@@ -155,12 +160,8 @@ class SharedFile:
         return cls(content, (path, os.path.getmtime(path)))
 
     def opened(self, load: Callable[[bytes], Any]) -> Any:
-        """What `load` makes of the file. A worker keeps the latest such object between tasks."""
-        key = self.version, load
-        if key not in _worker_state:
-            _worker_state.clear()
-            _worker_state[key] = load(self.content.value)
-        return _worker_state[key]
+        """What `load` makes of the file. A worker keeps it until a task has no use for it."""
+        return kept_by_worker.get((self.version, load), lambda: load(self.content.value))
 
 
 class CachedTokenizer:

@@ -30,13 +30,12 @@ from footfall.llm.arrays import (
 )
 from footfall.llm.block_max import BlockMaxIndex, SparseRows
 from footfall.llm.tables import labelled_sample
-from footfall.llm.tasks import MEGABYTE, Columns, map_chunks, with_results
+from footfall.llm.tasks import Columns, map_chunks, with_results
 from footfall.llm.texts import SPACE, Words, letters
 from footfall.storage.scratch import materialize, temporary_scratch
 
 _PREFIX_LENGTHS = range(3, 8)
 _OTHER_WORDS = ""
-_CHUNK_BYTES = 3 * MEGABYTE
 _CALIBRATION_SHARE = 5
 _SIGNATURE_WORDS = 5
 # A text counts for a term once per different word that has it, up to this many.
@@ -139,9 +138,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Repeated rows get the same result, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_results(
-        docs, lambda chunk: _score(chunk["text"], shared.value), _RESULT_SCHEMA, _CHUNK_BYTES
-    )
+    return with_results(docs, lambda chunk: _score(chunk["text"], shared.value), _RESULT_SCHEMA)
 
 
 def _score(texts: pa.Array, model: ToxicityModel) -> Columns:
@@ -244,7 +241,7 @@ def _term_hits(examples: DataFrame) -> DataFrame:
         return terms.take(rows // 2), rows % 2 == 1, *hits[rows].astype(np.int64).T
 
     schema = "term string, calibrates boolean, clean long, toxic long"
-    partial = map_chunks(examples, count, schema, _CHUNK_BYTES)
+    partial = map_chunks(examples, count, schema)
     return partial.groupBy("term", "calibrates").agg(*_hit_sums())
 
 
@@ -288,7 +285,7 @@ def _vocabularies(docs: DataFrame, term_lists: list[list[str]]) -> list[Vocabula
         used, holders = np.unique(_term_counts(chunk["text"], terms).terms, return_counts=True)
         return np.append(used, len(terms)), np.append(holders, len(chunk))
 
-    partial = map_chunks(docs.select("text"), count, "term long, holders long", _CHUNK_BYTES)
+    partial = map_chunks(docs.select("text"), count, "term long, holders long")
     counted, holders = partial.groupBy("term").sum("holders").toArrow()
     frequencies = np.bincount(counted.to_numpy(), holders.to_numpy(), len(terms) + 1)
     idf = 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
@@ -303,7 +300,7 @@ def _index(examples: DataFrame, vocabulary: Vocabulary, k: int, limits: Limits)
         return chunk["doc_id"], chunk["label"], *lists
 
     schema = "doc_id long, label double, terms array<long>, weights array<double>"
-    vectors = map_chunks(examples, vectorize, schema, _CHUNK_BYTES).where(F.size("terms") > 0)
+    vectors = map_chunks(examples, vectorize, schema).where(F.size("terms") > 0)
     rows = vectors.groupBy("terms", "weights").agg(F.min("doc_id"), F.count("*"), F.avg("label"))
     by_priority = Window.orderBy(F.desc("count(1)"), F.xxhash64("terms", "weights"))
     rows = rows.withColumn("postings", F.sum(F.size("terms")).over(by_priority))
