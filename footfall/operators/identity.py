@@ -10,14 +10,24 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from footfall.functions.columns import quoted
 from footfall.functions.periods import Span, instant
 from footfall.operators import ordered
+from footfall.operators.bloom import BloomFilter
 from footfall.operators.relations import deduplicate, union_all
-from footfall.operators.skew import SAMPLED, SLICE, cut_into_slices, find_hot_groups, with_sample
+from footfall.operators.skew import (
+    SAMPLED,
+    SLICE,
+    cut_into_slices,
+    find_hot_groups,
+    with_sample,
+    with_stored_sample,
+)
 from footfall.operators.streams import (
     ACTIVITY_COLUMNS,
+    ID_COLUMNS,
     OCCURRENCE,
     REPEATED_AT,
     TIME_ORDER,
@@ -47,7 +57,7 @@ def collect_identity_events(sources: Iterable[DataFrame]) -> DataFrame:
 def number_identity_events(events: DataFrame) -> DataFrame:
     """Add `identity_sequence`, which counts the events of each device and customer from 1."""
     measures = {"identity_sequence": ordered.row_number()}
-    numbered = ordered.scan(events, PAIR, [*TIME_ORDER, "activity"], measures)
+    numbered = ordered.scan(events, PAIR, [*TIME_ORDER, "activity"], measures, ids=ID_COLUMNS)
     return numbered.withColumn("identity_sequence", F.col("identity_sequence").cast("int"))
 
 
@@ -125,6 +135,8 @@ def activity_stream(
     rows: DataFrame,
     windows: DataFrame | Callable[[DataFrame], DataFrame],
     order: Sequence[str] = TIME_ORDER,
+    *,
+    store_input: bool = True,
 ) -> DataFrame:
     """Make a resolved, numbered stream of any rows that have the standard activity columns.
 
@@ -133,12 +145,15 @@ def activity_stream(
     and further columns stay.
 
     Large input is computed once and stored, with folders for its anonymous rows and for one sample.
-    The sample shows the hot devices, the hot persons and where to cut both.
+    The sample shows the hot devices, the hot persons and where to cut both. Rows of a device that
+    has no window are not shuffled to look for one.
 
     Args:
         windows: From `ownership_windows`. If they follow from the rows themselves, pass a function
             that makes them from the rows with a customer; the sources are then read only once.
         order: `ts`, followed by the columns that break its ties.
+        store_input: False stores only the sample. That suits rows that take no shuffle to compute
+            and are the same every time.
 
     Raises:
         ValueError: A standard column is missing.
@@ -147,12 +162,19 @@ def activity_stream(
         raise ValueError(f"An activity stream needs the columns {', '.join(missing)}")
     rows = rows.drop(OCCURRENCE, REPEATED_AT)
     flagged, is_large = rows.withColumn("_open", _is_open()), not is_small(rows)
+    if is_large and store_input:
+        flagged = materialize(with_sample(flagged), "_open", SAMPLED, dense=True)
+    elif is_large:
+        flagged = with_stored_sample(flagged, order)
+    anonymous, settled = flagged.where("_open"), flagged.where("NOT _open")
+    windows = windows(settled) if callable(windows) else windows
+    if is_large and rows.schema[DEVICE].dataType == windows.schema[DEVICE].dataType == StringType():
+        hashed = F.xxhash64(DEVICE)
+        anonymous, strangers = BloomFilter.of(windows, hashed).split(anonymous, hashed)
+        settled = settled.unionByName(strangers)
+    owned = _with_owners(anonymous, windows)
     if is_large:
-        flagged = materialize(with_sample(flagged), "_open", SAMPLED)
-    settled = flagged.where("NOT _open")
-    owned = _with_owners(flagged.where("_open"), windows(settled) if callable(windows) else windows)
-    if is_large:
-        owned = materialize(owned, SAMPLED)
+        owned = materialize(owned, SAMPLED, dense=True)
     numbered = number_occurrences(with_join_key(owned.unionByName(settled)), order=order)
     return numbered.select(*map(quoted, rows.columns), OCCURRENCE, REPEATED_AT)
 
@@ -171,9 +193,8 @@ def _with_owners(anonymous: DataFrame, windows: DataFrame) -> DataFrame:
         starts = with_sample(starts)
     # A window does not include its start, so at equal times the row comes before the window.
     timeline = union_all([anonymous, starts]).withColumn("_is_start", F.isnotnull("_window"))
-    owned = ordered.scan(
-        timeline, [DEVICE], ["ts", "_is_start"], {"_owner": ordered.previous("_window")}
-    )
+    latest_start = {"_owner": ordered.previous("_window")}
+    owned = ordered.scan(timeline, [DEVICE], ["ts", "_is_start"], latest_start, ids=ID_COLUMNS)
     owner = F.when(F.col("ts") <= F.col("_owner.window_end"), F.col("_owner.customer"))
     resolved = owned.where(~F.col("_is_start")).withColumn("customer", owner)
     return resolved.drop("_window", "_is_start", "_owner")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName, quoted
 from footfall.functions.numbers import or_zero, safe_add
+from footfall.operators.packed_ids import pack_ids, unpack_ids, worth_packing
 from footfall.operators.relations import join_null_safe
 from footfall.operators.skew import SLICE, HotGroups, Slicing, cut_into_slices, find_hot_groups
 from footfall.storage.scratch import materialize
@@ -172,6 +173,7 @@ def scan(
     measures: Mapping[str, Measure],
     *,
     hot: HotGroups | None = None,
+    ids: Sequence[str] = (),
 ) -> DataFrame:
     """Add a column for each measure.
 
@@ -182,6 +184,7 @@ def scan(
         keys: The columns that form a group; nulls are equal. None make the table one group.
         order: The columns that order a group, ascending with nulls first. Ties fall either way.
         hot: The hot groups, if they have been looked for already.
+        ids: Columns of UUIDs or digests, which are packed for the shuffle.
     """
     hot = find_hot_groups(rows, keys) if hot is None else hot
     computed = {
@@ -193,6 +196,11 @@ def scan(
     if hot:
         prepared = _with_other_slices(cut_into_slices(prepared, hot, order), order, measures)
         frames = _Frames([*keys, SLICE], order)
+    if frames.keys and (packed := worth_packing(rows, ids)):
+        # The window groups by the keys as they were shuffled, or Spark would shuffle again.
+        shuffled_keys = {f"_shuffled_{key}": F.col(key) for key in frames.keys}
+        shuffled = pack_ids(prepared, packed).repartition(*frames.keys).withColumns(shuffled_keys)
+        prepared, frames = unpack_ids(shuffled, packed), _Frames(list(shuffled_keys), order)
 
     def outcome(name: str, measure: Measure) -> Column:
         in_slice = measure.window(_input_name(name, measure), frames)

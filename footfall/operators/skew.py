@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from footfall.functions.columns import ColumnOrName
+from footfall.operators.bloom import BloomFilter
 from footfall.operators.relations import join_null_safe
 from footfall.storage.scratch import is_small, is_stored, materialize
 
@@ -36,8 +37,6 @@ _SLICES_PER_HOT_GROUP = 8
 _SAMPLES_PER_SLICE = 16
 # All the cuts together hold at most this many characters of text.
 _CUT_CHARACTERS = 2**24
-# A Bloom filter has at most 2**20 words of 64 bits.
-_FILTER_WORD_BITS = 20
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -104,6 +103,17 @@ def with_sample(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SAMPLED, F.rand(0) < _sample_fraction(rows))
 
 
+def with_stored_sample(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like `with_sample`, for rows that are cheap to read again: only the sample is stored.
+
+    It is drawn by a hash of `key`, in which rows should differ, so every pass leaves out the same.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*key, F.lit(SAMPLED)), 32)
+    is_drawn = draw < _sample_fraction(rows) * 2**32
+    sample = materialize(rows.where(is_drawn)).withColumn(SAMPLED, F.lit(True))
+    return rows.where(~is_drawn).withColumn(SAMPLED, F.lit(False)).unionByName(sample)
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """The groups that exceed one core's share of the rows, or the most that one task should get.
 
@@ -191,20 +201,10 @@ def selective_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     """
     if not is_small(lookup):
         hashed = _group_hash(keys)
-        word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
-        bits = _bit_at(hashed).bitwiseOR(_bit_at(F.shiftright(hashed, 6)))
-        words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        rows = rows.join(F.broadcast(words), may_match, "left_semi")
+        rows = BloomFilter.of(lookup, hashed).admitted(rows, hashed)
     return lookup_join(rows, lookup, keys, "inner")
 
 
-def _bit_at(position: Column) -> Column:
-    """A 64-bit word with the one bit set that the last six bits of `position` name."""
-    shift = position.bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)
-
-
 def _group_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import ordered
+from footfall.operators.bloom import BloomFilter
+from footfall.storage.scratch import is_small
 
 JOIN_KEY = "join_key"
 OCCURRENCE = "activity_occurrence"
@@ -25,6 +27,7 @@ ACTIVITY_COLUMNS = (
     "feature_json",
 )
 STREAM_COLUMNS = (*ACTIVITY_COLUMNS, OCCURRENCE, REPEATED_AT)
+ID_COLUMNS = ("activity_id", "anonymous_customer_id", "customer", JOIN_KEY)
 PER_PERSON = (JOIN_KEY, "activity")
 TIME_ORDER = ("ts", "activity_id")
 
@@ -59,5 +62,24 @@ def number_occurrences(
         order: `ts`, followed by the columns that break its ties.
     """
     measures = {OCCURRENCE: ordered.row_number(), REPEATED_AT: ordered.following("ts")}
-    numbered = ordered.scan(rows, by, order, measures)
+    numbered = ordered.scan(rows, by, order, measures, ids=ID_COLUMNS)
     return numbered.withColumn(OCCURRENCE, F.col(OCCURRENCE).cast("int"))
+
+
+def around_first(stream: DataFrame, start: str, *targets: str) -> DataFrame:
+    """Each person's first `start`, their first row of each target after it, and maybe other rows.
+
+    Where a target's first occurrence comes after the start, its later ones are left out without a
+    shuffle. The stream must hold all of each person's rows of these activities, numbered by person.
+    """
+    rows = of_activity(stream, start, *targets)
+    if is_small(rows):
+        return rows
+    is_first, hashed = F.col(OCCURRENCE) == 1, F.xxhash64(person())
+    is_target = F.col("activity").isin(*targets)
+    # People who share a hash are judged together, which can only keep more of their rows.
+    began_early = F.min(F.when(is_target, F.col("ts"))) <= F.max(time_of(start))
+    people = rows.where(is_first).groupBy(hashed.alias("hash")).agg(began_early.alias("early"))
+    early = BloomFilter.of(people.where("early"), F.col("hash"))
+    later = early.admitted(rows.where(is_target & ~is_first), hashed)
+    return rows.where(is_first).unionByName(later)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import or_zero
 from footfall.operators.identity import activity_stream, number_identity_events, ownership_windows
 from footfall.operators.relations import union_all
+from footfall.operators.streams import around_first
 from footfall.plans import conversion, identity, staging, streams
 from footfall.plans.warehouse import LAYER_OF, LAYERS, open_table
 from footfall.quality import suite
@@ -32,16 +33,20 @@ STEPS: dict[str, Callable[[Build], DataFrame]] = {
     "identity_change_detector": lambda build: identity.device_summary(build["identity_events"]),
     "identity_time_windows": lambda build: ownership_windows(_first_events(build)),
     "activity_stream_build": lambda build: activity_stream(
-        streams.product_activities(build.staged), build["identity_time_windows"]
+        streams.product_activities(build.staged), build["identity_time_windows"], store_input=False
     ),
     "person_stream_started_session": lambda build: activity_stream(
         streams.session_starts(build.staged["event_data"]), build["identity_time_windows"]
     ),
     "conversion_analysis": lambda build: conversion.signup_conversion(
-        build["activity_stream_build"]
+        around_first(build["activity_stream_build"], "signed_up", "used_model")
     ),
     "session_conversion_analysis": lambda build: conversion.session_conversion(
-        build["person_stream_started_session"].unionByName(build["activity_stream_build"])
+        around_first(
+            build["person_stream_started_session"].unionByName(build["activity_stream_build"]),
+            "started_session",
+            *conversion.MILESTONES,
+        )
     ),
 }
 

@@ -16,7 +16,9 @@ from footfall.operators.identity import (
     collect_identity_events,
     ownership_windows,
 )
+from footfall.operators.packed_ids import pack_ids, unpack_ids, worth_packing
 from footfall.operators.relations import deduplicate, union_all
+from footfall.operators.repeats import drop_rare_repeats
 from footfall.operators.streams import (
     ACTIVITY_COLUMNS,
     REVENUE_TYPE,
@@ -44,7 +46,7 @@ def product_activities(staged: Mapping[str, DataFrame]) -> DataFrame:
         return (F.col(name) if name in rows.columns else F.lit(None)).cast(kind)
 
     newest_first = if_staged("received_at", "timestamp_ntz").desc()
-    latest = deduplicate(rows, ["activity_id", "activity"], [newest_first])
+    latest = drop_rare_repeats(rows, ["activity_id", "activity"], [newest_first])
     features = sorted(name for name in rows.columns if name.startswith(FEATURE_PREFIX))
     content = {
         "revenue_impact": if_staged("feature_total_amount", REVENUE_TYPE),
@@ -64,8 +66,9 @@ def session_starts(staged_events: DataFrame) -> DataFrame:
         "link": F.col("feature_path"),
         "feature_json": json_object({"session_id": "feature_session_id"}),
     }
-    first_views = deduplicate(views, ["feature_session_id"], TIME_ORDER)
-    return first_views.withColumns(content).select(*ACTIVITY_COLUMNS)
+    ids = worth_packing(views, ["feature_session_id", DEVICE, "customer"])
+    first_views = deduplicate(pack_ids(views, ids), ["feature_session_id"], TIME_ORDER)
+    return unpack_ids(first_views, ids).withColumns(content).select(*ACTIVITY_COLUMNS)
 
 
 def shop_activities(web_events: DataFrame) -> DataFrame:
@@ -119,7 +122,7 @@ def activity_stream_build(
         table = open_table(spark, warehouse, "identity_time_windows")
         return table.replace(ownership_windows(events))
 
-    stream = activity_stream(product_activities(staged), windows)
+    stream = activity_stream(product_activities(staged), windows, store_input=False)
     return open_table(spark, warehouse, "activity_stream_build").replace(stream)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.identity import DEVICE, PAIR
+from footfall.operators.repeats import possible_repeats
 from footfall.operators.reshape import value_counts
+from footfall.operators.streams import ID_COLUMNS
 from footfall.quality.rules import failing_rows
 from footfall.quality.suite import require_none
 from footfall.storage.layout import by_date
@@ -21,14 +23,18 @@ def _require_ids(rows: DataFrame) -> None:
 
 
 def _require_unique_ids(rows: DataFrame) -> None:
-    ids = value_counts(rows, "activity", "activity_id")
-    is_sound = F.isnotnull("activity_id") & (F.col("row_count") == 1)
+    key, has_id = ("activity", "activity_id"), F.isnotnull("activity_id")
+    suspects = possible_repeats(rows.where(has_id), key).unionByName(rows.where(~has_id))
+    ids = value_counts(suspects, *key)
+    is_sound = has_id & (F.col("row_count") == 1)
     require_none(failing_rows(ids, is_sound), "activity_id is null or repeated")
 
 
-_BY_DATE = partial(Table, layout=by_date("ts", folders="month"))
+_BY_DATE = partial(Table, layout=by_date("ts", folders="month", ids=ID_COLUMNS))
 _STREAM = partial(
-    Table, layout=by_date("ts", "activity", folders="month"), validate=_require_unique_ids
+    Table,
+    layout=by_date("ts", "activity", folders="month", ids=ID_COLUMNS),
+    validate=_require_unique_ids,
 )
 
 # The tables of each layer. Every layer has a folder of its own, so access can be granted by layer.

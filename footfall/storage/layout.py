@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.packed_ids import pack_ids, unpack_ids, worth_packing
+from footfall.storage.scratch import DENSE_CODEC
+
 FOLDER = "cluster"
 
 
@@ -19,11 +22,13 @@ class Layout:
         folder: Each of its values has a folder, which a reader can skip without opening a file.
         together: Within a folder, the rows that agree in these are written by the same tasks.
         order: Sorts those rows, so that Parquet's statistics let a reader skip most of a file.
+        ids: Columns of UUIDs or digests, which are packed on their way to the writing task.
     """
 
     folder: str
     together: Sequence[str] = ()
     order: Sequence[str] = ()
+    ids: Sequence[str] = ()
 
     def folders_of(self, rows: DataFrame) -> set[str | None]:
         """The folders that the rows would go to."""
@@ -31,21 +36,25 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the rows as Parquet."""
-        # Rebalancing, unlike repartitioning, spreads a very busy folder over several tasks.
         keys = {f"_together_{n}": F.expr(key) for n, key in enumerate(self.together)}
-        clustered = self._with_folder(rows).withColumns(keys).hint("rebalance", FOLDER, *keys)
+        # One number stands for the folder and the keys in the shuffle; they are worked out again.
+        grouped = self._with_folder(rows).withColumn(FOLDER, F.hash(FOLDER, *keys.values()))
+        ids = worth_packing(rows, self.ids)
+        # Rebalancing, unlike repartitioning, spreads a very busy folder over several tasks.
+        shuffled = unpack_ids(pack_ids(grouped, ids).hint("rebalance", FOLDER), ids)
+        clustered = self._with_folder(shuffled).withColumns(keys)
         in_order = clustered.sortWithinPartitions(FOLDER, *keys, *self.order).drop(*keys)
-        in_order.write.partitionBy(FOLDER).parquet(path)
+        in_order.write.partitionBy(FOLDER).parquet(path, compression=DENSE_CODEC)
 
     def _with_folder(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(FOLDER, F.expr(self.folder).cast("string"))
 
 
-def by_date(column: str, *then: str, folders: str = "day") -> Layout:
+def by_date(column: str, *then: str, folders: str = "day", ids: Sequence[str] = ()) -> Layout:
     """Rows clustered by a column's date and `then` others, in a folder per day, month or year."""
     date = f"to_date({column})"
     folder = date if folders == "day" else f"trunc({date}, '{folders}')"
-    return Layout(folder, [date, *then], [column])
+    return Layout(folder, [date, *then], [column], ids)
 
 
 def by_key(*keys: str, shards: int) -> Layout:

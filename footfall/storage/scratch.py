@@ -20,6 +20,8 @@ from footfall.storage import filesystem
 
 SMALL_INPUT_SETTING = "spark.footfall.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 10 * 1024 * 1024
+# Halves hexadecimal ids, which Spark's default codec leaves at their full length.
+DENSE_CODEC = "zstd"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -29,15 +31,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/footfall-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *flags: str) -> DataFrame:
+def materialize(rows: DataFrame, *flags: str, dense: bool = False) -> DataFrame:
     """Compute `rows` once, store them in scratch space and read them from there.
 
     Args:
         flags: Boolean columns whose values get folders, so that a filter on them skips the rest.
+        dense: Compress harder, which pays for rows that consist mostly of ids.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.partitionBy(*flags).parquet(folder)
+    rows.write.partitionBy(*flags).parquet(folder, compression=DENSE_CODEC if dense else None)
     if cleanup := _cleanup.get():
         cleanup.callback(filesystem.remove, spark, folder)
     else:

@@ -26,7 +26,7 @@ from footfall.operators.relations import deduplicate, empty_table, join_null_saf
 from footfall.operators.skew import selective_join
 from footfall.storage import filesystem
 from footfall.storage.layout import FOLDER, Layout
-from footfall.storage.scratch import is_small, materialize_if_large
+from footfall.storage.scratch import DENSE_CODEC, is_small, materialize_if_large
 
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_PUBLISHED"
@@ -157,7 +157,7 @@ class Table:
         if self.layout:
             self.layout.write(rows, folder)
         else:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=DENSE_CODEC)
         filesystem.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
         stored = self._load(folder)
         if self.validate is not None:
