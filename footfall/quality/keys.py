@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.relations import where
+from footfall.operators.repeats import possible_repeats
 from footfall.operators.reshape import value_counts
 from footfall.operators.skew import lookup_join
 from footfall.quality.rules import is_missing
+from footfall.storage.scratch import is_stored
 
 
 def repeated_keys(rows: DataFrame, *key: str, skip_if_missing: str | None = "all") -> DataFrame:
@@ -18,7 +21,9 @@ def repeated_keys(rows: DataFrame, *key: str, skip_if_missing: str | None = "all
             rows that remain, and in all rows if this is None, nulls are equal to each other.
     """
     condition = None if skip_if_missing is None else ~is_missing(key, skip_if_missing)
-    return value_counts(rows, *key, condition=condition).where(F.col("row_count") > 1)
+    keyed = where(rows, condition)
+    suspects = possible_repeats(keyed, key) if is_stored(rows) else keyed
+    return value_counts(suspects, *key).where(F.col("row_count") > 1)
 
 
 def orphan_rows(rows: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:

@@ -21,6 +21,7 @@ from footfall.plans.identity import revealing_events
 from footfall.plans.staging import read_staged
 from footfall.plans.streams import product_activities
 from footfall.plans.warehouse import open_table
+from footfall.quality.keys import repeated_keys
 from footfall.quality.suite import CheckFailed
 from footfall.storage.scratch import SMALL_INPUT_SETTING, materialize
 from tests.support import assert_rows, at, frame, settings, write_tables
@@ -133,3 +134,10 @@ def test_a_large_stream_is_stored_densely_and_its_ids_are_checked(spark, stream,
                 table.validate(stream.unionByName(unsound))
     files = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_uniqueness_check_shuffles_less_than_half_of_the_keys_bytes(spark, staged):
+    with settings(spark, LARGE):
+        repeated = repeated_keys(staged["event_data"], "activity_id")
+        assert shuffled(repeated, "shuffleBytesWritten") < 2000 * 36 / 2
+        assert [row.row_count for row in repeated.collect()] == [2] * 10
