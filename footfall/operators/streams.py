@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import ordered
 from footfall.operators.bloom import BloomFilter
-from footfall.storage.scratch import is_small
+from footfall.storage.scratch import is_small, materialize
 
 JOIN_KEY = "join_key"
 OCCURRENCE = "activity_occurrence"
@@ -71,15 +71,18 @@ def around_first(stream: DataFrame, start: str, *targets: str) -> DataFrame:
 
     Where a target's first occurrence comes after the start, its later ones are left out without a
     shuffle. The stream must hold all of each person's rows of these activities, numbered by person.
+    A large stream is read twice and the kept rows are stored, since a temporal join passes over its
+    input several times.
     """
     rows = of_activity(stream, start, *targets)
     if is_small(rows):
         return rows
     is_first, hashed = F.col(OCCURRENCE) == 1, F.xxhash64(person())
     is_target = F.col("activity").isin(*targets)
+    firsts = materialize(rows.where(is_first), dense=True)
     # People who share a hash are judged together, which can only keep more of their rows.
     began_early = F.min(F.when(is_target, F.col("ts"))) <= F.max(time_of(start))
-    people = rows.where(is_first).groupBy(hashed.alias("hash")).agg(began_early.alias("early"))
+    people = firsts.groupBy(hashed.alias("hash")).agg(began_early.alias("early"))
     early = BloomFilter.of(people.where("early"), F.col("hash"))
     later = early.admitted(rows.where(is_target & ~is_first), hashed)
-    return rows.where(is_first).unionByName(later)
+    return firsts.unionByName(materialize(later, dense=True))

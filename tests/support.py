@@ -13,6 +13,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,6 +98,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count to which every pass over them adds them all."""
+    total = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), total
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names with Spark's type names, and the rows, of SQL over a folder's tables."""
     database = duckdb.connect()

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.identity import activity_stream, ownership_windows
+from footfall.operators.identity import DEVICE, activity_stream, ownership_windows
 from footfall.operators.packed_ids import pack_ids, unpack_ids
 from footfall.operators.relations import deduplicate
 from footfall.operators.repeats import drop_rare_repeats
@@ -24,7 +24,7 @@ from footfall.plans.warehouse import open_table
 from footfall.quality.keys import repeated_keys
 from footfall.quality.suite import CheckFailed
 from footfall.storage.scratch import SMALL_INPUT_SETTING, materialize
-from tests.support import assert_rows, at, frame, settings, write_tables
+from tests.support import assert_rows, at, counted, frame, settings, write_tables
 
 LARGE = {SMALL_INPUT_SETTING: "0"}
 
@@ -124,6 +124,33 @@ def test_later_targets_are_kept_only_for_those_who_began_early(spark, stream):
     assert_rows(signup_conversion(needed), signup_conversion(stream).collect())
 
 
+def test_a_conversion_report_reads_the_stream_twice(spark, stream):
+    expected = signup_conversion(stream).collect()
+    rows, read = counted(stream)
+    with settings(spark, LARGE):
+        assert_rows(signup_conversion(around_first(rows, "signed_up", "used_model")), expected)
+    assert read.value == 2 * stream.count()
+
+
+def test_narrowing_a_stream_keeps_the_report_of_odd_rows_and_of_none(spark, windows):
+    schema = "activity_id string, customer string, activity string, ts timestamp_ntz"
+    steps = ["used_model", "signed_up", "used_model", "signed_up", "used_model"]
+    log = [
+        (None if day == 3 else str(day), person, activity, at(f"2025-01-0{day}"))
+        for person in (None, "", "ann")
+        for day, activity in enumerate(steps, start=1)
+    ]
+    blanks = {name: F.lit(None).cast("string") for name in (DEVICE, "link", "feature_json")}
+    rows = frame(spark, schema, log * 2).withColumns({**blanks, "revenue_impact": F.lit(0)})
+    odd = materialize(activity_stream(rows, windows))
+    for stream, people in ((odd, 3), (materialize(odd.limit(0)), 0)):
+        expected = signup_conversion(stream).collect()
+        assert len(expected) == people
+        with settings(spark, LARGE):
+            needed = around_first(stream, "signed_up", "used_model")
+            assert_rows(signup_conversion(needed), expected)
+
+
 def test_a_large_stream_is_stored_densely_and_its_ids_are_checked(spark, stream, tmp_path):
     table = open_table(spark, str(tmp_path), "activity_stream_build")
     one = materialize(stream.limit(1))
