@@ -55,9 +55,7 @@ MERGES: dict[str, Callable[[Build, Table], None]] = {
     "identity_change_detector": lambda build, table: identity.update_summary_past_mark(
         table, build["identity_events"]
     ),
-    "identity_time_windows": lambda build, table: identity.update_recent_windows(
-        table, _first_events(build), build["identity_change_detector"], build.run_date
-    ),
+    "identity_time_windows": lambda build, table: _merge_windows(build, table),
 }
 
 
@@ -173,6 +171,13 @@ def _first_events(build: Build) -> DataFrame:
     return build["identity_events"].where(F.col("identity_sequence") == 1)
 
 
+def _merge_windows(build: Build, table: Table) -> None:
+    summary = build["identity_change_detector"]
+    identity.update_recent_windows(table, _first_events(build), summary, build.run_date)
+    # Both streams read all the windows several times, and each read would apply the upserts again.
+    table.compact()
+
+
 def _describe(rows: DataFrame, *labels: str) -> DataFrame:
     is_summary = "total_identity_events" in rows.columns
     identified = or_zero(F.sum("total_identity_events")) if is_summary else F.count("customer")

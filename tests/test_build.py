@@ -12,6 +12,7 @@ from footfall.cli import main
 from footfall.plans.build import MERGES, STEPS, Build
 from footfall.plans.sql import load_sql
 from footfall.plans.staging import staging_tests
+from footfall.storage.scratch import is_stored
 from footfall.storage.table import Table
 from tests.support import assert_matches_sql, assert_rows, data_dir, on, write_files, write_tables
 from tests.test_identity import login
@@ -58,6 +59,25 @@ def test_later_runs_merge_the_identity_layer_until_a_full_refresh(spark, tmp_pat
     assert run("b", first + later, full_refresh=True) == refreshed
 
 
+def test_merged_windows_are_read_without_being_merged_again(spark, tmp_path):
+    def windows(name, events):
+        folder = write_tables(tmp_path / name, event_data=events)
+        build = Build(spark, folder, f"{tmp_path}/warehouse", on("2025-04-01"))
+        build.run(through_layer="identity")
+        rows = build["identity_time_windows"]
+        return rows.select("anonymous_customer_id", "customer", F.to_date("window_end"))
+
+    first = [login("ann", "2025-03-20"), login("cy", "2025-03-01", device="idle")]
+    odd = [login("", "2025-03-29", device=""), login("di", "2025-03-29", device=None)]
+    later = [login("bob", "2025-03-28"), login(None, "2025-03-29"), *odd] * 2
+    open_ended = [(*pair, on("2200-01-01")) for pair in [("d", "bob"), ("idle", "cy"), ("", "")]]
+    windows("first", first)
+    for name in ("second", "repeated"):
+        merged = windows(name, first + later)
+        assert_rows(merged, [("d", "ann", on("2025-03-27")), *open_ended])
+        assert is_stored(merged)
+
+
 def test_a_stopped_build_is_not_resumed_on_other_input(spark, tmp_path):
     def run(size):
         return Build(spark, data_dir(size), str(tmp_path)).run(through_layer="staging")
