@@ -170,8 +170,11 @@ def activity_stream(
     windows = windows(settled) if callable(windows) else windows
     if is_large and rows.schema[DEVICE].dataType == windows.schema[DEVICE].dataType == StringType():
         hashed = F.xxhash64(DEVICE)
-        anonymous, strangers = BloomFilter.of(windows, hashed).split(anonymous, hashed)
-        settled = settled.unionByName(strangers)
+        known_devices = BloomFilter.of(windows, hashed)
+        # A null hash is never admitted, so one scan finds all the rows that need no owner.
+        admitted, settled = known_devices.split(flagged, F.when(F.col("_open"), hashed))
+        # Stating the flag as a filter lets the other scan skip settled rows in the files.
+        anonymous = admitted.where("_open")
     owned = _with_owners(anonymous, windows)
     if is_large:
         owned = materialize(owned, SAMPLED, dense=True)

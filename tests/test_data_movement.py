@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.identity import DEVICE, activity_stream, ownership_windows
 from footfall.operators.packed_ids import pack_ids, unpack_ids
-from footfall.operators.relations import deduplicate
+from footfall.operators.relations import deduplicate, union_all
 from footfall.operators.repeats import drop_rare_repeats
 from footfall.operators.skew import MAX_GROUP_ROWS_SETTING
 from footfall.operators.streams import around_first
@@ -94,6 +94,21 @@ def test_a_stream_is_the_same_if_only_its_sample_is_stored(spark, staged, window
         assert_rows(rows, stream.collect())
 
 
+def test_rows_that_need_no_owner_are_read_in_one_pass(spark, windows, stream):
+    views = stream.withColumn("customer", F.lit(None).cast("string"))
+    few = materialize(views.where("activity = 'viewed_page'").limit(20))
+    oddities = [(DEVICE, None), (DEVICE, ""), ("customer", ""), ("ts", None), ("activity_id", None)]
+    odd = [few.withColumn(name, F.lit(value)) for name, value in oddities]
+    log = materialize(union_all([views, few, *odd]))
+    order = ["ts", "activity_id", DEVICE, "link", "feature_json"]
+    expected = activity_stream(log, windows, order).collect()
+    rows, read = counted(log)
+    with settings(spark, LARGE):
+        assert_rows(activity_stream(rows, windows, order, store_input=False), expected)
+    # One pass each for the sample, the rows of known devices and all the others.
+    assert read.value == 3 * len(expected)
+
+
 def test_colliding_hashes_lose_no_row(spark, monkeypatch):
     monkeypatch.setattr("footfall.operators.repeats._HASH_BITS", 5)
     keys = [None, None, "", "7", *map(str, range(30))]
