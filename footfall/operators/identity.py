@@ -56,6 +56,8 @@ def collect_identity_events(sources: Iterable[DataFrame]) -> DataFrame:
 
 def number_identity_events(events: DataFrame) -> DataFrame:
     """Add `identity_sequence`, which counts the events of each device and customer from 1."""
+    # The events are a small part of their sources, which the search for hot pairs would read again.
+    events = materialize_if_large(events)
     measures = {"identity_sequence": ordered.row_number()}
     numbered = ordered.scan(events, PAIR, [*TIME_ORDER, "activity"], measures, ids=ID_COLUMNS)
     return numbered.withColumn("identity_sequence", F.col("identity_sequence").cast("int"))

@@ -12,7 +12,7 @@ from footfall.plans.invariants import identity_layer_tests, layer_checks
 from footfall.quality.suite import report
 from footfall.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, at, data_dir, frame, write_tables
+from tests.support import assert_rows, at, counted, data_dir, frame, write_tables
 
 EVENTS = "anonymous_customer_id string, customer string, ts timestamp_ntz, activity_id string"
 
@@ -38,6 +38,16 @@ def layer(spark, tmp_path_factory):
     return [build(spark, folder) for build in builders]
 
 
+@pytest.mark.parametrize("copies", [0, 30])
+def test_identity_events_are_read_once_to_be_numbered(spark, as_if_large, copies):
+    pairs = [("d", "ann"), ("", ""), (None, None)]
+    events = [(*pair, at("2025-01-01"), None, "identify") for pair in pairs]
+    rows, read = counted(frame(spark, f"{EVENTS}, activity string", events * copies))
+    expected = [(*event, number + 1) for event in events for number in range(copies)]
+    assert_rows(identity.number_identity_events(rows), expected)
+    assert read.value == len(expected)
+
+
 def test_a_device_that_returns_to_its_first_customer_stays_with_the_second(spark, either_route):
     logins = [("ann", "2025-01-01"), ("bob", "2025-01-02 12:00"), ("ann", "2025-01-03")]
     events = frame(spark, EVENTS, [("d", who, at(ts), ts) for who, ts in logins])
