@@ -22,11 +22,19 @@ from footfall.storage.scratch import is_small, materialize
 _HASH_BITS = 40
 
 
-def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every row whose key another row has too, and maybe others. Null keys are equal."""
+def possible_repeats(
+    rows: DataFrame, key: Sequence[str], *, expect_none: bool = False
+) -> DataFrame:
+    """Every row whose key another row has too, and maybe others. Null keys are equal.
+
+    Args:
+        expect_none: Shuffle whole hashes, which are unlikely to collide below billions of keys. If
+            no hash is repeated, adaptive execution skips the second pass over the rows.
+    """
     if not _is_worth_hashing(rows, key):
         return rows
-    return _repeated_hashes(rows, key).admitted(rows, _short_hash(key))
+    hashed = _whole_hash(key) if expect_none else _short_hash(key)
+    return _repeated_hashes(rows, hashed).admitted(rows, hashed)
 
 
 def drop_rare_repeats(
@@ -35,7 +43,8 @@ def drop_rare_repeats(
     """The result of `deduplicate`, for which rows with a key of their own stay where they are."""
     if not _is_worth_hashing(rows, key):
         return deduplicate(rows, key, order)
-    suspects, unique = _repeated_hashes(rows, key).split(rows, _short_hash(key))
+    hashed = _short_hash(key)
+    suspects, unique = _repeated_hashes(rows, hashed).split(rows, hashed)
     return unique.unionByName(materialize(deduplicate(suspects, key, order), dense=True))
 
 
@@ -45,10 +54,14 @@ def _is_worth_hashing(rows: DataFrame, key: Sequence[str]) -> bool:
     return bool(key) and texts.issuperset(key) and not is_small(rows)
 
 
+def _whole_hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, key))
+
+
 def _short_hash(key: Sequence[str]) -> Column:
-    return F.xxhash64(*map(quoted, key)).bitwiseAND(2**_HASH_BITS - 1)
+    return _whole_hash(key).bitwiseAND(2**_HASH_BITS - 1)
 
 
-def _repeated_hashes(rows: DataFrame, key: Sequence[str]) -> BloomFilter:
-    counts = rows.groupBy(_short_hash(key).alias("hash")).count()
+def _repeated_hashes(rows: DataFrame, hashed: Column) -> BloomFilter:
+    counts = rows.groupBy(hashed.alias("hash")).count()
     return BloomFilter.of(counts.where(F.col("count") > 1), F.col("hash"))

@@ -24,8 +24,8 @@ def _require_ids(rows: DataFrame) -> None:
 
 def _require_unique_ids(rows: DataFrame) -> None:
     key, has_id = ("activity", "activity_id"), F.isnotnull("activity_id")
-    suspects = possible_repeats(rows.where(has_id), key).unionByName(rows.where(~has_id))
-    ids = value_counts(suspects, *key)
+    suspects = possible_repeats(rows.where(has_id), key, expect_none=True)
+    ids = value_counts(suspects.unionByName(rows.where(~has_id)), *key)
     is_sound = has_id & (F.col("row_count") == 1)
     require_none(failing_rows(ids, is_sound), "activity_id is null or repeated")
 

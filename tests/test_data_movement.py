@@ -178,6 +178,16 @@ def test_a_large_stream_is_stored_densely_and_its_ids_are_checked(spark, stream,
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
+def test_a_sound_stream_is_not_read_again_for_suspects(spark, stream, tmp_path, monkeypatch):
+    # Short hashes then collide among these few ids, as they do among millions.
+    monkeypatch.setattr("footfall.operators.repeats._HASH_BITS", 5)
+    rows, read = counted(stream)
+    with settings(spark, LARGE):
+        open_table(spark, str(tmp_path), "activity_stream_build").validate(rows)
+    # One pass hashes the ids, and one looks for nulls.
+    assert read.value == 2 * stream.count()
+
+
 def test_a_uniqueness_check_shuffles_less_than_half_of_the_keys_bytes(spark, staged):
     with settings(spark, LARGE):
         repeated = repeated_keys(staged["event_data"], "activity_id")
