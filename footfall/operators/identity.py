streaming_identity_resolution: store each batch once, in folders

Symptom: Each micro-batch was computed twice, and its stored page views were then read in full six or seven times.
Evidence: Filters on a batch do not reach its files, and the stored views had no folders to skip. On the large input the query read 13,488,380 rows of an input of 984,978.
Fix: The batch is stored once, with folders for identity events, anonymous views and a sample, and each step reads its own part. The devices to look up come from the day index just written. Copies are dropped only by the final deduplication by id.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1121 -> 963 s, shuffle 3.94 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 3.44 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3288 -> 2687 s, shuffle 25.88 -> 20.71 GB, spill 0.00 -> 0.00 GB, read 41.92 -> 22.41 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1161 -> 1016 s, shuffle 4.03 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 3.79 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -38,6 +38,8 @@ from footfall.storage.scratch import is_small, materialize, materialize_if_large
 
 DEVICE = "anonymous_customer_id"
 PAIR = (DEVICE, "customer")
+# Flags the rows that have a device and a time but no customer; see `store_for_resolution`.
+OPEN = "_open"
 
 # People browse before they log in, so they take over a device this long before revealing it.
 HANDOVER_LEAD = Span(30, "minute")
@@ -122,6 +124,14 @@ def ownership_windows(events: DataFrame) -> DataFrame:
     )
 
 
+def store_for_resolution(rows: DataFrame, *flags: str) -> DataFrame:
+    """Store rows in such a way that `resolve_customers` reads them only once.
+
+    They gain the columns `OPEN` and `SAMPLED`, which get folders, as do the given boolean columns.
+    """
+    return materialize(with_sample(rows.withColumn(OPEN, _is_open())), *flags, OPEN, SAMPLED)
+
+
 def resolve_customers(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Fill each null `customer` with the owner of the row's device at the row's time, if any.
 
@@ -129,8 +139,9 @@ def resolve_customers(rows: DataFrame, windows: DataFrame) -> DataFrame:
     Instead, rows and window starts are sorted into one timeline per device, on which each row looks
     back to the latest start. Rows with nothing to resolve are not shuffled.
     """
-    resolved = _with_owners(rows.where(_is_open()), windows)
-    return resolved.unionByName(rows.where(~_is_open()))
+    is_open = F.col(OPEN) if OPEN in rows.columns else _is_open()
+    resolved = _with_owners(rows.where(is_open), windows)
+    return resolved.unionByName(rows.where(~is_open))
 
 
 def activity_stream(
@@ -163,20 +174,20 @@ def activity_stream(
     if missing := [name for name in ACTIVITY_COLUMNS if name not in rows.columns]:
         raise ValueError(f"An activity stream needs the columns {', '.join(missing)}")
     rows = rows.drop(OCCURRENCE, REPEATED_AT)
-    flagged, is_large = rows.withColumn("_open", _is_open()), not is_small(rows)
+    flagged, is_large = rows.withColumn(OPEN, _is_open()), not is_small(rows)
     if is_large and store_input:
-        flagged = materialize(with_sample(flagged), "_open", SAMPLED, dense=True)
+        flagged = materialize(with_sample(flagged), OPEN, SAMPLED, dense=True)
     elif is_large:
         flagged = with_stored_sample(flagged, order)
-    anonymous, settled = flagged.where("_open"), flagged.where("NOT _open")
+    anonymous, settled = flagged.where(OPEN), flagged.where(~F.col(OPEN))
     windows = windows(settled) if callable(windows) else windows
     if is_large and rows.schema[DEVICE].dataType == windows.schema[DEVICE].dataType == StringType():
         hashed = F.xxhash64(DEVICE)
         known_devices = BloomFilter.of(windows, hashed)
         # A null hash is never admitted, so one scan finds all the rows that need no owner.
-        admitted, settled = known_devices.split(flagged, F.when(F.col("_open"), hashed))
+        admitted, settled = known_devices.split(flagged, F.when(F.col(OPEN), hashed))
         # Stating the flag as a filter lets the other scan skip settled rows in the files.
-        anonymous = admitted.where("_open")
+        anonymous = admitted.where(OPEN)
     owned = _with_owners(anonymous, windows)
     if is_large:
         owned = materialize(owned, SAMPLED, dense=True)

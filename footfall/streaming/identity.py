@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import identity
-from footfall.operators.identity import DEVICE, PAIR
+from footfall.operators.identity import DEVICE, OPEN, PAIR
 from footfall.operators.relations import union_all
-from footfall.operators.skew import lookup_join
+from footfall.operators.skew import SAMPLED, lookup_join, with_sample
 from footfall.plans.identity import IDENTITY_SOURCES, revealing_events
 from footfall.plans.staging import stage
 from footfall.sources.tables import stream_table
@@ -103,21 +103,27 @@ class ResolvedPageViews(StreamingJob):
         return events.unionByName(views.select(*events.columns))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        is_view, views = F.col("activity") == "viewed_page", self.table.at_version(version)
-        handovers = self._update_windows(materialize(batch.where(~is_view)), version)
-        arrivals = batch.where(is_view).select("activity_id", *PAIR, "ts").distinct()
-        pending = materialize(union_all([arrivals, self._views_in_doubt(handovers, version)]))
-        anonymous = pending.where(F.isnull("customer") & F.isnotnull(DEVICE))
-
+        # Each use of a batch would read all its files again, whatever filter follows.
+        flagged = batch.withColumn("_is_view", F.col("activity") == "viewed_page")
+        received = identity.store_for_resolution(flagged, "_is_view")
+        handovers = self._update_windows(received.where("NOT _is_view"), version)
+        arrivals = received.where("_is_view").select("activity_id", *PAIR, "ts", OPEN, SAMPLED)
+        in_doubt = materialize(with_sample(self._views_in_doubt(handovers, version)))
+
+        # The index names the same devices as the anonymous arrivals, in far fewer rows.
+        days = arrivals.where(OPEN).select(DEVICE, F.to_date("ts").alias("ts"))
+        indexed = self.anonymous_days.at_version(version).add(days.distinct())
+        devices = indexed.select(DEVICE).unionByName(in_doubt.select(DEVICE))
         all_windows = self.windows.at_version(version + 1)
-        shards = all_windows.layout.folders_of(anonymous)
-        windows = all_windows.read(sharing_keys_with(anonymous, DEVICE), shards)
+        shards = all_windows.layout.folders_of(devices)
+        windows = all_windows.read(sharing_keys_with(devices, DEVICE), shards)
+
+        pending = union_all([arrivals, in_doubt.withColumn(OPEN, F.lit(True))])
         marked = pending.withColumn("came_anonymous", F.isnull("customer"))
         resolved = identity.resolve_customers(marked, materialize(windows))
         is_news = F.isnull("stored") | ~F.col("customer").eqNullSafe(F.col("stored.customer"))
-        views.add(resolved.where(is_news).drop("stored").dropDuplicates(["activity_id"]))
-        days = anonymous.where(F.isnull("stored")).select(DEVICE, F.to_date("ts").alias("ts"))
-        self.anonymous_days.at_version(version).add(days.distinct())
+        news = resolved.where(is_news).drop("stored", OPEN, SAMPLED)
+        self.table.at_version(version).add(news.dropDuplicates(["activity_id"]))
 
     def _update_windows(self, events: DataFrame, version: int) -> DataFrame:
         """Store the windows that new events open or move; returns the spans that change hands."""

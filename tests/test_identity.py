@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -12,7 +13,7 @@ from footfall.plans.invariants import identity_layer_tests, layer_checks
 from footfall.quality.suite import report
 from footfall.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, at, counted, data_dir, frame, write_tables
+from tests.support import assert_rows, at, counted, data_dir, frame, plan_of, write_tables
 
 EVENTS = "anonymous_customer_id string, customer string, ts timestamp_ntz, activity_id string"
 
@@ -48,6 +49,14 @@ def test_identity_events_are_read_once_to_be_numbered(spark, as_if_large, copies
     assert read.value == len(expected)
 
 
+def test_rows_stored_for_resolution_are_read_by_folder(spark, layer):
+    noon = at("2025-01-01 12:00")
+    rows = frame(spark, EVENTS, [("d", None, noon, "1"), ("d", "b", noon, "2")])
+    resolved = identity.resolve_customers(identity.store_for_resolution(rows), layer[2])
+    assert len(re.findall(r"PartitionFilters: \[[^]]*_open", plan_of(resolved))) == 2
+    assert_rows(resolved.select("activity_id", "customer"), [("1", "a"), ("2", "b")])
+
+
 def test_a_device_that_returns_to_its_first_customer_stays_with_the_second(spark, either_route):
     logins = [("ann", "2025-01-01"), ("bob", "2025-01-02 12:00"), ("ann", "2025-01-03")]
     events = frame(spark, EVENTS, [("d", who, at(ts), ts) for who, ts in logins])

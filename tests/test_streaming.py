@@ -16,8 +16,18 @@ from footfall.streaming.activities import ActivityOccurrences, HourlyActivities,
 from footfall.streaming.identity import DeviceSummaries, ResolvedPageViews
 from footfall.streaming.ingest import FileIngest
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, at, run_sql, settings, write_files, write_table, write_tables
-from tests.test_identity import login
+from tests.support import (
+    assert_rows,
+    at,
+    counted,
+    frame,
+    run_sql,
+    settings,
+    write_files,
+    write_table,
+    write_tables,
+)
+from tests.test_identity import EVENTS, login
 
 DELIVERIES = 3
 TABLES = awkward_tables(seed=2)
@@ -178,6 +188,32 @@ def test_a_login_restates_only_the_views_that_change_hands(spark, tmp_path, monk
     assert (watched.read["views"], watched.written["views"]) == ({"2025-01-04", "2025-01-05"}, 3)
 
 
+def test_a_batch_of_logins_and_views_is_read_once(spark, tmp_path):
+    noon = at("2025-01-01 12:00")
+    rows = [("d", "ann", noon, "1", "identify"), ("d", None, noon, "2", "viewed_page")]
+    batch, read = counted(frame(spark, f"{EVENTS}, activity string", rows))
+    job = ResolvedPageViews(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+    job.apply(batch, 0)
+    assert_rows(job.read(), [("2", "d", "ann", noon)])
+    assert read.value == len(rows)
+
+
+def test_views_with_nulls_empty_texts_and_copies_are_kept_once(spark, tmp_path, monkeypatch):
+    watched = Watched(spark, tmp_path, monkeypatch, ResolvedPageViews)
+    # Made-up views, as their device, their own customer and the one that they should end up with.
+    cases = [("d", None, "ann"), ("d", "", ""), ("", None, ""), (None, None, None)]
+    views = [
+        {**page_view("2025-01-02", device), "uuid": str(number), "hash_email": own}
+        for number, (device, own, _) in enumerate(cases)
+    ]
+    logins = [login(who, "2025-01-01", device=on) for on, who in [("d", "ann"), ("", "")]]
+    ignored = [login("cy", "2025-01-01", device=None), {**page_view("2025-01-03"), "ts": None}]
+    for delivery in (views * 2, ignored, logins * 2 + views[:2]):
+        watched.deliver(event_data=delivery)
+    expected = [(str(number), device, who) for number, (device, _, who) in enumerate(cases)]
+    assert_rows(watched.job.read().drop("ts"), expected)
+
+
 def test_one_old_event_adds_only_its_own_day_to_the_read(spark, tmp_path, monkeypatch):
     watched = Watched(spark, tmp_path, monkeypatch, HourlyActivities)
     watched.deliver(event_data=[page_view(f"2025-0{month}-01") for month in (1, 2, 3)])
