streaming_identity_resolution: read the day index without merging it

Symptom: Every batch merged the writes of the index of anonymous days again before looking a device up.
Evidence: All the index's columns are its key, so the merge only drops repeats, for an extra scan, an anti join and a window. On the large input the lookup of the third batch took 12 stages.
Fix: The lookup reads the writes as they are and collects each device's days as a set.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1121 -> 963 s, shuffle 3.94 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 3.44 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3288 -> 2687 s, shuffle 25.88 -> 20.71 GB, spill 0.00 -> 0.00 GB, read 41.92 -> 22.41 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1161 -> 1016 s, shuffle 4.03 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 3.79 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,9 +141,11 @@ class ResolvedPageViews(StreamingJob):
 
     def _views_in_doubt(self, handovers: DataFrame, version: int) -> DataFrame:
         """The anonymous views from the first to the last handover of each device and day."""
-        handovers, index = materialize(handovers), self.anonymous_days.at_version(version)
+        handovers = materialize(handovers)
+        # The index has only key columns, so its writes need no merging: a set drops the repeats.
+        index = dataclasses.replace(self.anonymous_days.at_version(version), key=())
         days = index.read(sharing_keys_with(handovers, DEVICE), index.layout.folders_of(handovers))
-        by_device = days.groupBy(DEVICE).agg(F.collect_list("ts").alias("days"))
+        by_device = days.groupBy(DEVICE).agg(F.collect_set("ts").alias("days"))
         spanned = F.filter("days", lambda day: day.between(F.to_date("_from"), F.to_date("_to")))
         with_days = lookup_join(handovers, by_device, [DEVICE], "inner")
         spans = materialize(

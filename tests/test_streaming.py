@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.plans.sql import load_sql
 from footfall.sources.tables import BATCH_BYTES_SETTING
+from footfall.storage import table as table_module
 from footfall.storage.table import Table
 from footfall.streaming.activities import ActivityOccurrences, HourlyActivities, SessionConversions
 from footfall.streaming.identity import DeviceSummaries, ResolvedPageViews
@@ -214,6 +216,19 @@ def test_views_with_nulls_empty_texts_and_copies_are_kept_once(spark, tmp_path,
     assert_rows(watched.job.read().drop("ts"), expected)
 
 
+def test_the_day_index_is_read_without_merging_its_writes(spark, tmp_path, monkeypatch):
+    watched = Watched(spark, tmp_path, monkeypatch, ResolvedPageViews)
+    for hour in (10, 20):
+        watched.deliver(event_data=[page_view(f"2025-01-01 {hour}:00")])
+    with mock.patch.object(table_module, "_newest", wraps=table_module._newest) as merge:
+        watched.deliver(event_data=[login("ann", "2025-01-02")])
+    merged_keys = [call.args[1] for call in merge.call_args_list]
+    assert watched.job.table.key in merged_keys
+    assert watched.job.anonymous_days.key not in merged_keys
+    assert watched.written["views"] == 2
+    assert_rows(watched.job.read().select("customer"), [("ann",)] * 2)
+
+
 def test_one_old_event_adds_only_its_own_day_to_the_read(spark, tmp_path, monkeypatch):
     watched = Watched(spark, tmp_path, monkeypatch, HourlyActivities)
     watched.deliver(event_data=[page_view(f"2025-0{month}-01") for month in (1, 2, 3)])
